@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+RUN_LENGTH = 1024
+
 
 def summarise(rows: DataFrame, /, *keys: str, **measures: str) -> DataFrame:
     """Group by columns and compute aggregates, given as ``name="SQL expression"``."""
@@ -54,3 +56,16 @@ def top(rows: DataFrame, count: int, *order: Column) -> DataFrame:
     """
     best = rows.orderBy(*order).limit(count)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+
+
+def count_up(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
+    """Repeat each row for every whole number from ``first`` to ``last``, in a column ``name``.
+
+    Long ranges are cut into runs that are dealt out before they are expanded, so no task has to
+    hold one whole.
+    """
+    runs = rows.where(f"{first} <= {last}").selectExpr(
+        "*", f"explode(sequence(bigint({first}), bigint({last}), {RUN_LENGTH})) AS _run"
+    )
+    numbers = f"sequence(_run, least(_run + {RUN_LENGTH - 1}, {last}))"
+    return runs.hint("rebalance").selectExpr("*", f"explode({numbers}) AS {name}").drop("_run")
