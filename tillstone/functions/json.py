@@ -39,6 +39,11 @@ def array_length(document: str, key: str) -> str:
     return f"coalesce(array_size({member(document, key, 'array<struct<>>')}), 0)"
 
 
+def only_text(value: str) -> str:
+    """A variant's text, or null if it is any other kind of value."""
+    return f"IF(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+
+
 def entries(value: str) -> str:
     """A variant's members as a map, or null if it is no object."""
     return f"try_cast({value} AS map<string,variant>)"
