@@ -32,20 +32,32 @@ class _Maker(random.Random):
         return 1 if self.random() < 1 / 3 else self.choice(ids)
 
     def money(self, most=5000):
-        return self.maybe(Decimal(self.choice([0, 1000, self.randint(-most // 9, most)])).scaleb(-2))
+        return self.maybe(
+            Decimal(self.choice([0, 1000, self.randint(-most // 9, most)])).scaleb(-2)
+        )
 
     def instant(self):
-        return at(days=-self.choice([0, 1, 6, 7, 13, 14, 29, 30, 31, 95, 400]), minutes=self.choice([-1, 0, 700]))
+        return at(
+            days=-self.choice([0, 1, 6, 7, 13, 14, 29, 30, 31, 95, 400]),
+            minutes=self.choice([-1, 0, 700]),
+        )
 
     def product(self, product_id):
         payload = {
             "tags": self.choice([None, "one", [], ["b", None, "a", "b", "É", ""]]),
-            "dimensions": self.choice([None, 3, {"width": 2, "height": "1.5", "depth": self.choice([4.5, "deep", None])}]),
-            "reviews": self.choice([None, {}, [None, {"rating": None}], [{"rating": 4}, {"rating": 1}, 7]]),
+            "dimensions": self.choice(
+                [None, 3, {"width": 2, "height": "1.5", "depth": self.choice([4.5, "deep", None])}]
+            ),
+            "reviews": self.choice(
+                [None, {}, [None, {"rating": None}], [{"rating": 4}, {"rating": 1}, 7]]
+            ),
         }
         return {
             "product_id": product_id,
-            **{name: self.maybe(self.choice(TEXTS)) for name in ("title", "description", "category", "brand", "sku")},
+            **{
+                name: self.maybe(self.choice(TEXTS))
+                for name in ("title", "description", "category", "brand", "sku")
+            },
             "price": self.money(),
             "discount_percentage": self.money(),
             "rating": self.maybe(Decimal("4.50")),
@@ -58,9 +70,22 @@ class _Maker(random.Random):
         contact = self.randint(1, 30)
         return {
             "user_id": user_id,
-            **{name: self.maybe(self.choice(TEXTS)) for name in ("first_name", "last_name", "address_city", "address_country")},
-            "email": self.choice([None, " ", f"é{contact}@x.example", f"É{contact}@x.example", f" é{contact}@X.example"]),
-            "phone": self.choice([None, "n/a", f"+9 {self.randint(1, 15)}", f"9-{self.randint(1, 15)}"]),
+            **{
+                name: self.maybe(self.choice(TEXTS))
+                for name in ("first_name", "last_name", "address_city", "address_country")
+            },
+            "email": self.choice(
+                [
+                    None,
+                    " ",
+                    f"é{contact}@x.example",
+                    f"É{contact}@x.example",
+                    f" é{contact}@X.example",
+                ]
+            ),
+            "phone": self.choice(
+                [None, "n/a", f"+9 {self.randint(1, 15)}", f"9-{self.randint(1, 15)}"]
+            ),
             "birth_date": self.maybe(date(1990, 1, 31)),
             "raw_json": json.dumps({"id": user_id, "retired": None}),
             "ingested_at": self.instant(),
@@ -86,12 +111,19 @@ class _Maker(random.Random):
             "product_id": self.choice([self.hot(PRODUCT_IDS), self.randint(2, 5)]),
             "title": self.maybe(self.choice(TEXTS)),
             "quantity": self.maybe(self.randint(-2, 9)),
-            **{name: self.money() for name in ("price", "total", "discount_percentage", "discounted_total")},
+            **{
+                name: self.money()
+                for name in ("price", "total", "discount_percentage", "discounted_total")
+            },
             "ingested_at": self.maybe(self.instant()),
         }
 
     def log_row(self, log_id):
-        finished = at(days=self.choice([-60, -1]), minutes=30 * self.randint(0, 60), microseconds=self.randint(0, 1))
+        finished = at(
+            days=self.choice([-60, -1]),
+            minutes=30 * self.randint(0, 60),
+            microseconds=self.randint(0, 1),
+        )
         return {
             "log_id": log_id,
             "source_name": self.choice(["shop_carts_api", "shop_carts_api", "Shop_carts_api"]),
@@ -121,16 +153,22 @@ class _Maker(random.Random):
             return self.record(PRODUCT_IDS, ["price", "rating", "stock"], ["category", "brand"])
         if entity == "carts":
             amounts = ["price", "quantity", "total", "discountedTotal"]
-            items = [self.record(PRODUCT_IDS, amounts, ["title"]) for _ in range(self.randint(0, 3))]
+            items = [
+                self.record(PRODUCT_IDS, amounts, ["title"]) for _ in range(self.randint(0, 3))
+            ]
             items = self.choice([items] * 6 + [None, {"id": 1}])
-            return self.record(CART_IDS, ["total"], [], products=items, userId=self.maybe(self.hot(USER_IDS)))
+            return self.record(
+                CART_IDS, ["total"], [], products=items, userId=self.maybe(self.hot(USER_IDS))
+            )
         born = self.choice(["1996-5-30", "2000-02-29", None] * 20 + ["1999-2-29", "5/30/1996"])
         return self.record(
             USER_IDS,
             ["age"],
             ["firstName", "lastName", "gender", "email", "password", "Password"],
             birthDate=born,
-            address=self.choice([None, "nowhere", {"city": self.choice(ODD_TEXTS), "country": "Ur"}]),
+            address=self.choice(
+                [None, "nowhere", {"city": self.choice(ODD_TEXTS), "country": "Ur"}]
+            ),
             locker=self.choice([None, [{"password": None}], '{"password":1}']),
         )
 
@@ -138,7 +176,9 @@ class _Maker(random.Random):
         pages = []
         for pull_id in range(1, 41):
             sizes = [self.randint(1, 3) for _ in range(self.randint(0, 3))]
-            total = self.choice([sum(sizes), str(sum(sizes)), 100 * len(sizes), 101, 999, None, "many"])
+            total = self.choice(
+                [sum(sizes), str(sum(sizes)), 100 * len(sizes), 101, 999, None, "many"]
+            )
             asked = [(100 * n, size) for n, size in enumerate([*sizes, 0, 1])]
             for skip, size in asked + self.choice([[]] * 5 + [[(50, 1)], [(-100, 1)]]):
                 for _ in range(self.choice([1] * 12 + [0, 2, 2])):
@@ -172,7 +212,9 @@ def odd_tables(seed=0):
         "raw_products": [make.product(key) for key in PRODUCT_IDS if key % 7],
         "raw_users": [make.user(key) for key in USER_IDS if key % 5 != 3],
         "raw_carts": [make.cart(key) for key in CART_IDS if key % 11],
-        "raw_cart_items": [make.line(key, n) for key in CART_IDS for n in numbers[: make.randint(0, 8)]],
+        "raw_cart_items": [
+            make.line(key, n) for key in CART_IDS for n in numbers[: make.randint(0, 8)]
+        ],
         "raw_api_ingestion_log": [make.log_row(3 * key) for key in range(300)],
         "product_pages": make.pages("products"),
         "cart_pages": make.pages("carts"),

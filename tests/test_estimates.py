@@ -17,9 +17,13 @@ def data_dir(request):
 
 def assert_close(found, exact, estimated_columns):
     """The last columns may be off by 5% or by 2; the others must be equal."""
-    assert [row[:-estimated_columns] for row in found] == [row[:-estimated_columns] for row in exact]
+    assert [row[:-estimated_columns] for row in found] == [
+        row[:-estimated_columns] for row in exact
+    ]
     for estimate, truth in zip(found, exact, strict=True):
-        assert estimate[-estimated_columns:] == pytest.approx(truth[-estimated_columns:], rel=0.05, abs=2)
+        assert estimate[-estimated_columns:] == pytest.approx(
+            truth[-estimated_columns:], rel=0.05, abs=2
+        )
 
 
 def test_category_buyers(spark, data_dir):
@@ -51,7 +55,9 @@ def test_cart_value_percentiles(spark, data_dir):
     for country, value in rows(query(data_dir, carts)):
         values[country].append(value)
     found = rows(estimates.approx_cart_value_percentiles(spark, data_dir))
-    assert [row[:2] for row in found] == [(country, len(group)) for country, group in values.items()]
+    assert [row[:2] for row in found] == [
+        (country, len(group)) for country, group in values.items()
+    ]
     for country, size, *percentiles in found:
         for share, estimate in zip((0.5, 0.9, 0.99), percentiles, strict=True):
             assert estimate in values[country]
@@ -87,5 +93,7 @@ def test_column_profile(spark, data_dir):
             text = (None, None)
             if field.type == "string":
                 text = (values.count(""), max(map(len, values), default=None))
-            exact.append((name, field.name, len(table), len(table) - len(values), *text, len(set(values))))
+            exact.append(
+                (name, field.name, len(table), len(table) - len(values), *text, len(set(values)))
+            )
     assert_close(rows(column_profile(spark, data_dir)), sorted(exact), 1)

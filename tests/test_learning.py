@@ -60,7 +60,9 @@ def test_segments_are_tight_and_settled(spark, sample_dir):
 
 
 def test_identical_customers_share_one_segment_and_one_chance(spark, tmp_path):
-    carts = [{"cart_id": n, "user_id": n % 4, "ingested_at": at(days=n // 4 * 200)} for n in range(8)]
+    carts = [
+        {"cart_id": n, "user_id": n % 4, "ingested_at": at(days=n // 4 * 200)} for n in range(8)
+    ]
     data_dir = write_shop(tmp_path, raw_users=[{"user_id": n} for n in range(4)], raw_carts=carts)
     assert rows(customer_segments(spark, data_dir), "segment") == [(0,)] * 4
     assert rows(repeat_purchase_score(spark, data_dir), "probability") == [(0.8,)] * 4
@@ -114,13 +116,17 @@ def test_recommendations_are_new_and_beat_best_sellers(spark, request, shop_name
     if len(owned) >= 300:
         assert hits > baseline_hits
 
-    hidden = altered(data_dir, tmp_path, raw_cart_items="FROM raw_cart_items WHERE cart_id % 5 != 0")
+    hidden = altered(
+        data_dir, tmp_path, raw_cart_items="FROM raw_cart_items WHERE cart_id % 5 != 0"
+    )
     assert_same(product_recommendations(spark, hidden), found)
 
 
 def test_categories_are_predicted_from_text_alone(spark, sample_dir, tmp_path):
     found = category_imputation(spark, sample_dir)
-    labels = rows(query(sample_dir, "SELECT product_id, nullif(lower(trim(category)), '') FROM raw_products"))
+    labels = rows(
+        query(sample_dir, "SELECT product_id, nullif(lower(trim(category)), '') FROM raw_products")
+    )
     targets = [(key, label) for key, label in labels if label is None or key % 5 == 0]
     assert rows(found, "product_id", "known_category") == targets
     ((commonest, _),) = Counter(label for key, label in labels if label and key % 5).most_common(1)
@@ -128,7 +134,9 @@ def test_categories_are_predicted_from_text_alone(spark, sample_dir, tmp_path):
     right = np.array([known == predicted for _, known, predicted, _ in tested])
     confidence = np.array([row[3] for row in tested])
     assert right.mean() >= max(0.6, 1.5 * np.mean([row[1] == commonest for row in tested]))
-    assert 0 <= confidence.min() <= confidence[~right].mean() < confidence[right].mean() <= confidence.max() <= 1
+    assert 0 <= confidence.min() <= confidence[
+        ~right
+    ].mean() < confidence[right].mean() <= confidence.max() <= 1
 
     disguised = """SELECT * REPLACE (if(product_id % 5 = 0, 'wrong', category) AS category,
         upper(title) AS title, NULL AS sku) FROM raw_products"""
@@ -140,18 +148,25 @@ def test_forecast_beats_repeating_the_last_week(spark, sample_dir, tmp_path):
     daily = """SELECT category, l.ingested_at::DATE, coalesce(sum(quantity), 0)::BIGINT
         FROM raw_cart_items l LEFT JOIN raw_products USING (product_id)
         WHERE l.ingested_at IS NOT NULL GROUP BY ALL"""
-    units = Counter({(category, day): sold for category, day, sold in rows(query(sample_dir, daily))})
+    units = Counter(
+        {(category, day): sold for category, day, sold in rows(query(sample_dir, daily))}
+    )
     first = max(day for _, day in units) - timedelta(27)
     found = demand_forecast(spark, sample_dir)
     assert set(rows(found, "category", "load_date")) == {
-        (category, first + timedelta(n)) for category, day in units if day < first for n in range(28)
+        (category, first + timedelta(n))
+        for category, day in units
+        if day < first
+        for n in range(28)
     }
     error = naive_error = 0
     for category, day, actual, forecast in rows(found):
         assert actual == units[category, day]
         assert forecast >= 0
         error += (forecast - actual) ** 2
-        naive_error += (units[category, first + timedelta((day - first).days % 7 - 7)] - actual) ** 2
+        naive_error += (
+            units[category, first + timedelta((day - first).days % 7 - 7)] - actual
+        ) ** 2
     assert error <= 0.9 * naive_error
 
     inflated = f"""SELECT * REPLACE (if(ingested_at >= '{first}', 99, quantity) AS quantity)
@@ -163,11 +178,19 @@ def test_forecast_beats_repeating_the_last_week(spark, sample_dir, tmp_path):
 def test_a_steady_week_is_forecast_exactly(spark, tmp_path):
     week = [3, 0, 0, 5, 5, 20, 9]
     lines = [
-        {"cart_id": day, "line_number": 1, "product_id": 1, "quantity": week[day % 7], "ingested_at": at(days=day)}
+        {
+            "cart_id": day,
+            "line_number": 1,
+            "product_id": 1,
+            "quantity": week[day % 7],
+            "ingested_at": at(days=day),
+        }
         for day in range(60)
         if week[day % 7]
     ]
-    found = rows(demand_forecast(spark, write_shop(tmp_path, raw_cart_items=lines), back_test=False))
+    found = rows(
+        demand_forecast(spark, write_shop(tmp_path, raw_cart_items=lines), back_test=False)
+    )
     assert [row[1] for row in found] == [at(days=day).date() for day in range(60, 88)]
     assert [row[3] for row in found] == pytest.approx([week[day % 7] for day in range(60, 88)])
 
@@ -176,7 +199,9 @@ def test_planted_oddities_are_flagged_for_the_right_reason(spark, sample_dir, tm
     before = {row.cart_id for row in unusual_carts(spark, sample_dir).collect()}
     complete = """SELECT cart_id FROM raw_cart_items l JOIN raw_products p USING (product_id)
         WHERE line_number = 1 AND l.price + p.price + quantity + p.discount_percentage > 0"""
-    ordinary = [cart_id for (cart_id,) in rows(query(sample_dir, complete)) if cart_id not in before]
+    ordinary = [
+        cart_id for (cart_id,) in rows(query(sample_dir, complete)) if cart_id not in before
+    ]
     assert len(before) < 0.1 * len(ordinary)
     hoard, dear, free = ordinary[:3]
     planted = f"""SELECT * REPLACE (

@@ -10,14 +10,21 @@ from tests.support import assert_same, at, land, page, rows, snapshot, specified
 from tillstone.ingest import audit
 from tillstone.ingest.carts import ingest_carts
 from tillstone.ingest.products import ingest_products
+from tillstone.ingest.pulls import SLICE_RECORDS
 from tillstone.ingest.users import extract_users, load_users
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import Warehouse
 
 
 def json_lines(warehouse, table):
-    files = [file for folder in warehouse.tables()[table].folders for file in Path(warehouse.folder.path(folder)).glob("part-*")]
-    return [json.loads(line) for file in files for line in file.read_text(encoding="utf-8").splitlines()]
+    files = [
+        file
+        for folder in warehouse.tables()[table].folders
+        for file in Path(warehouse.folder.path(folder)).glob("part-*")
+    ]
+    return [
+        json.loads(line) for file in files for line in file.read_text(encoding="utf-8").splitlines()
+    ]
 
 
 def logged(shop):
@@ -49,9 +56,13 @@ def test_product_load_keeps_payloads_snapshot_and_audit(spark, tmp_path, warehou
         shop = Shop(spark, data_dir, warehouse_dir)
         assert rows(loaded, "product_id", "title", "ingested_at") == [(1, "☕", at(minutes=1))]
         assert json.loads(shop.products.first().raw_json) == second
-        dumped = sorted(json_lines(shop.warehouse, "snapshots.products"), key=lambda line: line["page_skip"])
+        dumped = sorted(
+            json_lines(shop.warehouse, "snapshots.products"), key=lambda line: line["page_skip"]
+        )
         assert [line["record"] for line in dumped] == [first, second]
-        assert logged(shop) == [(1, "raw.raw_products", "SUCCESS", 2), (2, "raw.raw_products", "FAILED", 1)]
+        assert logged(shop) == [
+            (1, "raw.raw_products", "SUCCESS", 2), (2, "raw.raw_products", "FAILED", 1)
+        ]
 
     land(data_dir, "product_pages", [page("products", 5, 2, 100, [])])
     assert ingest_products(spark, data_dir, warehouse_dir).count() == 2
@@ -59,6 +70,19 @@ def test_product_load_keeps_payloads_snapshot_and_audit(spark, tmp_path, warehou
     assert shop.audit_log.select("log_id").distinct().count() == 3
 
 
+def test_a_pull_longer_than_a_slice_is_followed_to_its_end(spark, tmp_path):
+    size = 2 * SLICE_RECORDS // 100 + 5
+    whole = [page("users", n, 1, 100 * n, [{"id": n}], size - 2) for n in range(size)]
+    torn = [
+        row | {"pull_id": 2, "fetch_id": size + row["fetch_id"]} for row in whole[:-4] + whole[-3:]
+    ]
+    found = extract_users(spark, write_shop(tmp_path, user_pages=whole + torn))
+    assert rows(found.drop("source")) == [
+        (1, "SUCCESS", at(minutes=size - 3), size - 2, size - 2),
+        (2, "FAILED", None, None, None),
+    ]
+
+
 def test_failed_line_write_leaves_no_half_cart(spark, tmp_path, warehouse_dir, monkeypatch):
     cart = {"id": 1, "userId": 5, "products": [{"id": 7}, {"id": 7}]}
     data_dir = write_shop(tmp_path / "in", cart_pages=[page("carts", 1, 1, 0, [cart])])
@@ -73,7 +97,9 @@ def test_failed_line_write_leaves_no_half_cart(spark, tmp_path, warehouse_dir, m
         ingest_carts(spark, data_dir, warehouse_dir)
     assert rows(shop.carts, "user_id") == [(5,)]
     assert rows(shop.lines, "line_number", "product_id") == [(1, 7), (2, 7)]
-    assert shop.audit_log.where("status = 'FAILED' AND error_message LIKE '%disk full%'").count() == 2
+    assert shop.audit_log.where(
+        "status = 'FAILED' AND error_message LIKE '%disk full%'"
+    ).count() == 2
 
     assert rows(ingest_carts(spark, data_dir, warehouse_dir), "user_id", "stored_lines") == [(6, 2)]
     assert rows(shop.lines, "line_number", "product_id") == [(1, 8), (2, 7)]
@@ -99,7 +125,9 @@ def test_no_password_reaches_any_file(spark, tmp_path, warehouse_dir, monkeypatc
     extract_users(spark, data_dir, warehouse_dir)
     load_users(spark, data_dir, warehouse_dir)
     written = "".join(
-        str(pq.read_table(file).to_pylist()) if file.suffix == ".parquet" else file.read_bytes().decode("latin-1")
+        str(
+            pq.read_table(file).to_pylist()
+        ) if file.suffix == ".parquet" else file.read_bytes().decode("latin-1")
         for file in Path(warehouse_dir).rglob("part-*")
     )
     assert "kept-in-payload" in written
@@ -116,7 +144,10 @@ def test_extract_writes_ordered_records_and_matching_manifests(spark, tmp_path,
     for _ in range(2):
         extract_users(spark, data_dir, warehouse_dir)
     warehouse = Warehouse(spark, warehouse_dir)
-    written = sorted((line["page_skip"], line["pos"], line["record"]) for line in json_lines(warehouse, "snapshots.users"))
+    written = sorted(
+        (line["page_skip"], line["pos"], line["record"])
+        for line in json_lines(warehouse, "snapshots.users")
+    )
     assert written == [(0, 0, {"id": 9}), (0, 1, "no record"), (100, 0, {"id": 9})]
     manifests = json_lines(warehouse, "snapshots.user_manifests")
     assert sorted(tuple(manifest.values()) for manifest in manifests) == [
@@ -130,7 +161,10 @@ def test_audit_rows_follow_the_stored_ones(spark, request, shop_name, warehouse_
     data_dir = request.getfixturevalue(shop_name)
     new = audit.ingestion_log(spark, data_dir, warehouse_dir)
     assert_same(new.drop("log_id", "error_message"), specified(data_dir, "load_outcomes"))
-    assert all(bool(message) == (status == "FAILED") for status, message in rows(new, "status", "error_message"))
+    assert all(
+        bool(message) == (status == "FAILED")
+        for status, message in rows(new, "status", "error_message")
+    )
     before = rows(Shop(spark, data_dir).audit_log)
     after = rows(Shop(spark, data_dir, warehouse_dir).audit_log.drop("load_id"))
     assert after[: len(before)] == before

@@ -41,7 +41,9 @@ def test_a_cart_with_the_whole_catalog_is_never_paired_up(spark, tmp_path):
 def test_affinity_solves_its_equation(spark, request, shop_name):
     data_dir = request.getfixturevalue(shop_name)
     baskets = defaultdict(list)
-    for cart_id, product_id in rows(query(data_dir, "SELECT DISTINCT cart_id, product_id FROM raw_cart_items")):
+    for cart_id, product_id in rows(
+        query(data_dir, "SELECT DISTINCT cart_id, product_id FROM raw_cart_items")
+    ):
         baskets[cart_id].append(product_id)
     shared = [basket for basket in baskets.values() if len(basket) > 1]
     products = sorted({product_id for basket in shared for product_id in basket})
@@ -51,7 +53,9 @@ def test_affinity_solves_its_equation(spark, request, shop_name):
         weights[np.ix_(places, places)] += 1
     np.fill_diagonal(weights, 0)
     strength = weights.sum(axis=0)
-    exact = np.linalg.solve(np.eye(len(products)) - 0.85 * weights / strength, np.full(len(products), 0.15))
+    exact = np.linalg.solve(
+        np.eye(len(products)) - 0.85 * weights / strength, np.full(len(products), 0.15)
+    )
 
     found = rows(product_affinity_rank(spark, data_dir))
     assert [row[:3] for row in found] == list(zip(products, (weights > 0).sum(axis=0), strength))
@@ -61,7 +65,9 @@ def test_affinity_solves_its_equation(spark, request, shop_name):
 def test_similar_pairs_are_all_found_near_the_threshold(spark, tmp_path):
     rng = random.Random(4)
     # User 0 buys everything; the others buy a few products from a small range.
-    baskets = {0: range(150)} | {n: rng.sample(range(150), rng.randint(5, 90)) for n in range(1, 22)}
+    baskets = {0: range(150)} | {
+        n: rng.sample(range(150), rng.randint(5, 90)) for n in range(1, 22)
+    }
     carts = [{"cart_id": n, "user_id": n} for n in baskets]
     data_dir = write_shop(tmp_path, raw_carts=carts, raw_cart_items=lines_of(baskets))
     expected = specified(data_dir, "similar_products")

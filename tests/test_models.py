@@ -48,7 +48,9 @@ def shop(spark, tmp_path_factory):
     ]
     data_dir = write_shop(
         tmp_path_factory.mktemp("by_hand"),
-        raw_products=[{"product_id": n, "stock": stock} for n, stock in enumerate([2, 5, 50, 1, None], 1)],
+        raw_products=[
+            {"product_id": n, "stock": stock} for n, stock in enumerate([2, 5, 50, 1, None], 1)
+        ],
         raw_users=[{"user_id": n, "first_name": "A", "email": ""} for n in (1, 2, 3)],
         raw_carts=carts,
         raw_cart_items=lines,
@@ -62,7 +64,12 @@ def test_sales_go_to_the_carts_user_unless_as_written(shop):
 
 
 def test_risk_leaves_unsold_products_out_of_the_mean(shop):
-    risks = rows(Models(shop).mart_inventory_risk, "product_id", "total_quantity_sold", "inventory_risk_level")
+    risks = rows(
+        Models(shop).mart_inventory_risk,
+        "product_id",
+        "total_quantity_sold",
+        "inventory_risk_level",
+    )
     assert risks == [
         (1, 7, "high_risk"),
         (2, 1, "medium_risk"),
@@ -73,7 +80,9 @@ def test_risk_leaves_unsold_products_out_of_the_mean(shop):
 
 
 def test_customer_totals_count_empty_carts(shop):
-    customers = Models(shop).mart_customer_performance.drop("email", "address_city", "address_country")
+    customers = Models(shop).mart_customer_performance.drop(
+        "email", "address_city", "address_country"
+    )
     assert rows(customers) == [
         (1, "A ", 2, 6, 15, 15, Decimal("7.50")),
         (2, "A ", 2, 18, 100, Decimal("92.50"), Decimal("46.25")),
@@ -82,8 +91,13 @@ def test_customer_totals_count_empty_carts(shop):
 
 
 def test_means_are_cut_to_cents_only_once(spark):
-    means = [exact_mean(total, count, "decimal(5,2)") for total, count in [("100.00", "20001"), ("0.01", "2"), ("-0.01", "2"), ("1", "0")]]
-    assert tuple(spark.range(1).selectExpr(*means).first()) == (0, Decimal("0.01"), Decimal("-0.01"), None)
+    means = [
+        exact_mean(total, count, "decimal(5,2)")
+        for total, count in [("100.00", "20001"), ("0.01", "2"), ("-0.01", "2"), ("1", "0")]
+    ]
+    assert tuple(spark.range(1).selectExpr(*means).first()) == (
+        0, Decimal("0.01"), Decimal("-0.01"), None
+    )
 
 
 def test_all_39_assertions_pass_on_a_clean_shop(shop):
@@ -104,7 +118,9 @@ def test_the_old_warehouses_summaries_break_their_keys(shop):
 
 
 def test_checks_and_assertions_take_any_table(spark):
-    child = spark.sql("SELECT explode(array('a', 'a', 'A', '', '', NULL, NULL, NULL, NULL)) AS code")
+    child = spark.sql(
+        "SELECT explode(array('a', 'a', 'A', '', '', NULL, NULL, NULL, NULL)) AS code"
+    )
     parent = spark.sql("SELECT explode(array('a', NULL)) AS code")
     assertions = [
         Assertion("child", "code", "not_null"),
@@ -112,7 +128,9 @@ def test_checks_and_assertions_take_any_table(spark):
         Assertion("child", "code", "unique"),
     ]
     report = evaluate({"child": child, "parent": parent}, assertions)
-    assert rows(report, "check_name", "failures") == [("not_null", 4), ("relationships", 3), ("unique", 2)]
+    assert rows(report, "check_name", "failures") == [
+        ("not_null", 4), ("relationships", 3), ("unique", 2)
+    ]
     assert checks.null_rows(child, "code").count() == 4
     assert rows(checks.orphans(child, "code", parent.toDF("id"), "id")) == [("",), ("",), ("A",)]
     assert rows(checks.repeated_keys(child, ["code"])) == [("", 2), ("a", 2)]
@@ -123,6 +141,8 @@ def test_a_build_stores_the_marts_and_names_every_model(spark, odd_dir, warehous
     for _ in range(2):
         build_warehouse(spark, odd_dir, warehouse_dir)
     stored = Shop(spark, odd_dir, warehouse_dir).warehouse.tables()
-    assert set(stored) == {f"marts.{model}" for model, layer in LAYER_OF.items() if layer == "marts"}
+    assert set(stored) == {
+        f"marts.{model}" for model, layer in LAYER_OF.items() if layer == "marts"
+    }
     for model, layer in LAYER_OF.items():
         assert_same(spark.table(f"{layer}_{model}"), specified(odd_dir, model))

@@ -22,7 +22,9 @@ def sequence():
     """Keyed, ordered values with gaps. One key has most of the rows and one key is null."""
     rng = random.Random(1)
     keys = ["hot"] * 6 + [None, None, "a", "b"]
-    values = [(rng.choice(keys), step, rng.choice([None] * 9 + [step % 17 - 5])) for step in range(300)]
+    values = [
+        (rng.choice(keys), step, rng.choice([None] * 9 + [step % 17 - 5])) for step in range(300)
+    ]
     return [*values, ("single", 300, 1)]
 
 
@@ -47,7 +49,9 @@ def test_scan_carries_values_across_slices(spark, many_partitions, sequence):
             before = [row[2] for row in group[:place] if row[2] is not None]
             after = [row[2] for row in group[place + 1 :] if row[2] is not None]
             last = before[-1] if before else None
-            expected.append((step, sum(before), max(before, default=None), last, next(iter(after), None)))
+            expected.append(
+                (step, sum(before), max(before, default=None), last, next(iter(after), None))
+            )
     assert rows(scanned, "step", "total", "peak", "previous", "following") == sorted(expected)
     assert scanned.where("key = 'hot'").select(ordered.SLICE).distinct().count() > 3
 
@@ -67,7 +71,11 @@ def test_trailing_reaches_through_short_slices(spark, sequence, slice_rows):
 
 def test_upsert_replaces_with_nulls_and_preserves_first_values(spark):
     stored = frame(spark, "id price seen", [(1, 10, "old"), (2, 20, None), (3, 30, "old")])
-    batch = frame(spark, "id price seen n", [(1, 11, "a", 1), (1, None, "b", 2), (2, 21, "c", 1), (4, 40, "d", 1)])
+    batch = frame(
+        spark,
+        "id price seen n",
+        [(1, 11, "a", 1), (1, None, "b", 2), (2, 21, "c", 1), (4, 40, "d", 1)],
+    )
     changes = latest_per_key(batch.repartition(3), ["id"], ["n"])
     once = upsert(stored, changes, ["id"], preserve=["seen"])
     assert rows(once) == [(1, None, "old"), (2, 21, None), (3, 30, "old"), (4, 40, "d")]
@@ -90,7 +98,9 @@ def test_components_of_long_chains_hubs_and_cycles(spark, many_partitions):
 
 def test_count_up_covers_long_short_and_empty_ranges(spark):
     ranges = frame(spark, "low high", [(0, 2500), (7, 7), (5, 4)])
-    assert rows(count_up(ranges, "low", "high", "n"), "low", "n") == [*((0, n) for n in range(2501)), (7, 7)]
+    assert rows(count_up(ranges, "low", "high", "n"), "low", "n") == [
+        *((0, n) for n in range(2501)), (7, 7)
+    ]
 
 
 def test_lookup_splits_a_hot_key_when_the_summary_is_too_large_to_broadcast(spark, settings):
@@ -101,7 +111,9 @@ def test_lookup_splits_a_hot_key_when_the_summary_is_too_large_to_broadcast(spar
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    facts = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 9 = 0, id, 1) AS key", "hash(id) AS noise")
+    facts = spark.range(0, 90_000, 1, 8).selectExpr(
+        "IF(id % 9 = 0, id, 1) AS key", "hash(id) AS noise"
+    )
     joined = lookup(facts, summarise(facts, "key", uses="count(*)"), ["key"])
     result = summarise(joined, "uses", found="count(*)", noise="max(noise)")
     assert sorted(row[:2] for row in result.collect()) == [(1, 10_000), (80_000, 80_000)]

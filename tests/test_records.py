@@ -41,7 +41,10 @@ def test_each_refusal_has_its_reason(spark, tmp_path):
         {"price": "n/a", "stock": 2147483647.5},
     ]
     carts = [{"id": 2**63, "products": [{"id": 1}, {"id": 1, "quantity": True}, None]}]
-    users = [{"id": 1, "birthDate": text} for text in ("2000-2-29", "1900-2-29", "2000-02", "2000-01-01T")]
+    users = [
+        {"id": 1, "birthDate": text}
+        for text in ("2000-2-29", "1900-2-29", "2000-02", "2000-01-01T")
+    ]
     shop = write_shop(
         tmp_path,
         product_pages=[page("products", 1, 1, 0, products)],
@@ -75,7 +78,15 @@ def test_users_are_flattened_through_missing_objects(spark, tmp_path):
 
 def test_only_one_whole_json_object_is_readable(spark, tmp_path):
     # Deliberately corrupted bodies, made up for the test; only the last one is whole.
-    bodies = ['{"users": [1]} x', '{"users": [1]}{}', '{"users": [1]}]', "{'users': [1]}", "[{}]", "", ' {"users": [1]}\n']
+    bodies = [
+        '{"users": [1]} x',
+        '{"users": [1]}{}',
+        '{"users": [1]}]',
+        "{'users': [1]}",
+        "[{}]",
+        "",
+        ' {"users": [1]}\n',
+    ]
     landed = [snapshot(n, [], 0) | {"body": body} for n, body in enumerate(bodies)]
     verdicts = check_manifest_count(spark, write_shop(tmp_path, user_snapshots=landed))
     assert [row[-1] for row in rows(verdicts)] == ["unreadable"] * 6 + ["undeclared"]

@@ -15,7 +15,9 @@ class Killed(BaseException):
 
 
 def contents(warehouse):
-    return {table: rows(warehouse.read(table).drop("log_id", "record")) for table in warehouse.tables()}
+    return {
+        table: rows(warehouse.read(table).drop("log_id", "record")) for table in warehouse.tables()
+    }
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +40,16 @@ def test_every_pull_has_one_audit_row_per_target(unbroken):
     assert len(logged) == len(set(logged)) == 4 * 40
 
 
+def test_a_second_run_repeats_no_load(unbroken):
+    shop, first = unbroken
+    raw = {
+        name: table for name, table in shop.warehouse.tables().items() if name.startswith("raw.")
+    }
+    second = refresh(shop)
+    assert (rows(second.report), second.failed_loads) == (rows(first.report), first.failed_loads)
+    assert raw == {name: shop.warehouse.tables()[name] for name in raw}
+
+
 def test_reports_run_on_the_refreshed_warehouse(spark, unbroken):
     shop, result = unbroken
     sizes = dict(rows(result.report, "table_name", "row_count"))
@@ -45,7 +57,9 @@ def test_reports_run_on_the_refreshed_warehouse(spark, unbroken):
     assert volume[:2] == (sizes["raw_carts"], sizes["raw_cart_items"])
 
 
-def test_stops_at_every_stage_lose_and_double_nothing(spark, odd_dir, warehouse_dir, unbroken, monkeypatch):
+def test_stops_at_every_stage_lose_and_double_nothing(
+    spark, odd_dir, warehouse_dir, unbroken, monkeypatch
+):
     write = Warehouse.write
     for stop_at in (LOG_TABLE, "raw.raw_cart_items", "marts.mart_inventory_risk"):
 

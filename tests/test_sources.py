@@ -95,7 +95,9 @@ def test_live_pulls_land_pages_that_the_loads_take(spark, empty_dir, warehouse_d
         ("users", 1, "SUCCESS", 3, 208),
     ]
     live_api_pull(spark, SERVICE, warehouse_dir, client_for(5, 5))
-    landed = rows(Warehouse(spark, warehouse_dir).read("raw.cart_pages"), "fetch_id", "pull_id", "http_status")
+    landed = rows(
+        Warehouse(spark, warehouse_dir).read("raw.cart_pages"), "fetch_id", "pull_id", "http_status"
+    )
     assert len({row[0] for row in landed}) == len(landed)
     assert [row[1] for row in landed] == [1] * (len(landed) - 1) + [2]
     assert [row[2] for row in landed].count(503) == 3
@@ -105,7 +107,9 @@ def test_live_pulls_land_pages_that_the_loads_take(spark, empty_dir, warehouse_d
 def test_broken_snapshot_files_are_listed_and_skipped(spark, tmp_path, warehouse_dir):
     users = [{"id": "7", "email": "é@x.example", "address": {"city": 5}}, None]
     # Files 2 to 4 are deliberately broken.
-    bodies = {1: snapshot(1, users, "9")["body"], 2: "", 3: '{"users": [{"id": 1}', 4: '{"users": 1}'}
+    bodies = {
+        1: snapshot(1, users, "9")["body"], 2: "", 3: '{"users": [{"id": 1}', 4: '{"users": 1}'
+    }
     (tmp_path / "files").mkdir()
     for snapshot_id, body in bodies.items():
         (tmp_path / "files" / f"{snapshot_id}.json").write_text(body, encoding="utf-8")

@@ -39,14 +39,18 @@ def crash_on_next_batch(patch, after_publishing):
     patch.setattr(Warehouse, "publish", publish_and_crash)
 
 
-@pytest.mark.parametrize(("job", "table"), STREAMS, ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize(
+    ("job", "table"), STREAMS, ids=lambda value: getattr(value, "__name__", "")
+)
 def test_shuffled_arrival_with_crashes(spark, tmp_path, warehouse_dir, monkeypatch, job, table):
     monkeypatch.setattr("tillstone.sources.warehouse.MAX_FOLDERS", 2)
     tables = odd_tables(seed=1)
     arriving = tables[table]
     data_dir = write_shop(tmp_path / "in", **(tables | {table: arriving[0::4]}))
     for part, after_publishing in ((1, True), (2, False)):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="power cut"
+        ):
             crash_on_next_batch(patch, after_publishing)
             job(spark, data_dir, warehouse_dir, FILE_BY_FILE)
         land(data_dir, table, arriving[part::4])
@@ -59,7 +63,9 @@ def test_shuffled_arrival_with_crashes(spark, tmp_path, warehouse_dir, monkeypat
     assert Warehouse(spark, warehouse_dir).tables() == published
 
 
-def test_replayed_and_redelivered_pages_are_listed_once(spark, tmp_path, warehouse_dir, monkeypatch):
+def test_replayed_and_redelivered_pages_are_listed_once(
+    spark, tmp_path, warehouse_dir, monkeypatch
+):
     carts = [{"id": 1, "products": [{"id": 1}, {"id": 2}]}, {"id": 2, "products": [{}]}]
     pages = [page("carts", 1, 1, 0, carts), page("carts", 2, 1, 100, [], status=503)]
     data_dir = write_shop(tmp_path / "in", cart_pages=pages)
@@ -75,7 +81,9 @@ def test_replayed_and_redelivered_pages_are_listed_once(spark, tmp_path, warehou
         (2, None, "unreadable page, status 503"),
     ]
     assert rows(shop.audit_log, "load_id", "target_table", "rows_loaded") == [
-        (batch, *target) for batch in (0, 1) for target in [("raw.raw_cart_items", 2), ("raw.raw_carts", 1)]
+        (batch, *target)
+        for batch in (0, 1)
+        for target in [("raw.raw_cart_items", 2), ("raw.raw_carts", 1)]
     ]
 
 
@@ -92,7 +100,12 @@ def test_refused_snapshots_are_listed_with_their_reason(spark, tmp_path, warehou
 
 def test_a_late_failure_joins_two_bursts(spark, tmp_path, warehouse_dir):
     def failure(log_id, minutes):
-        return {"log_id": log_id, "source_name": "feed", "status": "FAILED", "finished_at": at(minutes=minutes)}
+        return {
+            "log_id": log_id,
+            "source_name": "feed",
+            "status": "FAILED",
+            "finished_at": at(minutes=minutes),
+        }
 
     data_dir = write_shop(tmp_path / "in", raw_api_ingestion_log=[failure(5, 0), failure(6, 120)])
     assert alerts.stream_failure_alerts(spark, data_dir, warehouse_dir).count() == 2
@@ -104,7 +117,11 @@ def test_a_late_failure_joins_two_bursts(spark, tmp_path, warehouse_dir):
 def test_a_batch_load_builds_on_streamed_rows(spark, tmp_path, warehouse_dir):
     data_dir = write_shop(tmp_path / "in", product_pages=[page("products", 1, 1, 0, [{"id": 1}])])
     loads.stream_product_ingest(spark, data_dir, warehouse_dir)
-    land(data_dir, "product_pages", [page("products", 2, 2, 0, [{"id": 2}]), page("products", 3, 2, 100, [])])
+    land(
+        data_dir,
+        "product_pages",
+        [page("products", 2, 2, 0, [{"id": 2}]), page("products", 3, 2, 100, [])],
+    )
     assert rows(ingest_products(spark, data_dir, warehouse_dir), "product_id") == [(1,), (2,)]
 
 

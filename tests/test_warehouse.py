@@ -28,14 +28,18 @@ def test_a_failing_task_publishes_nothing(spark, warehouse):
     warehouse.publish(replace={"layer.a": spark.range(1), "layer.b": spark.range(1)})
     failing = spark.range(9).selectExpr("IF(id = 8, raise_error('bad row'), id) AS id")
     with pytest.raises(Exception, match="bad row"):
-        warehouse.publish(replace={"layer.a": spark.range(5), "layer.b": failing}, progress={"s": 1})
+        warehouse.publish(
+            replace={"layer.a": spark.range(5), "layer.b": failing}, progress={"s": 1}
+        )
     assert rows(warehouse.read("layer.a")) == rows(warehouse.read("layer.b")) == [(0,)]
     assert warehouse.progress("s") is None
 
 
 def test_merges_and_appends_survive_compaction(spark, warehouse, monkeypatch):
     monkeypatch.setattr("tillstone.sources.warehouse.MAX_FOLDERS", 2)
-    warehouse.replace("layer.keyed", spark.sql("VALUES (1, 0, 100), (3, 0, 100) AS t(id, value, seen)"))
+    warehouse.replace(
+        "layer.keyed", spark.sql("VALUES (1, 0, 100), (3, 0, 100) AS t(id, value, seen)")
+    )
     for version in (4, 9, 2, 7):
         change = spark.sql(f"SELECT explode(array(1, 2)) AS id, {version} AS version")
         change = change.selectExpr("id", "version AS value", "version AS seen", "version")
@@ -49,11 +53,25 @@ def test_merges_and_appends_survive_compaction(spark, warehouse, monkeypatch):
     assert rows(warehouse.replace("layer.keyed", spark.range(1))) == [(0,)]
 
 
-def test_two_writers_cannot_both_create_a_manifest(spark, warehouse, warehouse_dir, monkeypatch):
-    monkeypatch.setattr(warehouse.folder, "count", lambda _: 0)
-    Warehouse(spark, warehouse_dir).replace("layer.a", spark.range(1))
-    with pytest.raises(FileExistsError):
-        warehouse.replace("layer.a", spark.range(2))
+def test_a_writer_that_loses_a_race_keeps_the_winners_table(spark, warehouse, monkeypatch):
+    written = warehouse.write("layer.b", spark.range(2))
+    Warehouse(spark, warehouse.folder.location).replace("layer.a", spark.range(1))
+    count, outdated = warehouse.folder.count, [0]
+    monkeypatch.setattr(
+        warehouse.folder, "count", lambda name: outdated.pop() if outdated else count(name)
+    )
+    warehouse.publish(replace={"layer.b": written})
+    assert not outdated
+    assert sorted(warehouse.tables()) == ["layer.a", "layer.b"]
+
+
+def test_a_scope_removes_its_own_intermediate_results_only(spark):
+    outside = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope(spark):
+        inside = Path(scratch.scratch_path(spark, "rows"))
+        spark.range(1).write.parquet(str(inside))
+    assert not inside.exists()
+    assert outside.count() == 1
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):

@@ -26,7 +26,9 @@ CREDENTIALS = {"user": "TILLSTONE_DATABASE_USER", "password": "TILLSTONE_DATABAS
 
 
 def _database(url: str) -> Database:
-    given = {name: os.environ[source] for name, source in CREDENTIALS.items() if source in os.environ}
+    given = {
+        name: os.environ[source] for name, source in CREDENTIALS.items() if source in os.environ
+    }
     return Database(url, given)
 
 
@@ -44,7 +46,9 @@ OPTIONS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """A sub-command per job, with an option for each of its parameters."""
-    parser = argparse.ArgumentParser("tillstone", description="Run one job of the shop's warehouse.")
+    parser = argparse.ArgumentParser(
+        "tillstone", description="Run one job of the shop's warehouse."
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         text = inspect.getdoc(job)

@@ -79,12 +79,14 @@ def append_to_log(shop: Shop, rows: DataFrame) -> None:
         shop.warehouse.publish(append={LOG_TABLE: new_log_rows(shop, rows)})
 
 
-def log_loads(shop: Shop, rows: DataFrame) -> None:
-    """Append audit rows without letting a failure to log fail the load. A rerun fills them in."""
+def log_loads(shop: Shop, rows: DataFrame) -> bool:
+    """Append audit rows and say whether that worked. A failure to log must not fail the load."""
     try:
         append_to_log(shop, rows)
     except Exception:
         logger.exception("could not append to the audit log")
+        return False
+    return True
 
 
 def ingestion_log(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tillstone.functions import json
 from tillstone.ingest import records
-from tillstone.ingest.pulls import final_responses, walk, walked_pages
+from tillstone.ingest.pulls import final_responses, follow
 from tillstone.operators.relational import derive, summarise
 from tillstone.schemas import USER_FEED, Feed
 from tillstone.sources.scratch import materialize
@@ -31,7 +31,8 @@ _SNAPSHOT_ERROR = """CASE verdict
     WHEN 'unreadable' THEN 'the snapshot is no JSON object'
     WHEN 'empty' THEN 'the snapshot holds no users'
     WHEN 'undeclared' THEN 'the snapshot declares no count'
-    WHEN 'mismatch' THEN concat('the snapshot declares ', declared_count, ' but holds ', actual_count)
+    WHEN 'mismatch'
+        THEN concat('the snapshot declares ', declared_count, ' but holds ', actual_count)
     ELSE concat('the snapshot is unfit (', refusal, ')')
 END"""
 
@@ -52,41 +53,32 @@ class Batch:
 
 def validate_pulls(pages: DataFrame, feed: Feed, payloads: bool = True) -> Batch:
     """Accept the pulls whose pages are all present, readable and free of unfit records."""
-    responses = materialize(_judged_pages(pages, feed, payloads))
-    pulls = materialize(_walk_judged(responses, feed))
-    accepted = records.flat_records(
-        walked_pages(responses, pulls),
-        "pull_id AS load_id",
-        "page_skip",
-        "fetched_at AS ingested_at",
-    )
-    return Batch(feed, pulls.withColumnRenamed("pull_id", "load_id"), accepted)
+    walked, pulls = follow(_judged_pages(pages, feed, payloads), feed)
+    place = ("pull_id AS load_id", "page_skip", "fetched_at AS ingested_at")
+    loads = pulls.withColumnRenamed("pull_id", "load_id")
+    return Batch(feed, loads, records.flat_records(walked, *place))
 
 
 def pull_outcomes(pages: DataFrame, feed: Feed) -> DataFrame:
     """Only the ``loads`` of :func:`validate_pulls`, without keeping any record."""
-    summaries = materialize(_judged_pages(pages, feed, payloads=False).drop("records"))
-    return _walk_judged(summaries, feed).withColumnRenamed("pull_id", "load_id")
+    _, pulls = follow(_judged_pages(pages, feed, payloads=False).drop("records"), feed)
+    return pulls.withColumnRenamed("pull_id", "load_id")
 
 
 def _judged_pages(pages: DataFrame, feed: Feed, payloads: bool) -> DataFrame:
     return derive(
-        records.with_records(final_responses(pages, feed), feed, payloads).drop("document"),
+        records.with_records(final_responses(pages, feed), feed, payloads),
         line_count=records.LINE_COUNT if feed.line_array else "0L",
         refusal=records.first_refusal(),
     )
 
 
-def _walk_judged(pages: DataFrame, feed: Feed) -> DataFrame:
-    return walk(pages, [feed], lines="line_count", refusal="refusal")
-
-
 def open_snapshots(snapshots: DataFrame) -> DataFrame:
     """Every user snapshot once, with its ``document``, both counts and their ``verdict``."""
     opened = derive(snapshots.dropDuplicates(["snapshot_id"]), document=json.parse_object("body"))
     held = json.array_length("document", USER_FEED.entity)
     counted = derive(
-        opened.drop("body"),
+        opened,
         declared_count=records.declared_count("total_users"),
         actual_count=f"IF(document IS NULL, NULL, bigint({held}))",
     )
@@ -112,8 +104,8 @@ def snapshot_outcomes(snapshots: DataFrame) -> DataFrame:
 
 
 def _judged_snapshots(snapshots: DataFrame, payloads: bool) -> DataFrame:
-    shaped = records.with_records(open_snapshots(snapshots), USER_FEED, payloads).drop("document")
-    return derive(shaped, refusal=records.first_refusal()).withColumnRenamed("snapshot_id", "load_id")
+    shaped = records.close(records.with_records(open_snapshots(snapshots), USER_FEED, payloads))
+    return derive(shaped, load_id="snapshot_id", refusal=records.first_refusal())
 
 
 def validate_extracts(manifests: DataFrame, extracted: DataFrame) -> Batch:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.functions.money import money_sum
-from tillstone.ingest.batches import LOAD_ORDER, Batch, validate_pulls
-from tillstone.ingest.loading import write_batch
+from tillstone.ingest.batches import LOAD_ORDER, validate_pulls
+from tillstone.ingest.loading import Loaded, write_batch
 from tillstone.ingest.records import cart_lines, landed_records, only_fit
 from tillstone.operators.relational import derive, summarise
 from tillstone.schemas import CART_FEED, CARTS
@@ -14,15 +14,14 @@ from tillstone.sources.shop import Shop
 from tillstone.sources.snapshots import record_snapshot, row_snapshot
 
 
-def run_cart_load(shop: Shop) -> Batch:
+def run_cart_load(shop: Shop) -> Loaded:
     """Load every complete cart pull and keep JSON snapshots of its carts and its lines."""
     batch = validate_pulls(shop.table(CART_FEED.pages), CART_FEED)
     snapshots = {
         "snapshots.carts": record_snapshot(batch.records, *LOAD_ORDER),
         "snapshots.cart_items": row_snapshot(cart_lines(batch.records, *LOAD_ORDER)),
     }
-    write_batch(shop, batch, snapshots)
-    return batch
+    return write_batch(shop, batch, snapshots)
 
 
 def carts_with_line_totals(shop: Shop) -> DataFrame:

@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame
 
 from tillstone.functions.json import array_length
 from tillstone.functions.text import literal
-from tillstone.ingest.records import declared_count, open_pages
-from tillstone.operators.ordered import SLICE, greatest_before, scan, total_before
-from tillstone.operators.relational import derive, lookup, summarise
+from tillstone.ingest.records import close, declared_count, open_pages
+from tillstone.operators.ordered import SLICE, greatest_before, scan, scan_short_keys, total_before
+from tillstone.operators.relational import derive, summarise
 from tillstone.operators.upsert import latest_per_key
 from tillstone.schemas import PAGE_SIZE, Feed
+from tillstone.sources.scratch import materialize, materialize_measured
 
 PULL = ("entity", "pull_id")
 
 # Offsets are 32-bit, so even the longest possible pull has only about 5,000 slices of this size.
-PAGES_PER_SLICE = 4096
+SLICE_RECORDS = 4096 * PAGE_SIZE
+
+_ON_GRID = f"page_skip >= 0 AND page_skip % {PAGE_SIZE} = 0"
 
 
 def final_responses(pages: DataFrame, feed: Feed) -> DataFrame:
@@ -35,7 +38,7 @@ def final_responses(pages: DataFrame, feed: Feed) -> DataFrame:
         finished_at="max(fetched_at)",
     )
     return derive(
-        open_pages(final).drop("body", "http_status"),
+        open_pages(final).drop("http_status"),
         entity=literal(feed.entity),
         readable="document IS NOT NULL",
         total=f"coalesce({declared_count('total')}, 0)",
@@ -43,16 +46,24 @@ def final_responses(pages: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def walk(
-    responses: DataFrame, feeds: Iterable[Feed], lines: str = "0", refusal: str = "string(NULL)"
-) -> DataFrame:
+def follow(responses: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    """Store final responses; return those that make up the successful pulls, and every outcome."""
+    responses, seen = materialize_measured(close(responses), furthest="max(abs(bigint(page_skip)))")
+    pulls = materialize(walk(responses, [feed], (seen["furthest"] or 0) >= SLICE_RECORDS))
+    complete = pulls.where("ending = 'complete'").selectExpr(*PULL, "stop_skip")
+    walked = responses.join(complete, list(PULL)).where(f"{_ON_GRID} AND page_skip <= stop_skip")
+    return walked, pulls
+
+
+def walk(responses: DataFrame, feeds: Iterable[Feed], long_pulls: bool = True) -> DataFrame:
     """One row per pull that says where and how it ended.
 
-    ``lines`` counts a page's cart lines, and ``refusal`` is why the page must not be loaded. The
-    result's ``ending`` is complete, absent, unreadable or unfit, and ``stop_skip`` is the offset
-    of the page that caused it. Its counts leave out a page at fault and all that follows.
+    Responses may have a ``line_count``, and a ``refusal`` that says why the page must not be
+    loaded. The result's ``ending`` is complete, absent, unreadable or unfit, and ``stop_skip`` is
+    the offset of the page that caused it. Its counts leave out a page at fault and all after it.
+    ``long_pulls`` may be false if all offsets are known to lie in the first slice.
     """
-    on_grid = f"page_skip >= 0 AND page_skip % {PAGE_SIZE} = 0"
+    lines = "line_count" if "line_count" in responses.columns else "0"
     pages = responses.selectExpr(
         *PULL,
         "page_skip",
@@ -61,13 +72,13 @@ def walk(
         "finished_at",
         "readable",
         "total",
-        f"{on_grid} AS asked_for",
-        f"IF({on_grid}, record_count, 0) AS page_records",
-        f"IF({on_grid}, {lines}, 0) AS page_lines",
-        f"{refusal} AS refusal",
-        f"page_skip DIV {PAGE_SIZE * PAGES_PER_SLICE} AS {SLICE}",
+        f"{_ON_GRID} AS asked_for",
+        f"IF({_ON_GRID}, record_count, 0) AS page_records",
+        f"IF({_ON_GRID}, {lines}, 0) AS page_lines",
+        "refusal" if "refusal" in responses.columns else "string(NULL) AS refusal",
+        f"page_skip DIV {SLICE_RECORDS} AS {SLICE}",
     )
-    pages = scan(
+    pages = (scan if long_pulls else scan_short_keys)(
         pages,
         PULL,
         ["page_skip"],
@@ -77,16 +88,18 @@ def walk(
         fetched_before=greatest_before("IF(asked_for, fetched_at, NULL)"),
     )
     last_page = " OR ".join(f"(entity = {literal(f.entity)} AND {f.last_page})" for f in feeds)
-    pages = derive(
-        derive(pages, records_so_far="records_before + page_records"),
-        ending=f"""CASE
-            WHEN NOT asked_for THEN NULL
-            WHEN page_skip > due_skip THEN 'absent'
-            WHEN NOT readable THEN 'unreadable'
-            WHEN refusal IS NOT NULL THEN 'unfit'
-            WHEN page_records = 0 OR {last_page} THEN 'complete'
-        END""",
-    )
+    ending = f"""CASE
+        WHEN NOT asked_for THEN NULL
+        WHEN page_skip > due_skip THEN 'absent'
+        WHEN NOT readable THEN 'unreadable'
+        WHEN refusal IS NOT NULL THEN 'unfit'
+        WHEN page_records = 0 OR {last_page} THEN 'complete'
+    END"""
+    return _outcomes(derive(pages, ending=ending))
+
+
+def _outcomes(pages: DataFrame) -> DataFrame:
+    """Each pull as of its first page with an ``ending``. Without one, it lacks its next page."""
     pulls = summarise(
         pages,
         *PULL,
@@ -105,30 +118,19 @@ def walk(
         started_at="min(started_at)",
         finished_at="max(finished_at)",
     )
-    # A pull whose pages run out before any of them ends it lacks its next page.
-    pulls = pulls.selectExpr(
+    ending, stop_skip = "coalesce(stop.ending, 'absent')", "coalesce(stop.due_skip, next_skip)"
+    return pulls.selectExpr(
         *PULL,
-        "coalesce(stop.ending, 'absent') AS ending",
-        "coalesce(stop.due_skip, next_skip) AS stop_skip",
-        "stop.refusal",
+        f"{ending} AS ending",
+        f"{stop_skip} AS stop_skip",
+        "IF(stop.ending = 'complete', 'SUCCESS', 'FAILED') AS status",
         "coalesce(stop.records, all_records) AS record_count",
         "coalesce(stop.lines, all_lines) AS line_count",
         "stop.fetched_at AS extracted_at",
         "claimed_total",
         "started_at",
         "finished_at",
-    )
-    return derive(
-        pulls,
-        status="IF(ending = 'complete', 'SUCCESS', 'FAILED')",
-        error_message="""IF(ending = 'complete', NULL, concat_ws('',
-            'the page at offset ', stop_skip, ' is ', ending, concat(' (', refusal, ')')))""",
-    ).drop("refusal")
-
-
-def walked_pages(responses: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The responses that make up the successful pulls."""
-    complete = pulls.where("ending = 'complete'").select(*PULL, "stop_skip")
-    return lookup(responses, complete, PULL, "inner").where(
-        f"page_skip BETWEEN 0 AND stop_skip AND page_skip % {PAGE_SIZE} = 0"
+        f"""IF(stop.ending = 'complete', NULL, concat_ws(' ',
+            'the page at offset', {stop_skip}, 'is', {ending}, concat('(', stop.refusal, ')')
+        )) AS error_message""",
     )

@@ -32,21 +32,28 @@ def with_records(documents: DataFrame, feed: Feed, payloads: bool = True) -> Dat
     Without ``payloads``, ``raw_json`` is left null and the records are not serialised again.
     """
     sources = json.member("document", feed.entity, f"array<{source_type(feed)}>")
-    if not payloads:
-        texts = "CAST(array() AS array<string>)"
-    elif feed.secrets:
-        texts = record_texts(feed.entity, feed.secrets)
-    else:
-        texts = json.member("document", feed.entity, "array<string>")
+    texts = record_texts(feed.entity, feed.secrets) if payloads else "array()::array<string>"
     shaped = shaped_record(feed, "source", "payload")
     records = f"zip_with({sources}, {texts}, (source, payload) -> {shaped})"
     return derive(documents, records=f"coalesce({records}, array())")
 
 
+def close(documents: DataFrame) -> DataFrame:
+    """Drop the body and its parsed form, which may hold secrets, once all is taken from them."""
+    return documents.drop("body", "document")
+
+
 def record_texts(array_key: str, drop_keys: tuple[str, ...] = ()) -> str:
     """The JSON text of every element of the document's record array, less some top-level keys."""
     elements = json.member("document", array_key, "array<variant>")
-    return f"transform({elements}, element -> {json.without_keys('element', drop_keys)})"
+    rewritten = f"transform({elements}, element -> {json.without_keys('element', drop_keys)})"
+    if drop_keys:
+        return rewritten
+    # Copying from the body is several times faster than writing variants out, but it would
+    # unquote an element that is a string.
+    objects = json.member("document", array_key, "array<struct<>>")
+    copied = f"from_json(body, '`{array_key}` array<string>').`{array_key}`"
+    return f"coalesce(IF(forall({objects}, one -> one IS NOT NULL), {copied}, NULL), {rewritten})"
 
 
 def record_ids(array_key: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -12,10 +12,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstone.functions.text import literal
 from tillstone.ingest import records
-from tillstone.ingest.pulls import PULL, final_responses, walk, walked_pages
+from tillstone.ingest.pulls import PULL, final_responses, follow, walk
 from tillstone.operators.relational import count_up, derive, stack
-from tillstone.schemas import FEEDS, PAGE_SCHEMA, PAGE_SIZE, PRODUCT_FEED, Feed
-from tillstone.session import prepare
+from tillstone.schemas import FEEDS, PAGE_SIZE, PRODUCT_FEED, Feed
+from tillstone.session import prepare, side_by_side
 from tillstone.sources import http
 from tillstone.sources.http import PageClient
 from tillstone.sources.scratch import materialize, materialize_measured
@@ -36,44 +36,40 @@ MAX_GROWTH = 1000
 def read_paged(
     spark: SparkSession, location: str, array_key: str, client: PageClient = DEFAULT_CLIENT
 ) -> DataFrame:
-    """The records in ``array_key`` of a service at a URL, or of a Parquet table of its responses.
+    """The records in ``array_key`` of a paged service, each with its place, id and JSON.
 
     A URL is requested by limit and skip, and a page that still fails after the client's attempts
-    fails the pull. In a table, the last recorded attempt at a page is the service's answer.
+    fails the pull. Any other location is a shop whose landed responses stand in for the service:
+    the last recorded attempt answers each request, and a failed pull gives no rows.
     """
-    feed = FEEDS.get(array_key) or replace(PRODUCT_FEED, entity=array_key)
     if not location.startswith(("http://", "https://")):
-        return paged_records({feed: prepare(spark).read.schema(PAGE_SCHEMA).parquet(location)})
+        feed = FEEDS[array_key]
+        return _pulled_records(Shop(spark, location).table(feed.pages), feed)
+    feed = FEEDS.get(array_key) or replace(PRODUCT_FEED, entity=array_key)
     responses, pulls = crawl(_pull_of(prepare(spark), feed, location, 1), [feed], client)
     if error := pulls.first().error_message:
         raise ConnectionError(f"could not read {location}: {error}")
-    return paged_records({feed: responses.withColumnRenamed("attempt", "fetch_id")})
-
-
-def paged_records(pages: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Every record of every complete pull, with its place, its id and its JSON."""
-    responses = materialize(
-        stack(
-            derive(
-                final_responses(table, feed),
-                record_id=records.record_ids(feed.entity),
-                raw_json=records.record_texts(feed.entity),
-            ).drop("document")
-            for feed, table in pages.items()
-        )
+    return _pulled_records(responses.withColumnRenamed("attempt", "fetch_id"), feed)
+
+
+def _pulled_records(pages: DataFrame, feed: Feed) -> DataFrame:
+    responses = derive(
+        final_responses(pages, feed),
+        record_id=records.record_ids(feed.entity),
+        raw_json=records.record_texts(feed.entity),
     )
-    walked = walked_pages(responses, walk(responses, pages))
+    walked, _ = follow(responses, feed)
     found = records.unnest(walked, "arrays_zip(record_id, raw_json)", "record", *PULL, "page_skip")
     return found.selectExpr(*PULL, "page_skip", "pos", "record.*")
 
 
 def paged_source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the landed responses of all three feeds as one table of records.
+    """Read all pulls of the three feeds as one table of records.
 
     Each pull is read up to its feed's last page. One with a missing or broken page gives no rows.
     """
-    shop = Shop(spark, data_dir)
-    return paged_records({feed: shop.table(feed.pages) for feed in FEEDS.values()})
+    reads = (partial(read_paged, spark, str(data_dir), array_key) for array_key in FEEDS)
+    return stack(side_by_side(spark, *reads))
 
 
 def crawl(
@@ -94,7 +90,7 @@ def crawl(
         waves.append(materialize(dealt.mapInArrow(fetch, from_arrow_schema(http.RESPONSE_SCHEMA))))
         attempts = waves[-1].withColumnRenamed("attempt", "fetch_id")
         opened = stack(final_responses(_of_feed(attempts, feed), feed) for feed in feeds)
-        summaries.append(materialize(opened.drop("document")))
+        summaries.append(materialize(records.close(opened)))
         unfinished = f"ending = 'absent' AND stop_skip <= {LAST_PAGE * PAGE_SIZE}"
         outcomes, seen = materialize_measured(
             walk(stack(summaries), feeds), unfinished=f"count_if({unfinished})"
@@ -122,7 +118,7 @@ def land_pulls(pulls: DataFrame, warehouse: Warehouse, client: PageClient) -> Da
     responses, outcomes = crawl(pulls, feeds, client)
     landed = {}
     for feed in feeds:
-        in_order = _of_feed(responses, feed).orderBy("fetched_at", "pull_id", "page_skip", "attempt")
+        in_order = _of_feed(responses, feed).sort("fetched_at", "pull_id", "page_skip", "attempt")
         fetch_id = f"{_next_id(warehouse, feed, 'fetch_id')} + monotonically_increasing_id()"
         landed[f"raw.{feed.pages}"] = in_order.selectExpr(
             f"{fetch_id} AS fetch_id", "pull_id", "page_skip", "fetched_at", "http_status", "body"
@@ -145,16 +141,17 @@ def live_api_pull(
     Responses are landed as they came, so the user pages still hold passwords.
     """
     warehouse = Warehouse(prepare(spark), warehouse_dir)
+    base_url = base_url.rstrip("/")
     pulls = stack(
-        _pull_of(spark, feed, f"{base_url.rstrip('/')}/{entity}", _next_id(warehouse, feed, "pull_id"))
+        _pull_of(spark, feed, f"{base_url}/{entity}", _next_id(warehouse, feed, "pull_id"))
         for entity, feed in FEEDS.items()
     )
     return land_pulls(pulls, warehouse, client)
 
 
 def _pull_of(spark: SparkSession, feed: Feed, url: str, pull_id: int) -> DataFrame:
-    columns = (f"{literal(feed.entity)} AS entity", f"{pull_id}L AS pull_id", f"{literal(url)} AS url")
-    return spark.range(1, numPartitions=1).selectExpr(*columns)
+    pull = [feed.entity, pull_id, url]
+    return spark.sql("SELECT ? AS entity, bigint(?) AS pull_id, ? AS url", pull)
 
 
 def _of_feed(responses: DataFrame, feed: Feed) -> DataFrame:

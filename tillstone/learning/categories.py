@@ -15,6 +15,8 @@ MIN_CLUE_SHARE = 0.2
 # Added to a word's number of products, so that a word seen once or twice is weak evidence.
 SMOOTHING = 3
 
+WORD = ("in_title", "word")
+
 
 def category_imputation(
     spark: SparkSession, data_dir: str, hold_out_every: int | None = HOLD_OUT_EVERY
@@ -29,16 +31,17 @@ def category_imputation(
     trains = f"label IS NOT NULL AND NOT {held_out('product_id', hold_out_every)}"
     training, targets = products.where(trains), products.where(f"NOT ({trains})")
 
-    uses = summarise(_words(training, "label"), "in_title", "word", "label", uses="count(*)")
-    totals = summarise(uses, "in_title", "word", total="sum(uses)")
-    clues = derive(lookup(uses, totals, ["in_title", "word"]), share=f"uses / (total + {SMOOTHING})")
+    uses = summarise(_words(training, "label"), *WORD, "label", uses="count(*)")
+    totals = summarise(uses, *WORD, total="sum(uses)")
+    clues = derive(lookup(uses, totals, WORD), share=f"uses / (total + {SMOOTHING})")
     clues = clues.where(f"share >= {MIN_CLUE_SHARE}")
 
-    matches = lookup(_words(targets, "product_id"), clues, ["in_title", "word"], "inner")
+    matches = lookup(_words(targets, "product_id"), clues, WORD, "inner")
     votes = summarise(matches, "product_id", "label", evidence="round(-sum(log1p(-share)), 9)")
     best = summarise(votes, "product_id", best="max(struct(evidence, label))", all="sum(evidence)")
     labels = summarise(training, "label", products="count(*)")
-    targets = targets.withColumn("commonest", overall(labels, "min_by(label, struct(-products, label))"))
+    commonest = overall(labels, "min_by(label, struct(-products, label))")
+    targets = targets.withColumn("commonest", commonest)
     return targets.join(best, "product_id", "left").selectExpr(
         "product_id",
         "label AS known_category",
@@ -49,6 +52,8 @@ def category_imputation(
 
 def _words(products: DataFrame, keep: str) -> DataFrame:
     """The distinct lower-case words of each product's title, and those of its description."""
-    texts = products.selectExpr(keep, "stack(2, true, title, false, description) AS (in_title, text)")
+    texts = products.selectExpr(
+        keep, "stack(2, true, title, false, description) AS (in_title, text)"
+    )
     words = r"array_distinct(regexp_extract_all(lower(upper(text)), r'[\p{L}\p{N}]+', 0))"
     return texts.selectExpr(keep, "in_title", f"explode({words}) AS word")

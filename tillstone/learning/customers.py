@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ HABIT_AXES = (
     "ln(1 + greatest(discounted_revenue, 0))",
 )
 
-# K-means can settle badly. It is started afresh while it leaves more than this share of the variance.
+# K-means can settle badly. It starts afresh while it leaves more than this share of the variance.
 ACCEPTED_SPREAD = 0.3
 MAX_STARTS = 5
 
@@ -44,9 +44,8 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) ->
     habits, customers = buying_habits(Shop(spark, data_dir))
     if customers == 0:
         return derive(habits, segment="0")
-    moments = habits.selectExpr(
-        *(f"array(avg({axis}), IF(min({axis}) < max({axis}), stddev_pop({axis}), 0))" for axis in HABIT_AXES)
-    ).first()
+    moment = "array(avg({0}), IF(min({0}) < max({0}), stddev_pop({0}), 0))"
+    moments = habits.selectExpr(*map(moment.format, HABIT_AXES)).first()
     scaled = [
         f"({axis} - ({mean}D)) / {deviation}D" if deviation else "0D"
         for axis, (mean, deviation) in zip(HABIT_AXES, moments, strict=True)
@@ -97,7 +96,9 @@ def repeat_purchase_score(
     if 0 < seen["returned"] < seen["trained"]:
         examples = derive(customers.where("NOT is_test"), label="double(bought_again)")
         examples = examples.withColumn("features", array_to_vector(F.col("signals")))
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
+        # With so few signals, reweighted least squares needs far fewer passes than a gradient.
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
+        model = logistic.fit(examples)
         terms = [f"({weight}D) * signals[{n}]" for n, weight in enumerate(model.coefficients)]
         chance = f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
     return customers.selectExpr("user_id", "is_test", "bought_again", f"{chance} AS probability")

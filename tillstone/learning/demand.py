@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillstone.functions.dates import utc_date
 from tillstone.models.intermediate import with_category
@@ -11,7 +11,8 @@ from tillstone.sources.scratch import materialize_measured
 from tillstone.sources.shop import Shop
 
 HORIZON_DAYS = 28
-HALF_LIFE_DAYS = 56
+# A day counts half as much as one eight weeks later.
+DAILY_DECAY = 0.5 ** (1 / 56)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, back_test: bool = True) -> DataFrame:
@@ -32,28 +33,22 @@ def demand_forecast(spark: SparkSession, data_dir: str, back_test: bool = True)
     last_known = seen["last"] - (HORIZON_DAYS if back_test else 0)
     known_days = max(last_known - seen["first"] + 1, 1)
 
-    # Days count back from the last known one, so pmod(age, 7) names a weekday. Days without
-    # lines have no rows but belong in every mean.
+    # Days count back from the last known one, so an age modulo 7 names a weekday.
     days = derive(days, age=f"({last_known}) - day")
-    weekday_means = ", ".join(
-        f"greatest(sum(IF(age % 7 = {weekday}, units, 0)), 0) / {len(range(weekday, known_days, 7))}"
-        if weekday < known_days
-        else f"greatest(sum(units), 0) / {known_days}"
-        for weekday in range(7)
-    )
-    decay = 0.5 ** (1 / HALF_LIFE_DAYS)
-    expected = " + ".join(
-        f"{float(sum(decay**age for age in range(weekday, known_days, 7)))}D * week[{weekday}]"
-        for weekday in range(7)
-    )
     categories = summarise(
         days,
         "category",
-        weighted_units=f"sum(units * pow({decay}D, age)) FILTER (WHERE age >= 0)",
+        weighted_units=f"sum(units * pow({DAILY_DECAY}D, age)) FILTER (WHERE age >= 0)",
         actual="map_from_entries(collect_list(struct(age, units)) FILTER (WHERE age < 0))",
     ).where("weighted_units IS NOT NULL")
-    categories = categories.withColumn("week", overall(days.where("age >= 0"), f"array({weekday_means})"))
-    levels = derive(categories, level=f"greatest(try_divide(weighted_units, {expected}), 0)")
+    weighted_week = " + ".join(
+        f"{sum(DAILY_DECAY**age for age in range(weekday, known_days, 7))}D * week[{weekday}]"
+        for weekday in range(7)
+    )
+    levels = derive(
+        categories.withColumn("week", _typical_week(days.where("age >= 0"), known_days)),
+        level=f"greatest(try_divide(weighted_units, {weighted_week}), 0)",
+    )
     return levels.selectExpr("*", f"explode(sequence(-1, -{HORIZON_DAYS})) AS age").selectExpr(
         "category",
         f"date_from_unix_date(({last_known}) - age) AS load_date",
@@ -62,6 +57,16 @@ def demand_forecast(spark: SparkSession, data_dir: str, back_test: bool = True)
     )
 
 
+def _typical_week(days: DataFrame, known_days: int) -> Column:
+    """The shop's mean units per weekday, days without lines included."""
+    means = []
+    for weekday in range(7):
+        occurrences = len(range(weekday, known_days, 7))
+        own = f"sum(IF(age % 7 = {weekday}, units, 0)) / {occurrences}"
+        means.append(f"greatest({own if occurrences else f'sum(units) / {known_days}'}, 0)")
+    return overall(days, f"array({', '.join(means)})")
+
+
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, per category, a least-squares line of a cart line's quantity on its discount."""
     shop = Shop(spark, data_dir)

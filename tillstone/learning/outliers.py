@@ -88,5 +88,10 @@ def _traits(shop: Shop) -> DataFrame:
     carts = carts.where("lines IS NOT NULL OR total != 0")
     traits = ", ".join(trait for trait, _ in TRAITS.values())
     return carts.selectExpr(
-        "cart_id", "user_id", "nvl(lines, 0) AS lines", "units", "total", f"array({traits}) AS traits"
+        "cart_id",
+        "user_id",
+        "nvl(lines, 0) AS lines",
+        "units",
+        "total",
+        f"array({traits}) AS traits",
     )

@@ -38,17 +38,17 @@ def product_recommendations(
     rules, popular = side_by_side(spark, lambda: _rules(lines), lambda: _popular(bought, count))
 
     suggested = bought.withColumnRenamed("product_id", "cause").join(rules, "cause")
+    pair = ("user_id", "product_id")
     options = stack(
-        rows.selectExpr("user_id", "product_id", f"{weight} AS weight", f"{rank} AS rank", f"{own} AS own")
-        for rows, weight, rank, own in (
-            (suggested, "confidence", "NULL", False),
-            (popular, "0D", "rank", False),
-            (bought, "0D", "NULL", True),
-        )
-    )
-    scored = summarise(
-        options, "user_id", "product_id", score="round(sum(weight), 9)", rank="min(rank)", own="any(own)"
+        [
+            suggested.selectExpr(*pair, "confidence", "NULL AS rank", "false AS own"),
+            popular.selectExpr(*pair, "0D AS confidence", "rank", "false AS own"),
+            bought.selectExpr(*pair, "0D AS confidence", "NULL AS rank", "true AS own"),
+        ]
     )
+    # Summing whole billionths gives the same score in whatever order the rows arrive.
+    score = "sum(bigint(confidence * 1e9)) / 1e9"
+    scored = summarise(options, *pair, score=score, rank="min(rank)", own="any(own)")
     # The rank limit is applied in every task before the shuffle, so the guest account stays small.
     order = "score DESC, rank NULLS LAST, product_id"
     placed = derive(

@@ -8,7 +8,7 @@ from tillstone.ingest.batches import LOAD_ORDER, validate_pulls
 from tillstone.ingest.carts import landed_lines
 from tillstone.ingest.records import landed_records, only_fit
 from tillstone.operators.ordered import first_after, last_before, scan, total_before
-from tillstone.operators.relational import derive, summarise
+from tillstone.operators.relational import summarise
 from tillstone.schemas import CART_FEED, PRODUCT_FEED, PRODUCTS
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop

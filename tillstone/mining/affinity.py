@@ -7,16 +7,21 @@ sums. Conjugate gradients solve that in a fraction of the passes that plain iter
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstone.mining.baskets import Baskets, extend
-from tillstone.operators.relational import derive, lookup, overall, stack, summarise
+from tillstone.operators.relational import derive, overall, summarise
 from tillstone.sources.scratch import materialize, materialize_measured
 from tillstone.sources.shop import Shop
 
 DAMPING = 0.85
 BASE_SCORE = 0.15
 TOLERANCE = 0.001
+# The damping guarantees that the error nearly halves with each pass, so this is ample.
+MAX_PASSES = 200
 
 # The largest baskets are never turned into edges; their products are told apart by 2^8 bit masks.
 SET_ASIDE = 8
@@ -27,91 +32,95 @@ class Network:
 
     def __init__(self, baskets: Baskets):
         self._baskets = baskets
-        self._crowded = baskets.members.where("bit != 0")
         pairs = extend(baskets.chunks(min_carts=1), [], "a", "b")
-        pairs = summarise(pairs, "a", "b", carts="count(*)", crowded="max(item.bits) != 0")
+        pairs = summarise(pairs, "a", "b", carts="count(*)", in_oversized="max(item.bits) != 0")
         self._edges = materialize(pairs).selectExpr(
-            "inline(array(struct(a AS product_id, b AS partner), struct(b AS product_id, a AS partner)))",
-            "carts",
-            "crowded",
+            "stack(2, a, b, b, a) AS (product_id, partner)", "carts", "in_oversized"
         )
 
     def products(self) -> DataFrame:
         """Each connected product's number of ``neighbours`` and its ``strength``."""
-        parts = [self._edges.selectExpr("product_id", "bigint(!crowded) AS partners", "carts")]
+        ties = self._edges.selectExpr("product_id", "bigint(!in_oversized) AS partners", "carts")
         if self._baskets.oversized:
-            inside = self._baskets.products.where("bits != 0")
-            groups = overall(summarise(inside, "bits", size="count(*)"), "collect_list(struct(*))")
-
-            def others(weight: str) -> str:
-                step = f"total + ({weight}) * (group.size - int(group.bits = bits))"
-                return f"aggregate(groups, 0L, (total, group) -> {step})"
-
-            parts.append(
-                inside.withColumn("groups", groups).selectExpr(
-                    "product_id",
-                    f"{others('int((group.bits & bits) != 0)')} AS partners",
-                    f"{others('bit_count(group.bits & bits)')} AS carts",
-                )
-            )
-        return summarise(stack(parts), "product_id", neighbours="sum(partners)", strength="sum(carts)")
+            ties = ties.union(self._oversized_ties())
+        return summarise(ties, "product_id", neighbours="sum(partners)", strength="sum(carts)")
+
+    def _oversized_ties(self) -> DataFrame:
+        """Partners and shared carts within oversized baskets, from the size of each bit mask."""
+
+        def over_other_products(weight: str) -> str:
+            step = f"total + {weight} * (mask.size - int(mask.bits = bits))"
+            return f"aggregate(masks, 0L, (total, mask) -> {step})"
+
+        inside = self._baskets.products.where("bits != 0")
+        masks = overall(summarise(inside, "bits", size="count(*)"), "collect_list(struct(*))")
+        return inside.withColumn("masks", masks).selectExpr(
+            "product_id",
+            f"{over_other_products('int((mask.bits & bits) != 0)')} AS partners",
+            f"{over_other_products('bit_count(mask.bits & bits)')} AS carts",
+        )
 
     def inflows(self, values: DataFrame) -> DataFrame:
-        """Rows of ``product_id`` and ``inflow`` that add up to ``W`` times a ``value`` per product."""
+        """Rows of ``product_id`` and ``inflow`` that add up to ``W`` times each ``value``."""
         sent = self._edges.join(values.withColumnRenamed("product_id", "partner"), "partner")
-        parts = [sent.selectExpr("product_id", "carts * value AS inflow")]
+        flows = sent.selectExpr("product_id", "carts * value AS inflow")
         if self._baskets.oversized:
-            members = self._crowded.join(values, "product_id")
-            totals = summarise(members, "cart_id", total="sum(value)")
-            shared = lookup(members, totals, ["cart_id"])
-            parts.append(shared.selectExpr("product_id", "total - value AS inflow"))
-        return stack(parts)
+            members = self._baskets.members.where("bit != 0").join(values, "product_id")
+            # There is one total per set-aside basket.
+            totals = F.broadcast(summarise(members, "cart_id", total="sum(value)"))
+            shared = members.join(totals, "cart_id")
+            flows = flows.union(shared.selectExpr("product_id", "total - value AS inflow"))
+        return flows
 
 
 def solve_scores(network: Network) -> DataFrame:
     """Add ``score`` to the network's products, each within ``TOLERANCE`` of its exact value.
 
     This is the form of conjugate gradients that needs one matrix product and one set of global
-    sums per pass. The matrix has a non-negative inverse, so a residual below ``e * 0.15 * (1 + g *
-    strength)`` everywhere, with ``g`` at most the least ``x``, puts every score within ``2e``.
+    sums per pass. The matrix has a non-negative inverse, so for any ``g >= 0``, a residual below
+    ``e * 0.15 * (1 + g * strength)`` everywhere bounds a relative error by ``e * (1 + g / x)``.
+    Taking the least ``x`` for ``g`` allows best sellers the residual that their large scores bear.
     """
     products, seen = materialize_measured(network.products(), mean="avg(strength)")
+    if seen["mean"] is None:
+        return derive(products, score="1D")
     # Starting from scores in proportion to strength removes the slowest part of the error.
-    start = 1 / (seen["mean"] or 1)
     state = derive(
         products,
-        x=f"{start}D",
-        residual=f"{BASE_SCORE}D * (1 - {start}D * strength)",
+        x=f"1 / {seen['mean']}D",
+        residual=f"{BASE_SCORE}D * (1 - strength / {seen['mean']}D)",
         direction="0D",
         effect="0D",
     )
-    least_x, previous = 0.0, None
-    while True:
+    slack, size, step = 0.0, math.inf, 1.0
+    for _ in range(MAX_PASSES):
         state, seen = materialize_measured(
             _with_matrix_product(network, state),
             size="sum(residual * residual / strength)",
             curvature="sum(applied * residual / strength)",
-            worst=f"max(abs(residual) / ({BASE_SCORE}D * (1 + {least_x}D * strength)))",
-            least_x="min(x)",
+            worst=f"max(abs(residual) / ({BASE_SCORE}D * (1 + {slack}D * strength)))",
+            least="min(x)",
         )
-        worst = seen["worst"] or 0.0
-        if worst * (1 + least_x / max(seen["least_x"] or 1, 1e-300)) <= 0.9 * TOLERANCE:
+        if seen["least"] > 0 and seen["worst"] * (1 + slack / seen["least"]) <= 0.9 * TOLERANCE:
             score = f"greatest(x * strength, {BASE_SCORE}D) AS score"
             return state.selectExpr(*products.columns, score)
-        size, least_x = seen["size"], max(seen["least_x"], 0.0)
-        momentum = size / previous[0] if previous else 0.0
-        step = size / (seen["curvature"] - (momentum * size / previous[1] if previous else 0.0))
-        previous = (size, step)
-        state = derive(
-            state,
-            direction=f"residual / strength + {momentum}D * direction",
-            effect=f"applied + {momentum}D * effect",
-        )
-        state = derive(
-            state.drop("applied"),
-            x=f"x + {step}D * direction",
-            residual=f"residual - {step}D * effect",
-        )
+        momentum, size, slack = seen["size"] / size, seen["size"], max(seen["least"], 0.0)
+        step = size / (seen["curvature"] - momentum * size / step)
+        state = _advance(state, momentum, step)
+    raise ArithmeticError(f"the scores did not settle in {MAX_PASSES} passes")
+
+
+def _advance(state: DataFrame, momentum: float, step: float) -> DataFrame:
+    """Turn the search direction, then move along it. ``effect`` is the matrix times it."""
+    direction = f"(residual / strength + {momentum}D * direction)"
+    effect = f"(applied + {momentum}D * effect)"
+    return derive(
+        state,
+        direction=direction,
+        effect=effect,
+        x=f"x + {step}D * {direction}",
+        residual=f"residual - {step}D * {effect}",
+    ).drop("applied")
 
 
 def _with_matrix_product(network: Network, state: DataFrame) -> DataFrame:

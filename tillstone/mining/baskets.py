@@ -22,6 +22,7 @@ from tillstone.sources.scratch import materialize, materialize_measured
 from tillstone.sources.shop import Shop
 
 CHUNK_LINES = 256
+MASK_BITS = 63
 
 
 class Baskets:
@@ -44,7 +45,8 @@ class Baskets:
 
     def _largest(self, count: int) -> list[int]:
         sizes = summarise(self.members, "cart_id", size="count(*)").where(f"size > {CHUNK_LINES}")
-        return [row.cart_id for row in sizes.orderBy(F.desc("size"), "cart_id").take(min(count, 63))]
+        largest = sizes.orderBy(F.desc("size"), "cart_id").take(min(count, MASK_BITS))
+        return [row.cart_id for row in largest]
 
     def chunks(self, min_carts: int) -> DataFrame:
         """The other baskets in chunks, without products that are in fewer than ``min_carts``."""
@@ -108,11 +110,11 @@ def _gather(items: DataFrame, prefix: list[str]) -> DataFrame:
 
 
 def product_pairs(baskets: Baskets, min_carts: int) -> DataFrame:
-    """Pairs in at least ``min_carts`` baskets, with the basket counts of the pair and its halves."""
+    """Pairs in at least ``min_carts`` baskets, with the counts of the pair and its halves."""
     (pairs,) = frequent_sets(baskets, min_carts, max_size=2)
     pairs = pairs.toDF("product_a", "product_b", "pair_carts")
     for side in "ab":
-        counts = baskets.products.selectExpr(f"product_id AS product_{side}", f"carts AS carts_{side}")
+        counts = baskets.products.drop("bits").toDF(f"product_{side}", f"carts_{side}")
         pairs = lookup(pairs, counts, [f"product_{side}"])
     return pairs.select("product_a", "product_b", "pair_carts", "carts_a", "carts_b")
 
@@ -136,7 +138,7 @@ def frequent_baskets(
     baskets = Baskets(Shop(spark, data_dir).lines, set_aside=min_carts - 1)
     return stack(
         sets.selectExpr(
-            f"concat_ws(',', {', '.join(f'string({p})' for p in sets.columns[:-1])}) AS product_ids",
+            f"concat_ws(',', array({', '.join(sets.columns[:-1])})::array<string>) AS product_ids",
             f"{size} AS set_size",
             "carts",
         )

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.operators.ordered import scan, total_before
-from tillstone.operators.relational import derive, lookup, summarise
+from tillstone.operators.relational import lookup, summarise
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop
 
@@ -60,7 +60,7 @@ def _buyer_lists(purchases: DataFrame, min_buyers: int) -> DataFrame:
     listed = lookup(listed, users, ["user_id"])
     ranked = scan(listed, ["product_id"], ["busyness", "user_id"], ahead=total_before("1"))
     return materialize(
-        derive(ranked, left="size - ahead").select("user_id", "product_id", "size", "signature", "left")
+        ranked.selectExpr("user_id", "product_id", "size", "signature", "size - ahead AS left")
     )
 
 
@@ -74,9 +74,10 @@ def _candidates(lists: DataFrame, part: int, whole: int) -> DataFrame:
     small = side("small", f"left * {whole} >= size * {2 * part}")
     large = side("large", f"left * {whole - part} >= size * {part}")
     sizes = "(small_size + large_size)"
+    twice_shared_at_most = f"""least(
+        2 * small_left, 2 * large_left, {sizes} - bit_count(small_signature ^ large_signature))"""
     met = small.join(large, "user_id").where(
         f"""(small_size < large_size OR small_size = large_size AND small < large)
-        AND least(small_left, large_left) * {whole} >= {sizes} * {part}
-        AND ({sizes} - bit_count(small_signature ^ large_signature)) * {whole} >= {sizes} * {2 * part}"""
+        AND {twice_shared_at_most} * {whole} >= {sizes} * {2 * part}"""
     )
     return met.select("small", "large", "small_size", "large_size").distinct()

@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     then skips to its grandparent, and every other link moves to the parents of its ends. Chains
     halve with each pass, and a hub is only ever aggregated and looked up, never collected.
     """
-    edges, seen = materialize_measured(_downhill(links, "a", "b"), unsettled="count(*)")
+    edges, seen = materialize_measured(_downhill(links), unsettled="count(*)")
     while seen["unsettled"]:
         parents = summarise(edges, "node", parent="min(root)")
         placed = lookup(edges, parents, ["node"])
@@ -24,13 +24,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             placed,
             a="IF(root = parent, node, parent)",
             b="coalesce(beyond, root)",
-            changed="root != parent OR beyond IS NOT NULL",
+            moved="root != parent OR beyond IS NOT NULL",
         )
-        merged = summarise(_downhill(moved, "a", "b", "changed"), "node", "root", moved="any(changed)")
+        merged = summarise(_downhill(moved, "moved"), "node", "root", moved="any(moved)")
         edges, seen = materialize_measured(merged, unsettled="count_if(moved)")
     return edges.select("node", "root")
 
 
-def _downhill(links: DataFrame, a: str, b: str, *keep: str) -> DataFrame:
-    ends = (f"greatest({a}, {b}) AS node", f"least({a}, {b}) AS root")
-    return links.where(f"{a} != {b}").selectExpr(*ends, *keep)
+def _downhill(links: DataFrame, *keep: str) -> DataFrame:
+    return links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root", *keep)

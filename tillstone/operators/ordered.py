@@ -92,6 +92,17 @@ def scan(
     return derive(_attach(rows, incoming, keys, list(handed_on)), **columns).drop(*handed_on)
 
 
+def scan_short_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **carries: Carry
+) -> DataFrame:
+    """:func:`scan` with plain windows, for keys whose number of rows has been checked."""
+    columns = {}
+    for name, carry in carries.items():
+        near = carry.window.format(value=carry.value) + _earlier(keys, order, carry.backwards)
+        columns[name] = carry.combine.format(near=near, far="NULL")
+    return derive(rows, **columns)
+
+
 def trailing(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, count: int, name: str
 ) -> DataFrame:
@@ -104,7 +115,8 @@ def trailing(
         *in_slice,
         _far=f"sort_array(collect_list(struct(_from_end, {value} AS value)), false).value",
     )
-    incoming = derive(tails, _far=f"flatten(collect_list(_far){_earlier(keys, [SLICE], rows=count)})")
+    earlier_slices = _earlier(keys, [SLICE], rows=count)
+    incoming = derive(tails, _far=f"flatten(collect_list(_far){earlier_slices})")
     near = f"collect_list({value}){_earlier(in_slice, order, rows=count)}"
     joined = derive(_attach(rows, incoming, keys, ["_far"]), _near=near)
     latest = f"reverse(slice(reverse(concat(coalesce(_far, array()), _near)), 1, {count}))"

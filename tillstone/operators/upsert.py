@@ -30,7 +30,8 @@ def upsert(
     """The stored table with changes, one per key, inserted or put in place of their rows.
 
     Columns in ``preserve`` keep their stored value, even a null. Nothing is deleted. Only the
-    changed keys meet the stored rows, so a small batch does not shuffle the table.
+    changed keys meet the stored rows. If the changes are themselves stored, Spark knows their size
+    and broadcasts a small batch instead of shuffling the table.
     """
     keys = list(keys)
     untouched = stored.join(changes.select(*keys), keys, "left_anti")

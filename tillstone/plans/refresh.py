@@ -1,27 +1,32 @@
 """The scheduled run: load everything, rebuild the models, test them.
 
 Every step publishes all of its tables or none, and repeating a step changes nothing. So a run that
-stopped anywhere is resumed by starting it again on the same warehouse.
+stopped anywhere is resumed by starting it again on the same warehouse. Loads that it had finished
+are not repeated.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.ingest.carts import run_cart_load
 from tillstone.ingest.products import run_product_load
 from tillstone.ingest.users import run_user_refresh
-from tillstone.operators.relational import stack, summarise
+from tillstone.operators.relational import summarise
 from tillstone.plans.build import build_models, measure, raw_tables
 from tillstone.quality.suite import run_suite
+from tillstone.schemas import CART_FEED, PRODUCT_FEED, USER_FEED, Feed
 from tillstone.session import side_by_side
 from tillstone.sources.shop import Shop
 
 logger = logging.getLogger(__name__)
 
+LOADS = {PRODUCT_FEED: run_product_load, CART_FEED: run_cart_load, USER_FEED: run_user_refresh}
+
 
 @dataclass(frozen=True)
 class RefreshResult:
@@ -37,21 +42,14 @@ class RefreshResult:
 
 
 def refresh(shop: Shop) -> RefreshResult:
-    """Run or resume a refresh. A refused load is skipped, and failed assertions hold nothing back."""
+    """Run or resume a refresh. Refused loads are skipped; failed assertions hold nothing back."""
     spark = shop.spark
-    batches = side_by_side(
-        spark,
-        lambda: run_product_load(shop),
-        lambda: run_cart_load(shop),
-        lambda: run_user_refresh(shop),
-    )
+    failed_loads = sum(side_by_side(spark, *(partial(_load_once, shop, feed) for feed in LOADS)))
     models = build_models(shop)
-    statuses = stack(batch.loads.select("status") for batch in batches)
-    suite, sizes, failed_loads = side_by_side(
+    suite, sizes = side_by_side(
         spark,
         lambda: run_suite(shop, models),
         lambda: shop.warehouse.replace("quality.table_sizes", measure(raw_tables(shop) | models)),
-        statuses.where("status = 'FAILED'").count,
     )
     if failed_loads:
         logger.warning("%d loads were refused; the audit log says why", failed_loads)
@@ -69,6 +67,21 @@ def refresh(shop: Shop) -> RefreshResult:
     return RefreshResult(report, failed_loads, suite.failed)
 
 
+def _load_once(shop: Shop, feed: Feed) -> int:
+    """Load a feed unless exactly these responses are loaded and logged; count its failed pulls."""
+    checksum = "string(sum(CAST(xxhash64(fetch_id) AS decimal(20,0))))"
+    responses = shop.table(feed.pages).selectExpr(checksum).first()[0]
+    marker = f"refresh_{feed.entity}"
+    done = shop.warehouse.progress(marker)
+    if done and done["responses"] == responses:
+        return done["failed"]
+    loaded = LOADS[feed](shop)
+    failed = loaded.loads.where("status = 'FAILED'").count()
+    if loaded.logged:
+        shop.warehouse.publish(progress={marker: {"responses": responses, "failed": failed}})
+    return failed
+
+
 def full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load products, carts and users, rebuild and test all models, and report on every table."""
     return refresh(Shop(spark, data_dir, warehouse_dir)).report

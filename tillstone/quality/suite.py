@@ -110,7 +110,8 @@ def _column_values(
             whole = types[column] in ("int", "bigint")
             number, text = (column, "NULL") if whole else ("NULL", column)
             needed = "true" if (model, column) in compared else f"{column} IS NULL"
-            cells.append(f"{field}, {models.index(model)}, bigint({number}), string({text}), {needed}")
+            slot = models.index(model)
+            cells.append(f"{field}, {slot}, bigint({number}), string({text}), {needed}")
     unpivoted = f"stack({len(cells)}, {', '.join(cells)}) AS (field, slot, number, text, needed)"
     return rows.selectExpr(unpivoted).where("needed")
 

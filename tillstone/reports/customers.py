@@ -88,7 +88,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     carts = derive(dated_carts(shop), month=utc_month("ingested_at"))
     active = summarise(carts, "user_id", "month", spent="sum(discounted_total)")
-    active = derive(of_known_users(active, shop), cohort_month="min(month) OVER (PARTITION BY user_id)")
+    active = derive(
+        of_known_users(active, shop), cohort_month="min(month) OVER (PARTITION BY user_id)"
+    )
     cohorts = summarise(
         derive(active, months_since="int(round(months_between(month, cohort_month)))"),
         "cohort_month",

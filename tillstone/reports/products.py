@@ -29,7 +29,8 @@ def top_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFra
 def at_risk_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products at high or medium risk of running out."""
     risks = Models(Shop(spark, data_dir)).mart_inventory_risk
-    return risks.where("inventory_risk_level != 'low_risk'").drop("brand", "gross_revenue", "rating")
+    at_risk = risks.where("inventory_risk_level != 'low_risk'")
+    return at_risk.drop("brand", "gross_revenue", "rating")
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:

@@ -12,7 +12,7 @@ from tillstone.models.lineage import Models
 from tillstone.operators.relational import derive, summarise, top
 from tillstone.sources.shop import Shop
 
-DISCOUNT_BAND_WIDTH = 5
+BAND_WIDTH = 5
 
 
 def top_categories(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -68,7 +68,7 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_band_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, what sells at each depth of discount and how much the discounts give away."""
     shop = Shop(spark, data_dir)
-    band = f"int(discount_percentage - pmod(discount_percentage, {DISCOUNT_BAND_WIDTH}))"
+    band = f"int(floor(double(discount_percentage) / {BAND_WIDTH}) * {BAND_WIDTH})"
     given = "total - discounted_total"
     return summarise(
         with_category(derive(shop.lines, band_from=band), shop.products),

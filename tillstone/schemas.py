@@ -151,7 +151,8 @@ class Feed:
 
     ``entity`` is also the name of the record array in a response. A page without records always
     ends a pull; ``last_page`` is a further condition that does, over ``page_skip``, the claimed
-    ``total`` and ``records_so_far``. ``secrets`` are top-level keys that are never stored.
+    ``total``, ``records_before`` and ``page_records``. ``secrets`` are top-level keys that are
+    never stored.
     """
 
     entity: str
@@ -170,6 +171,8 @@ PRODUCT_FEED = Feed("products", "product_pages", PRODUCTS)
 CART_FEED = Feed(
     "carts", "cart_pages", CARTS, f"page_skip + {PAGE_SIZE}L >= total", line_array="products"
 )
-USER_FEED = Feed("users", "user_pages", USERS, "records_so_far >= total", secrets=("password",))
+USER_FEED = Feed(
+    "users", "user_pages", USERS, "records_before + page_records >= total", secrets=("password",)
+)
 
 FEEDS = {feed.entity: feed for feed in (PRODUCT_FEED, CART_FEED, USER_FEED)}

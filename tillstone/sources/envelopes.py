@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.functions import json
@@ -55,8 +56,8 @@ def json_envelope_scan(
 
 def _broken_files(files: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Files without a record array. Spark reads no empty file, so its listing is consulted too."""
-    names = "/".join(path.rpartition("/")[2] for path in files.inputFiles())
-    listed = files.sparkSession.sql("SELECT explode(split(nullif(?, ''), '/')) AS file", [names])
+    names = pa.array([path.rpartition("/")[2] for path in files.inputFiles()], pa.string())
+    listed = files.sparkSession.createDataFrame(pa.table({"file": names}))
     broken = listed.join(envelopes, "file", "left").where("users IS NULL")
     return broken.selectExpr(
         "file",

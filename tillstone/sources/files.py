@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,7 +56,8 @@ class Folder:
             stream.close()
         self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"another writer has created {self.path(name)}")
+            error = FileExistsError if self._files.exists(target) else OSError
+            raise error(f"could not create {self.path(name)}")
 
     def create_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named sub-folder that goes away when the application ends."""
@@ -62,3 +65,13 @@ class Folder:
         self._files.mkdirs(self._resolve(name))
         self._files.deleteOnExit(self._resolve(name))
         return self.path(name)
+
+    @contextmanager
+    def borrow(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named sub-folder for the length of a block."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._resolve(name))
+        try:
+            yield self.path(name)
+        finally:
+            self._files.delete(self._resolve(name), True)

@@ -73,7 +73,9 @@ class PageClient:
         for batch in batches:
             for request in batch.to_pylist():
                 attempts = self.fetch(request["url"], limit, request["page_skip"])
-                yield pa.RecordBatch.from_pylist([request | one for one in attempts], RESPONSE_SCHEMA)
+                yield pa.RecordBatch.from_pylist(
+                    [request | one for one in attempts], RESPONSE_SCHEMA
+                )
 
 
 def _worth_retrying(status: int | None, body: str | None) -> bool:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from tillstone.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_location(spark: SparkSession) -> str:
@@ -26,12 +30,27 @@ def shared_location(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage that lasts as long as the application."""
+    """An unused path on shared storage, which lasts as long as the application or its scope."""
+    return f"{_scope.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _run_folder(spark: SparkSession) -> str:
     location = shared_location(spark)
     run = (spark.sparkContext.applicationId, location)
     if run not in _run_folders:
         _run_folders[run] = Folder(spark, location).create_temporary("tillstone")
-    return f"{_run_folders[run]}/{purpose}-{uuid.uuid4().hex}"
+    return _run_folders[run]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, as a long-running stream must."""
+    with Folder(spark, _run_folder(spark)).borrow("scope") as folder:
+        entered = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(entered)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

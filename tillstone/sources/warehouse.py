@@ -10,9 +10,11 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping
+from contextlib import suppress
+from dataclasses import dataclass
 from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +26,8 @@ from tillstone.sources.files import Folder
 MANIFESTS = "_manifests"
 MAX_FOLDERS = 16
 
+_commit_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Output:
@@ -40,8 +44,7 @@ class Output:
     preserved: tuple[str, ...] = ()
 
 
-@dataclass(frozen=True)
-class Written:
+class Written(NamedTuple):
     """Folders of stored rows, as a manifest describes them."""
 
     folders: list[str]
@@ -51,16 +54,17 @@ class Written:
     preserved: list[str]
 
 
-Outputs = Mapping[str, DataFrame | Output | Written]
+# A function is called when its table is written, side by side with the other tables.
+Content = DataFrame | Output | Written | Callable[[], DataFrame]
+Outputs = Mapping[str, Content]
 
 
 class Warehouse:
-    """Tables named ``layer.table`` under one location. It takes one writing process at a time."""
+    """Tables named ``layer.table`` under one location. Each table takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self._commit_lock = threading.Lock()
 
     def tables(self) -> dict[str, Written]:
         """What is published now."""
@@ -69,8 +73,12 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return table in self.tables()
 
-    def progress(self, name: str) -> int | None:
-        """The last value published under a progress marker."""
+    def version(self) -> int:
+        """The number of times anything has been published."""
+        return self.folder.count(MANIFESTS)
+
+    def progress(self, name: str) -> Any:
+        """The last JSON value published under a progress marker, or None."""
         return self._manifest()["progress"].get(name)
 
     def read(self, table: str) -> DataFrame:
@@ -93,7 +101,7 @@ class Warehouse:
         replace: Outputs | None = None,
         append: Outputs | None = None,
         merge: Outputs | None = None,
-        progress: Mapping[str, int] | None = None,
+        progress: Mapping[str, Any] | None = None,
     ) -> None:
         """Write all the given tables, then make them and the progress markers visible together.
 
@@ -103,26 +111,20 @@ class Warehouse:
         """
         replace = replace or {}
         changes = {_changes_of(table): rows for table, rows in (merge or {}).items()}
-        outputs = [*replace.items(), *(append or {}).items(), *changes.items()]
-        written = side_by_side(self.spark, *(partial(self.write, *output) for output in outputs))
-        with self._commit_lock:
-            manifest = self._manifest()
-            tables = manifest["tables"]
-            for table in replace:
-                tables.pop(table, None)
-                tables.pop(_changes_of(table), None)
-            for (table, _), entry in zip(outputs, map(asdict, written), strict=True):
-                entry["folders"] = tables.get(table, {"folders": []})["folders"] + entry["folders"]
-                tables[table] = asdict(self._compacted(table, Written(**entry)))
-            manifest["progress"].update(progress or {})
-            manifest["version"] += 1
-            self.folder.create_text(_manifest_name(manifest["version"]), json.dumps(manifest))
-
-    def write(self, table: str, rows: DataFrame | Output | Written) -> Written:
+        additions = {**(append or {}), **changes}
+        written = side_by_side(
+            self.spark,
+            *(partial(self.write, *output) for output in replace.items()),
+            *(partial(self._extend, *output) for output in additions.items()),
+        )
+        entries = dict(zip([*replace, *additions], map(Written._asdict, written), strict=True))
+        self._commit(entries, {_changes_of(table) for table in replace}, progress or {})
+
+    def write(self, table: str, rows: Content) -> Written:
         """Write rows to a new folder, which readers do not see until it is published."""
         if isinstance(rows, Written):
             return rows
-        output = rows if isinstance(rows, Output) else Output(rows)
+        output = rows if isinstance(rows, Output) else Output(rows() if callable(rows) else rows)
         name = f"{table.replace('.', '/')}/{uuid.uuid4().hex}"
         is_json = output.json_schema is not None
         writer = output.rows.write.format("text" if is_json else "parquet")
@@ -140,7 +142,7 @@ class Warehouse:
         schema = StructType.fromJson(written.schema)
         reader = self.spark.read.format(written.format).schema(schema).option("mode", "FAILFAST")
         rows = reader.load([self.folder.path(name) for name in written.folders])
-        return rows.selectExpr(*schema.names)
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def superseded(self) -> list[str]:
         """Folders of earlier versions and failed writes, for a retention policy to remove.
@@ -158,15 +160,31 @@ class Warehouse:
         least = {column: f"min({column})" for column in changes.preserved}
         return latest_per_key(self.scan(changes), changes.keys, ["version"], **least)
 
-    def _compacted(self, table: str, written: Written) -> Written:
-        """The same rows in one folder, once appends or merges have left too many."""
-        if len(written.folders) <= MAX_FOLDERS:
-            return written
-        rows = self._newest(written) if written.keys else self.scan(written)
-        return self.write(table, Output(rows, keys=written.keys, preserved=written.preserved))
+    def _extend(self, table: str, rows: Content) -> Written:
+        """A table's folders and a new one; rewritten as one folder once there are too many."""
+        added, earlier = self.write(table, rows), self.tables().get(table)
+        whole = added._replace(folders=earlier.folders + added.folders) if earlier else added
+        if len(whole.folders) <= MAX_FOLDERS:
+            return whole
+        compact = self._newest(whole) if whole.keys else self.scan(whole)
+        return self.write(table, Output(compact, keys=whole.keys, preserved=whole.preserved))
+
+    def _commit(self, entries: dict, dropped: set[str], progress: Mapping[str, Any]) -> None:
+        """Create the next manifest, starting over if another process has just taken its number."""
+        while True:
+            with _commit_lock, suppress(FileExistsError):
+                old = self._manifest()
+                kept = {name: entry for name, entry in old["tables"].items() if name not in dropped}
+                new = {
+                    "version": old["version"] + 1,
+                    "tables": kept | entries,
+                    "progress": {**old["progress"], **progress},
+                }
+                self.folder.create_text(_manifest_name(new["version"]), json.dumps(new))
+                return
 
     def _manifest(self) -> dict:
-        version = self.folder.count(MANIFESTS)
+        version = self.version()
         if version == 0:
             return {"version": 0, "tables": {}, "progress": {}}
         return json.loads(self.folder.read_text(_manifest_name(version)))

@@ -78,7 +78,9 @@ def extend_bursts(bursts: DataFrame, failures: DataFrame) -> DataFrame:
     so_far = "PARTITION BY source_name ORDER BY first_failed_at, first_log_id ROWS"
     reached = f"max(last_failed_at) OVER ({so_far} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     spans = derive(spans, gap=f"unix_micros(first_failed_at) - unix_micros({reached})")
-    spans = derive(spans, burst=f"count_if(gap > {HOUR_MICROS}) OVER ({so_far} UNBOUNDED PRECEDING)")
+    spans = derive(
+        spans, burst=f"count_if(gap > {HOUR_MICROS}) OVER ({so_far} UNBOUNDED PRECEDING)"
+    )
     return summarise(spans, "source_name", "burst", **combined).drop("burst")
 
 

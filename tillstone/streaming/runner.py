@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tillstone.sources.scratch import scratch_scope
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import Outputs
 
@@ -78,8 +79,9 @@ def run_stream(
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        update = update_for(batch, number)
-        warehouse.publish(update.replace, update.append, update.merge, progress={name: number})
+        with scratch_scope(shop.spark):
+            update = update_for(batch, number)
+            warehouse.publish(update.replace, update.append, update.merge, progress={name: number})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
