@@ -46,7 +46,9 @@ def test_a_small_batch_does_not_shuffle_the_table(spark, sample_dir, settings, c
     settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     products = Shop(spark, sample_dir).products
     merged = upsert(products, materialize(products.limit(3)), ["product_id"], ["ingested_at"])
-    assert "hashpartitioning" not in plan_of(merged, capsys)
+    # The table is scanned for the rows that stay and for those that are replaced.
+    joins = re.findall(r"(\w+) Left(?:Anti|Semi) ", plan_of(merged, capsys))
+    assert joins == ["BroadcastHashJoin", "BroadcastHashJoin"]
 
 
 def test_check_filters_reach_the_scan(spark, odd_dir, capsys):

@@ -83,7 +83,7 @@ def test_a_page_that_keeps_failing_fails_the_read(spark):
 
 def test_landed_responses_are_read_by_location(spark, tmp_path):
     pages = [page("carts", 1, 1, 0, [{"id": 1}], 100), page("carts", 2, 1, 100, [{"id": 2}], 100)]
-    location = f"{write_shop(tmp_path, cart_pages=pages)}/cart_pages.parquet"
+    location = write_shop(tmp_path, cart_pages=pages)
     assert rows(read_paged(spark, location, "carts"), "record_id") == [(1,)]
 
 

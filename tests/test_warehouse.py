@@ -79,7 +79,11 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    def cluster(catalog):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": catalog}, sparkContext=context)
+
+    assert scratch.shared_location(cluster("hdfs:///catalog")) == "hdfs:///catalog"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_location(SimpleNamespace(conf={}, sparkContext=context))
+        scratch.shared_location(cluster("file:/home/catalog"))

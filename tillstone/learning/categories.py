@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstone.functions.text import folded
 from tillstone.learning.holdout import HOLD_OUT_EVERY, held_out
 from tillstone.operators.relational import derive, lookup, overall, summarise
+from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop
 
 # A word is a clue to a category if at least this share of its products are in it. So a word has
@@ -14,8 +15,8 @@ from tillstone.sources.shop import Shop
 MIN_CLUE_SHARE = 0.2
 # Added to a word's number of products, so that a word seen once or twice is weak evidence.
 SMOOTHING = 3
-
-WORD = ("in_title", "word")
+# A word of the title counts as this many words of the description.
+TITLE_WEIGHT = 2
 
 
 def category_imputation(
@@ -31,13 +32,15 @@ def category_imputation(
     trains = f"label IS NOT NULL AND NOT {held_out('product_id', hold_out_every)}"
     training, targets = products.where(trains), products.where(f"NOT ({trains})")
 
-    uses = summarise(_words(training, "label"), *WORD, "label", uses="count(*)")
-    totals = summarise(uses, *WORD, total="sum(uses)")
-    clues = derive(lookup(uses, totals, WORD), share=f"uses / (total + {SMOOTHING})")
-    clues = clues.where(f"share >= {MIN_CLUE_SHARE}")
+    uses = summarise(_words(training, "label"), "word", "label", uses="count(*)")
+    totals = summarise(uses, "word", total="sum(uses)")
+    clues = derive(lookup(uses, totals, ["word"]), share=f"uses / (total + {SMOOTHING})")
+    clues = materialize(clues.where(f"share >= {MIN_CLUE_SHARE}").select("word", "label", "share"))
 
-    matches = lookup(_words(targets, "product_id"), clues, WORD, "inner")
-    votes = summarise(matches, "product_id", "label", evidence="round(-sum(log1p(-share)), 9)")
+    # Summing whole billionths gives the same winner in whatever order the rows arrive.
+    evidence = "sum(bigint(-1e9 * weight * log1p(-share))) / 1e9"
+    matches = _words(targets, "product_id").join(clues, "word")
+    votes = summarise(matches, "product_id", "label", evidence=evidence)
     best = summarise(votes, "product_id", best="max(struct(evidence, label))", all="sum(evidence)")
     labels = summarise(training, "label", products="count(*)")
     commonest = overall(labels, "min_by(label, struct(-products, label))")
@@ -51,9 +54,12 @@ def category_imputation(
 
 
 def _words(products: DataFrame, keep: str) -> DataFrame:
-    """The distinct lower-case words of each product's title, and those of its description."""
-    texts = products.selectExpr(
-        keep, "stack(2, true, title, false, description) AS (in_title, text)"
-    )
-    words = r"array_distinct(regexp_extract_all(lower(upper(text)), r'[\p{L}\p{N}]+', 0))"
-    return texts.selectExpr(keep, "in_title", f"explode({words}) AS word")
+    """Each product's distinct lower-case words with their ``weight``."""
+
+    def weighted(words: str, weight: int) -> str:
+        return f"transform({words}, word -> struct(word AS word, {weight} AS weight))"
+
+    split = r"array_distinct(regexp_extract_all(lower(upper(nvl({0}, ''))), r'\p{{L}}+', 0)) AS {0}"
+    texts = products.selectExpr(keep, split.format("title"), split.format("description"))
+    words = (weighted("title", TITLE_WEIGHT), weighted("array_except(description, title)", 1))
+    return texts.selectExpr(keep, f"inline(concat({', '.join(words)}))")

@@ -32,10 +32,15 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below), parts)
 
 
+def file_count(rows: DataFrame) -> int:
+    """The number of files behind a scan. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of only a few files out to all cores before costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) * 2 <= cores else rows
+    return rows.repartition(cores) if file_count(rows) * 2 <= cores else rows
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how="left") -> DataFrame:

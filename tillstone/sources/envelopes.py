@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.functions import json
 from tillstone.functions.conform import to_type
+from tillstone.operators.relational import file_count
 from tillstone.session import prepare
-from tillstone.sources.scratch import materialize
+from tillstone.sources.scratch import materialize_measured
 from tillstone.sources.shop import Shop
 
 BROKEN_FILES = "quarantine.snapshot_files"
@@ -34,34 +35,32 @@ def json_envelope_scan(
     Broken files give no rows and are listed in the warehouse.
     """
     files = read_envelopes(spark, folder, ENVELOPE_SCHEMA)
-    envelopes = materialize(
-        files.selectExpr(
-            "file",
-            "envelope IS NOT NULL AS is_object",
-            "try_cast(substring_index(file, '.', 1) AS bigint) AS snapshot_id",
-            f"{json.only_text('envelope.source')} AS source",
-            f"{to_type('envelope.extracted_at', 'timestamp')} AS extracted_at",
-            f"{to_type('envelope.total_users', 'bigint')} AS total_users",
-            f"""transform(envelope.users, one -> struct(
-                {to_type("one.id", "bigint")} AS user_id,
-                {json.only_text("one.email")} AS email,
-                {json.only_text("one.address.city")} AS address_city)) AS users""",
-        )
+    typed = files.selectExpr(
+        "file",
+        """CASE
+            WHEN envelope IS NULL THEN 'no JSON object'
+            WHEN envelope.users IS NULL THEN 'no users array'
+        END AS reason""",
+        "try_cast(substring_index(file, '.', 1) AS bigint) AS snapshot_id",
+        f"{json.only_text('envelope.source')} AS source",
+        f"{to_type('envelope.extracted_at', 'timestamp')} AS extracted_at",
+        f"{to_type('envelope.total_users', 'bigint')} AS total_users",
+        f"""transform(envelope.users, one -> struct(
+            {to_type("one.id", "bigint")} AS user_id,
+            {json.only_text("one.email")} AS email,
+            {json.only_text("one.address.city")} AS address_city)) AS users""",
     )
-    warehouse = Shop(spark, folder, warehouse_dir).warehouse
-    warehouse.publish(replace={BROKEN_FILES: _broken_files(files, envelopes)})
+    envelopes, seen = materialize_measured(typed, files="count(*)")
+    broken = envelopes.where("reason IS NOT NULL").select("file", "reason")
+    if seen["files"] < file_count(files):
+        broken = broken.union(_empty_files(files, envelopes))
+    Shop(spark, folder, warehouse_dir).warehouse.publish(replace={BROKEN_FILES: broken})
     users = envelopes.selectExpr("*", "posexplode(users) AS (pos, one)")
     return users.selectExpr("snapshot_id", "pos", "source", "extracted_at", "total_users", "one.*")
 
 
-def _broken_files(files: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """Files without a record array. Spark reads no empty file, so its listing is consulted too."""
-    names = pa.array([path.rpartition("/")[2] for path in files.inputFiles()], pa.string())
-    listed = files.sparkSession.createDataFrame(pa.table({"file": names}))
-    broken = listed.join(envelopes, "file", "left").where("users IS NULL")
-    return broken.selectExpr(
-        "file",
-        """CASE is_object
-            WHEN true THEN 'no users array' WHEN false THEN 'no JSON object' ELSE 'empty'
-        END AS reason""",
-    )
+def _empty_files(files: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Spark gives no row for an empty file, so those are only found in its listing."""
+    names = pa.table({"file": [path.rpartition("/")[2] for path in files.inputFiles()]})
+    unread = files.sparkSession.createDataFrame(names).join(envelopes, "file", "left_anti")
+    return unread.selectExpr("file", "'empty' AS reason")

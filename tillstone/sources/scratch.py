@@ -20,13 +20,16 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_location(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a single-machine session may do without one."""
+    """The cluster's checkpoint folder or, if it names none, another that all executors reach."""
     location = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if location:
         return location
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.gettempdir()
+    catalog = spark.conf.get("spark.sql.warehouse.dir")
+    if catalog.startswith(("file:", "/")):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return tempfile.gettempdir()
+    return catalog
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -75,7 +75,10 @@ class Warehouse:
 
     def version(self) -> int:
         """The number of times anything has been published."""
-        return self.folder.count(MANIFESTS)
+        version = self.folder.count(MANIFESTS)
+        while version and self.folder.exists(_manifest_name(version + 1)):
+            version += 1
+        return version
 
     def progress(self, name: str) -> Any:
         """The last JSON value published under a progress marker, or None."""
