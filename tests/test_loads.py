@@ -176,4 +176,4 @@ def test_log_refuses_an_unknown_status(spark, odd_dir, warehouse_dir):
     running = shop.audit_log.where("status = 'success'").selectExpr("*", "1L AS load_id")
     with pytest.raises(Exception, match="not a load status: success"):
         audit.append_to_log(shop, running)
-    assert not shop.warehouse.has(audit.LOG_TABLE)
+    assert_same(shop.audit_log.drop("load_id"), Shop(spark, odd_dir).audit_log)

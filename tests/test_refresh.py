@@ -5,6 +5,7 @@ import pytest
 from tests.support import rows
 from tillstone.ingest.audit import LOG_TABLE
 from tillstone.plans.refresh import refresh, resume_refresh
+from tillstone.quality.checks import repeated_keys
 from tillstone.reports.sales import cart_volume
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import Warehouse
@@ -38,6 +39,7 @@ def test_every_pull_has_one_audit_row_per_target(unbroken):
     shop, _ = unbroken
     logged = rows(shop.audit_log.where("load_id IS NOT NULL"), "target_table", "load_id")
     assert len(logged) == len(set(logged)) == 4 * 40
+    assert repeated_keys(shop.audit_log, ["log_id"]).count() == 0
 
 
 def test_a_second_run_repeats_no_load(unbroken):

@@ -1,5 +1,6 @@
 """Streams reach their specified state whatever the arrival order, batching and stops."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.odd_shop import odd_tables
 from tests.support import assert_same, at, land, page, rows, snapshot, specified, write_shop
 from tillstone.ingest.products import ingest_products
+from tillstone.session import side_by_side
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import Warehouse
 from tillstone.streaming import alerts, loads, totals
@@ -87,6 +89,13 @@ def test_replayed_and_redelivered_pages_are_listed_once(
     ]
 
 
+def test_streams_that_run_together_share_the_audit_log(spark, odd_dir, warehouse_dir):
+    jobs = (loads.incremental_ingest, loads.stream_product_ingest)
+    side_by_side(spark, *(partial(job, spark, odd_dir, warehouse_dir) for job in jobs))
+    ids = rows(Shop(spark, warehouse_dir).audit_log, "log_id")
+    assert len(ids) == len(set(ids)) == Shop(spark, odd_dir).audit_log.count() + 3
+
+
 def test_refused_snapshots_are_listed_with_their_reason(spark, tmp_path, warehouse_dir):
     landed = [snapshot(1, [{"id": 1}], 1), snapshot(2, [{"id": 2}], 3), snapshot(3, [{}], 1)]
     data_dir = write_shop(tmp_path / "in", user_snapshots=landed)

@@ -1,5 +1,6 @@
 """Publishing tables, and where intermediate results go."""
 
+from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -53,16 +54,19 @@ def test_merges_and_appends_survive_compaction(spark, warehouse, monkeypatch):
     assert rows(warehouse.replace("layer.keyed", spark.range(1))) == [(0,)]
 
 
-def test_a_writer_that_loses_a_race_keeps_the_winners_table(spark, warehouse, monkeypatch):
-    written = warehouse.write("layer.b", spark.range(2))
-    Warehouse(spark, warehouse.folder.location).replace("layer.a", spark.range(1))
-    count, outdated = warehouse.folder.count, [0]
-    monkeypatch.setattr(
-        warehouse.folder, "count", lambda name: outdated.pop() if outdated else count(name)
-    )
-    warehouse.publish(replace={"layer.b": written})
-    assert not outdated
-    assert sorted(warehouse.tables()) == ["layer.a", "layer.b"]
+def test_a_writer_that_loses_a_race_keeps_the_winners_rows(spark, warehouse, monkeypatch):
+    create = warehouse.folder.create_text
+
+    def be_overtaken(name, text):
+        monkeypatch.setattr(warehouse.folder, "create_text", create)
+        Warehouse(spark, warehouse.folder.location).publish(append={"layer.log": spark.range(1)})
+        create(name, text)
+
+    # Without the lock, the two writers behave like separate processes.
+    monkeypatch.setattr("tillstone.sources.warehouse._commit_lock", nullcontext())
+    monkeypatch.setattr(warehouse.folder, "create_text", be_overtaken)
+    warehouse.publish(append={"layer.log": spark.range(1, 2)})
+    assert rows(warehouse.read("layer.log")) == [(0,), (1,)]
 
 
 def test_a_scope_removes_its_own_intermediate_results_only(spark):

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstone.functions.text import literal
 from tillstone.ingest.batches import pull_outcomes, snapshot_outcomes
@@ -23,14 +23,15 @@ from tillstone.schemas import (
 )
 from tillstone.session import side_by_side
 from tillstone.sources.shop import Shop
+from tillstone.sources.warehouse import Written
 
 logger = logging.getLogger(__name__)
 
 LOG_TABLE = f"raw.{AUDIT_LOG}"
 OUTCOME = ("source_name", "target_table", "status", "rows_loaded", "started_at", "finished_at")
 
-# Ids continue from the highest stored one, so loads that run side by side take turns to append.
-_append_lock = threading.Lock()
+# Each source's ids leave their own remainder, so loads that log at the same time never share one.
+SOURCES = tuple(name for feed in FEEDS.values() for name in (feed.source_name, feed.stream_name))
 
 
 def audit_rows(loads: DataFrame, feed: Feed, source_name: str | None = None) -> DataFrame:
@@ -50,43 +51,48 @@ def audit_rows(loads: DataFrame, feed: Feed, source_name: str | None = None) ->
     )
 
 
-def new_log_rows(shop: Shop, rows: DataFrame) -> DataFrame:
-    """What to append for some audit rows: those the log lacks, under fresh ids.
+def write_log_rows(shop: Shop, rows: DataFrame) -> Written:
+    """Write the audit rows that the log lacks, under fresh ids, ready to be appended.
 
     The stored log carries each row's ``load_id``, which is what makes a rerun add nothing. A
-    status other than SUCCESS or FAILED fails the write. If the warehouse has no log yet, the
-    input's log comes along.
+    status other than SUCCESS or FAILED fails the write. A warehouse without a log gets the
+    input's.
     """
-    checked = derive(
+    rows = derive(
         rows,
         status=f"""IF(status IN {LOAD_STATUSES}, status,
             raise_error(concat('not a load status: ', coalesce(status, 'null'))))""",
     )
     stored = shop.audit_log
     if "load_id" in stored.columns:
-        checked = checked.join(stored, ["load_id", *OUTCOME], "left_anti")
+        rows = rows.join(stored, ["load_id", *OUTCOME], "left_anti")
     else:
         stored = derive(stored, load_id="bigint(NULL)")
-    first_id = overall(stored, "coalesce(max(log_id), 0) + 1")
-    new = checked.withColumn("log_id", first_id + F.monotonically_increasing_id())
-    new = new.select(*stored.columns)
-    return new if shop.warehouse.has(LOG_TABLE) else stored.union(new)
+    lanes, lane = len(SOURCES) + 1, f"array_position(array{SOURCES}, source_name)"
+    rows = derive(
+        rows.withColumn("highest", overall(stored, "greatest(max(log_id), 0)")),
+        log_id=f"(highest DIV {lanes} + 1 + monotonically_increasing_id()) * {lanes} + {lane}",
+    )
+    _, written = side_by_side(
+        shop.spark,
+        lambda: shop.warehouse.create_missing({LOG_TABLE: stored}),
+        lambda: shop.warehouse.write(LOG_TABLE, rows.selectExpr(*stored.columns)),
+    )
+    return written
 
 
 def append_to_log(shop: Shop, rows: DataFrame) -> None:
     """Append audit rows. Stored rows are never touched."""
-    with _append_lock:
-        shop.warehouse.publish(append={LOG_TABLE: new_log_rows(shop, rows)})
+    shop.warehouse.publish(append={LOG_TABLE: write_log_rows(shop, rows)})
 
 
-def log_loads(shop: Shop, rows: DataFrame) -> bool:
-    """Append audit rows and say whether that worked. A failure to log must not fail the load."""
+@contextmanager
+def sparing_the_load() -> Iterator[None]:
+    """Report a failure to log without passing it on. The next run fills the rows in."""
     try:
-        append_to_log(shop, rows)
+        yield
     except Exception:
         logger.exception("could not append to the audit log")
-        return False
-    return True
 
 
 def ingestion_log(

@@ -46,22 +46,29 @@ def final_responses(pages: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def store_responses(responses: DataFrame) -> tuple[DataFrame, bool]:
+    """Store final responses without their bodies, and say whether any pull is long."""
+    beyond_first_slice = f"count_if(page_skip DIV {SLICE_RECORDS} != 0)"
+    stored, seen = materialize_measured(close(responses), far_pages=beyond_first_slice)
+    return stored, seen["far_pages"] > 0
+
+
 def follow(responses: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
-    """Store final responses; return those that make up the successful pulls, and every outcome."""
-    responses, seen = materialize_measured(close(responses), furthest="max(abs(bigint(page_skip)))")
-    pulls = materialize(walk(responses, [feed], (seen["furthest"] or 0) >= SLICE_RECORDS))
+    """The final responses that make up the successful pulls, and every pull's outcome."""
+    responses, long_pulls = store_responses(responses)
+    pulls = materialize(walk(responses, [feed], long_pulls))
     complete = pulls.where("ending = 'complete'").selectExpr(*PULL, "stop_skip")
     walked = responses.join(complete, list(PULL)).where(f"{_ON_GRID} AND page_skip <= stop_skip")
     return walked, pulls
 
 
-def walk(responses: DataFrame, feeds: Iterable[Feed], long_pulls: bool = True) -> DataFrame:
+def walk(responses: DataFrame, feeds: Iterable[Feed], long_pulls: bool) -> DataFrame:
     """One row per pull that says where and how it ended.
 
     Responses may have a ``line_count``, and a ``refusal`` that says why the page must not be
     loaded. The result's ``ending`` is complete, absent, unreadable or unfit, and ``stop_skip`` is
     the offset of the page that caused it. Its counts leave out a page at fault and all after it.
-    ``long_pulls`` may be false if all offsets are known to lie in the first slice.
+    Unless there are ``long_pulls``, each pull is known to fit one slice and is not split.
     """
     lines = "line_count" if "line_count" in responses.columns else "0"
     pages = responses.selectExpr(

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstone.functions.text import literal
 from tillstone.ingest import records
-from tillstone.ingest.pulls import PULL, final_responses, follow, walk
+from tillstone.ingest.pulls import PULL, final_responses, follow, store_responses, walk
 from tillstone.operators.relational import count_up, derive, stack
 from tillstone.schemas import FEEDS, PAGE_SIZE, PRODUCT_FEED, Feed
 from tillstone.session import prepare, side_by_side
@@ -84,16 +84,18 @@ def crawl(
     pulls = materialize(pulls)
     requests = derive(pulls, page_skip="0")
     fetch = partial(client.fetch_all, limit=PAGE_SIZE)
-    waves, summaries = [], []
+    waves, summaries, long_pulls = [], [], False
     while True:
         dealt = requests.repartition(client.connections, *PULL, "page_skip")
         waves.append(materialize(dealt.mapInArrow(fetch, from_arrow_schema(http.RESPONSE_SCHEMA))))
         attempts = waves[-1].withColumnRenamed("attempt", "fetch_id")
         opened = stack(final_responses(_of_feed(attempts, feed), feed) for feed in feeds)
-        summaries.append(materialize(records.close(opened)))
+        summary, reached_far = store_responses(opened)
+        summaries.append(summary)
+        long_pulls |= reached_far
         unfinished = f"ending = 'absent' AND stop_skip <= {LAST_PAGE * PAGE_SIZE}"
         outcomes, seen = materialize_measured(
-            walk(stack(summaries), feeds), unfinished=f"count_if({unfinished})"
+            walk(stack(summaries), feeds, long_pulls), unfinished=f"count_if({unfinished})"
         )
         if not seen["unfinished"]:
             return stack(waves), outcomes

@@ -166,6 +166,10 @@ class Feed:
     def source_name(self) -> str:
         return f"shop_{self.entity}_api"
 
+    @property
+    def stream_name(self) -> str:
+        return f"shop_{self.entity}_stream"
+
 
 PRODUCT_FEED = Feed("products", "product_pages", PRODUCTS)
 CART_FEED = Feed(

@@ -55,30 +55,31 @@ class Written(NamedTuple):
 
 
 # A function is called when its table is written, side by side with the other tables.
-Content = DataFrame | Output | Written | Callable[[], DataFrame]
+Content = DataFrame | Output | Written | Callable[[], DataFrame | Written]
 Outputs = Mapping[str, Content]
 
 
 class Warehouse:
-    """Tables named ``layer.table`` under one location. Each table takes one writer at a time."""
+    """Tables named ``layer.table`` under one location.
+
+    Jobs may append to a table at the same time, but only one at a time may replace or merge it.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self._latest = {"version": 0, "tables": {}, "progress": {}}
 
     def tables(self) -> dict[str, Written]:
         """What is published now."""
-        return {name: Written(**entry) for name, entry in self._manifest()["tables"].items()}
+        return _tables_of(self._manifest())
 
     def has(self, table: str) -> bool:
         return table in self.tables()
 
     def version(self) -> int:
         """The number of times anything has been published."""
-        version = self.folder.count(MANIFESTS)
-        while version and self.folder.exists(_manifest_name(version + 1)):
-            version += 1
-        return version
+        return self._manifest()["version"]
 
     def progress(self, name: str) -> Any:
         """The last JSON value published under a progress marker, or None."""
@@ -114,20 +115,33 @@ class Warehouse:
         """
         replace = replace or {}
         changes = {_changes_of(table): rows for table, rows in (merge or {}).items()}
-        additions = {**(append or {}), **changes}
-        written = side_by_side(
-            self.spark,
-            *(partial(self.write, *output) for output in replace.items()),
-            *(partial(self._extend, *output) for output in additions.items()),
-        )
-        entries = dict(zip([*replace, *additions], map(Written._asdict, written), strict=True))
-        self._commit(entries, {_changes_of(table) for table in replace}, progress or {})
+        written = self._write_all({**replace, **(append or {}), **changes})
+
+        def change(tables: dict[str, Written]) -> None:
+            for table, new in written.items():
+                if table in replace:
+                    tables.pop(_changes_of(table), None)
+                elif table in tables:
+                    new = new._replace(folders=tables[table].folders + new.folders)
+                tables[table] = new
+
+        for table, stored in self._commit(change, progress).items():
+            if table in written and len(stored.folders) > MAX_FOLDERS:
+                self._compact(table, stored)
+
+    def create_missing(self, outputs: Outputs) -> None:
+        """Give tables their starting rows, unless they exist."""
+        existing = self.tables()
+        written = self._write_all({name: outputs[name] for name in outputs if name not in existing})
+        if written:
+            self._commit(lambda tables: tables.update(written | tables))
 
     def write(self, table: str, rows: Content) -> Written:
         """Write rows to a new folder, which readers do not see until it is published."""
+        rows = rows() if callable(rows) else rows
         if isinstance(rows, Written):
             return rows
-        output = rows if isinstance(rows, Output) else Output(rows() if callable(rows) else rows)
+        output = rows if isinstance(rows, Output) else Output(rows)
         name = f"{table.replace('.', '/')}/{uuid.uuid4().hex}"
         is_json = output.json_schema is not None
         writer = output.rows.write.format("text" if is_json else "parquet")
@@ -163,34 +177,53 @@ class Warehouse:
         least = {column: f"min({column})" for column in changes.preserved}
         return latest_per_key(self.scan(changes), changes.keys, ["version"], **least)
 
-    def _extend(self, table: str, rows: Content) -> Written:
-        """A table's folders and a new one; rewritten as one folder once there are too many."""
-        added, earlier = self.write(table, rows), self.tables().get(table)
-        whole = added._replace(folders=earlier.folders + added.folders) if earlier else added
-        if len(whole.folders) <= MAX_FOLDERS:
-            return whole
-        compact = self._newest(whole) if whole.keys else self.scan(whole)
-        return self.write(table, Output(compact, keys=whole.keys, preserved=whole.preserved))
+    def _write_all(self, outputs: Outputs) -> dict[str, Written]:
+        writes = (partial(self.write, table, rows) for table, rows in outputs.items())
+        return dict(zip(outputs, side_by_side(self.spark, *writes), strict=True))
+
+    def _compact(self, table: str, stored: Written) -> None:
+        """Rewrite a table's folders as one, leaving alone any that were added meanwhile."""
+        rows = self._newest(stored) if stored.keys else self.scan(stored)
+        compact = self.write(table, Output(rows, keys=stored.keys, preserved=stored.preserved))
 
-    def _commit(self, entries: dict, dropped: set[str], progress: Mapping[str, Any]) -> None:
+        def change(tables: dict[str, Written]) -> None:
+            folders, count = tables[table].folders, len(stored.folders)
+            if folders[:count] == stored.folders:
+                tables[table] = compact._replace(folders=compact.folders + folders[count:])
+
+        self._commit(change)
+
+    def _commit(
+        self, change: Callable[[dict[str, Written]], None], progress: Mapping | None = None
+    ) -> dict[str, Written]:
         """Create the next manifest, starting over if another process has just taken its number."""
         while True:
             with _commit_lock, suppress(FileExistsError):
                 old = self._manifest()
-                kept = {name: entry for name, entry in old["tables"].items() if name not in dropped}
+                tables = _tables_of(old)
+                change(tables)
                 new = {
                     "version": old["version"] + 1,
-                    "tables": kept | entries,
-                    "progress": {**old["progress"], **progress},
+                    "tables": {name: written._asdict() for name, written in tables.items()},
+                    "progress": {**old["progress"], **(progress or {})},
                 }
                 self.folder.create_text(_manifest_name(new["version"]), json.dumps(new))
-                return
+                self._latest = new
+                return tables
 
     def _manifest(self) -> dict:
-        version = self.version()
-        if version == 0:
-            return {"version": 0, "tables": {}, "progress": {}}
-        return json.loads(self.folder.read_text(_manifest_name(version)))
+        """The newest manifest. They never change, so one is read only if it is new."""
+        latest = self._latest
+        version = latest["version"] or self.folder.count(MANIFESTS)
+        while self.folder.exists(_manifest_name(version + 1)):
+            version += 1
+        if version != latest["version"]:
+            latest = self._latest = json.loads(self.folder.read_text(_manifest_name(version)))
+        return latest
+
+
+def _tables_of(manifest: dict) -> dict[str, Written]:
+    return {name: Written(**entry) for name, entry in manifest["tables"].items()}
 
 
 def _manifest_name(version: int) -> str:

@@ -14,7 +14,6 @@ from tillstone.streaming.runner import (
     CATCH_UP,
     Pace,
     Update,
-    create_missing,
     landing_stream,
     read_or_empty,
     run_stream,
@@ -96,7 +95,7 @@ def stream_inventory_alerts(
     shop = Shop(spark, data_dir, warehouse_dir)
     warehouse = shop.warehouse
     stock = shop.products.where("stock IS NOT NULL").select("product_id", "stock")
-    create_missing(shop, {WATCHED_STOCK: stock})
+    warehouse.create_missing({WATCHED_STOCK: stock})
     lines = landing_stream(shop, LINES.name, pace).where("ingested_at IS NOT NULL AND quantity > 0")
 
     def update_for(batch: DataFrame, number: int) -> Update:

@@ -7,10 +7,12 @@ batch writes only its own rows, whatever the size of the table.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.ingest import records
-from tillstone.ingest.audit import LOG_TABLE, audit_rows, new_log_rows
+from tillstone.ingest.audit import LOG_TABLE, audit_rows, write_log_rows
 from tillstone.ingest.batches import validate_snapshots
 from tillstone.ingest.carts import carts_with_line_totals
 from tillstone.models.marts import user_dimension
@@ -20,14 +22,7 @@ from tillstone.schemas import CART_FEED, CARTS, LINES, PRODUCT_FEED, PRODUCTS, U
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import Output
-from tillstone.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    Update,
-    create_missing,
-    landing_stream,
-    run_stream,
-)
+from tillstone.streaming.runner import CATCH_UP, Pace, Update, landing_stream, run_stream
 
 USER_DIMENSION = "marts.dim_users"
 REFUSED_SNAPSHOTS = "quarantine.user_snapshots"
@@ -38,7 +33,7 @@ def incremental_ingest(
 ) -> DataFrame:
     """Upsert carts and their lines as pages land; return the headers with their lines' totals."""
     shop = Shop(spark, data_dir, warehouse_dir)
-    create_missing(shop, {CARTS.stored_as: shop.carts, LINES.stored_as: shop.lines})
+    shop.warehouse.create_missing({CARTS.stored_as: shop.carts, LINES.stored_as: shop.lines})
     _stream_pages(shop, CART_FEED, pace)
     return carts_with_line_totals(shop)
 
@@ -48,7 +43,7 @@ def stream_product_ingest(
 ) -> DataFrame:
     """Upsert products as pages land, keeping when each was first seen; return the table."""
     shop = Shop(spark, data_dir, warehouse_dir)
-    create_missing(shop, {PRODUCTS.stored_as: shop.products})
+    shop.warehouse.create_missing({PRODUCTS.stored_as: shop.products})
     _stream_pages(shop, PRODUCT_FEED, pace)
     return shop.products.drop("raw_json")
 
@@ -59,7 +54,7 @@ def stream_user_load(
     """Load user snapshots as they land, list those refused, and return the customer dimension."""
     shop = Shop(spark, data_dir, warehouse_dir)
     dimension = user_dimension(stage_users(shop.users))
-    create_missing(shop, {USERS.stored_as: shop.users, USER_DIMENSION: dimension})
+    shop.warehouse.create_missing({USERS.stored_as: shop.users, USER_DIMENSION: dimension})
 
     def update_for(snapshots: DataFrame, _: int) -> Update:
         batch = validate_snapshots(snapshots)
@@ -93,7 +88,7 @@ def _stream_pages(shop: Shop, feed: Feed, pace: Pace) -> None:
         if feed.line_array:
             changes[LINES.stored_as] = _changes(records.cart_lines(fit, "version"), LINES)
         refused = _unlisted(shop, quarantine, _refused(opened, landed), "fetch_id")
-        logged = new_log_rows(shop, _audit_batch(fit, feed, number))
+        logged = partial(write_log_rows, shop, _audit_batch(fit, feed, number))
         return Update(merge=changes, append={quarantine: refused, LOG_TABLE: logged})
 
     pages = landing_stream(shop, feed.pages, pace)
@@ -138,4 +133,4 @@ def _audit_batch(loaded: DataFrame, feed: Feed, number: int) -> DataFrame:
         finished_at="coalesce(max(ingested_at), current_timestamp())",
         error_message="string(NULL)",
     )
-    return audit_rows(load, feed, f"shop_{feed.entity}_stream")
+    return audit_rows(load, feed, feed.stream_name)

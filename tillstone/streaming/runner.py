@@ -41,14 +41,6 @@ def landing_stream(shop: Shop, table: str, pace: Pace) -> DataFrame:
     return shop.stream(table, maxFilesPerTrigger=str(pace.files_per_batch))
 
 
-def create_missing(shop: Shop, tables: Outputs) -> None:
-    """Give a stream's tables their starting state, unless an earlier run has."""
-    existing = shop.warehouse.tables()
-    missing = {name: rows for name, rows in tables.items() if name not in existing}
-    if missing:
-        shop.warehouse.publish(replace=missing)
-
-
 def read_or_empty(shop: Shop, table: str, schema: StructType | str) -> DataFrame:
     """A stream's table, which has no rows until the first batch."""
     if shop.warehouse.has(table):

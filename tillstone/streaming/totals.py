@@ -20,7 +20,6 @@ from tillstone.streaming.runner import (
     CATCH_UP,
     Pace,
     Update,
-    create_missing,
     landing_stream,
     read_or_empty,
     run_stream,
@@ -49,7 +48,9 @@ def stream_category_mart(
     shop = Shop(spark, data_dir, warehouse_dir)
     warehouse = shop.warehouse
     stored = _contributions(derive(shop.lines, fetch_id="bigint(NULL)", pos="int(NULL)"), shop)
-    create_missing(shop, {COUNTED_LINES: stored, CATEGORY_TOTALS: _totals([_signed(stored, 1)])})
+    warehouse.create_missing(
+        {COUNTED_LINES: stored, CATEGORY_TOTALS: _totals([_signed(stored, 1)])}
+    )
 
     def update_for(pages: DataFrame, _: int) -> Update:
         newest = latest_per_key(landed_lines(pages), LINES.keys, ["fetch_id", "pos"])
