@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,18 +80,24 @@ def write_log_rows(shop: Shop, rows: DataFrame) -> Written:
     return written
 
 
-def append_to_log(shop: Shop, rows: DataFrame) -> None:
-    """Append audit rows. Stored rows are never touched."""
-    shop.warehouse.publish(append={LOG_TABLE: write_log_rows(shop, rows)})
+def publish_log_rows(shop: Shop, written: Written) -> Written:
+    """Make written audit rows part of the log. Stored rows are never touched."""
+    shop.warehouse.publish(append={LOG_TABLE: written})
+    return written
+
+
+def append_to_log(shop: Shop, rows: DataFrame) -> Written:
+    """Write and publish audit rows."""
+    return publish_log_rows(shop, write_log_rows(shop, rows))
 
 
-@contextmanager
-def sparing_the_load() -> Iterator[None]:
-    """Report a failure to log without passing it on. The next run fills the rows in."""
+def try_logging(step: Callable[..., Written], *arguments) -> Written | None:
+    """Run a logging step without letting it fail the load. The next run fills in what is lost."""
     try:
-        yield
+        return step(*arguments)
     except Exception:
         logger.exception("could not append to the audit log")
+        return None
 
 
 def ingestion_log(

@@ -47,6 +47,16 @@ def attach_views(shop: Shop, models: Models | None = None) -> dict[str, DataFram
     return built
 
 
+def register_marts(shop: Shop, schema: str) -> None:
+    """Point a schema of the Spark catalog at the marts as last built, for other applications."""
+    warehouse = shop.warehouse
+    shop.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    for mart in LAYERS["marts"]:
+        (folder,) = warehouse.tables()[f"marts.{mart}"].folders
+        files = f"parquet.`{warehouse.folder.qualified(folder)}`"
+        shop.spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{mart} AS SELECT * FROM {files}")
+
+
 def measure(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's layer, number of rows and sum of its amounts after discounts, if it has any."""
 
@@ -72,10 +82,20 @@ def raw_tables(shop: Shop) -> dict[str, DataFrame]:
 
 
 def build_warehouse(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_written: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_written: bool = False,
+    catalog_schema: str | None = None,
 ) -> DataFrame:
-    """Build the staging and intermediate views and the mart tables, and report their sizes."""
-    built = build_models(Shop(spark, data_dir, warehouse_dir), as_written)
+    """Build the staging and intermediate views and the mart tables, and report their sizes.
+
+    With a ``catalog_schema``, the marts also appear under that name in the Spark catalog.
+    """
+    shop = Shop(spark, data_dir, warehouse_dir)
+    built = build_models(shop, as_written)
+    if catalog_schema:
+        register_marts(shop, catalog_schema)
     return measure(built).selectExpr(
         "layer",
         "table_name AS model_name",

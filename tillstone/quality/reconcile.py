@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.functions.money import amount, money_sum_or_zero
 from tillstone.models.intermediate import cart_customers
+from tillstone.models.lineage import LAYERS, Models
 from tillstone.operators.relational import derive, stack, summarise
 from tillstone.sources.shop import Shop
 
@@ -133,3 +134,30 @@ def customer_attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     known = claimed.join(shop.users.select("user_id"), "user_id")
     return derive(known, revenue_gap=amount("legacy_revenue - true_revenue"))
+
+
+def compare_tables(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Count the rows of two tables, and those of each that have no equal in the other.
+
+    Repeated rows pair up one to one. Only a SHA-256 digest of each row is shuffled.
+    """
+    exact_json = """to_json(struct(*), map('timestampFormat', "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))"""
+    digest = f"unhex(sha2({exact_json}, 256)) AS digest"
+    both = old.selectExpr(digest, "true AS is_old").union(new.selectExpr(digest, "false"))
+    return summarise(
+        summarise(both, "digest", old="count_if(is_old)", new="count_if(NOT is_old)"),
+        old_rows="coalesce(sum(old), 0)",
+        new_rows="coalesce(sum(new), 0)",
+        only_old="coalesce(sum(greatest(old - new, 0)), 0)",
+        only_new="coalesce(sum(greatest(new - old, 0)), 0)",
+    )
+
+
+def migration_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell, per mart, how many rows change when the old warehouse's faults are corrected."""
+    shop = Shop(spark, data_dir)
+    old, new = Models(shop, as_written=True), Models(shop)
+    return stack(
+        compare_tables(old[mart], new[mart]).selectExpr(f"'{mart}' AS model_name", "*")
+        for mart in LAYERS["marts"]
+    )

@@ -1,4 +1,4 @@
-"""Sales by category, day, discount and country."""
+"""Sales by category, month, day, discount and country."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.dates import utc_date, utc_month
-from tillstone.functions.money import amount, money_sum, money_sum_or_zero
+from tillstone.functions.money import amount, exact_mean, money_sum, money_sum_or_zero
 from tillstone.models.intermediate import LINE_SALES, cart_customers, with_category
 from tillstone.models.lineage import Models
 from tillstone.operators.relational import derive, summarise, top
+from tillstone.reports.customers import dated_carts
 from tillstone.sources.shop import Shop
 
 BAND_WIDTH = 5
@@ -38,6 +39,41 @@ def cart_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's headline figures per load month, from the cart headers.
+
+    A buyer is any non-null user id, and is new in the month of their first cart. Growth compares
+    with the calendar month before, and is null if that month earned nothing.
+    """
+    carts = derive(dated_carts(Shop(spark, data_dir)), load_month=utc_month("ingested_at"))
+    buyers = summarise(
+        carts,
+        "user_id",
+        "load_month",
+        carts="count(*)",
+        units="sum(total_quantity)",
+        spent="sum(discounted_total)",
+        saved="sum(total - discounted_total)",
+    )
+    months = summarise(
+        derive(buyers, is_new="load_month = min(load_month) OVER (PARTITION BY user_id)"),
+        "load_month",
+        carts="sum(carts)",
+        buyers="count(user_id)",
+        new_buyers="count(user_id) FILTER (WHERE is_new)",
+        total_quantity="sum(units)",
+        discounted_revenue=money_sum_or_zero("spent"),
+        discount_given=money_sum_or_zero("saved"),
+        average_cart_value=exact_mean("sum(spent)", "sum(carts)", "decimal(12,2)"),
+    )
+    # This window has no partition, but it holds one row per month.
+    month_before = """sum(discounted_revenue) OVER (
+        ORDER BY year(load_month) * 12 + month(load_month)
+        RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
+    growth = "IF(earlier > 0, double(discounted_revenue - earlier) / double(earlier), NULL)"
+    return derive(derive(months, earlier=month_before), revenue_growth=growth).drop("earlier")
+
+
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's revenue per load day, with this week's, last week's and the running total.
 

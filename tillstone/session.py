@@ -20,7 +20,7 @@ REQUIRED_SETTINGS = {
     # Join by hash instead of sorting where every partition of one side measures this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # Shuffled JSON is small for the work it takes to parse, so keep small partitions apart.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A JSON object may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -21,6 +21,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def qualified(self, name: str) -> str:
+        """The full address of an entry, which means the same to any other application."""
+        return self._files.makeQualified(self._resolve(name)).toString()
+
     def _resolve(self, name: str):
         return self._path_class(self.path(name))
 

@@ -85,15 +85,26 @@ class Warehouse:
         """The last JSON value published under a progress marker, or None."""
         return self._manifest()["progress"].get(name)
 
-    def read(self, table: str) -> DataFrame:
-        """The table as published now. Later writes do not change the returned DataFrame."""
+    def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
+        """The table as published now. Later writes do not change the returned DataFrame.
+
+        ``only`` holds values of some key columns. It narrows the table to those before any merged
+        changes are applied, which is much cheaper than narrowing the result.
+        """
         tables = self.tables()
         if table not in tables:
             raise KeyError(f"no table {table} in {self.folder.location}")
-        rows, changes = self.scan(tables[table]), tables.get(_changes_of(table))
+
+        def wanted(written: Written) -> DataFrame:
+            rows = self.scan(written)
+            if only is None:
+                return rows
+            return rows.join(only, only.columns, "left_semi").selectExpr(*rows.columns)
+
+        rows, changes = wanted(tables[table]), tables.get(_changes_of(table))
         if changes is None:
             return rows
-        return upsert(rows, self._newest(changes), changes.keys, changes.preserved)
+        return upsert(rows, _newest(wanted(changes), changes), changes.keys, changes.preserved)
 
     def replace(self, table: str, rows: DataFrame | Output) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -172,18 +183,13 @@ class Warehouse:
         found = [f"{home}/{version}" for home in homes for version in self.folder.names(home)]
         return [self.folder.path(name) for name in found if name not in current]
 
-    def _newest(self, changes: Written) -> DataFrame:
-        """One change per key. A preserved column takes the least value that any change gave it."""
-        least = {column: f"min({column})" for column in changes.preserved}
-        return latest_per_key(self.scan(changes), changes.keys, ["version"], **least)
-
     def _write_all(self, outputs: Outputs) -> dict[str, Written]:
         writes = (partial(self.write, table, rows) for table, rows in outputs.items())
         return dict(zip(outputs, side_by_side(self.spark, *writes), strict=True))
 
     def _compact(self, table: str, stored: Written) -> None:
         """Rewrite a table's folders as one, leaving alone any that were added meanwhile."""
-        rows = self._newest(stored) if stored.keys else self.scan(stored)
+        rows = _newest(self.scan(stored), stored) if stored.keys else self.scan(stored)
         compact = self.write(table, Output(rows, keys=stored.keys, preserved=stored.preserved))
 
         def change(tables: dict[str, Written]) -> None:
@@ -222,6 +228,12 @@ class Warehouse:
         return latest
 
 
+def _newest(rows: DataFrame, changes: Written) -> DataFrame:
+    """One change per key. A preserved column takes the least value that any change gave it."""
+    least = {column: f"min({column})" for column in changes.preserved}
+    return latest_per_key(rows, changes.keys, ["version"], **least)
+
+
 def _tables_of(manifest: dict) -> dict[str, Written]:
     return {name: Written(**entry) for name, entry in manifest["tables"].items()}
 

@@ -8,7 +8,7 @@ from tillstone.functions import json
 from tillstone.functions.dates import utc_hour
 from tillstone.functions.money import amount
 from tillstone.ingest.carts import landed_lines
-from tillstone.ingest.records import open_responses
+from tillstone.ingest.records import open_pages
 from tillstone.models.intermediate import with_category
 from tillstone.operators.relational import derive, stack, summarise
 from tillstone.operators.upsert import latest_per_key
@@ -56,7 +56,7 @@ def stream_category_mart(
         newest = latest_per_key(landed_lines(pages), LINES.keys, ["fetch_id", "pos"])
         offered = materialize(_contributions(newest, shop))
         keys = list(LINES.keys)
-        counted = warehouse.read(COUNTED_LINES).join(offered, keys, "left_semi")
+        counted = warehouse.read(COUNTED_LINES, only=offered.select(*keys))
         met = offered.join(counted.selectExpr(*keys, "struct(*) AS replaced"), keys, "left")
         winners = materialize(met.where("replaced IS NULL OR version > replaced.version"))
         replaced = winners.where("replaced IS NOT NULL").select("replaced.*")
@@ -106,18 +106,25 @@ def stream_hourly_cart_volume(
     """
     shop = Shop(spark, data_dir, warehouse_dir)
     carts = json.member("document", CART_FEED.entity, "array<struct<products:array<struct<>>>>")
-    responses = derive(
-        open_responses(landing_stream(shop, CART_FEED.pages, pace)),
-        hour_start=utc_hour("fetched_at"),
+    opened = derive(
+        open_pages(landing_stream(shop, CART_FEED.pages, pace)),
         sizes=f"transform(coalesce({carts}, array()), cart -> nvl(array_size(cart.products), 0))",
     )
+    # Counting comes before dropping repeats, so that no body is ever shuffled.
+    responses = opened.selectExpr(
+        "fetch_id",
+        f"{utc_hour('fetched_at')} AS hour_start",
+        "document IS NULL AS unreadable",
+        "array_size(sizes) AS carts",
+        "aggregate(sizes, 0L, (found, size) -> found + size) AS lines",
+    )
     hours = summarise(
-        responses,
+        responses.dropDuplicates(["fetch_id"]),
         "hour_start",
         responses="count(*)",
-        unreadable_responses="count_if(document IS NULL)",
-        carts="sum(array_size(sizes))",
-        lines="sum(aggregate(sizes, 0L, (found, size) -> found + size))",
+        unreadable_responses="count_if(unreadable)",
+        carts="sum(carts)",
+        lines="sum(lines)",
     )
 
     def update_for(all_hours: DataFrame, _: int) -> Update:
