@@ -73,7 +73,9 @@ def land(folder, table, rows):
     )
     home = Path(folder) / f"{table}.parquet"
     home.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), home / f"{uuid.uuid4().hex}.parquet")
+    # Streams skip hidden files, so a running one never sees this half written.
+    pq.write_table(pa.Table.from_pylist(rows, schema), home / ".landing")
+    (home / ".landing").rename(home / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_shop(folder, **tables):

@@ -87,7 +87,7 @@ def test_landed_responses_are_read_by_location(spark, tmp_path):
     assert rows(read_paged(spark, location, "carts"), "record_id") == [(1,)]
 
 
-def test_live_pulls_land_pages_that_the_loads_take(spark, empty_dir, warehouse_dir):
+def test_a_new_warehouse_is_filled_from_live_pulls(spark, warehouse_dir):
     report = live_api_pull(spark, SERVICE, warehouse_dir, client_for(208, 208, ("carts", 100)))
     assert rows(report.drop("error_message")) == [
         ("carts", 1, "FAILED", 1, 100),
@@ -101,7 +101,10 @@ def test_live_pulls_land_pages_that_the_loads_take(spark, empty_dir, warehouse_d
     assert len({row[0] for row in landed}) == len(landed)
     assert [row[1] for row in landed] == [1] * (len(landed) - 1) + [2]
     assert [row[2] for row in landed].count(503) == 3
-    assert ingest_products(spark, empty_dir, warehouse_dir).count() == 208
+    assert ingest_products(spark, warehouse_dir, warehouse_dir).count() == 208
+    assert rows(Shop(spark, warehouse_dir).audit_log, "load_id", "rows_loaded") == [
+        (1, 208), (2, 5)
+    ]
 
 
 def test_broken_snapshot_files_are_listed_and_skipped(spark, tmp_path, warehouse_dir):

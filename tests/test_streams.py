@@ -1,5 +1,7 @@
 """Streams reach their specified state whatever the arrival order, batching and stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -134,6 +136,32 @@ def test_a_batch_load_builds_on_streamed_rows(spark, tmp_path, warehouse_dir):
     assert rows(ingest_products(spark, data_dir, warehouse_dir), "product_id") == [(1,), (2,)]
 
 
+def test_a_stream_with_an_interval_keeps_taking_files(spark, tmp_path, warehouse_dir):
+    data_dir = write_shop(tmp_path / "in", cart_pages=[page("carts", 1, 1, 0, [{}])])
+    warehouse = Warehouse(spark, warehouse_dir)
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="100 milliseconds")
+        running = pool.submit(
+            totals.stream_hourly_cart_volume, spark, data_dir, warehouse_dir, pace
+        )
+
+        def wait_for_batch(number):
+            deadline = time.monotonic() + 120
+            while warehouse.progress("hourly_cart_volume") != number:
+                assert not running.done() and time.monotonic() < deadline
+                time.sleep(0.1)
+
+        try:
+            wait_for_batch(0)
+            land(data_dir, "cart_pages", [page("carts", 2, 2, 0, [{}, {}])])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows(running.result(), "responses", "carts") == [(2, 3)]
+
+
 def test_a_lost_checkpoint_is_noticed(spark, empty_dir, warehouse_dir):
     Warehouse(spark, warehouse_dir).publish(progress={"failure_alerts": 3})
     assert not Path(warehouse_dir, "_streams").exists()

@@ -62,7 +62,7 @@ def write_log_rows(shop: Shop, rows: DataFrame) -> Written:
         status=f"""IF(status IN {LOAD_STATUSES}, status,
             raise_error(concat('not a load status: ', coalesce(status, 'null'))))""",
     )
-    stored = shop.audit_log
+    stored = shop.table(AUDIT_LOG, missing_ok=True)
     if "load_id" in stored.columns:
         rows = rows.join(stored, ["load_id", *OUTCOME], "left_anti")
     else:

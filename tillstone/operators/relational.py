@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 RUN_LENGTH = 1024
 
@@ -27,6 +28,11 @@ def overall(rows: DataFrame, measure: str) -> Column:
     return rows.selectExpr(measure).scalar()
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit lets the optimizer see that it is one."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of DataFrames that have the same column names."""
     return reduce(lambda above, below: above.unionByName(below), parts)

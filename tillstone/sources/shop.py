@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstone.operators.relational import no_rows
 from tillstone.schemas import AUDIT_LOG, CARTS, LINES, PRODUCTS, TABLE_SCHEMAS, USERS
 from tillstone.session import prepare
 from tillstone.sources.scratch import scratch_path
@@ -55,12 +56,14 @@ class Shop:
     def audit_log(self) -> DataFrame:
         return self.table(AUDIT_LOG)
 
-    def table(self, name: str) -> DataFrame:
-        """The current rows of a raw or landed table."""
+    def table(self, name: str, missing_ok: bool = False) -> DataFrame:
+        """The current rows of a raw or landed table. For a first load, a missing one is empty."""
         if self._output is not None and self._output.has(f"raw.{name}"):
             return self._output.read(f"raw.{name}")
         if f"raw.{name}" in self._input_tables:
             return self._input.read(f"raw.{name}")
+        if missing_ok and not self._input.folder.exists(f"{name}.parquet"):
+            return no_rows(self.spark, TABLE_SCHEMAS[name])
         reader = self.spark.read.schema(TABLE_SCHEMAS[name])
         return reader.parquet(self._input.folder.path(f"{name}.parquet"))
 

@@ -33,7 +33,7 @@ def incremental_ingest(
 ) -> DataFrame:
     """Upsert carts and their lines as pages land; return the headers with their lines' totals."""
     shop = Shop(spark, data_dir, warehouse_dir)
-    shop.warehouse.create_missing({CARTS.stored_as: shop.carts, LINES.stored_as: shop.lines})
+    shop.warehouse.create_missing(_starting_rows(shop, CARTS, LINES))
     _stream_pages(shop, CART_FEED, pace)
     return carts_with_line_totals(shop)
 
@@ -43,7 +43,7 @@ def stream_product_ingest(
 ) -> DataFrame:
     """Upsert products as pages land, keeping when each was first seen; return the table."""
     shop = Shop(spark, data_dir, warehouse_dir)
-    shop.warehouse.create_missing({PRODUCTS.stored_as: shop.products})
+    shop.warehouse.create_missing(_starting_rows(shop, PRODUCTS))
     _stream_pages(shop, PRODUCT_FEED, pace)
     return shop.products.drop("raw_json")
 
@@ -53,8 +53,9 @@ def stream_user_load(
 ) -> DataFrame:
     """Load user snapshots as they land, list those refused, and return the customer dimension."""
     shop = Shop(spark, data_dir, warehouse_dir)
-    dimension = user_dimension(stage_users(shop.users))
-    shop.warehouse.create_missing({USERS.stored_as: shop.users, USER_DIMENSION: dimension})
+    starting = _starting_rows(shop, USERS)
+    dimension = user_dimension(stage_users(starting[USERS.stored_as]))
+    shop.warehouse.create_missing({**starting, USER_DIMENSION: dimension})
 
     def update_for(snapshots: DataFrame, _: int) -> Update:
         batch = validate_snapshots(snapshots)
@@ -72,6 +73,10 @@ def stream_user_load(
     return shop.warehouse.read(USER_DIMENSION)
 
 
+def _starting_rows(shop: Shop, *tables: RawTable) -> dict[str, DataFrame]:
+    return {table.stored_as: shop.table(table.name, missing_ok=True) for table in tables}
+
+
 def _stream_pages(shop: Shop, feed: Feed, pace: Pace) -> None:
     """Merge each batch's fit records, quarantine the rest and log the batch, all in one step."""
     quarantine = f"quarantine.{feed.pages}"

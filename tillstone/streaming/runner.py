@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tillstone.operators.relational import no_rows
 from tillstone.sources.scratch import scratch_scope
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import Outputs
@@ -45,7 +46,7 @@ def read_or_empty(shop: Shop, table: str, schema: StructType | str) -> DataFrame
     """A stream's table, which has no rows until the first batch."""
     if shop.warehouse.has(table):
         return shop.warehouse.read(table)
-    return shop.spark.createDataFrame([], schema).limit(0)
+    return no_rows(shop.spark, schema)
 
 
 def run_stream(
