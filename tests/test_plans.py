@@ -7,9 +7,11 @@ import pytest
 from tillstone.ingest.carts import explode_cart_items
 from tillstone.ingest.products import normalize_products
 from tillstone.ingest.users import redact_fields
+from tillstone.learning.recommendations import product_recommendations
 from tillstone.models.lineage import LAYERS, Models
 from tillstone.operators.upsert import upsert
 from tillstone.quality import checks, landing
+from tillstone.reports.products import top_products_per_category
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop
 
@@ -51,6 +53,11 @@ def test_a_small_batch_does_not_shuffle_the_table(spark, sample_dir, settings, c
     assert joins == ["BroadcastHashJoin", "BroadcastHashJoin"]
 
 
+@pytest.mark.parametrize("job", [top_products_per_category, product_recommendations])
+def test_rank_limits_apply_before_the_shuffle(spark, odd_dir, capsys, job):
+    assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, odd_dir), capsys))
+
+
 def test_check_filters_reach_the_scan(spark, odd_dir, capsys):
     plan = plan_of(checks.check_not_null(spark, odd_dir), capsys)
     assert "PushedFilters: [IsNull(email)]" in plan

@@ -52,11 +52,10 @@ def test_shuffled_arrival_with_crashes(spark, tmp_path, warehouse_dir, monkeypat
     arriving = tables[table]
     data_dir = write_shop(tmp_path / "in", **(tables | {table: arriving[0::4]}))
     for part, after_publishing in ((1, True), (2, False)):
-        with monkeypatch.context() as patch, pytest.raises(
-            StreamingQueryException, match="power cut"
-        ):
+        with monkeypatch.context() as patch:
             crash_on_next_batch(patch, after_publishing)
-            job(spark, data_dir, warehouse_dir, FILE_BY_FILE)
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                job(spark, data_dir, warehouse_dir, FILE_BY_FILE)
         land(data_dir, table, arriving[part::4])
     land(data_dir, table, arriving[3::4])
 

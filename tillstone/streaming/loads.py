@@ -22,7 +22,7 @@ from tillstone.schemas import CART_FEED, CARTS, LINES, PRODUCT_FEED, PRODUCTS, U
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import Output
-from tillstone.streaming.runner import CATCH_UP, Pace, Update, landing_stream, run_stream
+from tillstone.streaming.runner import CATCH_UP, Pace, Update, landing_stream, run_stream, unseen
 
 USER_DIMENSION = "marts.dim_users"
 REFUSED_SNAPSHOTS = "quarantine.user_snapshots"
@@ -66,7 +66,7 @@ def stream_user_load(
         )
         return Update(
             merge={USERS.stored_as: users, USER_DIMENSION: Output(customers, keys=USERS.keys)},
-            append={REFUSED_SNAPSHOTS: _unlisted(shop, REFUSED_SNAPSHOTS, refused, "snapshot_id")},
+            append={REFUSED_SNAPSHOTS: unseen(shop, REFUSED_SNAPSHOTS, refused, "snapshot_id")},
         )
 
     run_stream(shop, "user_load", landing_stream(shop, "user_snapshots", pace), update_for, pace)
@@ -92,7 +92,7 @@ def _stream_pages(shop: Shop, feed: Feed, pace: Pace) -> None:
         changes = {feed.table.stored_as: _changes(fit, feed.table)}
         if feed.line_array:
             changes[LINES.stored_as] = _changes(records.cart_lines(fit, "version"), LINES)
-        refused = _unlisted(shop, quarantine, _refused(opened, landed), "fetch_id")
+        refused = unseen(shop, quarantine, _refused(opened, landed), "fetch_id")
         logged = partial(write_log_rows, shop, _audit_batch(fit, feed, number))
         return Update(merge=changes, append={quarantine: refused, LOG_TABLE: logged})
 
@@ -120,13 +120,6 @@ def _refused(pages: DataFrame, landed: DataFrame) -> DataFrame:
     return unreadable.union(unfit)
 
 
-def _unlisted(shop: Shop, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose delivery an earlier batch has not listed already."""
-    if not shop.warehouse.has(table):
-        return rows
-    return rows.join(shop.warehouse.read(table), key, "left_anti")
-
-
 def _audit_batch(loaded: DataFrame, feed: Feed, number: int) -> DataFrame:
     load = summarise(
         loaded,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tillstone.operators.relational import no_rows
-from tillstone.sources.scratch import scratch_scope
+from tillstone.sources.scratch import materialize, scratch_scope
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import Outputs
 
@@ -49,13 +49,23 @@ def read_or_empty(shop: Shop, table: str, schema: StructType | str) -> DataFrame
     return no_rows(shop.spark, schema)
 
 
+def unseen(shop: Shop, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key no earlier batch has added to a table.
+
+    The table is first narrowed to the batch's keys, so that it is scanned but not shuffled.
+    """
+    if not shop.warehouse.has(table):
+        return rows
+    seen = shop.warehouse.read(table, only=materialize(rows.select(key).distinct()))
+    return rows.join(seen, key, "left_anti")
+
+
 def run_stream(
     shop: Shop,
     name: str,
     rows: DataFrame,
     update_for: Callable[[DataFrame, int], Update],
     pace: Pace,
-    output_mode: str = "append",
 ) -> None:
     """Publish the update for each batch of a stream, resuming from its checkpoint.
 
@@ -69,15 +79,13 @@ def run_stream(
     def apply(batch: DataFrame, number: int) -> None:
         published = warehouse.progress(name)
         if published is not None and number <= published:
-            # Stateful operators save their state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(shop.spark):
             update = update_for(batch, number)
             warehouse.publish(update.replace, update.append, update.merge, progress={name: number})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(apply).trigger(**trigger)
     query = writer.option("checkpointLocation", warehouse.folder.path(checkpoint)).start()
     try:
         query.awaitTermination()

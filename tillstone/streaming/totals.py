@@ -8,7 +8,7 @@ from tillstone.functions import json
 from tillstone.functions.dates import utc_hour
 from tillstone.functions.money import amount
 from tillstone.ingest.carts import landed_lines
-from tillstone.ingest.records import open_pages
+from tillstone.ingest.records import open_responses
 from tillstone.models.intermediate import with_category
 from tillstone.operators.relational import derive, stack, summarise
 from tillstone.operators.upsert import latest_per_key
@@ -23,11 +23,18 @@ from tillstone.streaming.runner import (
     landing_stream,
     read_or_empty,
     run_stream,
+    unseen,
 )
 
 CATEGORY_TOTALS = "live.category_totals"
 COUNTED_LINES = "live.category_lines"
+
 HOURLY_VOLUME = "live.hourly_cart_volume"
+HOURLY_SCHEMA = (
+    "hour_start timestamp, responses bigint, unreadable_responses bigint, "
+    "carts bigint, lines bigint"
+)
+COUNTED_RESPONSES = "live.counted_responses"
 
 # Each total of the category table and the line column that it adds up.
 CATEGORY_MEASURES = {
@@ -101,34 +108,34 @@ def stream_hourly_cart_volume(
 ) -> DataFrame:
     """Count, per hour, the cart feed's responses, broken responses, carts and lines.
 
-    There is no watermark, so that no late response is dropped. The state is one id per response
-    and one row per hour.
+    A response may come again, or arbitrarily late, so no watermark could ever expire its id. The
+    counted responses are therefore kept in a table rather than in the stream's state.
     """
     shop = Shop(spark, data_dir, warehouse_dir)
+
+    def update_for(pages: DataFrame, _: int) -> Update:
+        new = unseen(shop, COUNTED_RESPONSES, materialize(_response_volumes(pages)), "fetch_id")
+        hours = stack([read_or_empty(shop, HOURLY_VOLUME, HOURLY_SCHEMA), new.drop("fetch_id")])
+        sums = {name: f"sum({name})" for name in hours.columns if name != "hour_start"}
+        return Update(
+            replace={HOURLY_VOLUME: summarise(hours, "hour_start", **sums)},
+            append={COUNTED_RESPONSES: new},
+        )
+
+    pages = landing_stream(shop, CART_FEED.pages, pace)
+    run_stream(shop, "hourly_cart_volume", pages, update_for, pace)
+    return read_or_empty(shop, HOURLY_VOLUME, HOURLY_SCHEMA)
+
+
+def _response_volumes(pages: DataFrame) -> DataFrame:
+    """What each distinct response adds to its hour."""
     carts = json.member("document", CART_FEED.entity, "array<struct<products:array<struct<>>>>")
-    opened = derive(
-        open_pages(landing_stream(shop, CART_FEED.pages, pace)),
-        sizes=f"transform(coalesce({carts}, array()), cart -> nvl(array_size(cart.products), 0))",
-    )
-    # Counting comes before dropping repeats, so that no body is ever shuffled.
-    responses = opened.selectExpr(
+    sizes = f"transform(coalesce({carts}, array()), cart -> nvl(array_size(cart.products), 0))"
+    return derive(open_responses(pages), sizes=sizes).selectExpr(
         "fetch_id",
         f"{utc_hour('fetched_at')} AS hour_start",
-        "document IS NULL AS unreadable",
+        "1 AS responses",
+        "int(document IS NULL) AS unreadable_responses",
         "array_size(sizes) AS carts",
         "aggregate(sizes, 0L, (found, size) -> found + size) AS lines",
     )
-    hours = summarise(
-        responses.dropDuplicates(["fetch_id"]),
-        "hour_start",
-        responses="count(*)",
-        unreadable_responses="count_if(unreadable)",
-        carts="sum(carts)",
-        lines="sum(lines)",
-    )
-
-    def update_for(all_hours: DataFrame, _: int) -> Update:
-        return Update(replace={HOURLY_VOLUME: all_hours})
-
-    run_stream(shop, "hourly_cart_volume", hours, update_for, pace, output_mode="complete")
-    return read_or_empty(shop, HOURLY_VOLUME, hours.schema)
