@@ -1,6 +1,6 @@
 """From landed JSON documents to typed records.
 
-Each document is parsed once. Its records stay nested in the document's row while they are
+Each document becomes a variant once. Its records stay nested in the document's row while they are
 converted and judged, so deciding whether a cart, a page or a snapshot is fit needs no shuffle.
 A record is *fit* if it has an id and every value, those of its lines too, suits its column.
 """

@@ -6,5 +6,5 @@ HOLD_OUT_EVERY = 5
 
 
 def held_out(key: str, every: int | None) -> str:
-    """Whether a row belongs to the test set: one id in ``every``, or none if that is None."""
+    """Whether a row belongs to the test set: one id in ``every``, or none for 0 or None."""
     return f"({key} % {every} = 0)" if every else "false"

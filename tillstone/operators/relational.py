@@ -1,4 +1,4 @@
-"""Short forms of grouping, stacking and looking up."""
+"""Short forms of everyday DataFrame steps, with their expressions given as SQL text."""
 
 from __future__ import annotations
 

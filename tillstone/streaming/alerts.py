@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.functions.dates import HOUR_MICROS, utc_hour
 from tillstone.operators.ordered import scan, total_before
-from tillstone.operators.relational import derive, lookup, summarise
+from tillstone.operators.relational import derive, summarise
 from tillstone.schemas import AUDIT_LOG, LINES
+from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop
-from tillstone.sources.warehouse import Output
+from tillstone.sources.warehouse import Output, Warehouse
 from tillstone.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -100,31 +101,38 @@ def stream_inventory_alerts(
 
     def update_for(batch: DataFrame, number: int) -> Update:
         sales = batch.join(warehouse.read(WATCHED_STOCK), "product_id")
-        if not warehouse.has(INVENTORY_ALERTS):
-            watched = warehouse.write(WATCHED_LINES, sales)
-            alerts = first_crossings(warehouse.scan(watched))
-            return Update(append={WATCHED_LINES: watched}, replace={INVENTORY_ALERTS: alerts})
-        raised = warehouse.read(INVENTORY_ALERTS).selectExpr(
-            "product_id", "struct(crossed_at AS ingested_at, cart_id, line_number) AS crossing"
-        )
-        early = sales.join(raised, "product_id", "left").where(
-            f"crossing IS NULL OR struct({', '.join(SALE_ORDER)}) < crossing"
-        )
-        watched = warehouse.write(WATCHED_LINES, early.drop("crossing"))
-        arrived = warehouse.scan(watched)
-        touched = arrived.select("product_id").distinct()
-        earlier = lookup(warehouse.read(WATCHED_LINES), touched, ["product_id"], "left_semi")
-        alerts = derive(first_crossings(earlier.unionByName(arrived)), version=f"{number}L")
-        return Update(
-            append={WATCHED_LINES: watched},
-            merge={INVENTORY_ALERTS: Output(alerts, keys=("product_id",))},
-        )
+        if warehouse.has(INVENTORY_ALERTS):
+            return _revise_alerts(warehouse, sales, number)
+        watched = warehouse.write(WATCHED_LINES, sales)
+        alerts = first_crossings(warehouse.scan(watched))
+        return Update(append={WATCHED_LINES: watched}, replace={INVENTORY_ALERTS: alerts})
 
     sales = lines.select("product_id", *SALE_ORDER, "quantity")
     run_stream(shop, "inventory_alerts", sales, update_for, pace)
     return read_or_empty(shop, INVENTORY_ALERTS, INVENTORY_SCHEMA)
 
 
+def _revise_alerts(warehouse: Warehouse, sales: DataFrame, batch_number: int) -> Update:
+    """Keep the sales that can still matter, and place the alerts of their oversold products."""
+    raised = warehouse.read(INVENTORY_ALERTS).selectExpr(
+        "product_id", "struct(crossed_at AS ingested_at, cart_id, line_number) AS crossing"
+    )
+    early = sales.join(raised, "product_id", "left").where(
+        f"crossing IS NULL OR struct({', '.join(SALE_ORDER)}) < crossing"
+    )
+    watched = warehouse.write(WATCHED_LINES, early.drop("crossing"))
+    arrived = warehouse.scan(watched)
+    touched = materialize(arrived.select("product_id").distinct())
+    history = warehouse.read(WATCHED_LINES, only=touched).unionByName(arrived)
+    totals = summarise(history, "product_id", oversold="sum(quantity) > max(stock)")
+    oversold = history.join(materialize(totals.where("oversold")), "product_id", "left_semi")
+    alerts = derive(first_crossings(oversold), version=f"{batch_number}L")
+    return Update(
+        append={WATCHED_LINES: watched},
+        merge={INVENTORY_ALERTS: Output(alerts, keys=("product_id",))},
+    )
+
+
 def first_crossings(sales: DataFrame) -> DataFrame:
     """Per product, the first line at which the running quantity exceeds the line's ``stock``."""
     running = scan(sales, ["product_id"], SALE_ORDER, sold=total_before("quantity"))
