@@ -13,7 +13,9 @@ from tests.support import assert_same, at, page, rows, snapshot, specified, writ
 from tillstone.ingest.products import ingest_products
 from tillstone.ingest.service import live_api_pull, read_paged
 from tillstone.models.lineage import LAYERS
+from tillstone.plans.build import attach_views
 from tillstone.plans.migration import database_mart_publish, database_raw_scan
+from tillstone.plans.refresh import refresh
 from tillstone.schemas import AUDIT_LOG, RAW_TABLES
 from tillstone.sources import http
 from tillstone.sources.database import Database
@@ -107,6 +109,16 @@ def test_a_new_warehouse_is_filled_from_live_pulls(spark, warehouse_dir):
     ]
 
 
+def test_a_refresh_needs_nothing_but_a_live_pull(spark, warehouse_dir):
+    live_api_pull(spark, SERVICE, warehouse_dir, client_for(3, 3))
+    shop = Shop(spark, warehouse_dir, warehouse_dir)
+    assert refresh(shop).failed_loads == 0
+    later = spark.newSession()
+    attach_views(Shop(later, warehouse_dir, warehouse_dir))
+    for view in ("marts_dim_products", "marts_dim_users", "staging_stg_carts"):
+        assert later.table(view).count() == 3
+
+
 def test_broken_snapshot_files_are_listed_and_skipped(spark, tmp_path, warehouse_dir):
     users = [{"id": "7", "email": "é@x.example", "address": {"city": 5}}, None]
     # Files 2 to 4 are deliberately broken.
