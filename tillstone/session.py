@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from importlib.resources import files
+from threading import Lock
 from typing import Any
+from zipfile import ZipFile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tillstone.sources.files import Folder
+from tillstone.sources.scratch import run_folder
+
 REQUIRED_SETTINGS = {
     # Split a hot join key even where that costs one more shuffle downstream.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -35,15 +42,38 @@ APPLICATION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_shipped_to: set[str] = set()
+_shipping = Lock()
+
 
-def prepare(spark: SparkSession) -> SparkSession:
+def prepare(spark: SparkSession, further: Mapping[str, str] | None = None) -> SparkSession:
     """Give a session the settings the jobs count on, unless its owner has chosen otherwise."""
-    for key, value in REQUIRED_SETTINGS.items():
+    for key, value in {**REQUIRED_SETTINGS, **(further or {})}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the application's Python workers, which may not have it installed."""
+    with _shipping:
+        if spark.sparkContext.applicationId in _shipped_to:
+            return
+        package, content = files("tillstone"), io.BytesIO()
+        with ZipFile(content, "w") as archive:
+            waiting = [(package.name, package)]
+            while waiting:
+                name, entry = waiting.pop()
+                if entry.is_dir():
+                    waiting += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+                elif name.endswith(".py"):
+                    archive.writestr(name, entry.read_bytes())
+        folder = Folder(spark, run_folder(spark))
+        folder.create_file("tillstone-modules.zip", content.getvalue())
+        spark.sparkContext.addPyFile(folder.qualified("tillstone-modules.zip"))
+        _shipped_to.add(spark.sparkContext.applicationId)
+
+
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for a stand-alone run. Master and sizing come from ``spark-submit``."""
     builder = SparkSession.builder.appName(name)

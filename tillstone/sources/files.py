@@ -51,11 +51,18 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears complete or not at all. An existing one is an error."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Create a file that appears complete or not at all. An existing one is an error.
+
+        The test and the rename are two steps on local disks and object stores, so only one
+        application at a time may create a given name.
+        """
         draft, target = self._resolve(f"_drafts/{uuid.uuid4().hex}"), self._resolve(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._files.mkdirs(target.getParent())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstone.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -34,10 +35,11 @@ def shared_location(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage, which lasts as long as the application or its scope."""
-    return f"{_scope.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _run_folder(spark: SparkSession) -> str:
+def run_folder(spark: SparkSession) -> str:
+    """This application's own folder on shared storage, which goes away when it ends."""
     location = shared_location(spark)
     run = (spark.sparkContext.applicationId, location)
     if run not in _run_folders:
@@ -48,7 +50,7 @@ def _run_folder(spark: SparkSession) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results of a block when it ends, as a long-running stream must."""
-    with Folder(spark, _run_folder(spark)).borrow("scope") as folder:
+    with Folder(spark, run_folder(spark)).borrow("scope") as folder:
         entered = _scope.set(folder)
         try:
             yield
@@ -56,6 +58,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(entered)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a block's shuffle files as each query ends, unless the session says not to.
+
+    They otherwise stay on the executors' disks until a garbage collection happens to find them.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return a scan of the result.
 
