@@ -9,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 
 _SHORT_SPAN = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -60,6 +61,14 @@ class Texts:
     def join(cls, texts: list[bytes]) -> Texts:
         return cls(b"".join(texts), offsets([len(text) for text in texts]))
 
+    @classmethod
+    def unpack(cls, column: pa.Array) -> Texts:
+        return cls.join(list(map(zstandard.ZstdDecompressor().decompress, column.to_pylist())))
+
+    def packed(self) -> list[bytes]:
+        """Each text compressed, for a shuffle. Spark's own fast codec gains little on prose."""
+        return list(map(zstandard.ZstdCompressor(level=1).compress, self))
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 

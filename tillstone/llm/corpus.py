@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tillstone.llm.arrays import portions
 from tillstone.session import prepare, ship_package
-from tillstone.sources.scratch import materialize, releasing_shuffles
+from tillstone.sources.scratch import materialize, materialize_measured, releasing_shuffles
 
 KEY = ("doc_id", "text_hash")
 KEY_SCHEMA = "doc_id long, text_hash long"
@@ -47,6 +47,13 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`store`, with the number of rows."""
+    with releasing_shuffles(rows.sparkSession):
+        stored, seen = materialize_measured(rows, n="count(*)")
+    return stored, seen["n"]
+
+
 def optional(rows: DataFrame, name: str) -> Column:
     """A column as text, or nulls if the table lacks it."""
     present = name in (column.lower() for column in rows.columns)
