@@ -4,10 +4,54 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstone.llm import byte_bpe
 from tillstone.llm.chunk_dedup import remove_repeated_chunks
 from tillstone.llm.corpus import read_table
 from tillstone.llm.decontamination import find_contamination
+from tillstone.llm.near_dedup import Similarity, near_duplicates
+from tillstone.llm.perplexity import judge_by_perplexity
 from tillstone.llm.quality_rules import judge_by_rules
+from tillstone.llm.suffix_dedup import remove_repeats
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of what they decode to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    vocabulary = byte_bpe.Vocabulary.read(folder=tokenizer_dir)
+    return byte_bpe.encode(docs, vocabulary, round_trip=True).selectExpr(
+        "doc_id",
+        "n_tokens",
+        "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded_bytes, 256) AS decoded_sha256",
+        "bigint(coalesce(try_element_at(token_ends, -1), 0)) AS n_chars",
+    )
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of all that are labelled good and not toxic."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    trusted = docs.join(labels.where("quality = 1 AND NOT toxic <=> 1"), "doc_id", "left_semi")
+    return judge_by_perplexity(docs, trusted).drop("text_hash")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by shingles of four words."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates(docs, Similarity(words_per_shingle=4)).selectExpr(
+        "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"
+    )
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
