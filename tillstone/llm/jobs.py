@@ -8,12 +8,23 @@ from tillstone.llm import byte_bpe
 from tillstone.llm.chunk_dedup import remove_repeated_chunks
 from tillstone.llm.corpus import read_table
 from tillstone.llm.decontamination import find_contamination
+from tillstone.llm.language_id import document_evidence, identify_languages, page_evidence
+from tillstone.llm.language_profiles import train_profiles
 from tillstone.llm.near_dedup import Similarity, near_duplicates
 from tillstone.llm.perplexity import judge_by_perplexity
 from tillstone.llm.quality_rules import judge_by_rules
+from tillstone.llm.secret_candidates import RULES
+from tillstone.llm.secret_labels import weak_labels
+from tillstone.llm.secret_scan import scan_secrets, train_secret_model
+from tillstone.llm.style_tree import extract_main_text
 from tillstone.llm.suffix_dedup import remove_repeats
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -34,6 +45,15 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_by_perplexity(docs, trusted).drop("text_hash")
 
 
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every page. A row has a ``doc_id`` or a ``page_id``."""
+    docs, pages = (read_table(spark, data_dir, name) for name in ("documents", "pages"))
+    profiles = train_profiles(docs)
+    of_docs = identify_languages(document_evidence(docs, profiles), profiles)
+    of_pages = identify_languages(page_evidence(pages, profiles), profiles)
+    return of_docs.unionByName(of_pages, allowMissingColumns=True).select("doc_id", *of_pages.columns)
+
+
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -67,6 +87,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the rules' share."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+    def joined(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    return scan_secrets(docs, train_secret_model(weak_labels(docs))).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in RULES),
+        f"sha2({joined(f'filter(secrets, s -> s.kind IN {tuple(RULES)})')}, 256) AS base_sha256",
+        f"{joined('secrets')} AS spans",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and the adaptive rules that it breaks."""
     return judge_by_rules(read_table(spark, data_dir, "documents")).select(
