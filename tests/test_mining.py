@@ -62,7 +62,8 @@ def test_affinity_solves_its_equation(spark, request, shop_name):
     assert [row[3] for row in found] == pytest.approx(exact, rel=0.001)
 
 
-def test_similar_pairs_are_all_found_near_the_threshold(spark, tmp_path):
+def test_similar_pairs_are_all_found_near_the_threshold(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstone.mining.similarity.TILE_PRODUCTS", 8)
     rng = random.Random(4)
     # User 0 buys everything; the others buy a few products from a small range.
     baskets = {0: range(150)} | {

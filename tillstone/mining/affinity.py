@@ -10,10 +10,9 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstone.mining.baskets import Baskets, extend
-from tillstone.operators.relational import derive, overall, summarise
+from tillstone.operators.relational import derive, lookup, overall, summarise
 from tillstone.sources.scratch import materialize, materialize_measured
 from tillstone.sources.shop import Shop
 
@@ -23,54 +22,46 @@ TOLERANCE = 0.001
 # The damping guarantees that the error nearly halves with each pass, so this is ample.
 MAX_PASSES = 200
 
-# The largest baskets are never turned into edges; their products are told apart by 2^8 bit masks.
+# The largest baskets are never turned into pairs; their products are told apart by 2^8 bit masks.
 SET_ASIDE = 8
 
 
 class Network:
-    """Shared-cart counts: explicit edges for ordinary baskets, membership for oversized ones."""
+    """The products that share carts. Pairs are formed once, and only to count neighbours."""
 
     def __init__(self, baskets: Baskets):
         self._baskets = baskets
-        pairs = extend(baskets.chunks(min_carts=1), [], "a", "b")
-        pairs = summarise(pairs, "a", "b", carts="count(*)", in_oversized="max(item.bits) != 0")
-        self._edges = materialize(pairs).selectExpr(
-            "stack(2, a, b, b, a) AS (product_id, partner)", "carts", "in_oversized"
-        )
+        members = baskets.members.select("cart_id", "product_id")
+        sizes = summarise(members, "cart_id", others="count(*) - 1").where("others > 0")
+        self._members = materialize(lookup(members, sizes, ["cart_id"], "inner"))
 
     def products(self) -> DataFrame:
         """Each connected product's number of ``neighbours`` and its ``strength``."""
-        ties = self._edges.selectExpr("product_id", "bigint(!in_oversized) AS partners", "carts")
+        pairs = extend(self._baskets.chunks(min_carts=1), [], "a", "b").where("item.bits = 0")
+        pairs = pairs.select("a", "b").distinct()
+        ties = pairs.selectExpr("stack(2, a, b) AS product_id", "1L AS partners", "0L AS others")
+        ties = ties.union(self._members.selectExpr("product_id", "0L", "others"))
         if self._baskets.oversized:
-            ties = ties.union(self._oversized_ties())
-        return summarise(ties, "product_id", neighbours="sum(partners)", strength="sum(carts)")
-
-    def _oversized_ties(self) -> DataFrame:
-        """Partners and shared carts within oversized baskets, from the size of each bit mask."""
-
-        def over_other_products(weight: str) -> str:
-            step = f"total + {weight} * (mask.size - int(mask.bits = bits))"
-            return f"aggregate(masks, 0L, (total, mask) -> {step})"
+            ties = ties.union(self._oversized_partners())
+        return summarise(ties, "product_id", neighbours="sum(partners)", strength="sum(others)")
 
+    def _oversized_partners(self) -> DataFrame:
+        """Partners within oversized baskets, from the number of products with each bit mask."""
         inside = self._baskets.products.where("bits != 0")
         masks = overall(summarise(inside, "bits", size="count(*)"), "collect_list(struct(*))")
+        step = "total + IF((mask.bits & bits) != 0, mask.size - int(mask.bits = bits), 0)"
         return inside.withColumn("masks", masks).selectExpr(
-            "product_id",
-            f"{over_other_products('int((mask.bits & bits) != 0)')} AS partners",
-            f"{over_other_products('bit_count(mask.bits & bits)')} AS carts",
+            "product_id", f"aggregate(masks, 0L, (total, mask) -> {step})", "0L"
         )
 
     def inflows(self, values: DataFrame) -> DataFrame:
-        """Rows of ``product_id`` and ``inflow`` that add up to ``W`` times each ``value``."""
-        sent = self._edges.join(values.withColumnRenamed("product_id", "partner"), "partner")
-        flows = sent.selectExpr("product_id", "carts * value AS inflow")
-        if self._baskets.oversized:
-            members = self._baskets.members.where("bit != 0").join(values, "product_id")
-            # There is one total per set-aside basket.
-            totals = F.broadcast(summarise(members, "cart_id", total="sum(value)"))
-            shared = members.join(totals, "cart_id")
-            flows = flows.union(shared.selectExpr("product_id", "total - value AS inflow"))
-        return flows
+        """Rows of ``product_id`` and ``inflow`` that add up to ``W`` times each ``value``.
+
+        A cart gives each of its products the total of the others, so this is linear in the lines.
+        """
+        members = self._members.join(values, "product_id")
+        shared = lookup(members, summarise(members, "cart_id", total="sum(value)"), ["cart_id"])
+        return shared.selectExpr("product_id", "total - value AS inflow")
 
 
 def solve_scores(network: Network) -> DataFrame:

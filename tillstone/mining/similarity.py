@@ -12,10 +12,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.operators.ordered import scan, total_before
-from tillstone.operators.relational import lookup, summarise
+from tillstone.operators.relational import derive, lookup, summarise
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop
 
+# A buyer who is in many fronts has them met in tiles of about this many products a side.
+TILE_PRODUCTS = 512
+
 
 def similar_products(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.4, min_buyers: int = 5
@@ -66,17 +69,25 @@ def _buyer_lists(purchases: DataFrame, min_buyers: int) -> DataFrame:
 
 def _candidates(lists: DataFrame, part: int, whole: int) -> DataFrame:
     """Pairs that their sizes, signatures and first shared buyer do not rule out."""
-
-    def side(name: str, front: str) -> DataFrame:
-        names = (name, f"{name}_size", f"{name}_signature", f"{name}_left")
-        return lists.where(front).toDF("user_id", *names)
-
-    small = side("small", f"left * {whole} >= size * {2 * part}")
-    large = side("large", f"left * {whole - part} >= size * {part}")
+    fronts = lists.where(f"left * {whole - part} >= size * {part}")
+    tiling = summarise(fronts, "user_id", tiles=f"ceil(count(*) / {TILE_PRODUCTS})")
+    fronts = materialize(lookup(fronts, tiling, ["user_id"]))
+    tile = ["user_id", "small_tile", "large_tile"]
+    # A tile is small until it is joined, so the number of tasks must not follow from its size.
+    tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(rows: DataFrame, name: str, other: str) -> DataFrame:
+        own = {f"{name}_{column}": column for column in ("size", "signature", "left")}
+        own |= {name: "product_id", f"{name}_tile": "pmod(xxhash64(product_id), tiles)"}
+        copies = derive(rows, **own).selectExpr("user_id", *own, f"explode(sequence(0, tiles - 1)) AS {other}_tile")
+        return copies.repartition(tasks, *tile)
+
+    small = side(fronts.where(f"left * {whole} >= size * {2 * part}"), "small", "large")
+    large = side(fronts, "large", "small")
     sizes = "(small_size + large_size)"
     twice_shared_at_most = f"""least(
         2 * small_left, 2 * large_left, {sizes} - bit_count(small_signature ^ large_signature))"""
-    met = small.join(large, "user_id").where(
+    met = small.join(large, tile).where(
         f"""(small_size < large_size OR small_size = large_size AND small < large)
         AND {twice_shared_at_most} * {whole} >= {sizes} * {2 * part}"""
     )

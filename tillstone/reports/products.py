@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.functions.dates import utc_date
+from tillstone.functions.dates import DAY_MICROS
 from tillstone.models.lineage import Models
 from tillstone.models.marts import PRODUCT_LABELS
 from tillstone.operators.ordered import scan, sliced, total_before
@@ -85,8 +85,9 @@ def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
     The period ends on the date of the latest line, not today.
     """
     shop = Shop(spark, data_dir)
-    lines = shop.lines.withColumn("last_date", overall(shop.lines, utc_date("max(ingested_at)")))
-    recent = lines.where(f"datediff(last_date, {utc_date('ingested_at')}) < {COVER_PERIOD_DAYS}")
+    latest = shop.lines.selectExpr("coalesce(unix_micros(max(ingested_at)), 0)").first()[0]
+    start = (latest // DAY_MICROS - COVER_PERIOD_DAYS + 1) * DAY_MICROS
+    recent = shop.lines.where(f"ingested_at >= timestamp_micros({start})")
     sold = summarise(recent, "product_id", units="sum(quantity)")
     products = derive(
         shop.products.join(sold, "product_id", "left"),
