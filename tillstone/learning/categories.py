@@ -10,9 +10,6 @@ from tillstone.operators.relational import derive, lookup, overall, summarise
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop
 
-# A word is a clue to a category if at least this share of its products are in it. So a word has
-# at most five categories, and words that appear everywhere have none.
-MIN_CLUE_SHARE = 0.2
 # Added to a word's number of products, so that a word seen once or twice is weak evidence.
 SMOOTHING = 3
 # A word of the title counts as this many words of the description.
@@ -20,13 +17,19 @@ TITLE_WEIGHT = 2
 
 
 def category_imputation(
-    spark: SparkSession, data_dir: str, hold_out_every: int | None = HOLD_OUT_EVERY
+    spark: SparkSession,
+    data_dir: str,
+    hold_out_every: int | None = HOLD_OUT_EVERY,
+    min_clue_share: float = 0.2,
 ) -> DataFrame:
     """Predict a category for every unlabelled product, and for a labelled test set.
 
     Each word of the title or description is an independent clue, right as often as it was in
     training. The category whose clues are least likely to be all wrong wins, and without clues
     the commonest one does. The model is a table, so it grows with vocabulary and categories.
+
+    A word is a clue to a category that has ``min_clue_share`` of its products, which silences words
+    that appear everywhere. With 0, every word counts for every category it was seen in.
     """
     products = derive(Shop(spark, data_dir).products, label=folded("category"))
     trains = f"label IS NOT NULL AND NOT {held_out('product_id', hold_out_every)}"
@@ -35,7 +38,7 @@ def category_imputation(
     uses = summarise(_words(training, "label"), "word", "label", uses="count(*)")
     totals = summarise(uses, "word", total="sum(uses)")
     clues = derive(lookup(uses, totals, ["word"]), share=f"uses / (total + {SMOOTHING})")
-    clues = materialize(clues.where(f"share >= {MIN_CLUE_SHARE}").select("word", "label", "share"))
+    clues = materialize(clues.where(f"share >= {min_clue_share}").select("word", "label", "share"))
 
     # Summing whole billionths gives the same winner in whatever order the rows arrive.
     evidence = "sum(bigint(-1e9 * weight * log1p(-share))) / 1e9"

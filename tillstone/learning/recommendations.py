@@ -13,21 +13,26 @@ from tillstone.session import side_by_side
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop
 
-# One product suggests another if they met in two carts, and in 2% of the first one's carts.
-MIN_RULE_CARTS = 2
-MIN_CONFIDENCE = 0.02
 # Added to a product's number of carts, so that rules of rarely sold products count for less.
 SMOOTHING = 5
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, count: int = 10, hold_out_every: int | None = HOLD_OUT_EVERY
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 10,
+    hold_out_every: int | None = HOLD_OUT_EVERY,
+    min_rule_carts: int = 2,
+    min_confidence: float = 0.02,
 ) -> DataFrame:
     """Recommend products that each customer has not bought yet.
 
     A product scores the summed confidence of the rules that lead to it from the customer's
     purchases. The products with the most buyers fill the remaining places, with a score of 0.
     Held-out carts play no part.
+
+    One product suggests another if they met in ``min_rule_carts`` carts, and in ``min_confidence``
+    of the first one's carts. With 1 and 0, every pair that ever met is a rule.
     """
     shop = Shop(spark, data_dir)
     lines = shop.lines.where(f"NOT {held_out('cart_id', hold_out_every)}")
@@ -35,7 +40,9 @@ def product_recommendations(
     lines = lines.join(cart_customers(shop.carts, shop.users), "cart_id")
     lines = materialize(lines.select("cart_id", "line_number", "user_id", "product_id"))
     bought = lines.select("user_id", "product_id").distinct()
-    rules, popular = side_by_side(spark, lambda: _rules(lines), lambda: _popular(bought, count))
+    rules, popular = side_by_side(
+        spark, lambda: _rules(lines, min_rule_carts, min_confidence), lambda: _popular(bought, count)
+    )
 
     suggested = bought.withColumnRenamed("product_id", "cause").join(rules, "cause")
     pair = ("user_id", "product_id")
@@ -57,16 +64,16 @@ def product_recommendations(
     return placed.where(f"place <= {count}").select("user_id", "place", "product_id", "score")
 
 
-def _rules(lines: DataFrame) -> DataFrame:
+def _rules(lines: DataFrame, min_carts: int, min_confidence: float) -> DataFrame:
     """How often a cart with ``cause`` also holds ``product_id``."""
-    pairs = product_pairs(Baskets(lines, set_aside=MIN_RULE_CARTS - 1), MIN_RULE_CARTS)
+    pairs = product_pairs(Baskets(lines, set_aside=min_carts - 1), min_carts)
     rules = pairs.selectExpr(
         f"""stack(2,
             product_a, product_b, pair_carts / (carts_a + {SMOOTHING}),
             product_b, product_a, pair_carts / (carts_b + {SMOOTHING})
         ) AS (cause, product_id, confidence)"""
     )
-    return materialize(rules.where(f"confidence >= {MIN_CONFIDENCE}"))
+    return materialize(rules.where(f"confidence >= {min_confidence}"))
 
 
 def _popular(bought: DataFrame, count: int) -> DataFrame:
