@@ -20,12 +20,8 @@ from tillstone.sources.scratch import run_folder
 REQUIRED_SETTINGS = {
     # Split a hot join key even where that costs one more shuffle downstream.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # By default a partition is hot only from 256 MB and five times the median.
+    # By default a partition is hot only from five times the median.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-    # Join by hash instead of sorting where every partition of one side measures this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # Shuffled JSON is small for the work it takes to parse, so keep small partitions apart.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A JSON object may repeat a key; the last value counts.
