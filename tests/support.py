@@ -5,6 +5,7 @@ import math
 import re
 import uuid
 from datetime import UTC, datetime, timedelta
+from decimal import MAX_PREC, Context, Decimal
 from pathlib import Path
 
 import duckdb
@@ -112,11 +113,18 @@ def rows(result, *columns):
     return sorted(found, key=lambda row: [(v is None, v) for v in row if type(v) is not float])
 
 
+def canonical_json(text):
+    """One spelling of a JSON value, in which numbers keep every digit that they have."""
+    exact = Context(prec=MAX_PREC)
+    parsed = json.loads(text, parse_int=Decimal, parse_float=Decimal)
+    return json.dumps(parsed, sort_keys=True, default=lambda number: {"#": str(exact.normalize(exact.plus(number)))})
+
+
 def _comparable(column, value):
     if column != "raw_json":
         return value
     try:
-        return json.dumps(json.loads(value, parse_int=float), sort_keys=True)
+        return canonical_json(value)
     except ValueError:
         return value
 

@@ -166,14 +166,16 @@ def test_audit_rows_follow_the_stored_ones(spark, request, shop_name, warehouse_
         for status, message in rows(new, "status", "error_message")
     )
     before = rows(Shop(spark, data_dir).audit_log)
-    after = rows(Shop(spark, data_dir, warehouse_dir).audit_log.drop("load_id"))
+    after = rows(Shop(spark, data_dir, warehouse_dir).audit_log.drop("load_kind", "load_id"))
     assert after[: len(before)] == before
     assert len({row[0] for row in after}) == len(before) + new.count()
 
 
 def test_log_refuses_an_unknown_status(spark, odd_dir, warehouse_dir):
     shop = Shop(spark, odd_dir, warehouse_dir)
-    running = shop.audit_log.where("status = 'success'").selectExpr("*", "1L AS load_id")
+    running = shop.audit_log.where("status = 'success'").selectExpr(
+        "*", "'pull' AS load_kind", "1L AS load_id"
+    )
     with pytest.raises(Exception, match="not a load status: success"):
         audit.append_to_log(shop, running)
-    assert_same(shop.audit_log.drop("load_id"), Shop(spark, odd_dir).audit_log)
+    assert_same(shop.audit_log.drop("load_kind", "load_id"), Shop(spark, odd_dir).audit_log)

@@ -139,11 +139,11 @@ def test_checks_and_assertions_take_any_table(spark):
 
 def test_a_build_stores_the_marts_and_names_every_model(spark, odd_dir, warehouse_dir):
     for _ in range(2):
-        build_warehouse(spark, odd_dir, warehouse_dir, catalog_schema="shop")
+        build_warehouse(spark, odd_dir, warehouse_dir, catalog_prefix="shop_")
     stored = Shop(spark, odd_dir, warehouse_dir).warehouse.tables()
     assert set(stored) == {
         f"marts.{model}" for model, layer in LAYER_OF.items() if layer == "marts"
     }
     for model, layer in LAYER_OF.items():
         assert_same(spark.table(f"{layer}_{model}"), specified(odd_dir, model))
-    assert_same(spark.newSession().table("shop.fct_sales"), specified(odd_dir, "fct_sales"))
+        assert_same(spark.newSession().table(f"shop_{layer}.{model}"), specified(odd_dir, model))

@@ -4,14 +4,19 @@ import re
 
 import pytest
 
+from tests.support import land, lines_of, write_shop
 from tillstone.ingest.carts import explode_cart_items
 from tillstone.ingest.products import normalize_products
 from tillstone.ingest.users import redact_fields
 from tillstone.learning.recommendations import product_recommendations
+from tillstone.mining.affinity import Network
+from tillstone.mining.baskets import Baskets
+from tillstone.mining.similarity import similar_products
 from tillstone.models.lineage import LAYERS, Models
+from tillstone.operators.relational import among
 from tillstone.operators.upsert import upsert
 from tillstone.quality import checks, landing
-from tillstone.reports.products import top_products_per_category
+from tillstone.reports.products import stock_cover_days, top_products_per_category
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop
 
@@ -29,19 +34,20 @@ def test_marts_skip_payloads_and_force_no_broadcast(spark, odd_dir, settings, ca
 
 
 @pytest.mark.parametrize(
-    ("job", "documents"),
+    ("job", "documents", "streamed"),
     [
-        (normalize_products, 1),
-        (explode_cart_items, 1),
-        (redact_fields, 1),
-        (landing.check_manifest_count, 1),
-        (landing.check_pull_count, 3),
-        (landing.conform_schema, 3),
-        (landing.payload_schema_drift, 6),
+        (normalize_products, 1, 1),
+        (explode_cart_items, 1, 0),
+        (redact_fields, 1, 2),
+        (landing.check_manifest_count, 0, 2),
+        (landing.check_pull_count, 3, 0),
+        (landing.conform_schema, 3, 0),
+        (landing.payload_schema_drift, 6, 0),
     ],
 )
-def test_the_optimizer_does_not_repeat_the_parsing(spark, odd_dir, capsys, job, documents):
-    assert plan_of(job(spark, odd_dir), capsys).count("parseJson") == documents
+def test_the_optimizer_does_not_repeat_the_parsing(spark, odd_dir, capsys, job, documents, streamed):
+    plan = plan_of(job(spark, odd_dir), capsys)
+    assert (plan.count("parseJson"), plan.count("from_json")) == (documents, streamed)
 
 
 def test_a_small_batch_does_not_shuffle_the_table(spark, sample_dir, settings, capsys):
@@ -61,3 +67,53 @@ def test_rank_limits_apply_before_the_shuffle(spark, odd_dir, capsys, job):
 def test_check_filters_reach_the_scan(spark, odd_dir, capsys):
     plan = plan_of(checks.check_not_null(spark, odd_dir), capsys)
     assert "PushedFilters: [IsNull(email)]" in plan
+
+
+def test_a_lookup_reads_only_the_pages_near_its_keys(spark):
+    table = materialize(spark.range(0, 1_000_000, 1, 2))
+    found = among(table, materialize(spark.sql("VALUES 7L, 8L, 999000L, NULL AS t(id)")))
+    assert sorted(found.collect()) == [(7,), (8,), (999_000,)]
+    scan = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
+def test_stock_cover_pushes_its_period_to_the_scan(spark, odd_dir, capsys):
+    plan = plan_of(stock_cover_days(spark, odd_dir), capsys)
+    assert "GreaterThanOrEqual(ingested_at" in plan and "Subquery" not in plan
+
+
+def test_lines_are_never_joined_on_their_number_alone(spark, odd_dir, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(Models(Shop(spark, odd_dir), as_written=True).int_cart_items_enriched, capsys)
+    shuffles = re.findall(r"Exchange\nInput \[\d+\]: .*title.*\nArguments: (.*line_number.*)", plan)
+    assert "LeftSemi" in plan and shuffles and all("cart_id" in keys for keys in shuffles)
+
+
+def test_a_pass_of_the_affinity_solver_forms_no_pairs(spark, odd_dir, capsys):
+    shop = Shop(spark, odd_dir)
+    inflows = Network(Baskets(shop.lines, 1)).inflows(shop.products.selectExpr("product_id", "1D AS value"))
+    assert "Generate" not in plan_of(inflows, capsys)
+    assert inflows.count() <= shop.lines.count()
+
+
+def test_a_buyers_products_meet_in_tiles(spark, odd_dir, capsys):
+    plan = plan_of(similar_products(spark, odd_dir), capsys)
+    assert re.search(r"hashpartitioning\(user_id\S+ small_tile\S+ large_tile", plan)
+
+
+def test_the_best_seller_is_split_when_the_catalog_is_too_large_to_broadcast(spark, tmp_path, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    data_dir = write_shop(
+        tmp_path, raw_products=[{"product_id": n} for n in range(50)], raw_carts=[{"cart_id": 1}]
+    )
+    land(data_dir, "raw_cart_items", lines_of({n: [1, 1, 1, n % 50] for n in range(10_000)}))
+    sales = Models(Shop(spark, data_dir)).fct_sales
+    assert len(sales.collect()) == 40_000
+    assert re.search(r"skew=true\) \[product_id", sales._jdf.queryExecution().executedPlan().toString())

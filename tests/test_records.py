@@ -4,8 +4,9 @@ import json
 from datetime import date
 from decimal import Decimal
 
-from tests.support import page, rows, snapshot, write_shop
+from tests.support import canonical_json, page, rows, snapshot, write_shop
 from tillstone.ingest.products import normalize_products
+from tillstone.ingest.service import paged_source_scan
 from tillstone.ingest.users import flatten_users, redact_fields
 from tillstone.quality.landing import check_manifest_count, conform_schema
 
@@ -84,12 +85,35 @@ def test_only_one_whole_json_object_is_readable(spark, tmp_path):
         '{"users": [1]}]',
         "{'users': [1]}",
         "[{}]",
+        '{"users": [1]},0] junk',
+        '{"users": [1]},{"_seal": 1}]',
+        '{"users": [NaN]}',
+        '{"other": [1,], "users": [1]}',
+        "null",
         "",
         ' {"users": [1]}\n',
     ]
     landed = [snapshot(n, [], 0) | {"body": body} for n, body in enumerate(bodies)]
     verdicts = check_manifest_count(spark, write_shop(tmp_path, user_snapshots=landed))
-    assert [row[-1] for row in rows(verdicts)] == ["unreadable"] * 6 + ["undeclared"]
+    assert [row[-1] for row in rows(verdicts)] == ["unreadable"] * 11 + ["undeclared"]
+    pages = [page("users", n, n, 0, []) | {"body": body} for n, body in enumerate(bodies)]
+    found = paged_source_scan(spark, write_shop(tmp_path / "pages", user_pages=pages))
+    assert rows(found, "pull_id") == [(11,)]
+
+
+def test_payloads_keep_every_digit(spark, tmp_path):
+    numbers = f"12345678901234567.89, 1.00499999999999999999, 1e400, -1.2345678901234567891E-5, 0.{'3' * 50}"
+    record = f'{{"id": 1e0, "n": [{numbers}, {"9" * 45}, true], "text": "a\\"1e400", "1e5": "2e5"}}'
+    landed = page("products", 1, 1, 0, []) | {"body": f'{{"products": [{record}, "text", 1e999, null]}}'}
+    data_dir = write_shop(
+        tmp_path,
+        product_pages=[landed, page("products", 2, 1, 100, [])],
+        user_snapshots=[snapshot(1, [], 0) | {"body": f'{{"users": [{record}]}}'}],
+    )
+    elements = [(n, canonical_json(text)) for n, text in enumerate([record, '"text"', "1e999", "null"])]
+    assert rows(paged_source_scan(spark, data_dir), "pos", "raw_json") == elements
+    assert rows(normalize_products(spark, data_dir), "pos", "raw_json") == elements[:1]
+    assert rows(redact_fields(spark, data_dir), "user_id", "raw_json") == [(1, elements[0][1])]
 
 
 def test_redaction_drops_the_given_top_level_keys_and_nothing_else(spark, tmp_path):

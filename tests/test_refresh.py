@@ -7,6 +7,7 @@ from tillstone.ingest.audit import LOG_TABLE
 from tillstone.plans.refresh import refresh, resume_refresh
 from tillstone.quality.checks import repeated_keys
 from tillstone.reports.sales import cart_volume
+from tillstone.schemas import AUDIT_LOG
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import Warehouse
 
@@ -16,9 +17,9 @@ class Killed(BaseException):
 
 
 def contents(warehouse):
-    return {
-        table: rows(warehouse.read(table).drop("log_id", "record")) for table in warehouse.tables()
-    }
+    tables = {table: warehouse.read(table) for table in warehouse.tables()}
+    log = Shop(warehouse.spark, warehouse.folder.location).table(AUDIT_LOG, missing_ok=True)
+    return {name: rows(table.drop("log_id", "record")) for name, table in (tables | {LOG_TABLE: log}).items()}
 
 
 @pytest.fixture(scope="module")

@@ -98,7 +98,7 @@ def test_a_new_warehouse_is_filled_from_live_pulls(spark, warehouse_dir):
     ]
     live_api_pull(spark, SERVICE, warehouse_dir, client_for(5, 5))
     landed = rows(
-        Warehouse(spark, warehouse_dir).read("raw.cart_pages"), "fetch_id", "pull_id", "http_status"
+        Shop(spark, warehouse_dir).table("cart_pages"), "fetch_id", "pull_id", "http_status"
     )
     assert len({row[0] for row in landed}) == len(landed)
     assert [row[1] for row in landed] == [1] * (len(landed) - 1) + [2]

@@ -4,6 +4,7 @@ from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import rows
@@ -38,22 +39,33 @@ def test_a_failing_task_publishes_nothing(spark, warehouse):
 
 def test_merges_and_appends_survive_compaction(spark, warehouse, monkeypatch):
     monkeypatch.setattr("tillstone.sources.warehouse.MAX_FOLDERS", 2)
-    warehouse.replace(
-        "layer.keyed", spark.sql("VALUES (1, 0, 100), (3, 0, 100) AS t(id, value, seen)")
-    )
-    for version in (4, 9, 2, 7):
-        change = spark.sql(f"SELECT explode(array(1, 2)) AS id, {version} AS version")
-        change = change.selectExpr("id", "version AS value", "version AS seen", "version")
-        warehouse.publish(
-            append={"layer.log": change},
-            merge={"layer.keyed": Output(change, keys=("id",), preserved=("seen",))},
-        )
-    assert rows(warehouse.read("layer.keyed")) == [(1, 9, 100), (2, 9, 2), (3, 0, 100)]
+    warehouse.replace("layer.keyed", spark.sql("VALUES (1, 0), (3, 0) AS t(id, value)"))
+    for value in (4, 9, 2, 7):
+        change = spark.sql(f"SELECT explode(array(1, {value})) AS id, {value} AS value, 5 AS _note")
+        warehouse.publish(append={"layer.log": change}, merge={"layer.keyed": Output(change, keys=("id",))})
+    assert rows(warehouse.read("layer.keyed")) == [(1, 7), (2, 2), (3, 0), (4, 4), (7, 7), (9, 9)]
+    wanted = spark.sql("VALUES 1, 3, 5 AS t(id)")
+    assert rows(warehouse.read("layer.keyed", only=wanted, hidden=True)) == [(1, 7, 5), (3, 0, None)]
     assert warehouse.read("layer.log").count() == 8
-    assert all(len(written.folders) <= 2 for written in warehouse.tables().values())
+    assert all(len(written.folders) <= 3 for written in warehouse.tables().values())
     assert rows(warehouse.replace("layer.keyed", spark.range(1))) == [(0,)]
 
 
+def test_old_rows_are_not_rewritten_again_and_again(spark, warehouse, warehouse_dir):
+    def numbers(start, end):
+        return Output(spark.range(start, end, 1, 1).selectExpr("id", "xxhash64(id) AS noise"), keys=("id",))
+
+    warehouse.publish(merge={"layer.keyed": numbers(-200_000, 0)})
+    (base,) = warehouse.tables()["layer.keyed"].folders
+    for batch in range(50):
+        warehouse.publish(merge={"layer.keyed": numbers(1000 * batch, 1000 * batch + 1000)})
+    folders = warehouse.tables()["layer.keyed"].folders
+    written = sum(pq.read_metadata(file).num_rows for file in Path(warehouse_dir).rglob("part-*"))
+    assert folders[0] == base and len(folders) <= 10
+    assert written - 200_000 <= 4 * 50_000
+    assert warehouse.read("layer.keyed").count() == 250_000
+
+
 def test_a_writer_that_loses_a_race_keeps_the_winners_rows(spark, warehouse, monkeypatch):
     create = warehouse.folder.create_text
 

@@ -7,19 +7,60 @@ from collections.abc import Sequence
 
 from tillstone.functions.text import literal
 
+# Spark's streaming reader accepts more than JSON unless it is told not to.
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+# A variant holds a number with an exponent, or of over 38 digits, as a double. To come out as it
+# was written, such a number passes through as a string between two Unicode noncharacters.
+_MARK = "\ufdd0"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_EXACT_NUMBER = r"-?[\d.]{1,38}+(?![\d.eE])"
+_UP_TO_INEXACT = rf'\G((?:[^"\d-]++|{_STRING}|{_EXACT_NUMBER})*+)([\d.eE+-]++)'
+
 
 def parse_object(text: str) -> str:
     """A document for :func:`member`, or null unless the whole text is one JSON object.
 
-    Spark's parser stops after the first value and would accept trailing garbage. Parsing the
-    text as the first of exactly two array elements makes it read to the end.
+    Spark's parser stops after the first value and would accept trailing garbage. So the text is
+    parsed as the first of two array elements. The second is its hash, which it cannot contain.
+    A variant holds at most 128 MB; read documents that may be larger with :func:`envelope`.
     """
-    parsed = f"try_parse_json(concat('[', {text}, ',0]'))"
-    complete = "array_size(try_cast(pair AS array<struct<>>)) = 2"
+    parsed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    complete = f"try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text})"
     is_object = "try_variant_get(pair, '$[0]', 'struct<>') IS NOT NULL"
     return f"get(filter(array({parsed}), pair -> {complete} AND {is_object}), 0)"
 
 
+def envelope(text: str, fields: str) -> str:
+    """A struct of some members of a document of any size, or null unless it is one JSON object.
+
+    ``fields`` declares each as ``string`` or ``variant``. Other members are checked but not kept.
+    """
+    sealed = f"""concat('[', {text}, ',{{"_seal":', xxhash64({text}), '}}]')"""
+    parsed = f"from_json({sealed}, {literal(f'array<struct<{fields}, _seal string>>')}, {_STRICT})"
+    complete = f"get(pair, 1)._seal = string(xxhash64({text}))"
+    return f"get(get(filter(array({parsed}), pair -> {complete}), 0), 0)"
+
+
+def elements(text: str, key: str) -> str:
+    """A variant for each element of a top-level array of a valid document of any size, or null."""
+    return f"from_json({text}, {literal(f'`{key}` array<variant>')}).`{key}`"
+
+
+def protect_numbers(text: str) -> str:
+    """Valid JSON in which every number survives being a variant, for :func:`exact_text`."""
+    return f"""regexp_replace({text}, r'{_UP_TO_INEXACT}', '$1"{_MARK}$2{_MARK}"')"""
+
+
+def exact_text(value: str, drop_keys: Sequence[str] = ()) -> str:
+    """The JSON of a variant from protected text, less some top-level keys. Deeper keys stay."""
+    texts = [f"to_json({value})", "'null'"]
+    if drop_keys:
+        dropped = ", ".join(map(literal, drop_keys))
+        texts.insert(0, f"to_json(map_filter({entries(value)}, (name, _) -> name NOT IN ({dropped})))")
+    return f"""regexp_replace(coalesce({", ".join(texts)}), '"{_MARK}([-+.0-9eE]+){_MARK}"', '$1')"""
+
+
 def member(document: str, key: str, as_type: str) -> str:
     """A top-level member of a parsed document; null if it is missing or has another shape.
 
@@ -54,15 +95,6 @@ def keys_of(value: str) -> str:
     return f"map_keys(try_cast({value} AS map<string,struct<>>))"
 
 
-def without_keys(value: str, keys: Sequence[str]) -> str:
-    """The JSON text of a variant, less the given top-level keys. Deeper keys stay."""
-    if not keys:
-        return f"to_json({value})"
-    dropped = ", ".join(map(literal, keys))
-    kept = f"map_filter({entries(value)}, (name, content) -> name NOT IN ({dropped}))"
-    return f"coalesce(to_json({kept}), to_json({value}))"
-
-
 def has_key_anywhere(compact_json: str, keys: Sequence[str]) -> str:
     """Whether an object at any depth of a text written by ``to_json`` has one of the keys.
 

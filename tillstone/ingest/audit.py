@@ -1,15 +1,18 @@
-"""The append-only audit log: one row per load and target table."""
+"""The append-only audit log: one row per load and target table, and another if its outcome changes."""
 
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.functions.text import literal
-from tillstone.ingest.batches import pull_outcomes, snapshot_outcomes
-from tillstone.operators.relational import derive, overall, stack
+from tillstone.ingest.batches import PULL, SNAPSHOT, STREAM_BATCH, pull_outcomes, validate_snapshots
+from tillstone.operators.relational import among, derive, stack
+from tillstone.operators.upsert import latest_per_key
 from tillstone.schemas import (
     AUDIT_LOG,
     CART_FEED,
@@ -22,18 +25,22 @@ from tillstone.schemas import (
 )
 from tillstone.session import side_by_side
 from tillstone.sources.shop import Shop
-from tillstone.sources.warehouse import Written
+from tillstone.sources.warehouse import Written, landing_of
 
 logger = logging.getLogger(__name__)
 
 LOG_TABLE = f"raw.{AUDIT_LOG}"
+HIGHEST_ID = "highest_log_id"
+LOAD = ("load_id", "load_kind", "target_table")
 OUTCOME = ("source_name", "target_table", "status", "rows_loaded", "started_at", "finished_at")
 
 # Each source's ids leave their own remainder, so loads that log at the same time never share one.
 SOURCES = tuple(name for feed in FEEDS.values() for name in (feed.source_name, feed.stream_name))
 
+_starting = threading.Lock()
 
-def audit_rows(loads: DataFrame, feed: Feed, source_name: str | None = None) -> DataFrame:
+
+def audit_rows(loads: DataFrame, feed: Feed, kind: str) -> DataFrame:
     """The log rows for a feed's loads. A feed with lines gets a second row for the line table."""
     counts = {feed.table.stored_as: "record_count"}
     if feed.line_array:
@@ -41,7 +48,8 @@ def audit_rows(loads: DataFrame, feed: Feed, source_name: str | None = None) ->
     targets = ", ".join(f"'{table}', int({count})" for table, count in counts.items())
     return loads.selectExpr(
         "load_id",
-        f"{literal(source_name or feed.source_name)} AS source_name",
+        f"'{kind}' AS load_kind",
+        f"{literal(feed.stream_name if kind == STREAM_BATCH else feed.source_name)} AS source_name",
         f"stack({len(counts)}, {targets}) AS (target_table, rows_loaded)",
         "status",
         "started_at",
@@ -51,11 +59,10 @@ def audit_rows(loads: DataFrame, feed: Feed, source_name: str | None = None) ->
 
 
 def write_log_rows(shop: Shop, rows: DataFrame) -> Written:
-    """Write the audit rows that the log lacks, under fresh ids, ready to be appended.
+    """Write the audit rows that the log lacks, under fresh ids, ready to be landed.
 
-    The stored log carries each row's ``load_id``, which is what makes a rerun add nothing. A
-    status other than SUCCESS or FAILED fails the write. A warehouse without a log gets the
-    input's.
+    A row is left out if the latest one for its load has the same status and count, so reruns and
+    pages that change nothing add nothing. A status other than SUCCESS or FAILED fails the write.
     """
     rows = derive(
         rows,
@@ -64,34 +71,40 @@ def write_log_rows(shop: Shop, rows: DataFrame) -> Written:
     )
     stored = shop.table(AUDIT_LOG, missing_ok=True)
     if "load_id" in stored.columns:
-        rows = rows.join(stored, ["load_id", *OUTCOME], "left_anti")
-    else:
-        stored = derive(stored, load_id="bigint(NULL)")
-    lanes, lane = len(SOURCES) + 1, f"array_position(array{SOURCES}, source_name)"
-    rows = derive(
-        rows.withColumn("highest", overall(stored, "greatest(max(log_id), 0)")),
-        log_id=f"(highest DIV {lanes} + 1 + monotonically_increasing_id()) * {lanes} + {lane}",
+        latest = latest_per_key(among(stored, rows.select(*LOAD)), LOAD, ["log_id"])
+        rows = rows.join(latest, [*LOAD, "status", "rows_loaded"], "left_anti")
+    _, highest = side_by_side(
+        shop.spark, lambda: _start_log(shop, stored), lambda: _highest_id(shop, stored)
     )
-    _, written = side_by_side(
-        shop.spark,
-        lambda: shop.warehouse.create_missing({LOG_TABLE: stored}),
-        lambda: shop.warehouse.write(LOG_TABLE, rows.selectExpr(*stored.columns)),
+    lanes, lane = len(SOURCES) + 1, f"array_position(array{SOURCES}, source_name)"
+    log_id = f"({highest // lanes + 1}L + monotonically_increasing_id()) * {lanes} + {lane} AS log_id"
+    return shop.warehouse.write(
+        LOG_TABLE, rows.selectExpr(log_id, *OUTCOME, "error_message", "load_kind", "load_id")
     )
-    return written
 
 
-def publish_log_rows(shop: Shop, written: Written) -> Written:
-    """Make written audit rows part of the log. Stored rows are never touched."""
-    shop.warehouse.publish(append={LOG_TABLE: written})
-    return written
+def _start_log(shop: Shop, stored: DataFrame) -> None:
+    """Give a warehouse that has no log the input's."""
+    with _starting:
+        if not shop.warehouse.folder.exists(landing_of(LOG_TABLE)):
+            shop.warehouse.publish(land={LOG_TABLE: derive(stored, _inherited="true")})
 
 
-def append_to_log(shop: Shop, rows: DataFrame) -> Written:
-    """Write and publish audit rows."""
-    return publish_log_rows(shop, write_log_rows(shop, rows))
+def _highest_id(shop: Shop, stored: DataFrame) -> int:
+    """The highest stored id. The one noted last time lets the scan skip all older rows."""
+    noted = shop.warehouse.progress(HIGHEST_ID) or 0
+    highest = stored.where(f"log_id > {noted}").selectExpr("max(log_id)").first()[0]
+    if highest is not None:
+        shop.warehouse.note(HIGHEST_ID, highest)
+    return highest or noted
 
 
-def try_logging(step: Callable[..., Written], *arguments) -> Written | None:
+def append_to_log(shop: Shop, rows: DataFrame) -> None:
+    """Write and publish audit rows. Stored rows are never touched."""
+    shop.warehouse.publish(land={LOG_TABLE: write_log_rows(shop, rows)})
+
+
+def try_logging(step: Callable[..., Any], *arguments) -> Any:
     """Run a logging step without letting it fail the load. The next run fills in what is lost."""
     try:
         return step(*arguments)
@@ -106,16 +119,19 @@ def ingestion_log(
     """Record the outcome of every landed product pull, cart pull and user snapshot.
 
     The loads write these rows themselves; run alone, this adds whichever are missing. Returns the
-    log's rows for those feeds' loads.
+    latest row for each of those loads and targets.
     """
     shop = Shop(spark, data_dir, warehouse_dir)
     outcomes = side_by_side(
         spark,
         lambda: pull_outcomes(shop.table(PRODUCT_FEED.pages), PRODUCT_FEED),
         lambda: pull_outcomes(shop.table(CART_FEED.pages), CART_FEED),
-        lambda: snapshot_outcomes(shop.table("user_snapshots")),
+        lambda: validate_snapshots(shop.table("user_snapshots", missing_ok=True)).loads,
+    )
+    kinds = {PRODUCT_FEED: PULL, CART_FEED: PULL, USER_FEED: SNAPSHOT}
+    append_to_log(shop, stack(map(audit_rows, outcomes, kinds, kinds.values())))
+    own = " OR ".join(
+        f"source_name = '{feed.source_name}' AND load_kind = '{kind}'" for feed, kind in kinds.items()
     )
-    append_to_log(shop, stack(map(audit_rows, outcomes, (PRODUCT_FEED, CART_FEED, USER_FEED))))
-    sources = tuple(feed.source_name for feed in FEEDS.values())
-    logged = shop.audit_log.where(f"load_id IS NOT NULL AND source_name IN {sources}")
+    logged = latest_per_key(shop.audit_log.where(f"load_id IS NOT NULL AND ({own})"), LOAD, ["log_id"])
     return logged.select("load_id", "log_id", *OUTCOME, "error_message")

@@ -6,18 +6,23 @@ touched.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from tillstone.functions import json
+from tillstone.functions import conform, json
 from tillstone.ingest import records
 from tillstone.ingest.pulls import final_responses, follow
 from tillstone.operators.relational import derive, summarise
 from tillstone.schemas import USER_FEED, Feed
 from tillstone.sources.scratch import materialize
+from tillstone.sources.warehouse import Outputs
 
 LOAD_ORDER = ("load_id", "page_skip", "pos")
+PLACE = (*LOAD_ORDER, "fetch_id")
+
+# The kinds of load. Each is numbered on its own.
+PULL, SNAPSHOT, STREAM_BATCH = "pull", "snapshot", "batch"
 
 COUNT_VERDICT = """CASE
     WHEN actual_count IS NULL THEN 'unreadable'
@@ -43,20 +48,28 @@ class Batch:
 
     ``loads`` has a row for every load: ``load_id``, ``status``, ``record_count``, ``line_count``,
     ``started_at``, ``finished_at`` and ``error_message``. ``records`` has the records of the
-    successful ones, with their table's columns and the columns of ``LOAD_ORDER``.
+    successful ones, with their table's columns and the columns of ``PLACE``. ``snapshots`` are
+    published along with the tables.
     """
 
     feed: Feed
+    kind: str
     loads: DataFrame
     records: DataFrame
+    snapshots: Outputs = field(default_factory=dict)
+
+    @property
+    def record_kind(self) -> str:
+        """The kind of load that the records' ``load_id`` names. A stream batch is made of pulls."""
+        return SNAPSHOT if self.kind == SNAPSHOT else PULL
 
 
 def validate_pulls(pages: DataFrame, feed: Feed, payloads: bool = True) -> Batch:
     """Accept the pulls whose pages are all present, readable and free of unfit records."""
     walked, pulls = follow(_judged_pages(pages, feed, payloads), feed)
-    place = ("pull_id AS load_id", "page_skip", "fetched_at AS ingested_at")
+    place = ("pull_id AS load_id", "page_skip", "fetch_id", "fetched_at AS ingested_at")
     loads = pulls.withColumnRenamed("pull_id", "load_id")
-    return Batch(feed, loads, records.flat_records(walked, *place))
+    return Batch(feed, PULL, loads, records.flat_records(walked, *place))
 
 
 def pull_outcomes(pages: DataFrame, feed: Feed) -> DataFrame:
@@ -74,62 +87,60 @@ def _judged_pages(pages: DataFrame, feed: Feed, payloads: bool) -> DataFrame:
 
 
 def open_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Every user snapshot once, with its ``document``, both counts and their ``verdict``."""
-    opened = derive(snapshots.dropDuplicates(["snapshot_id"]), document=json.parse_object("body"))
-    held = json.array_length("document", USER_FEED.entity)
+    """Every user snapshot once, with its ``elements``, both counts and their ``verdict``.
+
+    A snapshot may hold all users, so it is never made into one variant.
+    """
+    opened = derive(
+        snapshots.dropDuplicates(["snapshot_id"]), head=json.envelope("body", "total_users string")
+    )
+    body = json.protect_numbers("IF(head IS NULL, NULL, body)")
     counted = derive(
-        opened,
-        declared_count=records.declared_count("total_users"),
-        actual_count=f"IF(document IS NULL, NULL, bigint({held}))",
+        derive(opened, elements=json.elements(body, USER_FEED.entity)),
+        declared_count=conform.to_type("head.total_users", "bigint"),
+        actual_count="IF(head IS NULL, NULL, bigint(coalesce(array_size(elements), 0)))",
     )
     return derive(counted, verdict=COUNT_VERDICT)
 
 
-def validate_snapshots(snapshots: DataFrame, payloads: bool = True) -> Batch:
-    """Accept the user snapshots that hold as many records as they declare, all of them fit."""
-    judged = materialize(_judged_snapshots(snapshots, payloads))
-    accepted = records.flat_records(
-        judged.where("verdict = 'ok' AND refusal IS NULL"),
-        "load_id",
-        "0 AS page_skip",
-        "landed_at AS ingested_at",
-    )
-    return Batch(USER_FEED, _snapshot_loads(judged), accepted)
-
+def snapshot_elements(snapshots: DataFrame, *keep: str) -> DataFrame:
+    """A row per ``element`` and its ``pos``, dealt out to all tasks, and one per empty snapshot."""
+    opened = open_snapshots(snapshots)
+    return opened.selectExpr(*keep, "posexplode_outer(elements) AS (pos, element)").hint("rebalance")
 
-def snapshot_outcomes(snapshots: DataFrame) -> DataFrame:
-    """Only the ``loads`` of :func:`validate_snapshots`, without keeping any record."""
-    judged = _judged_snapshots(snapshots, payloads=False).drop("records")
-    return _snapshot_loads(materialize(judged))
 
+def validate_snapshots(snapshots: DataFrame) -> Batch:
+    """Accept the user snapshots that hold as many records as they declare, all of them fit."""
+    users = snapshot_elements(
+        snapshots, "snapshot_id AS load_id", "landed_at", "declared_count", "actual_count"
+    )
+    texts = derive(
+        users, page_skip="0", fetch_id="load_id", raw_json=json.exact_text("element", USER_FEED.secrets)
+    )
+    return validate_users(texts, SNAPSHOT)
 
-def _judged_snapshots(snapshots: DataFrame, payloads: bool) -> DataFrame:
-    shaped = records.close(records.with_records(open_snapshots(snapshots), USER_FEED, payloads))
-    return derive(shaped, load_id="snapshot_id", refusal=records.first_refusal())
 
+def validate_users(users: DataFrame, kind: str) -> Batch:
+    """Judge each user's ``raw_json`` on its own, and then each load by its records and counts.
 
-def validate_extracts(manifests: DataFrame, extracted: DataFrame) -> Batch:
-    """The rules of :func:`validate_snapshots` for extracts, which are stored record by record."""
-    sources = derive(extracted, source=f"try_cast(record AS {records.source_type(USER_FEED)})")
-    shaped = derive(sources, user=records.shaped_record(USER_FEED, "source", "to_json(record)"))
-    users = materialize(
-        shaped.selectExpr(
-            "pull_id AS load_id",
-            "page_skip",
-            "pos",
+    Every row repeats its load's ``landed_at``, ``declared_count`` and ``actual_count``. A load
+    without records has one row, with no ``pos``.
+    """
+    load = ("load_id", "landed_at", "declared_count", "actual_count")
+    sources = derive(users, source=f"try_cast(parse_json(raw_json) AS {records.source_type(USER_FEED)})")
+    shaped = materialize(
+        derive(sources, user=records.shaped_record(USER_FEED, "source", "raw_json")).selectExpr(
+            *dict.fromkeys([*load, *PLACE]),
             "user.columns.*",
-            "user.raw_json",
-            f"{records.first_refusal('user.refusals')} AS refusal",
+            "raw_json",
+            f"IF(pos IS NULL, NULL, {records.first_refusal('user.refusals')}) AS refusal",
         )
     )
-    declared = manifests.selectExpr(
-        "pull_id AS load_id", "extracted_at AS landed_at", "total_users AS declared_count"
-    )
-    found = summarise(users, "load_id", actual_count="count(*)", refusal="min(refusal)")
-    counted = derive(declared.join(found, "load_id", "left"), actual_count="nvl(actual_count, 0)")
-    loads = materialize(_snapshot_loads(derive(counted, verdict=COUNT_VERDICT)))
-    accepted = loads.where("status = 'SUCCESS'").selectExpr("load_id", "started_at AS ingested_at")
-    return Batch(USER_FEED, loads, users.join(accepted, "load_id"))
+    first_refusal = "min_by(refusal, struct(page_skip, pos)) FILTER (WHERE refusal IS NOT NULL)"
+    counted = derive(summarise(shaped, *load, refusal=first_refusal), verdict=COUNT_VERDICT)
+    loads = materialize(_snapshot_loads(counted))
+    accepted = shaped.join(loads.where("status = 'SUCCESS'"), "load_id", "left_semi")
+    return Batch(USER_FEED, kind, loads, accepted.withColumnRenamed("landed_at", "ingested_at"))
 
 
 def _snapshot_loads(judged: DataFrame) -> DataFrame:

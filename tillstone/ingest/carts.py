@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.functions.money import money_sum
-from tillstone.ingest.batches import LOAD_ORDER, validate_pulls
-from tillstone.ingest.loading import Loaded, write_batch
+from tillstone.ingest.batches import LOAD_ORDER, Batch, validate_pulls
+from tillstone.ingest.loading import run_load
 from tillstone.ingest.records import cart_lines, landed_records, only_fit
 from tillstone.operators.relational import derive, summarise
 from tillstone.schemas import CART_FEED, CARTS
@@ -14,14 +16,18 @@ from tillstone.sources.shop import Shop
 from tillstone.sources.snapshots import record_snapshot, row_snapshot
 
 
-def run_cart_load(shop: Shop) -> Loaded:
-    """Load every complete cart pull and keep JSON snapshots of its carts and its lines."""
-    batch = validate_pulls(shop.table(CART_FEED.pages), CART_FEED)
-    snapshots = {
-        "snapshots.carts": record_snapshot(batch.records, *LOAD_ORDER),
-        "snapshots.cart_items": row_snapshot(cart_lines(batch.records, *LOAD_ORDER)),
-    }
-    return write_batch(shop, batch, snapshots)
+def run_cart_load(shop: Shop) -> None:
+    """Load every new complete cart pull, and keep this run's carts and lines as JSON snapshots."""
+
+    def validate(pages: DataFrame) -> Batch:
+        batch = validate_pulls(pages, CART_FEED)
+        snapshots = {
+            "snapshots.carts": record_snapshot(batch.records, *LOAD_ORDER),
+            "snapshots.cart_items": row_snapshot(cart_lines(batch.records, *LOAD_ORDER)),
+        }
+        return replace(batch, snapshots=snapshots)
+
+    run_load(shop, CART_FEED.pages, validate)
 
 
 def carts_with_line_totals(shop: Shop) -> DataFrame:
@@ -55,13 +61,13 @@ def ingest_carts(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def upsert_cart_lines(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the paged cart feed without JSON snapshots and return the line table.
+    """Load the paged cart feed and return the line table.
 
     Lines are merged by cart and position and never deleted, so a cart that shrinks keeps its old
     last lines until ``purge_stale_lines`` runs. The headers are loaded with them.
     """
     shop = Shop(spark, data_dir, warehouse_dir)
-    write_batch(shop, validate_pulls(shop.table(CART_FEED.pages), CART_FEED))
+    run_cart_load(shop)
     return shop.lines
 
 

@@ -1,7 +1,7 @@
 """From landed JSON documents to typed records.
 
-Each document becomes a variant once. Its records stay nested in the document's row while they are
-converted and judged, so deciding whether a cart, a page or a snapshot is fit needs no shuffle.
+A page, which holds a hundred records, becomes one variant. Its records stay nested in its row while
+they are converted and judged, so deciding whether a cart or a page is fit needs no shuffle.
 A record is *fit* if it has an id and every value, those of its lines too, suits its column.
 """
 
@@ -45,15 +45,8 @@ def close(documents: DataFrame) -> DataFrame:
 
 def record_texts(array_key: str, drop_keys: tuple[str, ...] = ()) -> str:
     """The JSON text of every element of the document's record array, less some top-level keys."""
-    elements = json.member("document", array_key, "array<variant>")
-    rewritten = f"transform({elements}, element -> {json.without_keys('element', drop_keys)})"
-    if drop_keys:
-        return rewritten
-    # Copying from the body is several times faster than writing variants out, but it would
-    # unquote an element that is a string.
-    objects = json.member("document", array_key, "array<struct<>>")
-    copied = f"from_json(body, '`{array_key}` array<string>').`{array_key}`"
-    return f"coalesce(IF(forall({objects}, one -> one IS NOT NULL), {copied}, NULL), {rewritten})"
+    body = json.protect_numbers("IF(document IS NULL, NULL, body)")
+    return f"transform({json.elements(body, array_key)}, one -> {json.exact_text('one', drop_keys)})"
 
 
 def record_ids(array_key: str) -> str:

@@ -20,7 +20,6 @@ from tillstone.sources import http
 from tillstone.sources.http import PageClient
 from tillstone.sources.scratch import materialize, materialize_measured
 from tillstone.sources.shop import Shop
-from tillstone.sources.warehouse import Warehouse
 
 # The client's code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(http)
@@ -114,18 +113,18 @@ def _next_requests(unfinished: DataFrame) -> DataFrame:
     return pages.selectExpr(*PULL, "url", f"int(page * {PAGE_SIZE}) AS page_skip")
 
 
-def land_pulls(pulls: DataFrame, warehouse: Warehouse, client: PageClient) -> DataFrame:
+def land_pulls(pulls: DataFrame, shop: Shop, client: PageClient) -> DataFrame:
     """Carry out pulls, append all their responses to the page tables, and report each pull."""
     feeds = list(FEEDS.values())
     responses, outcomes = crawl(pulls, feeds, client)
     landed = {}
     for feed in feeds:
         in_order = _of_feed(responses, feed).sort("fetched_at", "pull_id", "page_skip", "attempt")
-        fetch_id = f"{_next_id(warehouse, feed, 'fetch_id')} + monotonically_increasing_id()"
+        fetch_id = f"{_next_id(shop, feed, 'fetch_id')} + monotonically_increasing_id()"
         landed[f"raw.{feed.pages}"] = in_order.selectExpr(
             f"{fetch_id} AS fetch_id", "pull_id", "page_skip", "fetched_at", "http_status", "body"
         )
-    warehouse.publish(append=landed)
+    shop.warehouse.publish(land=landed)
     return outcomes.selectExpr(
         *PULL,
         "status",
@@ -136,19 +135,24 @@ def land_pulls(pulls: DataFrame, warehouse: Warehouse, client: PageClient) -> Da
 
 
 def live_api_pull(
-    spark: SparkSession, base_url: str, warehouse_dir: str, client: PageClient = DEFAULT_CLIENT
+    spark: SparkSession,
+    base_url: str,
+    warehouse_dir: str,
+    client: PageClient = DEFAULT_CLIENT,
+    data_dir: str | None = None,
 ) -> DataFrame:
     """Pull products, carts and users from the live service and land the responses for the loads.
 
-    Responses are landed as they came, so the user pages still hold passwords.
+    Responses are landed as they came, so the user pages still hold passwords. If loads also read
+    pages from a ``data_dir``, give it here, so that the new pulls and responses continue its ids.
     """
-    warehouse = Warehouse(prepare(spark), warehouse_dir)
+    shop = Shop(spark, data_dir or warehouse_dir, warehouse_dir)
     base_url = base_url.rstrip("/")
     pulls = stack(
-        _pull_of(spark, feed, f"{base_url}/{entity}", _next_id(warehouse, feed, "pull_id"))
+        _pull_of(spark, feed, f"{base_url}/{entity}", _next_id(shop, feed, "pull_id"))
         for entity, feed in FEEDS.items()
     )
-    return land_pulls(pulls, warehouse, client)
+    return land_pulls(pulls, shop, client)
 
 
 def _pull_of(spark: SparkSession, feed: Feed, url: str, pull_id: int) -> DataFrame:
@@ -160,8 +164,6 @@ def _of_feed(responses: DataFrame, feed: Feed) -> DataFrame:
     return responses.where(f"entity = {literal(feed.entity)}")
 
 
-def _next_id(warehouse: Warehouse, feed: Feed, column: str) -> int:
-    table = f"raw.{feed.pages}"
-    if not warehouse.has(table):
-        return 1
-    return warehouse.read(table).selectExpr(f"coalesce(max({column}), 0) + 1").first()[0]
+def _next_id(shop: Shop, feed: Feed, column: str) -> int:
+    landed = shop.table(feed.pages, missing_ok=True)
+    return landed.selectExpr(f"coalesce(max({column}), 0) + 1").first()[0]

@@ -1,19 +1,21 @@
 """Intermediate models: the joins and aggregates behind the marts.
 
 Each takes ``as_written=True`` to reproduce a fault of the old warehouse instead, so that a
-migration can be checked against the figures that it published.
+migration can be checked against the figures that it published. They are stated in SQL over named
+sources, so that one definition serves both as a DataFrame and as a view in the catalog.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstone.functions.dates import utc_date
 from tillstone.functions.money import exact_mean, money_sum
-from tillstone.operators.relational import derive, summarise
 
 MATCH_FLAGS = ("has_cart", "has_product")
+NUMBER_SHARES = 256
 
 LINE_SALES = {
     "total_quantity_sold": "sum(quantity)",
@@ -32,52 +34,38 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     return rows.join(products.select("product_id", "category"), "product_id", "left")
 
 
-def enrich_lines(
-    lines: DataFrame,
-    products: DataFrame,
-    carts: DataFrame,
-    users: DataFrame,
-    as_written: bool = False,
-) -> DataFrame:
+def enriched_lines_sql(lines: str, products: str, carts: str, users: str, as_written: bool) -> str:
     """Every line with its product's brand and category and its customer's location.
 
     Title, price and discount are the line's own. The customer is the cart's user, if both exist.
     As written, it is the user whose id equals the line's number. ``MATCH_FLAGS`` are true where
     the cart and the product were found, and otherwise null.
     """
-    users = users.selectExpr("user_id AS customer_id", "address_city", "address_country")
+    located = f"(SELECT user_id AS customer_id, address_city, address_country FROM {users})"
     if as_written:
-        customers = derive(users, line_number="try_cast(customer_id AS int)", has_cart="NULL")
-        lines = lines.join(customers, "line_number", "left")
+        # Few users have an id that is a line number, and those measure small enough to broadcast.
+        # If they do not, a share of the cart's id spreads each number's lines over many tasks.
+        customers = f"""(
+            SELECT *, explode(sequence(0L, {NUMBER_SHARES - 1})) AS share, NULL AS has_cart
+            FROM {located} SEMI JOIN (SELECT DISTINCT line_number FROM {lines}) ON customer_id = line_number
+        ) ON customer_id = line_number AND share = pmod(xxhash64(cart_id), {NUMBER_SHARES})"""
     else:
-        carts = carts.selectExpr("cart_id", "user_id", "true AS has_cart")
-        customers = carts.join(users, F.expr("user_id = customer_id"), "left")
-        lines = lines.join(customers, "cart_id", "left")
-    products = products.selectExpr("product_id", "brand", "category", "true AS has_product")
-    return lines.join(products, "product_id", "left").selectExpr(
-        "cart_id",
-        "line_number",
-        "customer_id AS user_id",
-        "product_id",
-        "title AS product_title",
-        "brand",
-        "price",
-        "quantity",
-        "total AS item_total",
-        "discount_percentage",
-        "discounted_total",
-        "address_city AS user_city",
-        "category",
-        "address_city",
-        "address_country",
-        "ingested_at",
-        *MATCH_FLAGS,
-    )
-
-
-def summarise_product_sales(
-    products: DataFrame, lines: DataFrame, as_written: bool = False
-) -> DataFrame:
+        customers = f"""(
+            SELECT cart_id, customer_id, address_city, address_country, true AS has_cart
+            FROM {carts} LEFT JOIN {located} ON user_id = customer_id
+        ) USING (cart_id)"""
+    return f"""
+        SELECT cart_id, line_number, customer_id AS user_id, product_id, title AS product_title,
+            brand, price, quantity, total AS item_total, discount_percentage, discounted_total,
+            address_city AS user_city, category, address_city, address_country, ingested_at,
+            {", ".join(MATCH_FLAGS)}
+        FROM {lines}
+        LEFT JOIN {customers}
+        LEFT JOIN (SELECT product_id, brand, category, true AS has_product FROM {products})
+            USING (product_id)"""
+
+
+def product_sales_sql(products: str, lines: str, as_written: bool) -> str:
     """Each catalog product with its sales and the date of its latest line; nulls if unsold.
 
     As written, a product has one row per load date. Lines are summed before the join, so a best
@@ -89,37 +77,60 @@ def summarise_product_sales(
             "sum(discount_percentage)", "count(discount_percentage)", "decimal(5,2)"
         ),
     }
-    if as_written:
-        dated = derive(lines, ingested_at=utc_date("ingested_at"))
-        sales = summarise(dated, "product_id", "ingested_at", **measures)
-    else:
-        sales = summarise(lines, "product_id", **measures, ingested_at=utc_date("max(ingested_at)"))
-    described = ("product_id", "product_title", "category", "brand", "price", "sku", "rating")
-    catalog = products.selectExpr(*described, "stock AS current_stock")
-    return catalog.join(sales.select("product_id", *measures, "ingested_at"), "product_id", "left")
+    sums = ", ".join(f"{measure} AS {name}" for name, measure in measures.items())
+    date = utc_date("ingested_at" if as_written else "max(ingested_at)")
+    return f"""
+        SELECT product_id, product_title, category, brand, price, sku, rating,
+            stock AS current_stock, {", ".join(measures)}, sold_on AS ingested_at
+        FROM {products}
+        LEFT JOIN (SELECT product_id, {sums}, {date} AS sold_on FROM {lines} GROUP BY ALL)
+            USING (product_id)"""
 
 
-def summarise_user_carts(users: DataFrame, carts: DataFrame, as_written: bool = False) -> DataFrame:
+def user_carts_sql(users: str, carts: str, as_written: bool) -> str:
     """Each user with the count and totals of their cart headers; 0 carts and nulls if none.
 
     As written, a user has one row per cart size, and ``total_quantity`` is that size.
     """
-    measures = {
-        "carts": "count(*)",
-        "gross_revenue": money_sum("total"),
-        "discounted_revenue": money_sum("discounted_total"),
-    }
-    if as_written:
-        spending = summarise(carts, "user_id", "total_quantity", **measures)
-    else:
-        spending = summarise(carts, "user_id", total_quantity="sum(total_quantity)", **measures)
-    described = ("user_id", "full_name", "email", "address_city", "address_country")
-    return users.join(spending, "user_id", "left").selectExpr(
-        *described,
-        "coalesce(carts, 0) AS number_of_carts",
-        "bigint(total_quantity) AS total_quantity",
-        "gross_revenue",
-        "discounted_revenue",
-        f"{exact_mean('discounted_revenue', 'carts', 'decimal(12,2)')} AS average_cart_value",
-        "ingested_at",
-    )
+    return f"""
+        SELECT user_id, full_name, email, address_city, address_country,
+            coalesce(carts, 0) AS number_of_carts, bigint(units) AS total_quantity,
+            gross_revenue, discounted_revenue,
+            {exact_mean("discounted_revenue", "carts", "decimal(12,2)")} AS average_cart_value,
+            ingested_at
+        FROM {users}
+        LEFT JOIN (
+            SELECT user_id, {"total_quantity" if as_written else "sum(total_quantity)"} AS units,
+                count(*) AS carts, {money_sum("total")} AS gross_revenue,
+                {money_sum("discounted_total")} AS discounted_revenue
+            FROM {carts} GROUP BY ALL
+        ) USING (user_id)"""
+
+
+def _applied(definition: Callable[..., str], as_written: bool, *sources: DataFrame) -> DataFrame:
+    named = {f"source{number}": rows for number, rows in enumerate(sources)}
+    statement = definition(*(f"{{{name}}}" for name in named), as_written)
+    return sources[0].sparkSession.sql(statement, **named)
+
+
+def enrich_lines(
+    lines: DataFrame,
+    products: DataFrame,
+    carts: DataFrame,
+    users: DataFrame,
+    as_written: bool = False,
+) -> DataFrame:
+    """:func:`enriched_lines_sql` over DataFrames."""
+    return _applied(enriched_lines_sql, as_written, lines, products, carts, users)
+
+
+def summarise_product_sales(
+    products: DataFrame, lines: DataFrame, as_written: bool = False
+) -> DataFrame:
+    """:func:`product_sales_sql` over DataFrames."""
+    return _applied(product_sales_sql, as_written, products, lines)
+
+
+def summarise_user_carts(users: DataFrame, carts: DataFrame, as_written: bool = False) -> DataFrame:
+    """:func:`user_carts_sql` over DataFrames."""
+    return _applied(user_carts_sql, as_written, users, carts)

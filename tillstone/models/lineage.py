@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tillstone.models import intermediate, marts, staging
+from tillstone.schemas import CARTS, LINES, PRODUCTS, USERS
 from tillstone.sources.shop import Shop
 
 LAYERS = {
@@ -30,6 +31,24 @@ LAYERS = {
 LAYER_OF = {model: layer for layer, models in LAYERS.items() for model in models}
 
 
+def view_definitions(raw: str, staged: str, as_written: bool = False) -> dict[str, dict[str, str]]:
+    """By layer, the SQL of the models that are views, over the schemas of the raw and staged tables."""
+    products, users, carts, lines = (f"{staged}.{model}" for model in LAYERS["staging"])
+    enriched = intermediate.enriched_lines_sql(lines, products, carts, users, as_written)
+    definitions = {
+        "staging": [
+            f"SELECT {', '.join(staging.staged_columns(table))} FROM {raw}.{table.name}"
+            for table in (PRODUCTS, USERS, CARTS, LINES)
+        ],
+        "intermediate": [
+            f"SELECT * EXCEPT ({', '.join(intermediate.MATCH_FLAGS)}) FROM ({enriched})",
+            intermediate.product_sales_sql(products, lines, as_written),
+            intermediate.user_carts_sql(users, carts, as_written),
+        ],
+    }
+    return {layer: dict(zip(LAYERS[layer], texts)) for layer, texts in definitions.items()}
+
+
 class Models:
     """The 14 models of a shop as lazy DataFrames, by attribute or by name.
 

@@ -5,26 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillstone.functions.text import full_name
-from tillstone.schemas import CARTS, LINES, PRODUCTS
+from tillstone.schemas import CARTS, LINES, PRODUCTS, USERS, RawTable
+
+# What staging puts in place of a raw column. None drops it.
+_REPLACED = {
+    PRODUCTS: {"title": "title AS product_title"},
+    USERS: {"last_name": f"{full_name('first_name', 'last_name')} AS full_name", "address_line": None},
+}
+
+
+def staged_columns(table: RawTable) -> list[str]:
+    """The select list that stages a raw table."""
+    columns = (_REPLACED.get(table, {}).get(name, name) for name in table.columns)
+    return [column for column in columns if column]
 
 
 def stage_products(products: DataFrame) -> DataFrame:
     """The catalog, with ``title`` as ``product_title``."""
-    return products.select(*PRODUCTS.columns).withColumnRenamed("title", "product_title")
+    return products.selectExpr(*staged_columns(PRODUCTS))
 
 
 def stage_users(users: DataFrame) -> DataFrame:
     """The accounts, with a full name in place of the last name and without the street address."""
-    replaced = {"last_name": f"{full_name('first_name', 'last_name')} AS full_name"}
-    columns = [replaced.get(name, name) for name in users.columns if name != "address_line"]
-    return users.selectExpr(*columns)
+    return users.selectExpr(*staged_columns(USERS))
 
 
 def stage_carts(carts: DataFrame) -> DataFrame:
     """The cart headers, unchanged."""
-    return carts.select(*CARTS.columns)
+    return carts.selectExpr(*staged_columns(CARTS))
 
 
 def stage_lines(lines: DataFrame) -> DataFrame:
     """The cart lines, unchanged."""
-    return lines.select(*LINES.columns)
+    return lines.selectExpr(*staged_columns(LINES))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 RUN_LENGTH = 1024
+KEY_RANGES = 32
 
 
 def summarise(rows: DataFrame, /, *keys: str, **measures: str) -> DataFrame:
@@ -60,6 +62,24 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how="left")
     return rows.join(derive(summary, **{k: f"greatest({k}, {k})" for k in keys}), list(keys), how)
 
 
+def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose keys are in ``wanted``, a stored table whose first column is a whole number.
+
+    A join alone would read every row. So the wanted values are also summed up as a few ranges, by
+    which a Parquet scan skips row groups and pages. Values within 6% of each other share a range,
+    which makes at most 1,400 of them before the nearest ones are joined.
+    """
+    key = wanted.columns[0]
+    scaled = derive(wanted.dropna(subset=key), scale=f"floor(16 * signum({key}) * log1p(abs(double({key}))))")
+    ranges = sorted(row[1:] for row in summarise(scaled, "scale", low=f"min({key})", high=f"max({key})").collect())
+    if not ranges:
+        return rows.limit(0)
+    gaps = sorted(((a[1], b[0]) for a, b in pairwise(ranges)), key=lambda gap: gap[0] - gap[1])
+    ends = sorted([ranges[0][0], *chain(*gaps[: KEY_RANGES - 1]), ranges[-1][1]])
+    near = " OR ".join(f"{key} >= {low} AND {key} <= {high}" for low, high in batched(ends, 2))
+    return rows.where(near).join(wanted, wanted.columns, "left_semi").select(rows.columns)
+
+
 def top(rows: DataFrame, count: int, *order: Column) -> DataFrame:
     """The first rows in an order, numbered from 1 in a leading ``place`` column.
 

@@ -8,9 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.functions.money import amount, money_sum
+from tillstone.maintenance.facts import FACT_MARKERS
 from tillstone.models.lineage import LAYER_OF, LAYERS, Models
 from tillstone.models.marts import inventory_risk
 from tillstone.operators.relational import stack, summarise
+from tillstone.plans.catalog import register_layers
 from tillstone.schemas import RAW_TABLES
 from tillstone.session import side_by_side
 from tillstone.sources.shop import Shop
@@ -19,9 +21,12 @@ from tillstone.sources.warehouse import Written
 DISCOUNTED_COLUMNS = ("discounted_total", "discounted_revenue")
 
 
-def build_models(shop: Shop, as_written: bool = False) -> dict[str, DataFrame]:
-    """Replace the seven marts, all or none, and return every model as built."""
+def build_models(
+    shop: Shop, as_written: bool = False, catalog_prefix: str | None = None
+) -> dict[str, DataFrame]:
+    """Replace the seven marts, all or none, repoint the catalog, and return every model as built."""
     warehouse, models = shop.warehouse, Models(shop, as_written)
+    caught_up = dict.fromkeys(FACT_MARKERS, warehouse.version())
 
     def write(mart: str, rows: DataFrame) -> dict[str, Written]:
         written = {f"marts.{mart}": warehouse.write(f"marts.{mart}", rows)}
@@ -33,7 +38,10 @@ def build_models(shop: Shop, as_written: bool = False) -> dict[str, DataFrame]:
 
     first = [mart for mart in LAYERS["marts"] if mart != "mart_inventory_risk"]
     groups = side_by_side(shop.spark, *(partial(write, mart, models[mart]) for mart in first))
-    warehouse.publish(replace={name: part for group in groups for name, part in group.items()})
+    marts = {name: part for group in groups for name, part in group.items()}
+    warehouse.publish(replace=marts, progress=caught_up)
+    if not shop.is_dry_run:
+        register_layers(shop, catalog_prefix, as_written)
     return attach_views(shop, models)
 
 
@@ -47,16 +55,6 @@ def attach_views(shop: Shop, models: Models | None = None) -> dict[str, DataFram
     return built
 
 
-def register_marts(shop: Shop, schema: str) -> None:
-    """Point a schema of the Spark catalog at the marts as last built, for other applications."""
-    warehouse = shop.warehouse
-    shop.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
-    for mart in LAYERS["marts"]:
-        (folder,) = warehouse.tables()[f"marts.{mart}"].folders
-        files = f"parquet.`{warehouse.folder.qualified(folder)}`"
-        shop.spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{mart} AS SELECT * FROM {files}")
-
-
 def measure(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's layer, number of rows and sum of its amounts after discounts, if it has any."""
 
@@ -86,16 +84,14 @@ def build_warehouse(
     data_dir: str,
     warehouse_dir: str | None = None,
     as_written: bool = False,
-    catalog_schema: str | None = None,
+    catalog_prefix: str | None = None,
 ) -> DataFrame:
     """Build the staging and intermediate views and the mart tables, and report their sizes.
 
-    With a ``catalog_schema``, the marts also appear under that name in the Spark catalog.
+    Unless this is a dry run, each layer also becomes a schema of the Spark catalog, named with any
+    ``catalog_prefix``. Later builds and refreshes keep those schemas current.
     """
-    shop = Shop(spark, data_dir, warehouse_dir)
-    built = build_models(shop, as_written)
-    if catalog_schema:
-        register_marts(shop, catalog_schema)
+    built = build_models(Shop(spark, data_dir, warehouse_dir), as_written, catalog_prefix)
     return measure(built).selectExpr(
         "layer",
         "table_name AS model_name",

@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.ingest.carts import run_cart_load
+from tillstone.ingest.loading import refused_loads
 from tillstone.ingest.products import run_product_load
 from tillstone.ingest.users import run_user_refresh
 from tillstone.operators.relational import summarise
@@ -44,7 +45,7 @@ class RefreshResult:
 def refresh(shop: Shop) -> RefreshResult:
     """Run or resume a refresh. Refused loads are skipped; failed assertions hold nothing back."""
     spark = shop.spark
-    failed_loads = sum(side_by_side(spark, *(partial(_load_once, shop, feed) for feed in LOADS)))
+    failed_loads = sum(side_by_side(spark, *(partial(_load, shop, feed) for feed in LOADS)))
     models = build_models(shop)
     suite, sizes = side_by_side(
         spark,
@@ -67,19 +68,10 @@ def refresh(shop: Shop) -> RefreshResult:
     return RefreshResult(report, failed_loads, suite.failed)
 
 
-def _load_once(shop: Shop, feed: Feed) -> int:
-    """Load a feed unless exactly these responses are loaded and logged; count its failed pulls."""
-    checksum = "string(sum(CAST(xxhash64(fetch_id) AS decimal(20,0))))"
-    responses = shop.table(feed.pages).selectExpr(checksum).first()[0]
-    marker = f"refresh_{feed.entity}"
-    done = shop.warehouse.progress(marker)
-    if done and done["responses"] == responses:
-        return done["failed"]
-    loaded = LOADS[feed](shop)
-    failed = loaded.loads.where("status = 'FAILED'").count()
-    if loaded.logged:
-        shop.warehouse.publish(progress={marker: {"responses": responses, "failed": failed}})
-    return failed
+def _load(shop: Shop, feed: Feed) -> int:
+    """Load what is new in a feed, and count its pulls that stand refused."""
+    LOADS[feed](shop)
+    return refused_loads(shop, feed.pages)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

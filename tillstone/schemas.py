@@ -142,6 +142,17 @@ TABLE_SCHEMAS = {
     "user_snapshots": "snapshot_id bigint, landed_at timestamp, body string",
 }
 
+# The landed tables, with the column that names a row's load and the one that names the row itself.
+LANDED_IDS = {
+    "product_pages": ("pull_id", "fetch_id"),
+    "cart_pages": ("pull_id", "fetch_id"),
+    "user_pages": ("pull_id", "fetch_id"),
+    "user_snapshots": ("snapshot_id", "snapshot_id"),
+}
+
+# What a warehouse's audit log adds: each row's load, and whether the row came with the input.
+LOG_ADDITIONS = "load_kind string, load_id bigint, _inherited boolean"
+
 PAGE_SIZE = 100
 
 

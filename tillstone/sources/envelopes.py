@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.functions import json
 from tillstone.functions.conform import to_type
-from tillstone.operators.relational import file_count
+from tillstone.operators.relational import derive, file_count
 from tillstone.session import prepare
 from tillstone.sources.scratch import materialize_measured
 from tillstone.sources.shop import Shop
@@ -15,16 +14,19 @@ from tillstone.sources.shop import Shop
 BROKEN_FILES = "quarantine.snapshot_files"
 
 # Text fields are read as variants, to tell real strings from other values.
-ENVELOPE_SCHEMA = """struct<
-    source:variant, extracted_at:string, total_users:string,
-    users:array<struct<id:string, email:variant, address:struct<city:variant>>>>"""
+ENVELOPE_FIELDS = "source variant, extracted_at string, total_users string"
+RECORD_SCHEMA = "struct<id:string, email:variant, address:struct<city:variant>>"
 
 
-def read_envelopes(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Each non-empty file's ``file`` name and its ``envelope``; null if it is no JSON object."""
+def read_envelopes(spark: SparkSession, folder: str, fields: str, array_key: str) -> DataFrame:
+    """Each non-empty file's ``file`` name, ``envelope`` fields and array ``elements``.
+
+    A file may be of any size. Its envelope is null if it is no JSON object.
+    """
     files = prepare(spark).read.schema("value string").text(folder, wholetext=True)
-    envelope = json.members(json.parse_object("value"), schema)
-    return files.selectExpr("_metadata.file_name AS file", f"{envelope} AS envelope")
+    opened = derive(files, file="_metadata.file_name", envelope=json.envelope("value", fields))
+    elements = json.elements("IF(envelope IS NULL, NULL, value)", array_key)
+    return derive(opened, elements=elements).drop("value")
 
 
 def json_envelope_scan(
@@ -34,33 +36,42 @@ def json_envelope_scan(
 
     Broken files give no rows and are listed in the warehouse.
     """
-    files = read_envelopes(spark, folder, ENVELOPE_SCHEMA)
-    typed = files.selectExpr(
+    files = read_envelopes(spark, folder, ENVELOPE_FIELDS, "users")
+    elements = files.selectExpr(
         "file",
         """CASE
             WHEN envelope IS NULL THEN 'no JSON object'
-            WHEN envelope.users IS NULL THEN 'no users array'
+            WHEN elements IS NULL THEN 'no users array'
         END AS reason""",
         "try_cast(substring_index(file, '.', 1) AS bigint) AS snapshot_id",
         f"{json.only_text('envelope.source')} AS source",
         f"{to_type('envelope.extracted_at', 'timestamp')} AS extracted_at",
         f"{to_type('envelope.total_users', 'bigint')} AS total_users",
-        f"""transform(envelope.users, one -> struct(
-            {to_type("one.id", "bigint")} AS user_id,
-            {json.only_text("one.email")} AS email,
-            {json.only_text("one.address.city")} AS address_city)) AS users""",
+        "elements",
     )
-    envelopes, seen = materialize_measured(typed, files="count(*)")
-    broken = envelopes.where("reason IS NOT NULL").select("file", "reason")
+    elements = elements.selectExpr("*", "posexplode_outer(elements) AS (pos, one)").drop("elements")
+    typed = derive(
+        derive(elements.hint("rebalance"), one=f"try_cast(one AS {RECORD_SCHEMA})"),
+        user_id=to_type("one.id", "bigint"),
+        email=json.only_text("one.email"),
+        address_city=json.only_text("one.address.city"),
+    )
+    users, seen = materialize_measured(typed.drop("one"), files="count_if(coalesce(pos, 0) = 0)")
+    broken = users.where("reason IS NOT NULL").select("file", "reason")
     if seen["files"] < file_count(files):
-        broken = broken.union(_empty_files(files, envelopes))
+        broken = broken.union(_empty_files(files, users.where("coalesce(pos, 0) = 0")))
     Shop(spark, folder, warehouse_dir).warehouse.publish(replace={BROKEN_FILES: broken})
-    users = envelopes.selectExpr("*", "posexplode(users) AS (pos, one)")
-    return users.selectExpr("snapshot_id", "pos", "source", "extracted_at", "total_users", "one.*")
+    return users.where("pos IS NOT NULL").select(
+        *("snapshot_id", "pos", "source", "extracted_at", "total_users"),
+        *("user_id", "email", "address_city"),
+    )
 
 
-def _empty_files(files: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """Spark gives no row for an empty file, so those are only found in its listing."""
-    names = pa.table({"file": [path.rpartition("/")[2] for path in files.inputFiles()]})
-    unread = files.sparkSession.createDataFrame(names).join(envelopes, "file", "left_anti")
-    return unread.selectExpr("file", "'empty' AS reason")
+def _empty_files(files: DataFrame, read: DataFrame) -> DataFrame:
+    """Spark gives no row for an empty file, so those are found in its listing, inside the JVM."""
+    spark = files.sparkSession
+    paths = spark._jvm.java.util.Arrays.asList(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    name = "url_decode(replace(substring_index(value, '/', -1), '+', '%2B'))"
+    names = DataFrame(listed.toDF(), spark).selectExpr(f"{name} AS file", "'empty' AS reason")
+    return names.join(read, "file", "left_anti")

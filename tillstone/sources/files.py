@@ -31,17 +31,28 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._resolve(name))
 
-    def is_folder(self, name: str) -> bool:
-        return self._files.isDirectory(self._resolve(name))
-
     def names(self, folder: str) -> list[str]:
         """The names of the entries of a sub-folder."""
         entries = self._files.listStatus(self._resolve(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def count(self, folder: str) -> int:
-        """The number of entries of a sub-folder, 0 if it is missing."""
-        return len(self._files.listStatus(self._resolve(folder))) if self.exists(folder) else 0
+    def size(self, folder: str) -> int:
+        """The bytes in a sub-folder."""
+        return self._files.getContentSummary(self._resolve(folder)).getLength()
+
+    def move_files(self, draft: str, target: str) -> None:
+        """Add the data files of a folder that was just written to another one, each appearing whole.
+
+        If the target is missing, it appears with all of them at once.
+        """
+        moves = [(draft, target)]
+        if self.exists(target):
+            parts = (name for name in self.names(draft) if name.startswith("part-"))
+            moves = [(f"{draft}/{name}", f"{target}/{name}") for name in parts]
+        self._files.mkdirs(self._resolve(target).getParent())
+        for old, new in moves:
+            if not self._files.rename(self._resolve(old), self._resolve(new)):
+                raise OSError(f"could not create {self.path(new)}")
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._resolve(name))

@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import threading
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.operators.relational import no_rows
-from tillstone.schemas import AUDIT_LOG, CARTS, LINES, PRODUCTS, TABLE_SCHEMAS, USERS
+from tillstone.operators.relational import derive, no_rows, stack
+from tillstone.schemas import (
+    AUDIT_LOG,
+    CARTS,
+    LANDED_IDS,
+    LINES,
+    LOG_ADDITIONS,
+    PRODUCTS,
+    RAW_TABLES,
+    TABLE_SCHEMAS,
+    USERS,
+)
 from tillstone.session import prepare
 from tillstone.sources.scratch import scratch_path
-from tillstone.sources.warehouse import Warehouse
+from tillstone.sources.warehouse import Warehouse, landing_of, visible
 
 
 class Shop:
@@ -20,13 +29,16 @@ class Shop:
     ``data_dir`` holds each table as ``<name>.parquet``, a file or a folder, or is itself a
     warehouse. Jobs write to ``warehouse_dir``; without one they get an empty warehouse that lasts
     as long as the application. A raw table is read from the warehouse once it is there, so the
-    copy in ``data_dir`` is only its starting state.
+    copy in ``data_dir`` is only its starting state. Landed pages are read from both.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
         self.spark = prepare(spark)
+        self.is_dry_run = not warehouse_dir
         self._input = Warehouse(spark, data_dir)
         self._output = Warehouse(spark, warehouse_dir) if warehouse_dir else None
+        if self._output and self._output.folder.qualified(".") == self._input.folder.qualified("."):
+            self._input = self._output
         self._output_lock = threading.Lock()
 
     @property
@@ -36,6 +48,10 @@ class Shop:
                 self._output = Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
         return self._output
 
+    @property
+    def _places(self) -> list[Warehouse]:
+        return [place for place in dict.fromkeys([self._output, self._input]) if place]
+
     @property
     def products(self) -> DataFrame:
         return self.table(PRODUCTS.name)
@@ -56,26 +72,48 @@ class Shop:
     def audit_log(self) -> DataFrame:
         return self.table(AUDIT_LOG)
 
-    def table(self, name: str, missing_ok: bool = False) -> DataFrame:
-        """The current rows of a raw or landed table. For a first load, a missing one is empty."""
-        if self._output is not None and self._output.has(f"raw.{name}"):
-            return self._output.read(f"raw.{name}")
-        if f"raw.{name}" in self._input_tables:
-            return self._input.read(f"raw.{name}")
-        if missing_ok and not self._input.folder.exists(f"{name}.parquet"):
-            return no_rows(self.spark, TABLE_SCHEMAS[name])
+    def place_of(self, name: str) -> Warehouse:
+        """The location that holds the current rows of a raw table."""
+        return self._output if self._output and self._output.has(f"raw.{name}") else self._input
+
+    def table(self, name: str, missing_ok: bool = False, hidden: bool = False) -> DataFrame:
+        """The current rows of a raw or landed table. For a first load, a missing one is empty.
+
+        ``hidden`` includes whichever bookkeeping columns the table has.
+        """
+        given, landing = f"{name}.parquet", landing_of(name)
+        grows = name in LANDED_IDS or name == AUDIT_LOG
+        landed = [p.folder.path(landing) for p in self._places if grows and p.folder.exists(landing)]
         reader = self.spark.read.schema(TABLE_SCHEMAS[name])
-        return reader.parquet(self._input.folder.path(f"{name}.parquet"))
+        if landed and name == AUDIT_LOG:
+            rows = reader.schema(f"{TABLE_SCHEMAS[name]}, {LOG_ADDITIONS}").parquet(landed[0])
+        elif landed:
+            landed += [self._input.folder.path(given)] * self._input.folder.exists(given)
+            parts = [derive(reader.parquet(path), _origin=str(n)) for n, path in enumerate(landed)]
+            rows = stack(parts) if len(parts) > 1 else visible(parts[0])
+        elif (place := self.place_of(name)).has(f"raw.{name}"):
+            return place.read(f"raw.{name}", hidden=hidden)
+        elif missing_ok and not self._input.folder.exists(given):
+            return no_rows(self.spark, TABLE_SCHEMAS[name])
+        else:
+            return reader.parquet(self._input.folder.path(given))
+        return rows if hidden else visible(rows)
 
     def stream(self, name: str, **options: str) -> DataFrame:
-        """The files of an input table as a stream, in the order in which they land."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options)
-        folder, entry = self._input.folder, f"{name}.parquet"
-        if folder.is_folder(entry) or not folder.exists(entry):
-            return reader.parquet(folder.path(entry))
-        # A file stream takes a folder or a pattern, so a single file is given as a pattern.
-        return reader.parquet(folder.path(f"{{{entry}}}"))
-
-    @cached_property
-    def _input_tables(self) -> list[str]:
-        return self._input.tables()
+        """The files of a table as they land, in the data folder or in the warehouse."""
+        given, schema = f"{name}.parquet", TABLE_SCHEMAS[name]
+        is_given = self._input.folder.exists(given)
+        if name in RAW_TABLES and not is_given:
+            raise FileNotFoundError(f"{name} can only be streamed from files that land in {given}")
+        if name == AUDIT_LOG:
+            schema = f"{schema}, {LOG_ADDITIONS}"
+        sources = []
+        for place in [self._input] if self.is_dry_run else self._places:
+            # A pattern may name a single file, or a folder that does not exist yet.
+            entries = [given, landing_of(name)] if place is self._input else [landing_of(name)]
+            reader = self.spark.readStream.schema(schema).options(**options)
+            rows = reader.parquet(place.folder.path(f"{{{','.join(entries)}}}"))
+            if name == AUDIT_LOG and (is_given or place is not self._input):
+                rows = rows.where("_inherited IS NULL")
+            sources.append(visible(rows))
+        return stack(sources)

@@ -3,6 +3,8 @@
 Spark cannot overwrite a Parquet folder that it is reading, and an overwrite that fails leaves
 nothing behind. So every write goes to a new folder, and a numbered manifest, created last, says
 which folders make up each table. Until that file exists readers see the tables as they were.
+
+Pages and the audit log only ever grow. They lie in plain landing folders, which streams can follow.
 """
 
 from __future__ import annotations
@@ -19,12 +21,14 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillstone.operators.relational import among, derive, stack
 from tillstone.operators.upsert import latest_per_key, upsert
 from tillstone.session import side_by_side
 from tillstone.sources.files import Folder
 
 MANIFESTS = "_manifests"
-MAX_FOLDERS = 16
+# More folders of like size than this are rewritten as one.
+MAX_FOLDERS = 8
 
 _commit_lock = threading.Lock()
 
@@ -34,35 +38,52 @@ class Output:
     """Rows to store, and how.
 
     With ``json_schema``, the rows are one text column of JSON lines, read back with that schema.
-    ``keys`` and ``preserved`` describe changes to merge into a table.
+    Files are sorted by ``keys``, so that looking up a few skips most of them.
     """
 
     rows: DataFrame
     partition_by: tuple[str, ...] = ()
     json_schema: StructType | None = None
     keys: tuple[str, ...] = ()
-    preserved: tuple[str, ...] = ()
 
 
 class Written(NamedTuple):
-    """Folders of stored rows, as a manifest describes them."""
+    """Folders of stored rows, oldest first. If ``merged``, a key's row in the latest one counts."""
 
     folders: list[str]
+    sizes: list[int]
     format: str
     schema: dict
     keys: list[str]
-    preserved: list[str]
+    merged: bool = False
+
+    def part(self, start: int, end: int | None = None) -> Written:
+        return self._replace(folders=self.folders[start:end], sizes=self.sizes[start:end])
+
+    def after(self, earlier: Written) -> Written:
+        return self._replace(folders=earlier.folders + self.folders, sizes=earlier.sizes + self.sizes)
 
 
 # A function is called when its table is written, side by side with the other tables.
-Content = DataFrame | Output | Written | Callable[[], DataFrame | Written]
+Content = DataFrame | Output | Written | Callable[[], DataFrame | Output | Written]
 Outputs = Mapping[str, Content]
 
 
+def landing_of(table: str) -> str:
+    """Where in a warehouse the landed rows of a table lie."""
+    return f"landing/{table.removeprefix('raw.')}"
+
+
+def visible(rows: DataFrame) -> DataFrame:
+    """Rows without the bookkeeping columns, whose names begin with an underscore."""
+    return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+
+
 class Warehouse:
     """Tables named ``layer.table`` under one location.
 
-    Jobs may append to a table at the same time, but only one at a time may replace or merge it.
+    Only one job at a time may write a given table. Several applications may share a warehouse only
+    on a file system whose rename refuses to overwrite, such as HDFS.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -85,26 +106,21 @@ class Warehouse:
         """The last JSON value published under a progress marker, or None."""
         return self._manifest()["progress"].get(name)
 
-    def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
+    def note(self, name: str, value: Any) -> None:
+        """Publish a progress marker alone."""
+        self._commit(lambda tables: None, {name: value})
+
+    def read(self, table: str, only: DataFrame | None = None, hidden: bool = False) -> DataFrame:
         """The table as published now. Later writes do not change the returned DataFrame.
 
-        ``only`` holds values of some key columns. It narrows the table to those before any merged
-        changes are applied, which is much cheaper than narrowing the result.
+        ``only`` holds values of its leading key columns, and narrows the scan to them. ``hidden``
+        includes the bookkeeping columns, which a job that rewrites the table must keep.
         """
         tables = self.tables()
         if table not in tables:
             raise KeyError(f"no table {table} in {self.folder.location}")
-
-        def wanted(written: Written) -> DataFrame:
-            rows = self.scan(written)
-            if only is None:
-                return rows
-            return rows.join(only, only.columns, "left_semi").selectExpr(*rows.columns)
-
-        rows, changes = wanted(tables[table]), tables.get(_changes_of(table))
-        if changes is None:
-            return rows
-        return upsert(rows, _newest(wanted(changes), changes), changes.keys, changes.preserved)
+        rows = self.scan(tables[table], only)
+        return rows if hidden else visible(rows)
 
     def replace(self, table: str, rows: DataFrame | Output) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -116,29 +132,30 @@ class Warehouse:
         replace: Outputs | None = None,
         append: Outputs | None = None,
         merge: Outputs | None = None,
+        land: Outputs | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> None:
         """Write all the given tables, then make them and the progress markers visible together.
 
-        Appending to a missing table creates it. Merging upserts without rewriting the table: the
-        changes are stored beside it and applied when it is read. They carry a ``version`` column,
-        and a key's highest version wins, whenever it arrives.
+        Merged rows, one per key, take the place of stored ones without the table being rewritten.
+        A missing table is created. Landed rows appear just before the rest, so a job that is
+        repeated after a stop may find them there already.
         """
-        replace = replace or {}
-        changes = {_changes_of(table): rows for table, rows in (merge or {}).items()}
-        written = self._write_all({**replace, **(append or {}), **changes})
+        replace, merge, land = replace or {}, merge or {}, land or {}
+        written = self._write_all({**replace, **(append or {}), **merge, **land})
+        for table in land:
+            with _commit_lock:
+                self.folder.move_files(*written.pop(table).folders, landing_of(table))
 
         def change(tables: dict[str, Written]) -> None:
             for table, new in written.items():
-                if table in replace:
-                    tables.pop(_changes_of(table), None)
-                elif table in tables:
-                    new = new._replace(folders=tables[table].folders + new.folders)
-                tables[table] = new
+                new = new._replace(merged=table in merge)
+                extends = table in tables and table not in replace
+                tables[table] = new.after(tables[table]) if extends else new
 
-        for table, stored in self._commit(change, progress).items():
-            if table in written and len(stored.folders) > MAX_FOLDERS:
-                self._compact(table, stored)
+        tables = self._commit(change, progress)
+        for table in written:
+            self._compact(table, tables[table])
 
     def create_missing(self, outputs: Outputs) -> None:
         """Give tables their starting rows, unless they exist."""
@@ -155,22 +172,35 @@ class Warehouse:
         output = rows if isinstance(rows, Output) else Output(rows)
         name = f"{table.replace('.', '/')}/{uuid.uuid4().hex}"
         is_json = output.json_schema is not None
-        writer = output.rows.write.format("text" if is_json else "parquet")
+        ordered = output.rows.sortWithinPartitions(*output.keys) if output.keys else output.rows
+        writer = ordered.write.format("text" if is_json else "parquet")
         writer.partitionBy(*output.partition_by).save(self.folder.path(name))
         return Written(
             [name],
+            [self.folder.size(name)],
             "json" if is_json else "parquet",
             (output.json_schema if is_json else output.rows.schema).jsonValue(),
             list(output.keys),
-            list(output.preserved),
         )
 
-    def scan(self, written: Written) -> DataFrame:
+    def scan(self, written: Written, only: DataFrame | None = None) -> DataFrame:
         """The rows of written folders, published or not."""
-        schema = StructType.fromJson(written.schema)
-        reader = self.spark.read.format(written.format).schema(schema).option("mode", "FAILFAST")
-        rows = reader.load([self.folder.path(name) for name in written.folders])
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        if not written.merged or len(written.folders) == 1:
+            schema = StructType.fromJson(written.schema)
+            reader = self.spark.read.format(written.format).schema(schema).option("mode", "FAILFAST")
+            rows = reader.load([self.folder.path(name) for name in written.folders])
+            rows = rows if rows.columns == schema.names else rows.select(*schema.names)
+            return rows if only is None else among(rows, only)
+        parts = [
+            derive(self.scan(written.part(n, n + 1)), _folder=str(n))
+            for n in range(len(written.folders))
+        ]
+        if only is not None:
+            return latest_per_key(among(stack(parts), only), written.keys, ["_folder"]).drop("_folder")
+        changes = stack(parts[1:])
+        if len(parts) > 2:
+            changes = latest_per_key(changes, written.keys, ["_folder"])
+        return upsert(parts[0], changes, written.keys).drop("_folder")
 
     def superseded(self) -> list[str]:
         """Folders of earlier versions and failed writes, for a retention policy to remove.
@@ -188,16 +218,18 @@ class Warehouse:
         return dict(zip(outputs, side_by_side(self.spark, *writes), strict=True))
 
     def _compact(self, table: str, stored: Written) -> None:
-        """Rewrite a table's folders as one, leaving alone any that were added meanwhile."""
-        rows = _newest(self.scan(stored), stored) if stored.keys else self.scan(stored)
-        compact = self.write(table, Output(rows, keys=stored.keys, preserved=stored.preserved))
+        """Rewrite recent folders as one.
 
-        def change(tables: dict[str, Written]) -> None:
-            folders, count = tables[table].folders, len(stored.folders)
-            if folders[:count] == stored.folders:
-                tables[table] = compact._replace(folders=compact.folders + folders[count:])
-
-        self._commit(change)
+        A folder is taken in only once those after it are as large together, so a row is rewritten
+        a logarithmic number of times, and changes are folded in before they outgrow their table.
+        """
+        sizes = stored.sizes
+        start = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes))
+        if len(sizes) - start > MAX_FOLDERS:
+            rows = self.scan(stored.part(start))
+            rows = rows.repartitionByRange(*stored.keys) if stored.keys else rows
+            compact = self.write(table, Output(rows, keys=stored.keys))._replace(merged=stored.merged)
+            self._commit(lambda tables: tables.update({table: compact.after(stored.part(0, start))}))
 
     def _commit(
         self, change: Callable[[dict[str, Written]], None], progress: Mapping | None = None
@@ -218,29 +250,22 @@ class Warehouse:
                 return tables
 
     def _manifest(self) -> dict:
-        """The newest manifest. They never change, so one is read only if it is new."""
+        """The newest manifest, found in doubling steps so that they are never listed."""
         latest = self._latest
-        version = latest["version"] or self.folder.count(MANIFESTS)
-        while self.folder.exists(_manifest_name(version + 1)):
-            version += 1
+        version, step = latest["version"], 1
+        while step:
+            if self.folder.exists(_manifest_name(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
         if version != latest["version"]:
             latest = self._latest = json.loads(self.folder.read_text(_manifest_name(version)))
         return latest
 
 
-def _newest(rows: DataFrame, changes: Written) -> DataFrame:
-    """One change per key. A preserved column takes the least value that any change gave it."""
-    least = {column: f"min({column})" for column in changes.preserved}
-    return latest_per_key(rows, changes.keys, ["version"], **least)
-
-
 def _tables_of(manifest: dict) -> dict[str, Written]:
     return {name: Written(**entry) for name, entry in manifest["tables"].items()}
 
 
 def _manifest_name(version: int) -> str:
     return f"{MANIFESTS}/{version:012d}.json"
-
-
-def _changes_of(table: str) -> str:
-    return f"{table}__changes"

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.functions.dates import HOUR_MICROS, utc_hour
 from tillstone.operators.ordered import scan, total_before
-from tillstone.operators.relational import derive, summarise
+from tillstone.operators.relational import among, derive, no_rows, summarise
 from tillstone.schemas import AUDIT_LOG, LINES
-from tillstone.sources.scratch import materialize
+from tillstone.sources.scratch import materialize, materialize_measured
 from tillstone.sources.shop import Shop
-from tillstone.sources.warehouse import Output, Warehouse
+from tillstone.sources.warehouse import Output
 from tillstone.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -20,18 +20,18 @@ from tillstone.streaming.runner import (
     run_stream,
 )
 
+# A burst is known by its first log id. One that another has taken in stays, with 0 failures.
 FAILURE_ALERTS = "live.failure_alerts"
 FAILURE_SCHEMA = (
     "source_name string, first_failed_at timestamp, last_failed_at timestamp, "
     "failures bigint, first_log_id bigint"
 )
 
+# Each product that has sold: all its units, the stock that it was last held against, and any alert.
 INVENTORY_ALERTS = "live.inventory_alerts"
-INVENTORY_SCHEMA = (
-    "product_id bigint, current_stock int, crossed_at timestamp, cart_id bigint, "
-    "line_number int, units_sold bigint"
-)
-WATCHED_STOCK = "live.watched_stock"
+INVENTORY_SCHEMA = """product_id bigint, units bigint, stock int,
+    alert struct<ingested_at: timestamp, cart_id: bigint, line_number: int, units_sold: bigint>"""
+WATCHED_CATALOG = "watched_catalog"
 WATCHED_LINES = "live.watched_lines"
 SALE_ORDER = ("ingested_at", "cart_id", "line_number")
 
@@ -41,17 +41,32 @@ def stream_failure_alerts(
 ) -> DataFrame:
     """Raise one alert per burst of a feed's failures; a gap of over an hour ends a burst.
 
-    The alerts are the only state: a late failure extends a burst or joins two.
+    The alerts are the only state: a late failure extends a burst or joins two. A batch revises only
+    the bursts of its own sources that come within an hour of its own time span.
     """
     shop = Shop(spark, data_dir, warehouse_dir)
     failures = landing_stream(shop, AUDIT_LOG, pace).where("status = 'FAILED'")
 
-    def update_for(batch: DataFrame, _: int) -> Update:
-        bursts = read_or_empty(shop, FAILURE_ALERTS, FAILURE_SCHEMA)
-        return Update(replace={FAILURE_ALERTS: extend_bursts(bursts, batch)})
+    def current_bursts() -> DataFrame:
+        return read_or_empty(shop, FAILURE_ALERTS, FAILURE_SCHEMA).where("failures > 0")
 
-    run_stream(shop, "failure_alerts", failures, update_for, pace)
-    return read_or_empty(shop, FAILURE_ALERTS, FAILURE_SCHEMA)
+    def update_for(batch: DataFrame, _: int) -> Update:
+        batch, span = materialize_measured(
+            batch, start="unix_micros(min(finished_at))", end="unix_micros(max(finished_at))"
+        )
+        if span["start"] is None:
+            return Update()
+        near = current_bursts().where(
+            f"""last_failed_at >= timestamp_micros({span["start"] - HOUR_MICROS})
+            AND first_failed_at <= timestamp_micros({span["end"] + HOUR_MICROS})"""
+        )
+        near = near.join(batch, "source_name", "left_semi")
+        revised = extend_bursts(near, batch)
+        absorbed = derive(near.join(revised, "first_log_id", "left_anti"), failures="0L")
+        return Update(merge={FAILURE_ALERTS: Output(revised.unionByName(absorbed), keys=("first_log_id",))})
+
+    run_stream(shop, "failure_alerts", failures.select("log_id", "source_name", "finished_at"), update_for, pace)
+    return current_bursts()
 
 
 def extend_bursts(bursts: DataFrame, failures: DataFrame) -> DataFrame:
@@ -89,47 +104,59 @@ def stream_inventory_alerts(
 ) -> DataFrame:
     """Name the line with which each product's units sold overtook its stock.
 
-    Stock is the catalog's when the stream first ran. A late line can only move an alert earlier,
-    so lines after a product's alert are discarded on arrival, and a batch looks again only at the
-    products for which it brings earlier ones.
+    Each product's units are a running total. Its lines are read again only if it is oversold and
+    its alert is new, may have moved earlier, or was placed against a stock that has since changed.
     """
     shop = Shop(spark, data_dir, warehouse_dir)
-    warehouse = shop.warehouse
-    stock = shop.products.where("stock IS NOT NULL").select("product_id", "stock")
-    warehouse.create_missing({WATCHED_STOCK: stock})
     lines = landing_stream(shop, LINES.name, pace).where("ingested_at IS NOT NULL AND quantity > 0")
-
-    def update_for(batch: DataFrame, number: int) -> Update:
-        sales = batch.join(warehouse.read(WATCHED_STOCK), "product_id")
-        if warehouse.has(INVENTORY_ALERTS):
-            return _revise_alerts(warehouse, sales, number)
-        watched = warehouse.write(WATCHED_LINES, sales)
-        alerts = first_crossings(warehouse.scan(watched))
-        return Update(append={WATCHED_LINES: watched}, replace={INVENTORY_ALERTS: alerts})
-
     sales = lines.select("product_id", *SALE_ORDER, "quantity")
-    run_stream(shop, "inventory_alerts", sales, update_for, pace)
-    return read_or_empty(shop, INVENTORY_ALERTS, INVENTORY_SCHEMA)
-
-
-def _revise_alerts(warehouse: Warehouse, sales: DataFrame, batch_number: int) -> Update:
-    """Keep the sales that can still matter, and place the alerts of their oversold products."""
-    raised = warehouse.read(INVENTORY_ALERTS).selectExpr(
-        "product_id", "struct(crossed_at AS ingested_at, cart_id, line_number) AS crossing"
+    if shop.warehouse.progress(WATCHED_CATALOG) not in (None, _checksum(shop.products)):
+        update = _revise_alerts(shop, no_rows(spark, sales.schema))
+        shop.warehouse.publish(merge=update.merge, progress=update.progress)
+    run_stream(shop, "inventory_alerts", sales, lambda batch, _: _revise_alerts(shop, batch), pace)
+    alerts = read_or_empty(shop, INVENTORY_ALERTS, INVENTORY_SCHEMA).where("alert IS NOT NULL")
+    alerts = alerts.selectExpr("product_id", "stock AS current_stock", "alert.*")
+    return alerts.withColumnRenamed("ingested_at", "crossed_at")
+
+
+def _checksum(catalog: DataFrame) -> int:
+    return catalog.selectExpr("coalesce(bit_xor(xxhash64(product_id, stock)), 0)").first()[0]
+
+
+def _revise_alerts(shop: Shop, sales: DataFrame) -> Update:
+    """Take in some sales and any change of stock, and place the alerts that they may move."""
+    warehouse, catalog = shop.warehouse, shop.products.select("product_id", "stock")
+    checksum, key = _checksum(catalog), ("product_id",)
+    watched = warehouse.write(WATCHED_LINES, Output(sales, keys=key))
+    history = warehouse.scan(watched)
+    touched = history
+    if warehouse.progress(WATCHED_CATALOG) not in (None, checksum):
+        known = warehouse.read(INVENTORY_ALERTS).selectExpr("product_id", "stock AS watched")
+        restocked = known.join(catalog, "product_id", "left").where("NOT stock <=> watched")
+        touched = touched.unionByName(restocked.select("product_id"), allowMissingColumns=True)
+    place = ", ".join(SALE_ORDER)
+    touched = materialize(
+        summarise(touched, "product_id", added="sum(quantity)", earliest=f"min(struct({place}, 0L AS units_sold))")
     )
-    early = sales.join(raised, "product_id", "left").where(
-        f"crossing IS NULL OR struct({', '.join(SALE_ORDER)}) < crossing"
+    before = no_rows(shop.spark, INVENTORY_SCHEMA)
+    if warehouse.has(INVENTORY_ALERTS):
+        before = warehouse.read(INVENTORY_ALERTS, only=touched.select("product_id"))
+    products = derive(
+        touched.join(before.withColumnRenamed("stock", "watched"), "product_id", "left").join(
+            among(catalog, touched.select("product_id")), "product_id", "left"
+        ),
+        units="coalesce(units, 0) + coalesce(added, 0)",
+        alert="IF(stock = watched AND earliest > alert, alert, NULL)",
     )
-    watched = warehouse.write(WATCHED_LINES, early.drop("crossing"))
-    arrived = warehouse.scan(watched)
-    touched = materialize(arrived.select("product_id").distinct())
-    history = warehouse.read(WATCHED_LINES, only=touched).unionByName(arrived)
-    totals = summarise(history, "product_id", oversold="sum(quantity) > max(stock)")
-    oversold = history.join(materialize(totals.where("oversold")), "product_id", "left_semi")
-    alerts = derive(first_crossings(oversold), version=f"{batch_number}L")
+    products = materialize(products.select("product_id", "units", "stock", "alert"))
+    unplaced = products.where("units > stock AND alert IS NULL").select("product_id", "stock")
+    if warehouse.has(WATCHED_LINES):
+        history = history.union(warehouse.read(WATCHED_LINES, only=unplaced.select("product_id")))
+    placed = products.join(first_crossings(history.join(unplaced, "product_id")), "product_id", "left")
     return Update(
         append={WATCHED_LINES: watched},
-        merge={INVENTORY_ALERTS: Output(alerts, keys=("product_id",))},
+        merge={INVENTORY_ALERTS: Output(derive(placed, alert="coalesce(alert, crossing)").drop("crossing"), keys=key)},
+        progress={WATCHED_CATALOG: checksum},
     )
 
 
@@ -137,10 +164,5 @@ def first_crossings(sales: DataFrame) -> DataFrame:
     """Per product, the first line at which the running quantity exceeds the line's ``stock``."""
     running = scan(sales, ["product_id"], SALE_ORDER, sold=total_before("quantity"))
     return running.where("sold + quantity > stock AND (sold <= stock OR sold = 0)").selectExpr(
-        "product_id",
-        "stock AS current_stock",
-        "ingested_at AS crossed_at",
-        "cart_id",
-        "line_number",
-        "sold + quantity AS units_sold",
+        "product_id", f"struct({', '.join(SALE_ORDER)}, sold + quantity AS units_sold) AS crossing"
     )

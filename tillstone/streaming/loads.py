@@ -1,8 +1,7 @@
 """Loading pages and snapshots one by one as they land, without waiting for their pull.
 
-Every record carries the id of its response and its position there as its version. The highest
-version of a key wins, so arrival order, batching and repeated deliveries make no difference. A
-batch writes only its own rows, whatever the size of the table.
+The record from the latest response wins, so arrival order, batching and repeated deliveries make no
+difference. A batch looks up and writes only its own keys, whatever the size of the table.
 """
 
 from __future__ import annotations
@@ -13,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.ingest import records
 from tillstone.ingest.audit import LOG_TABLE, audit_rows, write_log_rows
-from tillstone.ingest.batches import validate_snapshots
+from tillstone.ingest.batches import STREAM_BATCH, Batch, validate_snapshots
 from tillstone.ingest.carts import carts_with_line_totals
+from tillstone.ingest.loading import merges
+from tillstone.ingest.versions import BY_RESPONSE, changed_since
 from tillstone.models.marts import user_dimension
 from tillstone.models.staging import stage_users
 from tillstone.operators.relational import derive, summarise
-from tillstone.schemas import CART_FEED, CARTS, LINES, PRODUCT_FEED, PRODUCTS, USERS, Feed, RawTable
+from tillstone.schemas import CART_FEED, LINES, PRODUCT_FEED, USERS, Feed
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import Output
@@ -33,7 +34,6 @@ def incremental_ingest(
 ) -> DataFrame:
     """Upsert carts and their lines as pages land; return the headers with their lines' totals."""
     shop = Shop(spark, data_dir, warehouse_dir)
-    shop.warehouse.create_missing(_starting_rows(shop, CARTS, LINES))
     _stream_pages(shop, CART_FEED, pace)
     return carts_with_line_totals(shop)
 
@@ -43,7 +43,6 @@ def stream_product_ingest(
 ) -> DataFrame:
     """Upsert products as pages land, keeping when each was first seen; return the table."""
     shop = Shop(spark, data_dir, warehouse_dir)
-    shop.warehouse.create_missing(_starting_rows(shop, PRODUCTS))
     _stream_pages(shop, PRODUCT_FEED, pace)
     return shop.products.drop("raw_json")
 
@@ -51,34 +50,43 @@ def stream_product_ingest(
 def stream_user_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Load user snapshots as they land, list those refused, and return the customer dimension."""
+    """Load user snapshots as they land, list those refused, and return the customer dimension.
+
+    The dimension follows the raw table, so it first takes in the users that other jobs have loaded.
+    """
     shop = Shop(spark, data_dir, warehouse_dir)
-    starting = _starting_rows(shop, USERS)
-    dimension = user_dimension(stage_users(starting[USERS.stored_as]))
-    shop.warehouse.create_missing({**starting, USER_DIMENSION: dimension})
+    warehouse = shop.warehouse
+
+    def customers(users: DataFrame) -> Output:
+        return Output(user_dimension(stage_users(users)), keys=USERS.keys)
+
+    built = warehouse.has(USER_DIMENSION)
+    missed = changed_since(shop, USERS, USER_DIMENSION) if built else shop.table(USERS.name, missing_ok=True)
+    if not (built and missed.isEmpty()):
+        warehouse.publish(merge={USER_DIMENSION: customers(missed)})
+        warehouse.note(USER_DIMENSION, warehouse.version())
 
     def update_for(snapshots: DataFrame, _: int) -> Update:
-        batch = validate_snapshots(snapshots)
-        users = _changes(derive(batch.records, version="struct(load_id, pos)"), USERS)
-        customers = user_dimension(stage_users(users.rows))
+        batch, before = validate_snapshots(snapshots), warehouse.version()
+        users = warehouse.write(USERS.stored_as, merges(shop, batch, BY_RESPONSE)[USERS.stored_as])
         refused = batch.loads.where("status = 'FAILED'").selectExpr(
             "load_id AS snapshot_id", "started_at AS landed_at", "error_message AS reason"
         )
         return Update(
-            merge={USERS.stored_as: users, USER_DIMENSION: Output(customers, keys=USERS.keys)},
-            append={REFUSED_SNAPSHOTS: unseen(shop, REFUSED_SNAPSHOTS, refused, "snapshot_id")},
+            merge={
+                USERS.stored_as: users,
+                USER_DIMENSION: customers(warehouse.scan(users).where(f"_written > {before}")),
+            },
+            append={REFUSED_SNAPSHOTS: partial(unseen, shop, REFUSED_SNAPSHOTS, refused, "snapshot_id")},
+            progress={USER_DIMENSION: warehouse.version() + 1},
         )
 
     run_stream(shop, "user_load", landing_stream(shop, "user_snapshots", pace), update_for, pace)
-    return shop.warehouse.read(USER_DIMENSION)
-
-
-def _starting_rows(shop: Shop, *tables: RawTable) -> dict[str, DataFrame]:
-    return {table.stored_as: shop.table(table.name, missing_ok=True) for table in tables}
+    return warehouse.read(USER_DIMENSION)
 
 
 def _stream_pages(shop: Shop, feed: Feed, pace: Pace) -> None:
-    """Merge each batch's fit records, quarantine the rest and log the batch, all in one step."""
+    """Merge each batch's fit records, quarantine the rest and log the batch."""
     quarantine = f"quarantine.{feed.pages}"
 
     def update_for(pages: DataFrame, number: int) -> Update:
@@ -87,22 +95,19 @@ def _stream_pages(shop: Shop, feed: Feed, pace: Pace) -> None:
             opened, readable="document IS NOT NULL", body="IF(document IS NULL, body, NULL)"
         )
         opened = materialize(opened.drop("document"))
-        landed = records.flat_records(opened, "fetch_id", "fetched_at AS ingested_at")
-        fit = derive(records.only_fit(landed), version="struct(fetch_id, pos)")
-        changes = {feed.table.stored_as: _changes(fit, feed.table)}
-        if feed.line_array:
-            changes[LINES.stored_as] = _changes(records.cart_lines(fit, "version"), LINES)
-        refused = unseen(shop, quarantine, _refused(opened, landed), "fetch_id")
-        logged = partial(write_log_rows, shop, _audit_batch(fit, feed, number))
-        return Update(merge=changes, append={quarantine: refused, LOG_TABLE: logged})
-
-    pages = landing_stream(shop, feed.pages, pace)
-    run_stream(shop, f"{feed.entity}_ingest", pages, update_for, pace)
-
+        place = ("pull_id AS load_id", "page_skip", "fetch_id", "fetched_at AS ingested_at")
+        landed = records.flat_records(opened, *place)
+        batch = Batch(feed, STREAM_BATCH, _outcome(opened, feed, number), records.only_fit(landed))
+        return Update(
+            merge=merges(shop, batch, BY_RESPONSE),
+            append={quarantine: partial(unseen, shop, quarantine, _refused(opened, landed), "fetch_id")},
+            land={LOG_TABLE: partial(write_log_rows, shop, audit_rows(batch.loads, feed, batch.kind))},
+        )
 
-def _changes(rows: DataFrame, table: RawTable) -> Output:
-    versioned = rows.select(*table.columns, "version")
-    return Output(versioned, keys=table.keys, preserved=table.preserved)
+    run_stream(shop, f"{feed.entity}_ingest", landing_stream(shop, feed.pages, pace), update_for, pace)
+    tables = (feed.table, LINES) if feed.line_array else (feed.table,)
+    starting = partial(shop.table, missing_ok=True, hidden=True)
+    shop.warehouse.create_missing({table.stored_as: partial(starting, table.name) for table in tables})
 
 
 def _refused(pages: DataFrame, landed: DataFrame) -> DataFrame:
@@ -120,15 +125,21 @@ def _refused(pages: DataFrame, landed: DataFrame) -> DataFrame:
     return unreadable.union(unfit)
 
 
-def _audit_batch(loaded: DataFrame, feed: Feed, number: int) -> DataFrame:
-    load = summarise(
-        loaded,
+def _outcome(pages: DataFrame, feed: Feed, number: int) -> DataFrame:
+    """A batch as one load. It fails if none of its pages is of any use, as when the feed is down."""
+    pages = derive(
+        pages,
+        usable="readable AND (array_size(records) = 0 OR exists(records, r -> array_size(r.refusals) = 0))",
+        records="filter(records, r -> array_size(r.refusals) = 0)",
+    )
+    return summarise(
+        pages,
         load_id=f"{number}L",
-        status="'SUCCESS'",
-        record_count="count(*)",
-        line_count="coalesce(sum(array_size(lines)), 0)" if feed.line_array else "0",
-        started_at="coalesce(min(ingested_at), current_timestamp())",
-        finished_at="coalesce(max(ingested_at), current_timestamp())",
-        error_message="string(NULL)",
+        status="IF(NOT any(usable), 'FAILED', 'SUCCESS')",
+        record_count="coalesce(sum(array_size(records)), 0)",
+        line_count=f"coalesce(sum({records.LINE_COUNT}), 0)" if feed.line_array else "0",
+        started_at="coalesce(min(fetched_at), current_timestamp())",
+        finished_at="coalesce(max(fetched_at), current_timestamp())",
+        error_message="""IF(NOT any(usable), concat('no page could be loaded: ',
+            count_if(NOT readable), ' unreadable, ', count_if(readable), ' wholly unfit'), NULL)""",
     )
-    return audit_rows(load, feed, feed.stream_name)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tillstone.operators.relational import no_rows
-from tillstone.sources.scratch import materialize, scratch_scope
+from tillstone.sources.scratch import scratch_scope
 from tillstone.sources.shop import Shop
-from tillstone.sources.warehouse import Outputs
+from tillstone.sources.warehouse import Output, Outputs
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,8 @@ class Update:
     replace: Outputs = field(default_factory=dict)
     append: Outputs = field(default_factory=dict)
     merge: Outputs = field(default_factory=dict)
+    land: Outputs = field(default_factory=dict)
+    progress: Mapping[str, object] = field(default_factory=dict)
 
 
 def landing_stream(shop: Shop, table: str, pace: Pace) -> DataFrame:
@@ -49,15 +51,11 @@ def read_or_empty(shop: Shop, table: str, schema: StructType | str) -> DataFrame
     return no_rows(shop.spark, schema)
 
 
-def unseen(shop: Shop, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key no earlier batch has added to a table.
-
-    The table is first narrowed to the batch's keys, so that it is scanned but not shuffled.
-    """
-    if not shop.warehouse.has(table):
-        return rows
-    seen = shop.warehouse.read(table, only=materialize(rows.select(key).distinct()))
-    return rows.join(seen, key, "left_anti")
+def unseen(shop: Shop, table: str, rows: DataFrame, key: str) -> Output:
+    """The rows whose key no earlier batch has added to a table, laid out for the next lookup."""
+    if shop.warehouse.has(table):
+        rows = rows.join(shop.warehouse.read(table, only=rows.select(key)), key, "left_anti")
+    return Output(rows, keys=(key,))
 
 
 def run_stream(
@@ -82,7 +80,8 @@ def run_stream(
             return
         with scratch_scope(shop.spark):
             update = update_for(batch, number)
-            warehouse.publish(update.replace, update.append, update.merge, progress={name: number})
+            tables = (update.replace, update.append, update.merge, update.land)
+            warehouse.publish(*tables, progress={**update.progress, name: number})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(apply).trigger(**trigger)

@@ -56,7 +56,10 @@ def stream_category_mart(
     warehouse = shop.warehouse
     stored = _contributions(derive(shop.lines, fetch_id="bigint(NULL)", pos="int(NULL)"), shop)
     warehouse.create_missing(
-        {COUNTED_LINES: stored, CATEGORY_TOTALS: _totals([_signed(stored, 1)])}
+        {
+            COUNTED_LINES: Output(stored.repartitionByRange(*LINES.keys), keys=LINES.keys),
+            CATEGORY_TOTALS: _totals([_signed(stored, 1)]),
+        }
     )
 
     def update_for(pages: DataFrame, _: int) -> Update:
@@ -115,7 +118,7 @@ def stream_hourly_cart_volume(
 
     def update_for(pages: DataFrame, _: int) -> Update:
         new = unseen(shop, COUNTED_RESPONSES, materialize(_response_volumes(pages)), "fetch_id")
-        hours = stack([read_or_empty(shop, HOURLY_VOLUME, HOURLY_SCHEMA), new.drop("fetch_id")])
+        hours = read_or_empty(shop, HOURLY_VOLUME, HOURLY_SCHEMA).unionByName(new.rows.drop("fetch_id"))
         sums = {name: f"sum({name})" for name in hours.columns if name != "hour_start"}
         return Update(
             replace={HOURLY_VOLUME: summarise(hours, "hour_start", **sums)},
