@@ -221,8 +221,9 @@ def _merge_shards(shards: DataFrame, window: _Window) -> DataFrame:
         merge="xxhash64(anchor, pmod(xxhash64(doc_id, text_hash, first_core), merges))",
         divided="merges > 1",
     ).drop("anchor", "merges")
+    # The full order makes a repeated task pick the same copies to compare as its first attempt.
     ranges = map_partitions(
-        dealt.repartition("merge").sortWithinPartitions("merge"),
+        dealt.repartition("merge").sortWithinPartitions("merge", *KEY, "first_core"),
         merge_transforms,
         f"{KEY_SCHEMA}, certain boolean, start int, end int",
     )
