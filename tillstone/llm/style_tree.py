@@ -24,13 +24,15 @@ from tillstone.llm import markup
 from tillstone.llm.addresses import host_of
 from tillstone.llm.arrays import Texts, lists, offsets
 from tillstone.llm.corpus import map_slices, store
-from tillstone.llm.markup import Page
+from tillstone.llm.markup import Block, Page
 from tillstone.operators.relational import derive, lookup, summarise
 
 # Entropies are scaled as if a host had this many more pages, so that a few alike prove little.
 PRIOR_PAGES = 3
 # The share of an element's importance that comes from what lies inside it.
 ATTENUATION = 0.9
+# A container continues the article only if it carries this share of the main one's information.
+SIZEABLE = 0.2
 
 # Elements that make up running text. Their place among their siblings carries no meaning.
 _PROSE = markup.HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
@@ -167,56 +169,76 @@ class _Weighed:
                 weighted[elements[number].parent] += chars[number] * result[number]
         return result
 
-    def trunk(self, threshold: float) -> list[int]:
-        """The container whose running text carries most information on this site, and its ancestors."""
-        elements, containers, carried = self.page.elements, [], Counter()
-        for number, element in enumerate(elements):
+    def carried(self, threshold: float) -> Counter:
+        """For each container, the information that its running text carries on this site."""
+        containers, carried = [], Counter()
+        for number, element in enumerate(self.page.elements):
             containers.append(containers[element.parent] if element.tag in _PROSE else number)
             if self.chars[number] and self.content[number] >= threshold:
                 carried[containers[number]] += self.information[number]
-        chain = [max(carried, key=carried.get)] if carried else []
-        while chain and chain[-1]:
-            chain.append(elements[chain[-1]].parent)
-        return chain
-
-
-def _article_roots(page: Page, trunk: list[int]) -> set[int]:
-    """The article around the trunk, or else its container and the siblings that continue it."""
-    elements = page.elements
-    for number in trunk:
-        if elements[number].tag == "article":
-            return {number}
-    main = elements[trunk[0]]
-    return {
-        number
-        for number, element in enumerate(elements)
-        if element.parent == main.parent and (element.look == main.look or element.tag in _PROSE)
-    }
+        return carried
+
+    def important_blocks(self, trunk: set[int], threshold: float) -> list[Block]:
+        """What is left once unimportant branches are cut off the trunk. Its own text counts apart."""
+        alive, elements = [True], self.page.elements
+        for number, importance in enumerate(self.importances()[1:], 1):
+            parent = elements[number].parent
+            headline = elements[number].tag == "h1" and elements[parent].tag == "article"
+            wanted = number in trunk or headline or importance >= threshold
+            alive.append(alive[parent] and wanted and not self.declared[number])
+        for number in trunk:
+            alive[number] = self.content[number] >= threshold
+        return [block for block in self.page.blocks if alive[block.element]]
+
+
+def _below(page: Page, roots: set[int]) -> list[bool]:
+    inside = [0 in roots]
+    for number, element in enumerate(page.elements[1:], 1):
+        inside.append(inside[element.parent] or number in roots)
+    return inside
+
+
+def _article_parts(page: Page, trunk: list[int], carried: Counter) -> set[int]:
+    """The main container, the running text beside it, and the containers that continue it."""
+    elements, main = page.elements, page.elements[trunk[0]]
+    article = next((number for number in trunk if elements[number].tag == "article"), None)
+    if article == trunk[0]:
+        return {article}
+    in_article, depths, parts = _below(page, {article}), [0], {trunk[0]}
+    around = {main.parent, *(number for number in trunk if in_article[number])}
+    for number, element in enumerate(elements[1:], 1):
+        depths.append(depths[element.parent] + 1)
+        sizeable = carried[number] >= SIZEABLE * carried[trunk[0]]
+        twin = element.parent == main.parent and element.look == main.look
+        if (
+            (element.parent in around and element.tag in _PROSE | {"table"} and number not in around)
+            or (twin and (sizeable or main.look not in ("div", "td")))
+            or (sizeable and in_article[number] and depths[number] < len(trunk) and number not in around)
+        ):
+            parts.add(number)
+    return parts
 
 
 def main_text(page: Page, host: str | None, tree: dict[int, Node], threshold: float) -> str:
-    """Prune a page's unimportant branches, and join what is left from its headline to its article's end."""
+    """Prune a page's unimportant branches, and join the rest from its headline to its article's end.
+
+    The *trunk* leads from the container that carries most information up to the page.
+    """
     weighed = _Weighed(page, host, tree)
-    trunk = weighed.trunk(threshold)
-    if not trunk:
+    carried = weighed.carried(threshold)
+    if not carried:
         return ""
-    roots, on_trunk = _article_roots(page, trunk), set(trunk)
-    alive, inside = [True], [0 in roots]
-    for number, importance in enumerate(weighed.importances()[1:], 1):
-        element = page.elements[number]
-        inside.append(inside[element.parent] or number in roots)
-        needed = number in on_trunk or inside[element.parent] and element.tag == "h1"
-        alive.append(alive[element.parent] and not weighed.declared[number] and (needed or importance >= threshold))
-    blocks = [
-        block
-        for block in page.blocks
-        if alive[block.element] and (block.element not in on_trunk or weighed.content[block.element] >= threshold)
-    ]
+    trunk = [max(carried, key=carried.get)]
+    while trunk[-1]:
+        trunk.append(page.elements[trunk[-1]].parent)
+    blocks = weighed.important_blocks(set(trunk), threshold)
+    inside = _below(page, _article_parts(page, trunk, carried))
     article = [place for place, block in enumerate(blocks) if inside[block.element]]
     if not article:
         return ""
-    headlines = [p for p in range(article[-1] + 1) if page.elements[blocks[p].element].tag == "h1"]
-    return "\n\n".join(block.text for block in blocks[min([article[0], *headlines[-1:]]) : article[-1] + 1])
+    blocks = blocks[: article[-1] + 1]
+    headlines = [n for n, block in enumerate(blocks) if page.elements[block.element].tag == "h1"]
+    return "\n\n".join(block.text for block in blocks[min([article[0], *headlines[-1:]]) :])
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
