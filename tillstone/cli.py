@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.jobs import all_jobs
+from tillstone.jobs import JOB_MODULES, all_jobs
 from tillstone.plans.refresh import refresh
 from tillstone.quality.suite import run_suite
 from tillstone.session import build_session
@@ -44,13 +44,11 @@ OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[str] = JOB_MODULES) -> argparse.ArgumentParser:
     """A sub-command per job, with an option for each of its parameters."""
-    parser = argparse.ArgumentParser(
-        "tillstone", description="Run one job of the shop's warehouse."
-    )
+    parser = argparse.ArgumentParser("tillstone", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
@@ -79,7 +77,7 @@ def run(spark: SparkSession, job: Callable[..., DataFrame], output: str | None,
     return 0 if ok else 1
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = JOB_MODULES) -> int:
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     return run(build_session(f"tillstone {arguments.job.__name__}"), **vars(arguments))
