@@ -18,7 +18,13 @@ from pyspark.sql.types import StructType
 
 from tillstone.llm.arrays import portions
 from tillstone.session import prepare, ship_package
-from tillstone.sources.scratch import materialize, materialize_measured, releasing_shuffles
+from tillstone.sources.scratch import (
+    materialize,
+    materialize_measured,
+    releasing_shuffles,
+    scratch_path,
+    scratch_scope,
+)
 
 KEY = ("doc_id", "text_hash")
 KEY_SCHEMA = "doc_id long, text_hash long"
@@ -54,6 +60,15 @@ def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, seen["n"]
 
 
+def store_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Run a step and :func:`store` its result, removing all that it stored on the way."""
+    path = scratch_path(spark, "step")
+    with scratch_scope(spark), releasing_shuffles(spark):
+        rows = step()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def optional(rows: DataFrame, name: str) -> Column:
     """A column as text, or nulls if the table lacks it."""
     present = name in (column.lower() for column in rows.columns)
