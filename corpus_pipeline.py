@@ -11,12 +11,13 @@ in the second. An empty table gives an empty result.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.llm import byte_bpe
-from tillstone.llm.corpus import keep, read_table, store
+from tillstone.llm.corpus import keep, read_table, store, store_step
 from tillstone.llm.decontamination import find_contamination
 from tillstone.llm.language_id import document_evidence, identify_languages
 from tillstone.llm.language_profiles import train_profiles
@@ -86,7 +87,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a data folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
