@@ -12,6 +12,7 @@ from tillstone.ingest.carts import ingest_carts
 from tillstone.ingest.products import ingest_products
 from tillstone.ingest.pulls import SLICE_RECORDS
 from tillstone.ingest.users import extract_users, load_users
+from tillstone.quality.landing import check_manifest_count
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import Warehouse
 
@@ -179,3 +180,13 @@ def test_log_refuses_an_unknown_status(spark, odd_dir, warehouse_dir):
     with pytest.raises(Exception, match="not a load status: success"):
         audit.append_to_log(shop, running)
     assert_same(shop.audit_log.drop("load_kind", "load_id"), Shop(spark, odd_dir).audit_log)
+
+
+def test_a_snapshot_larger_than_any_variant_is_loaded_whole(spark, tmp_path, warehouse_dir):
+    users = [{"id": n, "biography": "long " * 7_000} for n in range(4_000)]
+    whole = snapshot(1, users, len(users))
+    assert len(whole["body"]) > 140_000_000
+    data_dir = write_shop(tmp_path / "in", user_snapshots=[whole])
+    assert load_users(spark, data_dir, warehouse_dir).count() == len(users)
+    cut_off = write_shop(tmp_path / "cut", user_snapshots=[whole | {"body": whole["body"][:-9]}])
+    assert rows(check_manifest_count(spark, cut_off), "verdict") == [("unreadable",)]
