@@ -4,7 +4,9 @@ import random
 
 import pyarrow as pa
 
-DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
+DOCUMENTS = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
+)
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
@@ -17,7 +19,9 @@ SYLLABLES = {
 
 def words(seed, count, language="en"):
     chooser = random.Random(seed)
-    return ["".join(chooser.choices(SYLLABLES[language], k=chooser.randint(1, 4))) for _ in range(count)]
+    return [
+        "".join(chooser.choices(SYLLABLES[language], k=chooser.randint(1, 4))) for _ in range(count)
+    ]
 
 
 def prose(seed, count, language="en"):

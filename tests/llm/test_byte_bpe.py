@@ -26,7 +26,9 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def expected_ids(vocabulary):
-    return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding(
+        "own", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -55,7 +57,9 @@ def test_offsets_equal_those_of_the_tokenizers_library(spark, vocabulary):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     library.post_processor = None
     for number, row in by_id(encode(frame(spark, enumerate(texts)), vocabulary)).items():
-        assert list(zip(row["token_starts"], row["token_ends"])) == library.encode(texts[number]).offsets
+        assert list(zip(row["token_starts"], row["token_ends"])) == library.encode(
+            texts[number]
+        ).offsets
 
 
 def test_ids_that_split_a_character_decode_to_exact_bytes(spark, vocabulary, expected_ids):

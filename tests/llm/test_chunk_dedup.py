@@ -23,7 +23,10 @@ def plain_chunks(raw, spacing):
 
 @pytest.mark.parametrize("spacing", [4, 33, 64])
 def test_chunks_equal_those_of_a_rolling_hash(spacing):
-    raws = [text.encode() for text in (prose(1, 6000, "de"), "", "short", "a" * 200, "😀" * 60, prose(2, 30))]
+    raws = [
+        text.encode()
+        for text in (prose(1, 6000, "de"), "", "short", "a" * 200, "😀" * 60, prose(2, 30))
+    ]
     texts = Texts.join(raws)
     spans = gear.chunks(texts, spacing)
     found = [texts.raw[start:end] for start, end in zip(spans.starts, spans.ends)]
@@ -37,7 +40,10 @@ def test_later_copies_go_however_far_they_are_shifted(spark):
     texts += [f"{prose(200 + n, 70, 'es')} {phrase}" for n in range(5)]
     texts += [prose(3, 60) * 2, texts[41]]
     found = by_id(remove_repeated_chunks(frame(spark, reversed(list(enumerate(texts))))))
-    assert [n for n in found if not found[n]["n_removed"] and found[n]["n_shared"]] in ([0, 41], [41, 0])
+    assert [n for n in found if not found[n]["n_removed"] and found[n]["n_shared"]] in (
+        [0, 41],
+        [41, 0],
+    )
     assert sorted(n for n in found if found[n]["text"] == texts[n]) == [0, 40, 41, 42, 43, 44]
 
     seen = set()
@@ -48,5 +54,7 @@ def test_later_copies_go_however_far_they_are_shifted(spark):
             seen.add(chunk)
         runs = [run.span() for run in re.finditer(b"x{100,}", marks)]
         assert [(span["start"], span["end"]) for span in found[number]["removed"]] == runs
-        rest = bytes(b for at, b in enumerate(text.encode()) if not any(s <= at < e for s, e in runs))
+        rest = bytes(
+            b for at, b in enumerate(text.encode()) if not any(s <= at < e for s, e in runs)
+        )
         assert found[number]["text"] == rest.decode()

@@ -23,7 +23,9 @@ def test_the_automaton_tracks_the_longest_match(seed):
     items = [bytes(chooser.choices(b"abc", k=chooser.randint(1, 25))) for _ in range(6)]
     text = bytes(chooser.choices(b"aabbccd", k=200))
     longest = [
-        max(size for size in range(end + 1) if any(text[end - size : end] in item for item in items))
+        max(
+            size for size in range(end + 1) if any(text[end - size : end] in item for item in items)
+        )
         for end in range(1, len(text) + 1)
     ]
     assert [matched for _, matched in SuffixAutomaton(items, 4).stream(text)] == longest
@@ -34,14 +36,26 @@ def test_hits_equal_those_of_listed_windows(spark, shard_words):
     chooser = random.Random(1)
 
     def babble(count):
-        return "".join(chooser.choice(["a", "A", "b", "É", "é", "7"]) + chooser.choice(" ,_\n") for _ in range(count))
+        return "".join(
+            chooser.choice(["a", "A", "b", "É", "é", "7"]) + chooser.choice(" ,_\n")
+            for _ in range(count)
+        )
 
     long_item = prose(1, 5000).split()
     items = [(n % 40, babble(chooser.randint(3, 12))) for n in range(60)]
     items += [(None, "lone words"), (77, None), (78, "?!"), (100, " ".join(long_item))]
     texts = [babble(chooser.randrange(60)) for _ in range(80)]
-    texts += [None, "Lone, words", "lone", "words", " ".join(long_item[4090:4110]), " ".join(long_item[-5:])]
-    result = find_contamination(frame(spark, enumerate(texts)), frame(spark, items, BENCHMARK), 5, 30, shard_words)
+    texts += [
+        None,
+        "Lone, words",
+        "lone",
+        "words",
+        " ".join(long_item[4090:4110]),
+        " ".join(long_item[-5:]),
+    ]
+    result = find_contamination(
+        frame(spark, enumerate(texts)), frame(spark, items, BENCHMARK), 5, 30, shard_words
+    )
     windows = {}
     for item_id, text in items:
         item = words_of(text)
@@ -54,16 +68,25 @@ def test_hits_equal_those_of_listed_windows(spark, shard_words):
                 if holders := windows.get(tuple(own[start:end])):
                     hit.update(range(start, end))
                     ids |= holders - {None}
-        assert (row["n_words"], row["n_hit"], row["item_ids"]) == (len(own), len(hit), sorted(map(str, ids)))
+        assert (row["n_words"], row["n_hit"], row["item_ids"]) == (
+            len(own),
+            len(hit),
+            sorted(map(str, ids)),
+        )
         assert row["contaminated"] == (bool(hit) and 100 * len(hit) >= 30 * len(own))
         assert words_of(row["clean_text"]) == [word for at, word in enumerate(own) if at not in hit]
 
 
 def test_one_word_in_twenty_is_contamination(spark):
     item = prose(1, 14)
-    docs = frame(spark, [(1, f"{item} {prose(2, 266, 'de')}"), (2, f"{item} {prose(2, 267, 'de')}")])
+    docs = frame(
+        spark, [(1, f"{item} {prose(2, 266, 'de')}"), (2, f"{item} {prose(2, 267, 'de')}")]
+    )
     found = by_id(find_contamination(docs, frame(spark, [(1, item)], BENCHMARK)))
-    assert [(found[n]["contaminated"], found[n]["longest_match"]) for n in (1, 2)] == [(True, 14), (False, 14)]
+    assert [(found[n]["contaminated"], found[n]["longest_match"]) for n in (1, 2)] == [
+        (True, 14),
+        (False, 14),
+    ]
     assert find_contamination(docs, frame(spark, [], BENCHMARK)).where("n_hit > 0").count() == 0
 
 
@@ -71,6 +94,8 @@ def test_the_sample_matches_its_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
-        expected = connection.sql(SPECIFICATIONS.statement("benchmark_contamination")).to_arrow_table()
+        expected = connection.sql(
+            SPECIFICATIONS.statement("benchmark_contamination")
+        ).to_arrow_table()
     assert any(expected["contaminated"].to_pylist())
     assert_same(benchmark_contamination(spark, sample_dir), expected)

@@ -19,13 +19,19 @@ def test_held_out_documents_are_recognised_against_a_wrong_declaration(spark, sa
 
 def test_surroundings_decide_only_what_the_text_leaves_open(spark):
     languages = ("de", "en", "es")
-    training = [(n, f"{prose(n, 500, name)} {'taxi ' * 50}", name) for n, name in enumerate(languages)]
+    training = [
+        (n, f"{prose(n, 500, name)} {'taxi ' * 50}", name) for n, name in enumerate(languages)
+    ]
     profiles = train_profiles(frame(spark, training))
 
     def page(host, text, declared=""):
         return f"https://{host}/", f'<html lang="{declared}"><nav>{prose(0, 99)}</nav><p>{text}'
 
-    known = [page(f"www.{name}-site.com", prose(n, 30, name), name) for name in languages for n in range(20)]
+    known = [
+        page(f"www.{name}-site.com", prose(n, 30, name), name)
+        for name in languages
+        for n in range(20)
+    ]
     asked = [
         (page("www.es-site.com", "taxi"), "es"),
         (page("new.de-site.com", "taxi"), "de"),
@@ -36,7 +42,9 @@ def test_surroundings_decide_only_what_the_text_leaves_open(spark):
         (page("www.en-site.com", "12 34", "en"), "und"),
         ((None, None), "und"),
     ]
-    pages = frame(spark, [(n, *row) for n, row in enumerate([*(row for row, _ in asked), *known])], PAGES)
+    pages = frame(
+        spark, [(n, *row) for n, row in enumerate([*(row for row, _ in asked), *known])], PAGES
+    )
     found = by_id(identify_languages(page_evidence(pages, profiles), profiles), "page_id")
     assert [(found[n]["language"], found[n]["kept"]) for n in range(len(asked))] == [
         (language, language != "und") for _, language in asked

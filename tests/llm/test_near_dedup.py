@@ -47,16 +47,18 @@ def test_components_equal_those_of_all_pairs(spark):
     assert 20 < len(set(lowest)) < len(texts) - 50
 
     found = by_id(near_duplicates(frame(spark, enumerate(texts)), Similarity(words_per_shingle=4)))
-    assert [(found[n]["n_shingles"], found[n]["component_id"], found[n]["kept"]) for n in range(len(texts))] == [
-        (len(sets[n]), root, n == root) for n, root in enumerate(lowest)
-    ]
+    for n, root in enumerate(lowest):
+        assert (found[n]["n_shingles"], found[n]["component_id"]) == (len(sets[n]), root)
+        assert found[n]["kept"] == (n == root)
 
 
 def test_half_keys_agree_as_often_as_the_miss_rate_assumes():
     bands = TensoredBands.for_similarity(0.8)
     assert (bands.halves, bands.rows) == (24, 3) and bands.miss_rate(0.8) < 1e-6
     unions = np.random.default_rng(1).integers(0, 2**64, (20_000, 20), np.uint64)
-    agreeing = (bands.half_keys(list(unions[:, :18])) == bands.half_keys(list(unions[:, 2:]))).sum(axis=1)
+    agreeing = (
+        bands.half_keys(list(unions[:, :18])) == bands.half_keys(list(unions[:, 2:]))
+    ).sum(axis=1)
     assert agreeing.min() >= 2
     assert agreeing.mean() == pytest.approx(24 * 0.512, rel=0.01)
     assert agreeing.var() == pytest.approx(24 * 0.512 * 0.488, rel=0.05)

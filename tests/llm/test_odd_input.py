@@ -34,7 +34,8 @@ ODD = [
     # The token is made up for the test.
     (6, f"{LONG} {ITEM} token=made-up", "en", "a"),
 ]
-CLASHING = "text_hash kept n_words digest found Node language secrets document clean_text _0 _1 a.b".split()
+CLASHING = """text_hash kept n_words digest found Node language secrets document clean_text
+    _0 _1 a.b""".split()
 STAGES = dict(corpus_pipeline.STAGES)
 
 
@@ -49,12 +50,16 @@ def languages_of(docs):
 
 
 OPERATORS = {
-    "extract": lambda docs: extract_main_text(as_pages(docs)).withColumnRenamed("page_id", "doc_id"),
+    "extract": lambda docs: extract_main_text(as_pages(docs)).withColumnRenamed(
+        "page_id", "doc_id"
+    ),
     "encode": lambda docs: byte_bpe.encode(docs, byte_bpe.Vocabulary.read()),
     "perplexity": lambda docs: judge_by_perplexity(docs, docs),
     "language": languages_of,
     "repeats": remove_repeats,
-    "contamination": lambda docs: find_contamination(docs, frame(docs.sparkSession, [(1, ITEM)], BENCHMARK)),
+    "contamination": lambda docs: find_contamination(
+        docs, frame(docs.sparkSession, [(1, ITEM)], BENCHMARK)
+    ),
     "groups": near_duplicates,
     "rules": judge_by_rules,
     "chunks": remove_repeated_chunks,
@@ -63,23 +68,33 @@ OPERATORS = {
 
 @pytest.fixture(scope="module")
 def outcome(spark, tmp_path_factory):
-    """The result of a step on the odd or the empty table. Several run at once, as each is so small."""
+    """The result of a step on the odd or the empty table. Several run at once."""
     data_dir = tmp_path_factory.mktemp("corpus")
     pq.write_table(arrow([(1, ITEM), (None, None)], BENCHMARK), data_dir / "benchmark.parquet")
-    steps = OPERATORS | {name: partial(stage, spark, sf_dir=str(data_dir)) for name, stage in STAGES.items()}
+    steps = OPERATORS | {
+        name: partial(stage, spark, sf_dir=str(data_dir)) for name, stage in STAGES.items()
+    }
 
     def run(step, rows):
-        return step(frame(spark, rows).select("*", *(F.lit("mine").alias(n) for n in CLASHING))).toArrow()
+        return step(
+            frame(spark, rows).select("*", *(F.lit("mine").alias(n) for n in CLASHING))
+        ).toArrow()
 
     with ThreadPoolExecutor(4) as pool:
         running = {
-            (name, bool(rows)): pool.submit(run, step, rows) for name, step in steps.items() for rows in (ODD, [])
+            (name, bool(rows)): pool.submit(
+                run, step, rows
+            ) for name, step in steps.items() for rows in (ODD, [])
         }
     return lambda name, filled=True: running[name, filled].result()
 
 
 def values(table, doc_id, column):
-    return [value for key, value in zip(table["doc_id"].to_pylist(), table[column].to_pylist()) if key == doc_id]
+    return [
+        value
+        for key, value in zip(table["doc_id"].to_pylist(), table[column].to_pylist())
+        if key == doc_id
+    ]
 
 
 @pytest.mark.parametrize("name", [*OPERATORS, *STAGES])
@@ -103,7 +118,9 @@ def test_an_empty_table_gives_an_empty_result_with_the_same_columns(outcome, nam
     ],
     ids=list(OPERATORS),
 )
-def test_an_operator_gives_every_row_its_defined_result(outcome, name, column, of_null, of_empty, of_repeated):
+def test_an_operator_gives_every_row_its_defined_result(
+    outcome, name, column, of_null, of_empty, of_repeated
+):
     result = outcome(name)
     assert sorted(result["doc_id"].to_pylist(), key=str) == sorted((row[0] for row in ODD), key=str)
     assert len(set(result.column_names)) == result.num_columns

@@ -1,4 +1,4 @@
-"""The Kneser-Ney model against its textbook recursion, and the classifier against held-out labels."""
+"""The model against its textbook recursion, and the classifier against held-out labels."""
 
 import math
 from collections import Counter, defaultdict
@@ -31,7 +31,11 @@ def textbook_model(texts, order):
     def probability(gram):
         if not gram:
             return 1 / 256
-        siblings, discount, own = followers[gram[:-1]], discounts[len(gram)], counts[len(gram)][gram]
+        siblings, discount, own = (
+            followers[gram[:-1]],
+            discounts[len(gram)],
+            counts[len(gram)][gram],
+        )
         if not siblings:
             return probability(gram[1:])
         reserved = sum(discount[min(count, 3)] for count in siblings)
@@ -47,7 +51,10 @@ def test_discounts_follow_the_counts_of_counts():
 
 def test_perplexities_equal_the_recursion_and_probabilities_sum_to_one(spark):
     trusted = [prose(n, 60, language) for n in range(3) for language in ("en", "de")]
-    texts = [prose(10 + n, 40, language) for n in range(6) for language in ("en", "es")] + ["?", "😀 unseen"]
+    texts = [prose(10 + n, 40, language) for n in range(6) for language in ("en", "es")] + [
+        "?",
+        "😀 unseen",
+    ]
     model = kneser_ney.train(frame(spark, enumerate(trusted)), order=4)
     found = by_id(perplexities(frame(spark, enumerate(texts)), model, order=4, block_bytes=1000))
     probability = textbook_model(trusted, 4)

@@ -19,13 +19,25 @@ def test_counts_equal_plain_ones(spark):
     parts = [*"aab#é|😀\xa0\x1c  \n\n\t\r", "long" * 20]
     texts = ["".join(chooser.choices(parts, k=chooser.randrange(400))) for _ in range(100)]
     distinct = " ".join(f"w{n}" for n in range(25))
-    texts += [None, "a a a", "a a a a", "x\n \n \nx", f"{'a ' * 25}{distinct}", f"{'a ' * 26}{distinct}"]
+    texts += [
+        None,
+        "a a a",
+        "a a a a",
+        "x\n \n \nx",
+        f"{'a ' * 25}{distinct}",
+        f"{'a ' * 26}{distinct}",
+    ]
     for number, row in by_id(judge_by_rules(frame(spark, enumerate(texts)))).items():
         text = texts[number] or ""
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
         lines = [line for line in text.split("\n") if line.strip(" \t\r")]
         windows = Counter(zip(words, words[1:], words[2:]))
-        repeated = {at + n for at in range(len(words)) if windows[tuple(words[at : at + 3])] > 1 for n in range(3)}
+        repeated = {
+            at + n
+            for at in range(len(words))
+            if windows[tuple(words[at : at + 3])] > 1
+            for n in range(3)
+        }
         assert row == row | {
             "n_words": len(words),
             "word_chars": len("".join(words)),
@@ -51,7 +63,11 @@ def test_limits_follow_the_source_and_small_sources_borrow_their_languages(spark
 
     rows = [(n, prose(n, 80), "en", "books") for n in range(200)]
     rows += [(200 + n, marked(n), "en", "tags") for n in range(50)]
-    rows += [(301, marked(301), "en", "books"), (302, marked(302), "en", "rare"), (303, prose(303, 80), "en", None)]
+    rows += [
+        (301, marked(301), "en", "books"),
+        (302, marked(302), "en", "rare"),
+        (303, prose(303, 80), "en", None),
+    ]
     docs = frame(spark, rows)
     verdicts = judge_by_rules(docs)
     broken = {n: row["broken_rules"] for n, row in by_id(verdicts).items() if not row["kept"]}
@@ -60,6 +76,8 @@ def test_limits_follow_the_source_and_small_sources_borrow_their_languages(spark
 
 
 def test_verdicts_agree_with_the_samples_labels(spark, sample_dir):
-    labelled = quality_verdicts(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labelled = quality_verdicts(spark, sample_dir).join(
+        read_table(spark, sample_dir, "labels"), "doc_id"
+    )
     kept = labelled.where("NOT base_failed").toPandas().groupby("quality").kept.mean()
     assert kept[1] > 0.99 and kept[0] < 0.05

@@ -21,14 +21,34 @@ ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-
 
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
-    return train_secret_model(weak_labels(read_table(spark, sample_dir, "documents").where("doc_id % 2 = 0")))
+    return train_secret_model(
+        weak_labels(read_table(spark, sample_dir, "documents").where("doc_id % 2 = 0"))
+    )
 
 
 def test_rule_findings_equal_plain_matches_and_are_never_lost(spark, tmp_path):
     chooser = random.Random(1)
-    parts = ["token", "API_key", "ApiKey", "ſecret", "toKen", "=", "=", " : ", '"', " ", "é😀", "x-", "\n"]
+    parts = [
+        "token",
+        "API_key",
+        "ApiKey",
+        "ſecret",
+        "toKen",
+        "=",
+        "=",
+        " : ",
+        '"',
+        " ",
+        "é😀",
+        "x-",
+        "\n",
+    ]
     parts += ["AKIA", "TESTTEST", "0123456789ab", "0123456789ab", "f" * 23, "AKIA" + "Q" * 15]
-    texts = ["".join(chooser.choices(parts, k=40)) for _ in range(300)] + [None, "", "token=ab token=abcdef"]
+    texts = ["".join(chooser.choices(parts, k=40)) for _ in range(300)] + [
+        None,
+        "",
+        "token=ab token=abcdef",
+    ]
     pq.write_table(arrow(enumerate(texts)), tmp_path / "documents.parquet")
     for number, row in by_id(secret_spans(spark, str(tmp_path))).items():
         text = texts[number] or ""
@@ -37,7 +57,11 @@ def test_rule_findings_equal_plain_matches_and_are_never_lost(spark, tmp_path):
             "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
             "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
         }
-        ordered = sorted((a, place, f"{kind}:{a}:{b}") for place, kind in enumerate(spans) for a, b in spans[kind])
+        ordered = sorted(
+            (a, place, f"{kind}:{a}:{b}")
+            for place, kind in enumerate(spans)
+            for a, b in spans[kind]
+        )
         names = [name for *_, name in ordered]
         assert [row[f"n_{kind}"] for kind in spans] == [len(found) for found in spans.values()]
         assert row["base_sha256"] == sha256(",".join(names).encode()).hexdigest()
@@ -72,11 +96,18 @@ def test_the_network_finds_what_the_rules_miss_and_leaves_prose_alone(spark, sam
     def made_up(seed, size):
         return "".join(random.Random(seed).choices(string.ascii_letters + string.digits, k=size))
 
-    planted = [f"ghp_{made_up(1, 36)}", made_up(2, 700), f"pwd={made_up(3, 14)}", f"db://app:{made_up(4, 12)}@host"]
+    planted = [
+        f"ghp_{made_up(1, 36)}",
+        made_up(2, 700),
+        f"pwd={made_up(3, 14)}",
+        f"db://app:{made_up(4, 12)}@host",
+    ]
     redacted = ["[REDACTED]", "[REDACTED]", "pwd=[REDACTED]", "db://app:[REDACTED]@host"]
     texts = [f"{prose(n, 9, 'de')} {secret} {prose(n, 9)}" for n, secret in enumerate(planted)]
     for number, row in by_id(scan_secrets(frame(spark, enumerate(texts)), model)).items():
         assert row["redacted_text"] == texts[number].replace(planted[number], redacted[number])
         assert all(secret["probability"] > 0.5 for secret in row["secrets"])
-    held_out = scan_secrets(read_table(spark, sample_dir, "documents").where("doc_id % 2 = 1"), model)
+    held_out = scan_secrets(
+        read_table(spark, sample_dir, "documents").where("doc_id % 2 = 1"), model
+    )
     assert held_out.where("exists(secrets, s -> s.probability IS NOT NULL)").count() == 0

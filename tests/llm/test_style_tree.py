@@ -22,14 +22,43 @@ def alone(page):
     ("page", "text"),
     [
         ("<p>a&amp;b &lt;p&gt; &#x1F600;&eacute;\n\t c<b>d</b>e<br>f", "a&b <p> 😀é cde f"),
-        ("<title>t</title><script>x='</p>'</script><!-- <p>no --><P title='a>b'>1 < 2<style>p{}", "1 < 2"),
-        ("<ul><li>one<li>two</ul><p>three<h2>four</h2>five</div>", "one\n\ntwo\n\nthree\n\nfour\n\nfive"),
-        ("<p>in<span hidden>no</span><span class='ad'><span>no</span>no</span>line<button>no</button>", "inline"),
-        (f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>{BODY}<footer>no</footer>", f"Title\n\n{BODY}"),
-        (f"<form><div class='has-sidebar'><h1>Title</h1><p>{BODY}<div id=sideBar class=sidebar>no", f"Title\n\n{BODY}"),
-        (f"<article><p>short</article><section id='comments'><article><p>{BODY}</article></section>", "short"),
-        (f"<div><h1>Title</h1><div class=x><p>{BODY}<ul><li><a href=/>no</a></ul></div><div class=y><p>no", f"Title\n\n{BODY}"),
-        (f"<article><p>{BODY}<table><tr><td>1<td>2<tr><td>3</table><p>end</article>", f"{BODY}\n\n1\n\n2\n\n3\n\nend"),
+        (
+            "<title>t</title><script>x='</p>'</script><!-- <p>no --><P title='a>b'>1 < 2<style>p{}",
+            "1 < 2",
+        ),
+        (
+            "<ul><li>one<li>two</ul><p>three<h2>four</h2>five</div>",
+            "one\n\ntwo\n\nthree\n\nfour\n\nfive",
+        ),
+        (
+            "<p>in<span hidden>no</span><span class='ad'><span>no</span>no</span>line"
+            "<button>no</button>",
+            "inline",
+        ),
+        (
+            "<header><h1>Site</h1></header><article><header><h1>Title</h1></header>"
+            f"<p>{BODY}<footer>no</footer>",
+            f"Title\n\n{BODY}",
+        ),
+        (
+            f"<form><div class='has-sidebar'><h1>Title</h1><p>{BODY}"
+            "<div id=sideBar class=sidebar>no",
+            f"Title\n\n{BODY}",
+        ),
+        (
+            f"<article><p>short</article><section id='comments'><article><p>{BODY}"
+            "</article></section>",
+            "short",
+        ),
+        (
+            f"<div><h1>Title</h1><div class=x><p>{BODY}<ul><li><a href=/>no</a></ul></div>"
+            "<div class=y><p>no",
+            f"Title\n\n{BODY}",
+        ),
+        (
+            f"<article><p>{BODY}<table><tr><td>1<td>2<tr><td>3</table><p>end</article>",
+            f"{BODY}\n\n1\n\n2\n\n3\n\nend",
+        ),
         ("<nav>only a menu</nav><aside>and a box</aside>", ""),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
@@ -46,19 +75,26 @@ def test_the_site_reveals_a_template_that_markup_does_not(spark):
     def page(number):
         blocks = [f"<p>{block}</p>" for block in article(number)]
         blocks.insert(1, "<div class=q>Get our letter, every day of the week</div>")
-        return f"<div><p>{prose(7, 90)}</div><div>{''.join(blocks)}</div><div><p>{prose(number % 2, 70, 'de')}</div>"
+        above, below = prose(7, 90), prose(number % 2, 70, "de")
+        return f"<div><p>{above}</div><div>{''.join(blocks)}</div><div><p>{below}</div>"
 
     rows = [(n, f"https://Site.example/{n}", page(min(n, 12))) for n in range(60)]
     rows.append((99, "https://other.example/", page(1)))
     found = by_id(extract_main_text(frame(spark, rows, PAGES)), "page_id")
-    assert [found[n]["text"] for n in range(60)] == ["\n\n".join(article(min(n, 12))) for n in range(60)]
+    assert [found[n]["text"] for n in range(60)] == [
+        "\n\n".join(article(min(n, 12))) for n in range(60)
+    ]
     assert prose(7, 90) in found[99]["text"]
 
 
 def test_the_samples_articles_come_out_whole(spark, sample_dir):
     found = by_id(page_articles(spark, sample_dir), "page_id")
     for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page.pop("html"), re.S)[1])
-        blocks = (" ".join(html.unescape(re.sub("<[^>]*>", " ", block)).split()) for block in blocks)
+        blocks = re.split(
+            "</?(?:p|h1)>", re.search("<article>(.*)</article>", page.pop("html"), re.S)[1]
+        )
+        blocks = (
+            " ".join(html.unescape(re.sub("<[^>]*>", " ", block)).split()) for block in blocks
+        )
         text = "\n\n".join(filter(None, blocks))
         assert found[page["page_id"]] == page | {"text": text, "n_chars": len(text)}

@@ -16,20 +16,26 @@ from tillstone.llm.suffix_dedup import remove_repeats
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(
-    strategies.lists(strategies.lists(strategies.integers(1, 3), max_size=20), min_size=1, max_size=5),
+    strategies.lists(
+        strategies.lists(strategies.integers(1, 3), max_size=20), min_size=1, max_size=5
+    ),
     strategies.integers(1, 30),
 )
 def test_the_merge_orders_suffixes_and_measures_their_common_prefixes(shards, depth):
     symbols = np.array([symbol for shard in shards for symbol in (*shard, bwt.END)], np.uint64)
     sizes = np.array([len(shard) + 1 for shard in shards])
     merged = bwt.merge(bwt.transform(symbols, sizes), sizes, depth)
-    suffixes = sorted((shard[at:], n, at) for n, shard in enumerate(shards) for at in range(len(shard) + 1))
+    suffixes = sorted(
+        (shard[at:], n, at) for n, shard in enumerate(shards) for at in range(len(shard) + 1)
+    )
     common = [0, *(sum(os.path.commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:]))]
     assert np.minimum(merged.common, depth).tolist() == np.minimum(common, depth).tolist()
     whole = bwt.merge(bwt.transform(symbols, sizes), sizes, 100)
     assert whole.interleave.tolist() == [n for _, n, _ in suffixes]
     assert whole.remaining.tolist() == [sum(suffix) for suffix, _, _ in suffixes]
-    assert whole.transform.tolist() == [shards[n][at - 1] if at else bwt.END for _, n, at in suffixes]
+    assert whole.transform.tolist() == [
+        shards[n][at - 1] if at else bwt.END for _, n, at in suffixes
+    ]
 
 
 def awkward_texts(length):
@@ -45,8 +51,22 @@ def awkward_texts(length):
 
     texts = ["".join(piece() for _ in range(chooser.randint(1, 3))) for _ in range(150)]
     exact, inner = prose(50, length)[: 2 * length], prose(51, length // 5)
-    texts += [exact[:length], f"<{exact[:length]}>", exact[length + 1 :], f"<{exact[length + 1 :]}>"]
-    return [*texts, texts[0], "x" * length, "y" * (length + 1), "z" * 20 * length, f"{inner}|{inner}", "", None]
+    texts += [
+        exact[:length],
+        f"<{exact[:length]}>",
+        exact[length + 1 :],
+        f"<{exact[length + 1 :]}>",
+    ]
+    return [
+        *texts,
+        texts[0],
+        "x" * length,
+        "y" * (length + 1),
+        "z" * 20 * length,
+        f"{inner}|{inner}",
+        "",
+        None,
+    ]
 
 
 @pytest.mark.parametrize(("length", "merge_symbols"), [(400, 16_384), (400, 100), (48, 2_000)])
@@ -62,5 +82,7 @@ def test_exactly_the_bytes_of_repeated_windows_are_removed(spark, length, merge_
                 covered[at : at + length] = b"\1" * length
         spans = [(span["start"], span["end"]) for span in found[number]["removed"]]
         assert spans == [run.span() for run in re.finditer(b"\1+", covered)]
-        assert found[number]["kept_bytes"] == bytes(byte for byte, gone in zip(raw, covered) if not gone)
+        assert found[number]["kept_bytes"] == bytes(
+            byte for byte, gone in zip(raw, covered) if not gone
+        )
         assert (found[number]["n_bytes"], found[number]["n_removed"]) == (len(raw), sum(covered))

@@ -26,7 +26,7 @@ CHARACTER_START = byte_class(rb"[^\x80-\xBF]")
 
 @dataclass(frozen=True)
 class Spans:
-    """Byte ranges in order. Those of text ``i`` are numbers ``bounds[i]`` up to ``bounds[i + 1]``."""
+    """Byte ranges in order. Text ``i`` has numbers ``bounds[i]`` up to ``bounds[i + 1]``."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -96,7 +96,9 @@ class Texts:
         joined = np.zeros(len(inside) + 1, np.bool_)
         np.logical_and(inside[:-1], inside[1:], out=joined[1:-1])
         joined[self.bounds] = False
-        return self.spans(np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:]) + 1)
+        return self.spans(
+            np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:]) + 1
+        )
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> Spans:
         """Assign ordered, non-empty ranges to their texts."""
@@ -117,7 +119,9 @@ class Texts:
     def listed(self, spans: Spans) -> pa.Array:
         """Each text's ranges as a list of ``(start, end)``, counted from its own first byte."""
         base = self.bounds[spans.owners]
-        pairs = pa.StructArray.from_arrays([spans.starts - base, spans.ends - base], ["start", "end"])
+        pairs = pa.StructArray.from_arrays(
+            [spans.starts - base, spans.ends - base], ["start", "end"]
+        )
         return lists(pairs, spans.bounds)
 
     def hashes(self, spans: Spans) -> np.ndarray:

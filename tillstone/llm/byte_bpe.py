@@ -54,7 +54,10 @@ class Vocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self.ranks = ranks
-        self._words, self._word_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        self._words, self._word_ids = (
+            pa.array([], pa.large_binary()),
+            pa.array([], pa.list_(pa.int32())),
+        )
 
     @classmethod
     def read(cls, name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> Vocabulary:
@@ -104,7 +107,9 @@ class Vocabulary:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.raw)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         encoded = self._recall(words.dictionary).take(words.indices)
-        return lists(encoded.values, encoded.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)])
+        return lists(
+            encoded.values, encoded.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)]
+        )
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, which move to the front of a memory of bounded size."""

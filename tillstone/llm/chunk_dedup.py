@@ -58,7 +58,9 @@ def remove_repeated_chunks(docs: DataFrame, spacing: int = 64, min_run: int = 10
             "removed": texts.listed(removed),
         }
 
-    schema = f"text string, n_bytes long, n_chunks long, n_shared long, n_removed long, removed {SPANS}"
+    schema = (
+        f"text string, n_bytes long, n_chunks long, n_shared long, n_removed long, removed {SPANS}"
+    )
     return annotate(docs, cut_duplicates, schema, findings=store(_shared_chunks(docs, spacing)))
 
 
@@ -85,7 +87,11 @@ def _shared_chunks(docs: DataFrame, spacing: int) -> DataFrame:
         distinct = np.flatnonzero(first == np.arange(len(first)))
         rows = chunks.owners[distinct]
         numbers = distinct - chunks.bounds[rows]
-        return {**keys_of(batch, rows), "number": numbers, "digest": digests[distinct].view(np.int64)}
+        return {
+            **keys_of(batch, rows),
+            "number": numbers,
+            "digest": digests[distinct].view(np.int64),
+        }
 
     chunks = map_slices(keyed(docs), list_chunks, f"{KEY_SCHEMA}, number int, digest long")
     rank = f"coalesce(doc_id, {_LAST_ID})"

@@ -119,7 +119,9 @@ def batch_of(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([convert(columns[f.name], f.type) for f in schema], schema=schema)
 
 
-def slices(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Whole rows, in portions of about ``budget`` bytes of text."""
     for batch in batches:
         sizes = pa.repeat(64, len(batch)).to_numpy()

@@ -59,10 +59,15 @@ class _Shard:
 
     def search(self, texts: Texts, words: Spans) -> dict[int, dict]:
         """By row, the ranges of words that are hit, the items and the longest match."""
-        numbers, rows = self.vocabulary.get_indexer(texts.hashes(words).view(np.int64)), words.owners
+        numbers, rows = (
+            self.vocabulary.get_indexer(texts.hashes(words).view(np.int64)),
+            words.owners,
+        )
         # A word that no item has resets the automaton, so a short run between two holds no window.
         edges = np.append(np.flatnonzero(changes(numbers < 0, rows)), len(numbers))
-        useful = (numbers[edges[:-1]] >= 0) & (np.diff(edges) >= self.sizes.min(initial=self.window))
+        useful = (numbers[edges[:-1]] >= 0) & (
+            np.diff(edges) >= self.sizes.min(initial=self.window)
+        )
         occurrences: dict[int, list] = {}
         for start, end in zip(edges[:-1][useful].tolist(), edges[1:][useful].tolist()):
             row = int(rows[start])
@@ -151,7 +156,9 @@ def find_contamination(
     earlier = None
     if shards > 1:
         hits = stack(_hits_of(docs, broadcast(number)) for number in range(1, shards))
-        earlier = summarise(hits, *KEY, shards="collect_list(struct(hits, item_ids, longest_match))")
+        earlier = summarise(
+            hits, *KEY, shards="collect_list(struct(hits, item_ids, longest_match))"
+        )
     last = broadcast(0)
 
     def mark_passages(column, before=None):
@@ -162,7 +169,10 @@ def find_contamination(
                 found.setdefault(row, []).extend(joined["shards"])
         columns = _describe(column, words, found)
         n_hit = columns["n_hit"]
-        return {**columns, "contaminated": (n_hit > 0) & (100 * n_hit >= max_percent * words.counts)}
+        return {
+            **columns,
+            "contaminated": (n_hit > 0) & (100 * n_hit >= max_percent * words.counts),
+        }
 
     schema = f"""n_words long, n_hit long, item_ids array<string>, longest_match long,
         hit_spans {SPANS}, clean_text string, contaminated boolean"""

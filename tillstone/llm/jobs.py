@@ -25,7 +25,9 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     vocabulary = byte_bpe.Vocabulary.read(folder=tokenizer_dir)
@@ -51,11 +53,13 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = train_profiles(docs)
     of_docs = identify_languages(document_evidence(docs, profiles), profiles)
     of_pages = identify_languages(page_evidence(pages, profiles), profiles)
-    return of_docs.unionByName(of_pages, allowMissingColumns=True).select("doc_id", *of_pages.columns)
+    return of_docs.unionByName(of_pages, allowMissingColumns=True).select(
+        "doc_id", *of_pages.columns
+    )
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs).selectExpr(
         "doc_id",
@@ -88,7 +92,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the rules' share."""
+    """Each document's secrets as ``kind:start:end``, and a summary of the rules' share."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
 
     def joined(spans: str) -> str:

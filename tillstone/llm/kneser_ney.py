@@ -5,7 +5,7 @@ bytes under a leading 1 bit. The model is a table with one row per n-gram of eve
 
     P(last byte | context) = mass(n-gram) / total(context) + reserve(context) / total(context) * P'
 
-where ``P'`` is the same with the context's first byte dropped, and finally the uniform distribution.
+where ``P'`` is the same with the context's first byte dropped, and finally uniform.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def needed_rows(slices: Iterable[Texts], order: int) -> np.ndarray:
 def train(trusted: DataFrame, order: int = 5) -> DataFrame:
     """The model of all of a table's ``text``: ``gram``, ``mass``, ``total`` and ``reserve``.
 
-    The highest order counts occurrences. Lower ones count the different bytes seen before an n-gram.
+    The highest order counts occurrences. Lower ones count the different bytes before an n-gram.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
@@ -85,7 +85,9 @@ def train(trusted: DataFrame, order: int = 5) -> DataFrame:
         """stack(2, gram, n - discount, 0L, 0D, shiftright(gram, 8), 0D, n, discount)
         AS (gram, mass, total, reserve)"""
     )
-    return store(summarise(roles, "gram", mass="sum(mass)", total="sum(total)", reserve="sum(reserve)"))
+    return store(
+        summarise(roles, "gram", mass="sum(mass)", total="sum(total)", reserve="sum(reserve)")
+    )
 
 
 def _suffix(size: str) -> str:
@@ -105,7 +107,9 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[floa
 def _discount_table(counts: DataFrame, order: int) -> str:
     rare = counts.where("n <= 4").groupBy("size", "n").count().collect()
     seen = {(size, n): grams for size, n, grams in rare}
-    rows = (discounts(*(seen.get((size, n), 0) for n in (1, 2, 3, 4))) for size in range(1, order + 1))
+    rows = (
+        discounts(*(seen.get((size, n), 0) for n in (1, 2, 3, 4))) for size in range(1, order + 1)
+    )
     return "array({})".format(", ".join("array({}D, {}D, {}D)".format(*row) for row in rows))
 
 

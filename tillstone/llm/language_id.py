@@ -51,7 +51,7 @@ _LEVELS = ("suffix", "domain", "host")
 
 
 def document_evidence(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """Evidence of documents: ``lang`` is their declaration, and ``url`` or ``source`` their address."""
+    """Evidence of documents, which declare ``lang`` and have ``url`` or ``source`` as address."""
     rows = keyed(docs, "lang", "url", "source").selectExpr(
         *KEY, "text AS content", "lang AS declared", "coalesce(url, source) AS address"
     )
@@ -59,7 +59,7 @@ def document_evidence(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
 
 
 def page_evidence(pages: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """Evidence of web pages: the language that their markup declares, and their text without furniture."""
+    """Evidence of web pages: their declared language, and their text without furniture."""
 
     def read_pages(batch):
         bodies, declared = [], []
@@ -71,7 +71,10 @@ def page_evidence(pages: DataFrame, profiles: LanguageProfiles) -> DataFrame:
         return Texts.join(bodies), declared
 
     rows = pages.selectExpr(
-        "bigint(page_id) AS page_id", "string(html) AS content", "string(NULL) AS declared", "string(url) AS address"
+        "bigint(page_id) AS page_id",
+        "string(html) AS content",
+        "string(NULL) AS declared",
+        "string(url) AS address",
     )
     return _evidence(rows, profiles, read_pages)
 
@@ -83,16 +86,22 @@ def _evidence(rows: DataFrame, profiles: LanguageProfiles, read) -> DataFrame:
         texts, declared = read(batch)
         likelihoods, n_letters = shared.value.likelihoods(texts)
         bounds = np.arange(len(texts) + 1) * likelihoods.shape[1]
-        return {"declared": declared, "n_letters": n_letters, "likelihoods": lists(likelihoods.ravel(), bounds)}
+        return {
+            "declared": declared,
+            "n_letters": n_letters,
+            "likelihoods": lists(likelihoods.ravel(), bounds),
+        }
 
     added = StructType.fromDDL("n_letters long, likelihoods array<double>")
     scored = map_slices(rows, score_texts, StructType([*rows.drop("content").schema, *added]))
-    placed = derive(scored, declared=language_code("declared"), host=host_of("address")).drop("address")
+    placed = derive(
+        scored, declared=language_code("declared"), host=host_of("address")
+    ).drop("address")
     return derive(
         placed,
         domain=domain_of("host"),
         suffix=suffix_of("host"),
-        vote="int(array_position(likelihoods, array_max(likelihoods))) - 1",
+        vote=_likeliest("likelihoods"),
         # Decimals add up to the same in any order.
         weight="CAST(IF(n_letters > 0, array_max(likelihoods), 0) AS decimal(4, 3))",
     )
@@ -116,6 +125,10 @@ def _others(level: str) -> str:
     return f"coalesce({level}_votes.given[i] - IF(i = vote, weight, 0), 0)"
 
 
+def _likeliest(values: str) -> str:
+    return f"int(array_position({values}, array_max({values}))) - 1"
+
+
 def _normalised(values: str) -> str:
     return f"aggregate({values}, 0D, (s, v) -> s + v, s -> transform({values}, v -> v / s))"
 
@@ -139,7 +152,9 @@ def identify_languages(
     """
     evidence, size = store(evidence), len(profiles.languages)
     tallies = store(summarise(evidence, *_LEVELS, "declared", "vote", weight="sum(weight)"))
-    totals = summarise(tallies, "vote", all="sum(weight)", declaring="sum(IF(declared IS NULL, 0, weight))")
+    totals = summarise(
+        tallies, "vote", all="sum(weight)", declaring="sum(IF(declared IS NULL, 0, weight))"
+    )
     everywhere, declaring = np.zeros((2, size))
     for total in totals.collect():
         everywhere[total.vote], declaring[total.vote] = total.all, total.declaring
@@ -147,7 +162,9 @@ def identify_languages(
     for level in (*_LEVELS, "declared"):
         rows = _with_votes(rows, tallies, level)
 
-    countries = ", ".join(f"'{s}', '{code}'" for code, names in SUFFIX_LANGUAGES.items() for s in names.split())
+    countries = ", ".join(
+        f"'{s}', '{code}'" for code, names in SUFFIX_LANGUAGES.items() for s in names.split()
+    )
     rows = rows.withColumns(
         {
             "weight": F.col("weight").cast("double"),
@@ -171,11 +188,13 @@ def identify_languages(
     rows = derive(rows, posterior=_normalised("joint"))
     rows = derive(
         rows,
-        language=f"IF(n_letters > 0, names[array_position(posterior, array_max(posterior)) - 1], '{UNKNOWN}')",
+        language=f"IF(n_letters > 0, names[{_likeliest('posterior')}], '{UNKNOWN}')",
         confidence="IF(n_letters > 0, array_max(posterior), 0)",
         text_language="names[vote]",
     )
     accepted = F.col("language").isin(list(profiles.languages[1:] if wanted is None else wanted))
     ids = [name for name in (*KEY, "page_id") if name in evidence.columns]
     kept = accepted & (F.col("confidence") >= min_confidence)
-    return rows.select(*ids, "language", "confidence", "text_language", "declared", "host", kept.alias("kept"))
+    return rows.select(
+        *ids, "language", "confidence", "text_language", "declared", "host", kept.alias("kept")
+    )

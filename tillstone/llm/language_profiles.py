@@ -31,7 +31,7 @@ def language_code(tag: str) -> str:
 
 
 def _trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The feature of each byte of a letter, made with both its neighbours, and each text's bounds."""
+    """The feature of each byte of a letter, with both its neighbours, and each text's bounds."""
     spaced = Texts.join([text + b" " for text in texts])
     raw = b" " + spaced.raw.translate(_LETTERS) + b"   "
     letters = np.flatnonzero(np.frombuffer(raw, np.uint8)[1:] != 0x20)
@@ -42,13 +42,13 @@ def _trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """Log probabilities of the features per language. The first, ``und``, finds all equally likely."""
+    """Log probabilities of the features per language. The first, ``und``, is uniform."""
 
     languages: list[str]
     logs: np.ndarray
 
     def likelihoods(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, its likelihood in each language scaled to sum to 1, and its number of features."""
+        """Per text, its likelihood in each language scaled to sum to 1, and its feature count."""
         features, bounds = _trigrams(texts)
         logs = np.array([segment_sums(row[features], bounds, np.float64) for row in self.logs]).T
         # A byte is part of three trigrams, and must count only once against other evidence.
@@ -70,7 +70,9 @@ def train_profiles(labelled: DataFrame) -> LanguageProfiles:
             used = np.flatnonzero(seen)
             yield {"language": [language] * len(used), "feature": used, "n": seen[used]}
 
-    rows = labelled.selectExpr(f"{language_code('string(lang)')} AS language", "string(text) AS text").dropna()
+    rows = labelled.selectExpr(
+        f"{language_code('string(lang)')} AS language", "string(text) AS text"
+    ).dropna()
     partial = map_partitions(rows, count_trigrams, "language string, feature int, n long")
     counts = store(summarise(partial, "language", "feature", n="sum(n)"))
     _check_count(counts.select("language").distinct().count())

@@ -16,7 +16,10 @@ BLOCKS = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = "audio|button|canvas|iframe|noscript|object|script|select|style|svg|template|textarea|title|video"
+_UNSEEN = "|".join(
+    """audio button canvas iframe noscript object script select style svg template textarea title
+    video""".split()
+)
 # Open elements that a start tag ends, as their own end tags are optional.
 _ENDED_BY = {
     "li": {"li"},
@@ -69,7 +72,7 @@ class Block:
 
 @dataclass
 class Page:
-    """Elements and blocks in page order. Element 0 is the page itself; a parent precedes its children."""
+    """Elements and blocks in page order. Element 0 is the page itself."""
 
     elements: list[Element] = field(default_factory=lambda: [Element(-1, "body", "body", "")])
     blocks: list[Block] = field(default_factory=list)
@@ -117,7 +120,10 @@ class _Reader:
 
     def start(self, tag: str, source: str) -> None:
         self.end_block()
-        while (inner := self.page.elements[self.open[-1]].tag) == "p" or inner in _ENDED_BY.get(tag, ()):
+        while (
+            (inner := self.page.elements[self.open[-1]].tag) == "p"
+            or inner in _ENDED_BY.get(tag, ())
+        ):
             self.end(inner)
         self.page.elements.append(Element(self.open[-1], tag, *_look_and_hint(tag, source)))
         self.open.append(len(self.page.elements) - 1)
@@ -189,8 +195,14 @@ def furniture(page: Page) -> list[bool]:
     declared, in_article = [False], [False]
     for element, held, size in zip(elements[1:], landmarks[1:], chars[1:]):
         loosely = element.tag == "form" or element.tag not in FURNITURE_TAGS
-        wraps = "main" in held or {"article", "h1"} <= held or loosely and "h1" in held and 2 * size > chars[0]
+        wraps = (
+            "main" in held
+            or {"article", "h1"} <= held
+            or loosely and "h1" in held and 2 * size > chars[0]
+        )
         own_header = element.hint == "header" and in_article[element.parent]
-        declared.append(declared[element.parent] or bool(element.hint) and not (wraps or own_header))
+        declared.append(
+            declared[element.parent] or bool(element.hint) and not (wraps or own_header)
+        )
         in_article.append(in_article[element.parent] or element.tag in ("article", "main"))
     return declared

@@ -19,7 +19,7 @@ from tillstone.llm.arrays import NOT_SPACE, Texts, changes, mix
 def shingle_sets(texts: Texts, words_per_shingle: int) -> list[np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct shingles, with A-Z in lower case.
 
-    Words are split at ASCII white space. A text of fewer words is one shingle; one of none has none.
+    Words are split at ASCII white space. A text of fewer words, but some, is one shingle.
     """
     texts = texts.lowered()
     words = texts.runs(NOT_SPACE)
@@ -63,7 +63,9 @@ class TensoredBands:
         members = np.concatenate(sets).astype(np.uint32)
         starts = np.cumsum([0, *map(len, sets[:-1])])
         multipliers = mix(np.arange(self.halves * self.rows) + 1).astype(np.uint32) | 1
-        minhashes = np.array([np.minimum.reduceat(members * factor, starts) for factor in multipliers])
+        minhashes = np.array(
+            [np.minimum.reduceat(members * factor, starts) for factor in multipliers]
+        )
         keys = mix(np.arange(self.halves))[:, None]
         for row in minhashes.reshape(self.rows, self.halves, len(sets)):
             keys = mix(keys + row)
@@ -74,5 +76,7 @@ def table_keys(rows: DataFrame) -> DataFrame:
     """Replace each row's sorted ``halves`` by one row per pair of them, with its key ``bucket``."""
     others = [name for name in rows.columns if name != "halves"]
     firsts = rows.selectExpr("*", "posexplode(halves) AS (place, first)")
-    pairs = firsts.selectExpr(*others, "first", "explode(slice(halves, place + 2, size(halves))) AS second")
+    pairs = firsts.selectExpr(
+        *others, "first", "explode(slice(halves, place + 2, size(halves))) AS second"
+    )
     return pairs.selectExpr(*others, "xxhash64(first, second) AS bucket")

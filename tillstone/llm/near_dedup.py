@@ -41,7 +41,7 @@ _PRECEDENCE = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two documents are linked if their sets of shingles have a Jaccard similarity of ``percent``."""
+    """Two documents are linked if their shingles have a Jaccard similarity of ``percent``."""
 
     words_per_shingle: int = 5
     percent: int = 80
@@ -71,7 +71,9 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
             "halves": lists(halves.ravel(), offsets((sizes > 0) * bands.halves)),
         }
 
-    return map_slices(docs, sign_documents, f"{KEY_SCHEMA}, size long, digest binary, halves array<long>")
+    return map_slices(
+        docs, sign_documents, f"{KEY_SCHEMA}, size long, digest binary, halves array<long>"
+    )
 
 
 def _buckets(nodes: DataFrame) -> DataFrame:
@@ -89,7 +91,9 @@ def _buckets(nodes: DataFrame) -> DataFrame:
         halves="sort_array(collect_list(half))",
     )
     members = table_keys(store(sharing.where("size(halves) > 1")))
-    rosters = summarise(members, "bucket", n="count(*)", roster="bit_xor(xxhash64(node))", lowest="min(node)")
+    rosters = summarise(
+        members, "bucket", n="count(*)", roster="bit_xor(xxhash64(node))", lowest="min(node)"
+    )
     distinct = summarise(rosters.where("n > 1"), "lowest", "roster", bucket="min(bucket)")
     return members.join(distinct, "bucket", "left_semi")
 
@@ -106,12 +110,14 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         }
 
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    compared = map_slices(both, compare_sets, "a long, b long, common long, size_a long, size_b long")
+    compared = map_slices(
+        both, compare_sets, "a long, b long, common long, size_a long, size_b long"
+    )
     return compared.where(similarity.reached("common", "size_a", "size_b")).select("a", "b")
 
 
 def _unsettled(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Members of buckets that span components, if they could link with the bucket's smallest set."""
+    """Members of buckets that span components, if they could link with the smallest set there."""
     buckets = summarise(members, "bucket", mixed="min(root) < max(root)", smallest="min(size)")
     joined = lookup(members, buckets.where("mixed"), ["bucket"], "inner")
     return joined.where(similarity.reached("outside", "size", "smallest")).select(members.columns)
@@ -141,7 +147,9 @@ def _bound_overlaps(members: DataFrame, texts: DataFrame, similarity: Similarity
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of every ``node`` that is linked to a lower one."""
     members, remaining = store_counted(derive(_buckets(nodes), root="node", outside="size"))
-    samples = nodes.join(members, "node", "left_semi").select("first.doc_id", "first.text_hash", "node")
+    samples = nodes.join(members, "node", "left_semi").select(
+        "first.doc_id", "first.text_hash", "node"
+    )
     texts = with_findings(docs, samples, "sample", "inner").select("sample.node", "text")
     texts = store(texts.dropDuplicates(["node"]))
     roots, leaders_wanted = no_rows(docs.sparkSession, "node long, root long"), 1
@@ -149,7 +157,9 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
         members = derive(members, turn="struct(-centrality AS rank, node)")
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("turn"))
         leaders = members.withColumn("place", place).where(f"place <= {leaders_wanted}")
-        leaders = store(leaders.selectExpr("bucket", "struct(node, root, size, outside, turn) AS leader"))
+        leaders = store(
+            leaders.selectExpr("bucket", "struct(node, root, size, outside, turn) AS leader")
+        )
         possible = similarity.reached("least(outside, leader.outside)", "size", "leader.size")
         pairs = members.join(leaders, "bucket").where(
             f"leader.turn < turn AND leader.root != root AND {possible}"
@@ -159,7 +169,9 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
         if n_links:
             roots = connected_components(links.union(roots))
         led = members.join(leaders.select("bucket", "leader.node"), ["bucket", "node"], "left_anti")
-        led = derive(led.drop("root", "turn").join(roots, "node", "left"), root="coalesce(root, node)")
+        led = derive(
+            led.drop("root", "turn").join(roots, "node", "left"), root="coalesce(root, node)"
+        )
         members, remaining = store_counted(_unsettled(led, similarity))
         if remaining:
             bounded = store(_bound_overlaps(members, texts, similarity))
@@ -189,7 +201,10 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         halves="any_value(halves)",
     )
     nodes = store(derive(nodes, node="monotonically_increasing_id()"))
-    placed = derive(nodes.join(_components(docs, nodes, similarity), "node", "left"), root="coalesce(root, node)")
+    placed = derive(
+        nodes.join(_components(docs, nodes, similarity), "node", "left"),
+        root="coalesce(root, node)",
+    )
     placed = lookup(placed, summarise(placed, "root", winner="min(first)"), ["root"])
     return signed.join(placed.select("digest", "winner"), "digest", "left").selectExpr(
         "doc_id",
@@ -207,5 +222,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     place = unused_name(docs)
     copies = Window.partitionBy(document_key()).orderBy(F.xxhash64(F.struct("*").cast("string")))
-    distinct = docs.withColumn(place, F.row_number().over(copies)).where(F.col(place) == 1).drop(place)
+    distinct = docs.withColumn(place, F.row_number().over(copies)).where(
+        F.col(place) == 1
+    ).drop(place)
     return keep(distinct, store(near_duplicates(docs, similarity).where("kept")))

@@ -39,11 +39,15 @@ def _blocks(docs: DataFrame, sizes: DataFrame, block_bytes: int) -> DataFrame:
         docs.where("text != ''").join(counts, "language"),
         block="xxhash64(language, pmod(text_hash, blocks))",
     ).select("block", "language", "text_hash", "text")
-    packed = map_partitions(dealt, pack_texts, "block long, language string, text_hash long, packed binary")
+    packed = map_partitions(
+        dealt, pack_texts, "block long, language string, text_hash long, packed binary"
+    )
     return packed.repartition("block").dropDuplicates(["block", "text_hash"])
 
 
-def perplexities(docs: DataFrame, model: DataFrame, order: int = 5, block_bytes: int = 16 << 20) -> DataFrame:
+def perplexities(
+    docs: DataFrame, model: DataFrame, order: int = 5, block_bytes: int = 16 << 20
+) -> DataFrame:
     """Each document's ``language``, ``n_bytes`` and ``perplexity`` under a model of that order."""
     docs = derive(keyed(docs, "lang"), language="coalesce(lang, 'und')").drop("lang")
     sizes = store(derive(docs, n_bytes="bigint(coalesce(octet_length(text), 0))").drop("text"))
@@ -58,11 +62,15 @@ def perplexities(docs: DataFrame, model: DataFrame, order: int = 5, block_bytes:
 
     def score_block(block: pa.Table, counts: pa.Table) -> pa.Table:
         rows = kneser_ney.ModelRows(counts, order)
-        scores = pa.chunked_array([rows.perplexities(texts) for texts in texts_of(block)], pa.float64())
+        scores = pa.chunked_array(
+            [rows.perplexities(texts) for texts in texts_of(block)], pa.float64()
+        )
         return pa.table([block["language"], block["text_hash"], scores], schema=score_types)
 
     needs = blocks.groupBy("block").applyInArrow(list_needs, "block long, gram long")
-    narrow = model.selectExpr("gram", *(f"float({name}) AS {name}" for name in ("mass", "total", "reserve")))
+    narrow = model.selectExpr(
+        "gram", *(f"float({name}) AS {name}" for name in ("mass", "total", "reserve"))
+    )
     counts = needs.join(narrow, "gram").groupBy("block")
     scores = store(blocks.groupBy("block").cogroup(counts).applyInArrow(score_block, _SCORES))
     return sizes.join(scores, ["language", "text_hash"], "left")

@@ -94,7 +94,9 @@ def _count_repeated_words(texts: Texts, words: Spans) -> np.ndarray:
 def sketch_signals(measures: DataFrame) -> DataFrame:
     """A quantile sketch per ``lang``, ``source`` and ``signal``. Stack those of several runs."""
     pairs = ", ".join(f"'{name}', {_ratio(signal)}" for name, signal in SIGNALS.items())
-    values = measures.selectExpr("lang", "source", f"stack({len(SIGNALS)}, {pairs}) AS (signal, value)")
+    values = measures.selectExpr(
+        "lang", "source", f"stack({len(SIGNALS)}, {pairs}) AS (signal, value)"
+    )
     return quantile_sketch.sketch(values, "value", "lang", "source", "signal")
 
 
@@ -117,7 +119,9 @@ def adaptive_limits(sketches: DataFrame, fence: float = 3.0, min_documents: int
             F.struct(*keys, "signal").alias("level"),
             F.struct("lower", "upper", F.lit(basis).alias("basis")).alias(f"of_{basis}"),
         )
-        groups = groups.join(known, F.struct(*keys, "signal") == F.col("level"), "left").drop("level")
+        groups = groups.join(
+            known, F.struct(*keys, "signal") == F.col("level"), "left"
+        ).drop("level")
     floors = ", ".join(f"'{name}', {signal.min_spread}D" for name, signal in SIGNALS.items())
     two_sided = ", ".join(f"'{name}'" for name, signal in SIGNALS.items() if signal.bad_if_low)
     leeway = f"{fence}D * greatest(used.upper - used.lower, map({floors})[signal])"
@@ -134,7 +138,9 @@ def adaptive_limits(sketches: DataFrame, fence: float = 3.0, min_documents: int
 def apply_limits(measures: DataFrame, limits: DataFrame) -> DataFrame:
     """Add ``base_failed``, the ``broken_rules`` among the signals, and the verdict ``kept``."""
     entries = "map_from_entries(collect_list(struct(signal, struct(low, high))))"
-    by_group = store(summarise(derive(limits, peers="struct(lang, source)"), "peers", limits=entries))
+    by_group = store(
+        summarise(derive(limits, peers="struct(lang, source)"), "peers", limits=entries)
+    )
     joined = measures.join(by_group, F.struct("lang", "source") == F.col("peers"), "left")
     breaches = ", ".join(
         f"IF({_ratio(signal)} < limits['{name}'].low OR {_ratio(signal)} > limits['{name}'].high,"
@@ -143,7 +149,8 @@ def apply_limits(measures: DataFrame, limits: DataFrame) -> DataFrame:
     )
     judged = derive(
         joined,
-        base_failed=f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words",
+        base_failed=f"""n_words < {MIN_WORDS}
+            OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words""",
         broken_rules=f"array_compact(array({breaches}))",
     )
     return derive(judged, kept="NOT base_failed AND size(broken_rules) = 0").drop("peers", "limits")

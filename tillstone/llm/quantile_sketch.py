@@ -23,7 +23,9 @@ _STEP = 2 * math.log1p(ACCURACY)
 def sketch(rows: DataFrame, value: str, *keys: str) -> DataFrame:
     """One sketch per group of a column of numbers. Null and negative ones are left out."""
     bucket = f"int(round(log1p({value} / {UNIT}D) / {_STEP}D))"
-    return summarise(derive(rows.where(f"{value} >= 0"), bucket=bucket), *keys, "bucket", n="count(*)")
+    return summarise(
+        derive(rows.where(f"{value} >= 0"), bucket=bucket), *keys, "bucket", n="count(*)"
+    )
 
 
 def merge(sketches: DataFrame, *keys: str) -> DataFrame:

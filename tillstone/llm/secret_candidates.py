@@ -1,4 +1,4 @@
-"""Where a text may hold a secret: fixed patterns that always count, and candidates for a network."""
+"""Where a text may hold a secret: patterns that always count, and candidates for a network."""
 
 from __future__ import annotations
 
@@ -23,13 +23,19 @@ class Finding(NamedTuple):
         return self.start < other.end and other.start < self.end
 
     def in_context(self, text: str) -> Example:
-        before, after = text[max(0, self.start - BEFORE) : self.start], text[self.end : self.end + AFTER]
+        before, after = (
+            text[max(0, self.start - BEFORE) : self.start],
+            text[self.end : self.end + AFTER],
+        )
         return Example(self.kind, before, text[self.start : self.end], after)
 
 
 # Each pattern's last group is the secret, and the number beside it the fewest characters it needs.
 RULES = {
-    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    "assign": (
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        6,
+    ),
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
@@ -38,21 +44,25 @@ RULES = {
 CANDIDATES = {
     "opaque": (r"([A-Za-z0-9+/_][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2})", 16),
     "named": (
-        r"""(?i)(?:(?:auth|credentials?|key|pass(?:phrase|wd|word)?|pwd|secret|token)["']? *[:=]>? *["']?"""
-        r"""|(?:basic|bearer) )([!#-&(-+\--:<-~]{6,})""",
+        r"""(?i)(?:(?:auth|credentials?|key|pass(?:phrase|wd|word)?|pwd|secret|token)"""
+        r"""["']? *[:=]>? *["']?|(?:basic|bearer) )([!#-&(-+\--:<-~]{6,})""",
         6,
     ),
     "address": (r"://[^\s:/@]+:([^\s/@]{6,})@", 6),
 }
 
 
-def search(column: pa.Array, patterns: dict[str, tuple[str, int]]) -> Iterator[tuple[int, str, list[Finding]]]:
+def search(
+    column: pa.Array, patterns: dict[str, tuple[str, int]]
+) -> Iterator[tuple[int, str, list[Finding]]]:
     """Each row that has matches: its number, its text and the matches by start, then by kind.
 
     Those of one kind are the leftmost that do not overlap. Arrow's linear-time matcher first picks
     the rows in which a pattern occurs at all.
     """
-    occurs = [pc.match_substring_regex(column, pattern).to_pylist() for pattern, _ in patterns.values()]
+    occurs = [
+        pc.match_substring_regex(column, pattern).to_pylist() for pattern, _ in patterns.values()
+    ]
     for row, present in enumerate(zip(*occurs)):
         if any(present):
             text = column[row].as_buffer().to_pybytes().decode(errors="replace")

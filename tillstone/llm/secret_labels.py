@@ -44,10 +44,24 @@ HARMLESS_SHAPES = """{d16-20} {d4}-{d4}-{d4}-{d4} 20{d2}-0{d1}-1{d1}T1{d1}-{d2}-
     {w}_{w}_{w}_{w} {U}_{U}_{U} {w}-{w}-{w}-{d1-4} /{w}/{w}/{w}.{w} www.{w}{w}.com/{w}/{d3-6}
     {w}{d1}.{w}{w}.org {U}{d1}.{U}{U}.COM {w}{w}{w}.{d1-3} {U}{U}{U}.{d1-3}
     {w}{w}-{d1}.{d1-2}.{d1-2}.tar.gz""".split()
-PLACEHOLDER_SHAPES = "{w}{w} {W}{w} ${U}_{U} <{w}_{w}> {w}.{w}() ******** xxxxxxxx [REDACTED]".split()
+PLACEHOLDER_SHAPES = (
+    "{w}{w} {W}{w} ${U}_{U} <{w}_{w}> {w}.{w}() ******** xxxxxxxx [REDACTED]".split()
+)
 
 # What a value stands in, at the ellipsis.
-PLAIN_SETTINGS = ("…", "…", "…,", "….", '"…"', "(…)", "\n…\n", "{w}: …", '{w} = "…"', "{w}@…", "…@{w}")
+PLAIN_SETTINGS = (
+    "…",
+    "…",
+    "…,",
+    "….",
+    '"…"',
+    "(…)",
+    "\n…\n",
+    "{w}: …",
+    '{w} = "…"',
+    "{w}@…",
+    "…@{w}",
+)
 CREDENTIAL_SETTINGS = (
     *("auth=…", "Bearer …", "credentials: …", '"{w}_key": "…"', "pass: …", "passphrase = '…'"),
     *("password=…", "pwd=…;", "{U}_SECRET=…", "{w}://{w}:…@{w}.net"),
@@ -55,7 +69,8 @@ CREDENTIAL_SETTINGS = (
 
 # Words for the shapes where the corpus offers too few.
 FALLBACK_WORDS = """account and backup client config default example file for from handler image
-    index library manager number of output page request server string test the user value with""".split()
+    index library manager number of output page request server string test the user value
+    with""".split()
 
 _PLAIN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
@@ -72,15 +87,22 @@ def weak_labels(docs: DataFrame) -> DataFrame:
                 for finding in (finding for finding in found if finding.kind in CANDIDATES):
                     nearest = bisect_left(starts, finding.end)
                     confirmed = nearest > 0 and ruled[nearest - 1].overlaps(finding)
-                    if confirmed or finding.kind == "opaque" and _PLAIN.fullmatch(text, *finding[1:]):
+                    if (
+                        confirmed
+                        or finding.kind == "opaque" and _PLAIN.fullmatch(text, *finding[1:])
+                    ):
                         labelled.append((*finding.in_context(text), confirmed))
             if labelled:
                 yield dict(zip((*Example._fields, "is_secret"), zip(*labelled)))
 
-    return map_partitions(docs.selectExpr("string(text) AS text"), label_candidates, FINDINGS_SCHEMA)
+    return map_partitions(
+        docs.selectExpr("string(text) AS text"), label_candidates, FINDINGS_SCHEMA
+    )
 
 
-def generated_examples(real: list[Example], count: int, seed: int = 0) -> Iterator[tuple[Example, bool]]:
+def generated_examples(
+    real: list[Example], count: int, seed: int = 0
+) -> Iterator[tuple[Example, bool]]:
     """About ``count`` made-up candidates with their labels, in words taken from real ones."""
     random = Random(seed)
     prose = [word for example in real for word in example.before.split()[1:-1]] + FALLBACK_WORDS
@@ -107,8 +129,12 @@ def generated_examples(real: list[Example], count: int, seed: int = 0) -> Iterat
     for shapes, settings, is_secret in random.choices(cases, k=count):
         lead, trail = fill(settings).split("…")
         lead, value = " ".join([*random.choices(prose, k=random.randrange(6)), lead]), fill(shapes)
-        texts.append(" ".join([lead + value + trail, *random.choices(prose, k=random.randrange(3))]))
+        texts.append(
+            " ".join([lead + value + trail, *random.choices(prose, k=random.randrange(3))])
+        )
         planted.append((Finding("", len(lead), len(lead) + len(value)), is_secret))
     for row, text, found in search(pa.array(texts, pa.string()), CANDIDATES):
         value, is_secret = planted[row]
-        yield from ((finding.in_context(text), is_secret) for finding in found if finding.overlaps(value))
+        yield from (
+            (finding.in_context(text), is_secret) for finding in found if finding.overlaps(value)
+        )

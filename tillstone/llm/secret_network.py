@@ -62,7 +62,9 @@ class Network:
 
         embedding = random.normal(0, 0.2, (256, EMBEDDING))
         # Characters of one class start out alike, so that few examples go a long way.
-        for column, is_member in enumerate((str.islower, str.isupper, str.isdigit, "aeiouAEIOU".__contains__)):
+        for column, is_member in enumerate(
+            (str.islower, str.isupper, str.isdigit, "aeiouAEIOU".__contains__)
+        ):
             embedding[:, column] = [is_member(chr(code)) for code in range(256)]
         weights = {
             "embedding": embedding,
@@ -80,7 +82,9 @@ class Network:
         embedded = w["embedding"].take(codes, axis=0).reshape(len(codes), -1)
         patches = sliding_window_view(embedded, KERNEL * EMBEDDING, axis=1)[:, ::EMBEDDING]
         patches = patches.reshape(-1, KERNEL * EMBEDDING)
-        maps = np.maximum(patches @ w["filters"] + w["filter_bias"], 0).reshape(len(codes), -1, FILTERS)
+        maps = np.maximum(patches @ w["filters"] + w["filter_bias"], 0).reshape(
+            len(codes), -1, FILTERS
+        )
         filled = codes[:, KERNEL // 2 :][:, _ZONES[1]] > 0
         shares = (filled / np.maximum(filled.sum(axis=1, keepdims=True), 1)).astype(maps.dtype)
         mean = (shares[:, None] @ maps[:, _ZONES[1]])[:, 0]
@@ -101,15 +105,21 @@ class Network:
         d_mean, *d_maxima = np.split(d_hidden @ w["hidden"].T, 4, axis=1)
         d_maps = np.zeros_like(maps)
         for zone, d_maximum in zip(_ZONES, d_maxima):
-            np.put_along_axis(d_maps[:, zone], maps[:, zone].argmax(axis=1)[:, None], d_maximum[:, None], 1)
+            np.put_along_axis(
+                d_maps[:, zone], maps[:, zone].argmax(axis=1)[:, None], d_maximum[:, None], 1
+            )
         d_maps[:, _ZONES[1]] += shares[:, :, None] * d_mean[:, None]
         d_maps = (d_maps * (maps > 0)).reshape(-1, FILTERS)
         d_embedded = np.zeros((*codes.shape, EMBEDDING), maps.dtype)
         for step, taps in enumerate(w["filters"].reshape(KERNEL, EMBEDDING, FILTERS)):
-            d_embedded[:, step : step + maps.shape[1]] += (d_maps @ taps.T).reshape(len(codes), -1, EMBEDDING)
+            d_embedded[:, step : step + maps.shape[1]] += (d_maps @ taps.T).reshape(
+                len(codes), -1, EMBEDDING
+            )
         columns = d_embedded.reshape(-1, EMBEDDING).T
         return {
-            "embedding": np.stack([np.bincount(codes.ravel(), column, 256) for column in columns], axis=1),
+            "embedding": np.stack(
+                [np.bincount(codes.ravel(), column, 256) for column in columns], axis=1
+            ),
             "filters": patches.T @ d_maps,
             "filter_bias": d_maps.sum(axis=0),
             "hidden": pooled.T @ d_hidden,
@@ -118,7 +128,9 @@ class Network:
             "output_bias": d_logits.sum(keepdims=True),
         }
 
-    def fit(self, codes: np.ndarray, labels: np.ndarray, steps: int, random: np.random.Generator) -> None:
+    def fit(
+        self, codes: np.ndarray, labels: np.ndarray, steps: int, random: np.random.Generator
+    ) -> None:
         """Adam on random mini-batches, with a rate that falls to zero."""
         mean, square = dict.fromkeys(self.weights, 0.0), dict.fromkeys(self.weights, 0.0)
         for step in range(1, steps + 1):
@@ -169,11 +181,18 @@ class SecretModel:
 
     @classmethod
     def fit(
-        cls, examples: Sequence[Example], labels: np.ndarray, min_recall: float, steps: int, seed: int = 0
+        cls,
+        examples: Sequence[Example],
+        labels: np.ndarray,
+        min_recall: float,
+        steps: int,
+        seed: int = 0,
     ) -> SecretModel:
         """Train on three quarters of each class, and calibrate on the rest."""
         if min(labels.sum(), (~labels).sum()) < 2 or not 0 < min_recall <= 1:
-            raise ValueError("training needs two examples of each class, and a recall above 0 up to 1")
+            raise ValueError(
+                "training needs two examples of each class, and a recall above 0 up to 1"
+            )
         random = np.random.default_rng(seed)
         held = np.zeros(len(labels), np.bool_)
         for members in (np.flatnonzero(labels), np.flatnonzero(~labels)):
@@ -186,7 +205,9 @@ class SecretModel:
         scores, kinds = network.scores(tried), np.array([example.kind for example in tried])[secret]
         line = calibrate(scores, secret)
         chances = _sigmoid(np.polyval(line, scores[secret]))
-        by_kind = {str(kind): recall_threshold(chances[kinds == kind], min_recall) for kind in set(kinds)}
+        by_kind = {
+            str(kind): recall_threshold(chances[kinds == kind], min_recall) for kind in set(kinds)
+        }
         return cls(network, line, by_kind, recall_threshold(chances, min_recall))
 
     def probabilities(self, examples: Sequence[Example]) -> np.ndarray:

@@ -31,7 +31,7 @@ def train_secret_model(
     min_recall: float = 0.98,
     steps: int = 800,
 ) -> SecretModel:
-    """Fit the network on findings with ``kind``, ``before``, ``value``, ``after`` and ``is_secret``.
+    """Fit a model to rows of ``kind``, ``before``, ``value``, ``after`` and ``is_secret``.
 
     They may come from a review or from :func:`tillstone.llm.secret_labels.weak_labels`. At most
     ``max_examples`` distinct values are drawn by hash, half of each class, and about ``generated``
@@ -88,7 +88,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
     def find_secrets(column):
         matches = list(search(column.cast(pa.string()), RULES | CANDIDATES))
-        candidates = ((row, f, text) for row, text, found in matches for f in found if f.kind in CANDIDATES)
+        candidates = (
+            (row, f, text) for row, text, found in matches for f in found if f.kind in CANDIDATES
+        )
         accepted = {row: {} for row, _, _ in matches}
         for some in batched(candidates, 4096):
             chances = model.probabilities([finding.in_context(text) for _, finding, text in some])
@@ -100,7 +102,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
             secrets[row] = _spans(found, accepted[row])
             redacted += [_redacted(text, secrets[row])] if secrets[row] else []
         changed = pa.array(list(map(bool, secrets)))
-        texts = pc.replace_with_mask(column.cast(pa.string()), changed, pa.array(redacted, pa.string()))
+        texts = pc.replace_with_mask(
+            column.cast(pa.string()), changed, pa.array(redacted, pa.string())
+        )
         return {"secrets": secrets, "redacted_text": texts}
 
     entry = "struct<kind: string, start: long, end: long, probability: float>"

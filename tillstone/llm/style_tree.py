@@ -56,12 +56,14 @@ def _paths(page: Page, host: str | None) -> list[int]:
     paths, places = [_digest(host or "")], Counter()
     for element in page.elements[1:]:
         places[element.parent, element.look] += element.tag not in _PROSE
-        paths.append(_digest(f"{element.look} {places[element.parent, element.look]}", paths[element.parent]))
+        paths.append(
+            _digest(f"{element.look} {places[element.parent, element.look]}", paths[element.parent])
+        )
     return paths
 
 
 def _observations(page: Page, host: str) -> list[tuple[int, int, int, int]]:
-    """``(node, feature, chars, linked)`` for each distinct text, and with 0 chars for each style."""
+    """``(node, feature, chars, linked)`` per distinct text, and with 0 chars per style."""
     paths, children = _paths(page, host), defaultdict(list)
     for element in page.elements[1:]:
         children[paths[element.parent]].append(element.look)
@@ -74,12 +76,16 @@ def _observations(page: Page, host: str) -> list[tuple[int, int, int, int]]:
 
 
 def _pages(pages: DataFrame) -> DataFrame:
-    typed = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "string(html) AS html")
-    return derive(derive(typed, host=host_of("url")), page="struct(page_id, xxhash64(host, html) AS digest)")
+    typed = pages.selectExpr(
+        "bigint(page_id) AS page_id", "string(url) AS url", "string(html) AS html"
+    )
+    return derive(
+        derive(typed, host=host_of("url")), page="struct(page_id, xxhash64(host, html) AS digest)"
+    )
 
 
 def observe(pages: DataFrame) -> DataFrame:
-    """Per page of a known host, what is ``seen`` at its nodes, and a ``fingerprint`` of its body."""
+    """Per page of a known host, what is ``seen`` at its nodes, and its ``fingerprint``."""
     fields = ["node", "feature", "chars", "linked"]
 
     def observe_pages(batch):
@@ -95,7 +101,9 @@ def observe(pages: DataFrame) -> DataFrame:
         return {"fingerprint": fingerprints, "seen": lists(structs, offsets(list(map(len, seen))))}
 
     entry = ", ".join(f"{name}: long" for name in fields)
-    schema = f"page struct<page_id: long, digest: long>, fingerprint long, seen array<struct<{entry}>>"
+    schema = (
+        f"page struct<page_id: long, digest: long>, fingerprint long, seen array<struct<{entry}>>"
+    )
     return map_slices(_pages(pages).where("host IS NOT NULL"), observe_pages, schema)
 
 
@@ -106,7 +114,9 @@ def style_tree(observed: DataFrame) -> DataFrame:
     importance is one minus the mean of that. The presentation importance is the entropy of the
     node's styles to base ``m``. Copies of a page count once, or their article would look constant.
     """
-    distinct = summarise(observed, "fingerprint", seen="min_by(seen, page)").selectExpr("inline(seen)")
+    distinct = summarise(observed, "fingerprint", seen="min_by(seen, page)").selectExpr(
+        "inline(seen)"
+    )
     features = summarise(
         derive(distinct, is_style="chars = 0"),
         *("node", "is_style", "feature"),
@@ -144,7 +154,9 @@ class _Weighed:
                 self.chars[block.element] += len(block.text)
                 at_node[paths[block.element]] += len(block.text)
                 linked[paths[block.element]] += block.linked
-        self.nodes = [tree.get(p) or Node(1, 1, at_node[p], linked[p] / (at_node[p] or 1)) for p in paths]
+        self.nodes = [
+            tree.get(p) or Node(1, 1, at_node[p], linked[p] / (at_node[p] or 1)) for p in paths
+        ]
         # Lists of links differ from page to page too, but they lead elsewhere.
         self.content = [
             node.content * (1 if element.tag in markup.HEADINGS else 1 - node.link_share)
@@ -179,7 +191,7 @@ class _Weighed:
         return carried
 
     def important_blocks(self, trunk: set[int], threshold: float) -> list[Block]:
-        """What is left once unimportant branches are cut off the trunk. Its own text counts apart."""
+        """What is left once unimportant branches are cut off the trunk."""
         alive, elements = [True], self.page.elements
         for number, importance in enumerate(self.importances()[1:], 1):
             parent = elements[number].parent
@@ -211,16 +223,25 @@ def _article_parts(page: Page, trunk: list[int], carried: Counter) -> set[int]:
         sizeable = carried[number] >= SIZEABLE * carried[trunk[0]]
         twin = element.parent == main.parent and element.look == main.look
         if (
-            (element.parent in around and element.tag in _PROSE | {"table"} and number not in around)
+            (
+                element.parent in around
+                and element.tag in _PROSE | {"table"}
+                and number not in around
+            )
             or (twin and (sizeable or main.look not in ("div", "td")))
-            or (sizeable and in_article[number] and depths[number] < len(trunk) and number not in around)
+            or (
+                sizeable
+                and in_article[number]
+                and depths[number] < len(trunk)
+                and number not in around
+            )
         ):
             parts.add(number)
     return parts
 
 
 def main_text(page: Page, host: str | None, tree: dict[int, Node], threshold: float) -> str:
-    """Prune a page's unimportant branches, and join the rest from its headline to its article's end.
+    """Prune a page's unimportant branches, and join the rest from headline to article end.
 
     The *trunk* leads from the container that carries most information up to the page.
     """
@@ -256,7 +277,9 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     observed = store(observe(pages))
     own = observed.selectExpr("page", "explode(array_distinct(seen.node)) AS node")
     fetched = lookup(own, store(style_tree(observed)), ["node"], "inner")
-    nodes = store(summarise(fetched, "page", nodes=f"collect_set(struct(node, {', '.join(Node._fields)}))"))
+    nodes = store(
+        summarise(fetched, "page", nodes=f"collect_set(struct(node, {', '.join(Node._fields)}))")
+    )
 
     def pack_pages(batch):
         return {"packed": Texts.of(batch["html"]).packed()}
@@ -265,10 +288,18 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
         paths, *values = (part.to_pylist() for part in batch["nodes"].flatten().flatten())
         known = zip(paths, map(Node, *values))
         counts, texts = batch["nodes"].value_lengths().fill_null(0).to_pylist(), []
-        for html, host, count in zip(Texts.unpack(batch["packed"]), batch["host"].to_pylist(), counts):
+        for html, host, count in zip(
+            Texts.unpack(batch["packed"]), batch["host"].to_pylist(), counts
+        ):
             tree = dict(next(known) for _ in range(count))
-            texts.append(main_text(markup.parse(html.decode(errors="replace")), host, tree, threshold))
-        return {"page_id": pc.struct_field(batch["page"], "page_id"), "text": texts, "n_chars": list(map(len, texts))}
+            texts.append(
+                main_text(markup.parse(html.decode(errors="replace")), host, tree, threshold)
+            )
+        return {
+            "page_id": pc.struct_field(batch["page"], "page_id"),
+            "text": texts,
+            "n_chars": list(map(len, texts)),
+        }
 
     schema = "page struct<page_id: long, digest: long>, url string, host string, packed binary"
     joined = map_slices(_pages(pages), pack_pages, schema).join(nodes, "page", "left")

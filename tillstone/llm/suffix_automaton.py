@@ -12,7 +12,7 @@ class SuffixAutomaton:
     """The automaton of sequences of word numbers, and of the windows in them.
 
     A window is any ``window`` consecutive words of a sequence, or the whole of a shorter one. Each
-    window belongs to one state, and ``holders`` lists its sequences under that state and its length.
+    window belongs to one state, and ``holders`` lists its sequences under that state and size.
     """
 
     def __init__(self, sequences: Sequence[Sequence[int]], window: int):

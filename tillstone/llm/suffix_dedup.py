@@ -92,7 +92,9 @@ class _Shards:
         def reach(at, size):
             return np.searchsorted(self.cuts, np.minimum(starts[at] + size, text_end[at]))
 
-        cores = np.flatnonzero((starts + window.core <= text_end) & (texts.sizes >= window.length)[rows])
+        cores = np.flatnonzero(
+            (starts + window.core <= text_end) & (texts.sizes >= window.length)[rows]
+        )
         seeds = mix(np.append(sums[reach(slice(None), window.seed)], sums[-1]) - sums)
         seeds_end = np.searchsorted(self.cuts, starts[cores] + window.core - window.seed, "right")
         anchors = np.minimum.reduceat(seeds, np.column_stack([cores, seeds_end]).ravel())[::2]
@@ -122,8 +124,12 @@ def _shared_anchors(docs: DataFrame, window: _Window, merge_symbols: int) -> Dat
         sizes, uses = shards.end - shards.first, 1 + shards.repeats_itself
         return {**keys_of(batch, shards.row), "anchor": shards.anchor, "size": sizes, "uses": uses}
 
-    anchors = store(map_slices(docs, list_anchors, f"{KEY_SCHEMA}, anchor long, size int, uses int"))
-    totals = summarise(anchors, "anchor", n="sum(uses)", merges=f"ceil(sum(size) / {merge_symbols})")
+    anchors = store(
+        map_slices(docs, list_anchors, f"{KEY_SCHEMA}, anchor long, size int, uses int")
+    )
+    totals = summarise(
+        anchors, "anchor", n="sum(uses)", merges=f"ceil(sum(size) / {merge_symbols})"
+    )
     shared = lookup(anchors, totals.where("n > 1"), ["anchor"], "inner")
     return summarise(shared, *KEY, anchors="collect_set(struct(anchor, merges))")
 
@@ -149,7 +155,8 @@ def _transform_shards(docs: DataFrame, anchors: DataFrame, window: _Window) -> D
                     "bwt": shards.transforms(chosen),
                 }
 
-    schema = f"{KEY_SCHEMA}, anchor long, merges long, first_core int, last_core int, end int, bwt binary"
+    schema = f"""{KEY_SCHEMA}, anchor long, merges long,
+        first_core int, last_core int, end int, bwt binary"""
     return map_partitions(with_findings(docs, anchors, "found", "inner"), transform_shards, schema)
 
 
@@ -169,7 +176,9 @@ def _whole_merges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _read_intervals(shards: pa.RecordBatch, window: _Window) -> dict:
     """Merge shards, and return byte ranges that repeat and ranges of window starts to compare."""
     transforms = Texts.of(shards["bwt"])
-    merged = bwt.merge(np.frombuffer(transforms.raw, np.uint64), transforms.sizes // 8, window.length)
+    merged = bwt.merge(
+        np.frombuffer(transforms.raw, np.uint64), transforms.sizes // 8, window.length
+    )
     shard = merged.interleave
     first_core, last_core, end, divided = (
         shards[name].to_numpy(zero_copy_only=False)[shard]
@@ -211,7 +220,7 @@ def _joined(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _merge_shards(shards: DataFrame, window: _Window) -> DataFrame:
-    """Per document, the ``repeated`` byte ranges and the ranges of window starts left ``unsure``."""
+    """Per document, the ``repeated`` byte ranges and those of window starts left ``unsure``."""
 
     def merge_transforms(batches):
         return (_read_intervals(group, window) for group in _whole_merges(batches))
@@ -258,11 +267,20 @@ def _single_windows(docs: DataFrame, ranges: DataFrame, window: _Window) -> Data
         rows = np.searchsorted(texts.bounds, starts, "right") - 1
         digests = [xxhash.xxh3_128_digest(view[at : at + window.length]) for at in starts.tolist()]
         high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-        return {**keys_of(batch, rows), "start": starts - texts.bounds[rows], "high": high, "low": low}
+        return {
+            **keys_of(batch, rows),
+            "start": starts - texts.bounds[rows],
+            "high": high,
+            "low": low,
+        }
 
-    unsure = with_findings(docs, ranges.where("size(unsure) > 0").drop("repeated"), "found", "inner")
+    unsure = with_findings(
+        docs, ranges.where("size(unsure) > 0").drop("repeated"), "found", "inner"
+    )
     windows = map_slices(unsure, digest_windows, f"{KEY_SCHEMA}, start int, high long, low long")
-    counted = summarise(windows, "high", "low", n="count(*)", **{c: f"min({c})" for c in (*KEY, "start")})
+    counted = summarise(
+        windows, "high", "low", n="count(*)", **{c: f"min({c})" for c in (*KEY, "start")}
+    )
     return summarise(counted.where("n = 1"), *KEY, single="collect_list(start)")
 
 
