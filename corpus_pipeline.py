@@ -53,9 +53,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
     vocabulary = byte_bpe.Vocabulary.read()
-    encoded = byte_bpe.encode(docs.select("doc_id", "text"), vocabulary, with_offsets=False, round_trip=True)
+    encoded = byte_bpe.encode(
+        docs.select("doc_id", "text"), vocabulary, with_offsets=False, round_trip=True
+    )
     return encoded.selectExpr(
-        "doc_id", "n_tokens", "token_ids", "decoded_bytes = binary(coalesce(text, '')) AS round_trip_ok"
+        *("doc_id", "n_tokens", "token_ids"),
+        "decoded_bytes = binary(coalesce(text, '')) AS round_trip_ok",
     )
 
 
@@ -66,11 +69,16 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _rewritten(rows: DataFrame, new_text: str) -> DataFrame:
     """Unwrap documents with a new text, and with its length where it differs from the old one."""
-    document, fields = F.col("document").withField("text", F.col(new_text)), rows.schema["document"].dataType
+    document, fields = (
+        F.col("document").withField("text", F.col(new_text)),
+        rows.schema["document"].dataType,
+    )
     if "n_chars" in fields.names:
         length = F.length(new_text).cast(fields["n_chars"].dataType)
         changed = F.col(new_text) != F.col("text")
-        document = document.withField("n_chars", F.when(changed, length).otherwise(F.col("document.n_chars")))
+        document = document.withField(
+            "n_chars", F.when(changed, length).otherwise(F.col("document.n_chars"))
+        )
     return rows.select(document.alias("document")).select("document.*")
 
 
