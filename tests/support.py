@@ -117,7 +117,11 @@ def canonical_json(text):
     """One spelling of a JSON value, in which numbers keep every digit that they have."""
     exact = Context(prec=MAX_PREC)
     parsed = json.loads(text, parse_int=Decimal, parse_float=Decimal)
-    return json.dumps(parsed, sort_keys=True, default=lambda number: {"#": str(exact.normalize(exact.plus(number)))})
+    return json.dumps(
+        parsed,
+        sort_keys=True,
+        default=lambda number: {"#": str(exact.normalize(exact.plus(number)))},
+    )
 
 
 def _comparable(column, value):

@@ -45,7 +45,9 @@ def test_marts_skip_payloads_and_force_no_broadcast(spark, odd_dir, settings, ca
         (landing.payload_schema_drift, 6, 0),
     ],
 )
-def test_the_optimizer_does_not_repeat_the_parsing(spark, odd_dir, capsys, job, documents, streamed):
+def test_the_optimizer_does_not_repeat_the_parsing(
+    spark, odd_dir, capsys, job, documents, streamed
+):
     plan = plan_of(job(spark, odd_dir), capsys)
     assert (plan.count("parseJson"), plan.count("from_json")) == (documents, streamed)
 
@@ -91,7 +93,9 @@ def test_lines_are_never_joined_on_their_number_alone(spark, odd_dir, settings,
 
 def test_a_pass_of_the_affinity_solver_forms_no_pairs(spark, odd_dir, capsys):
     shop = Shop(spark, odd_dir)
-    inflows = Network(Baskets(shop.lines, 1)).inflows(shop.products.selectExpr("product_id", "1D AS value"))
+    inflows = Network(Baskets(shop.lines, 1)).inflows(
+        shop.products.selectExpr("product_id", "1D AS value")
+    )
     assert "Generate" not in plan_of(inflows, capsys)
     assert inflows.count() <= shop.lines.count()
 
@@ -101,7 +105,9 @@ def test_a_buyers_products_meet_in_tiles(spark, odd_dir, capsys):
     assert re.search(r"hashpartitioning\(user_id\S+ small_tile\S+ large_tile", plan)
 
 
-def test_the_best_seller_is_split_when_the_catalog_is_too_large_to_broadcast(spark, tmp_path, settings):
+def test_the_best_seller_is_split_when_the_catalog_is_too_large_to_broadcast(
+    spark, tmp_path, settings
+):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -116,4 +122,6 @@ def test_the_best_seller_is_split_when_the_catalog_is_too_large_to_broadcast(spa
     land(data_dir, "raw_cart_items", lines_of({n: [1, 1, 1, n % 50] for n in range(10_000)}))
     sales = Models(Shop(spark, data_dir)).fct_sales
     assert len(sales.collect()) == 40_000
-    assert re.search(r"skew=true\) \[product_id", sales._jdf.queryExecution().executedPlan().toString())
+    assert re.search(
+        r"skew=true\) \[product_id", sales._jdf.queryExecution().executedPlan().toString()
+    )

@@ -102,15 +102,20 @@ def test_only_one_whole_json_object_is_readable(spark, tmp_path):
 
 
 def test_payloads_keep_every_digit(spark, tmp_path):
-    numbers = f"12345678901234567.89, 1.00499999999999999999, 1e400, -1.2345678901234567891E-5, 0.{'3' * 50}"
+    numbers = "12345678901234567.89, 1.00499999999999999999, 1e400, -1.2345678901234567891E-5"
+    numbers += f", 0.{'3' * 50}"
     record = f'{{"id": 1e0, "n": [{numbers}, {"9" * 45}, true], "text": "a\\"1e400", "1e5": "2e5"}}'
-    landed = page("products", 1, 1, 0, []) | {"body": f'{{"products": [{record}, "text", 1e999, null]}}'}
+    landed = page("products", 1, 1, 0, []) | {
+        "body": f'{{"products": [{record}, "text", 1e999, null]}}'
+    }
     data_dir = write_shop(
         tmp_path,
         product_pages=[landed, page("products", 2, 1, 100, [])],
         user_snapshots=[snapshot(1, [], 0) | {"body": f'{{"users": [{record}]}}'}],
     )
-    elements = [(n, canonical_json(text)) for n, text in enumerate([record, '"text"', "1e999", "null"])]
+    elements = [
+        (n, canonical_json(text)) for n, text in enumerate([record, '"text"', "1e999", "null"])
+    ]
     assert rows(paged_source_scan(spark, data_dir), "pos", "raw_json") == elements
     assert rows(normalize_products(spark, data_dir), "pos", "raw_json") == elements[:1]
     assert rows(redact_fields(spark, data_dir), "user_id", "raw_json") == [(1, elements[0][1])]

@@ -19,7 +19,10 @@ class Killed(BaseException):
 def contents(warehouse):
     tables = {table: warehouse.read(table) for table in warehouse.tables()}
     log = Shop(warehouse.spark, warehouse.folder.location).table(AUDIT_LOG, missing_ok=True)
-    return {name: rows(table.drop("log_id", "record")) for name, table in (tables | {LOG_TABLE: log}).items()}
+    return {
+        name: rows(table.drop("log_id", "record"))
+        for name, table in (tables | {LOG_TABLE: log}).items()
+    }
 
 
 @pytest.fixture(scope="module")

@@ -111,12 +111,18 @@ def test_the_fact_catches_up_with_carts_that_another_job_loaded(run, data_dir):
     assert rows(run(incremental_fct_sales), "product_id", "change_type") == [(11, "insert")]
 
 
-def test_a_refresh_logs_each_load_once_and_repoints_the_catalog(spark, run, data_dir, warehouse_dir):
+def test_a_refresh_logs_each_load_once_and_repoints_the_catalog(
+    spark, run, data_dir, warehouse_dir
+):
     land(data_dir, "product_pages", product_pull(1, title="First"))
     land(data_dir, "user_pages", [page("users", 1, 1, 0, [{"id": 1}], 1)])
     land(data_dir, "user_snapshots", [snapshot(1, [{"id": 2}, {"id": 3}], 2)])
     run(full_refresh)
-    land(data_dir, "product_pages", [page("products", 15, 1, 700, []), *product_pull(2, title="Second")])
+    land(
+        data_dir,
+        "product_pages",
+        [page("products", 15, 1, 700, []), *product_pull(2, title="Second")],
+    )
     land(data_dir, "cart_pages", cart_pull(1, 1, 1))
     run(full_refresh)
     assert rows(run(ingestion_log), "target_table", "load_id", "rows_loaded") == [
@@ -126,7 +132,9 @@ def test_a_refresh_logs_each_load_once_and_repoints_the_catalog(spark, run, data
         ("raw.raw_products", 2, 1),
         ("raw.raw_users", 1, 2),
     ]
-    assert load_health(spark, warehouse_dir).where("target_table = 'raw.raw_products'").first().runs == 2
+    assert load_health(spark, warehouse_dir).where(
+        "target_table = 'raw.raw_products'"
+    ).first().runs == 2
     later, models = spark.newSession(), Models(run(Shop))
     assert rows(later.table("staging.stg_products"), "product_title") == [("Second",)]
     for model, layer in LAYER_OF.items():

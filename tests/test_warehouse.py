@@ -42,10 +42,15 @@ def test_merges_and_appends_survive_compaction(spark, warehouse, monkeypatch):
     warehouse.replace("layer.keyed", spark.sql("VALUES (1, 0), (3, 0) AS t(id, value)"))
     for value in (4, 9, 2, 7):
         change = spark.sql(f"SELECT explode(array(1, {value})) AS id, {value} AS value, 5 AS _note")
-        warehouse.publish(append={"layer.log": change}, merge={"layer.keyed": Output(change, keys=("id",))})
+        warehouse.publish(
+            append={"layer.log": change}, merge={"layer.keyed": Output(change, keys=("id",))}
+        )
     assert rows(warehouse.read("layer.keyed")) == [(1, 7), (2, 2), (3, 0), (4, 4), (7, 7), (9, 9)]
     wanted = spark.sql("VALUES 1, 3, 5 AS t(id)")
-    assert rows(warehouse.read("layer.keyed", only=wanted, hidden=True)) == [(1, 7, 5), (3, 0, None)]
+    assert rows(warehouse.read("layer.keyed", only=wanted, hidden=True)) == [
+        (1, 7, 5),
+        (3, 0, None),
+    ]
     assert warehouse.read("layer.log").count() == 8
     assert all(len(written.folders) <= 3 for written in warehouse.tables().values())
     assert rows(warehouse.replace("layer.keyed", spark.range(1))) == [(0,)]
@@ -53,7 +58,9 @@ def test_merges_and_appends_survive_compaction(spark, warehouse, monkeypatch):
 
 def test_old_rows_are_not_rewritten_again_and_again(spark, warehouse, warehouse_dir):
     def numbers(start, end):
-        return Output(spark.range(start, end, 1, 1).selectExpr("id", "xxhash64(id) AS noise"), keys=("id",))
+        return Output(
+            spark.range(start, end, 1, 1).selectExpr("id", "xxhash64(id) AS noise"), keys=("id",)
+        )
 
     warehouse.publish(merge={"layer.keyed": numbers(-200_000, 0)})
     (base,) = warehouse.tables()["layer.keyed"].folders

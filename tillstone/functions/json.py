@@ -57,8 +57,12 @@ def exact_text(value: str, drop_keys: Sequence[str] = ()) -> str:
     texts = [f"to_json({value})", "'null'"]
     if drop_keys:
         dropped = ", ".join(map(literal, drop_keys))
-        texts.insert(0, f"to_json(map_filter({entries(value)}, (name, _) -> name NOT IN ({dropped})))")
-    return f"""regexp_replace(coalesce({", ".join(texts)}), '"{_MARK}([-+.0-9eE]+){_MARK}"', '$1')"""
+        texts.insert(
+            0, f"to_json(map_filter({entries(value)}, (name, _) -> name NOT IN ({dropped})))"
+        )
+    return (
+        f"""regexp_replace(coalesce({", ".join(texts)}), '"{_MARK}([-+.0-9eE]+){_MARK}"', '$1')"""
+    )
 
 
 def member(document: str, key: str, as_type: str) -> str:

@@ -1,4 +1,4 @@
-"""The append-only audit log: one row per load and target table, and another if its outcome changes."""
+"""The append-only audit log: a row per load and target table, and one per new outcome."""
 
 from __future__ import annotations
 
@@ -77,7 +77,9 @@ def write_log_rows(shop: Shop, rows: DataFrame) -> Written:
         shop.spark, lambda: _start_log(shop, stored), lambda: _highest_id(shop, stored)
     )
     lanes, lane = len(SOURCES) + 1, f"array_position(array{SOURCES}, source_name)"
-    log_id = f"({highest // lanes + 1}L + monotonically_increasing_id()) * {lanes} + {lane} AS log_id"
+    log_id = (
+        f"({highest // lanes + 1}L + monotonically_increasing_id()) * {lanes} + {lane} AS log_id"
+    )
     return shop.warehouse.write(
         LOG_TABLE, rows.selectExpr(log_id, *OUTCOME, "error_message", "load_kind", "load_id")
     )
@@ -131,7 +133,10 @@ def ingestion_log(
     kinds = {PRODUCT_FEED: PULL, CART_FEED: PULL, USER_FEED: SNAPSHOT}
     append_to_log(shop, stack(map(audit_rows, outcomes, kinds, kinds.values())))
     own = " OR ".join(
-        f"source_name = '{feed.source_name}' AND load_kind = '{kind}'" for feed, kind in kinds.items()
+        f"source_name = '{feed.source_name}' AND load_kind = '{kind}'"
+        for feed, kind in kinds.items()
+    )
+    logged = latest_per_key(
+        shop.audit_log.where(f"load_id IS NOT NULL AND ({own})"), LOAD, ["log_id"]
     )
-    logged = latest_per_key(shop.audit_log.where(f"load_id IS NOT NULL AND ({own})"), LOAD, ["log_id"])
     return logged.select("load_id", "log_id", *OUTCOME, "error_message")

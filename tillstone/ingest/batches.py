@@ -106,7 +106,9 @@ def open_snapshots(snapshots: DataFrame) -> DataFrame:
 def snapshot_elements(snapshots: DataFrame, *keep: str) -> DataFrame:
     """A row per ``element`` and its ``pos``, dealt out to all tasks, and one per empty snapshot."""
     opened = open_snapshots(snapshots)
-    return opened.selectExpr(*keep, "posexplode_outer(elements) AS (pos, element)").hint("rebalance")
+    return opened.selectExpr(*keep, "posexplode_outer(elements) AS (pos, element)").hint(
+        "rebalance"
+    )
 
 
 def validate_snapshots(snapshots: DataFrame) -> Batch:
@@ -115,7 +117,9 @@ def validate_snapshots(snapshots: DataFrame) -> Batch:
         snapshots, "snapshot_id AS load_id", "landed_at", "declared_count", "actual_count"
     )
     texts = derive(
-        users, page_skip="0", fetch_id="load_id", raw_json=json.exact_text("element", USER_FEED.secrets)
+        users, page_skip="0", fetch_id="load_id", raw_json=json.exact_text(
+            "element", USER_FEED.secrets
+        )
     )
     return validate_users(texts, SNAPSHOT)
 
@@ -127,7 +131,9 @@ def validate_users(users: DataFrame, kind: str) -> Batch:
     without records has one row, with no ``pos``.
     """
     load = ("load_id", "landed_at", "declared_count", "actual_count")
-    sources = derive(users, source=f"try_cast(parse_json(raw_json) AS {records.source_type(USER_FEED)})")
+    sources = derive(
+        users, source=f"try_cast(parse_json(raw_json) AS {records.source_type(USER_FEED)})"
+    )
     shaped = materialize(
         derive(sources, user=records.shaped_record(USER_FEED, "source", "raw_json")).selectExpr(
             *dict.fromkeys([*load, *PLACE]),

@@ -46,7 +46,9 @@ def close(documents: DataFrame) -> DataFrame:
 def record_texts(array_key: str, drop_keys: tuple[str, ...] = ()) -> str:
     """The JSON text of every element of the document's record array, less some top-level keys."""
     body = json.protect_numbers("IF(document IS NULL, NULL, body)")
-    return f"transform({json.elements(body, array_key)}, one -> {json.exact_text('one', drop_keys)})"
+    return (
+        f"transform({json.elements(body, array_key)}, one -> {json.exact_text('one', drop_keys)})"
+    )
 
 
 def record_ids(array_key: str) -> str:

@@ -41,7 +41,9 @@ def product_recommendations(
     lines = materialize(lines.select("cart_id", "line_number", "user_id", "product_id"))
     bought = lines.select("user_id", "product_id").distinct()
     rules, popular = side_by_side(
-        spark, lambda: _rules(lines, min_rule_carts, min_confidence), lambda: _popular(bought, count)
+        spark, lambda: _rules(lines, min_rule_carts, min_confidence), lambda: _popular(
+            bought, count
+        )
     )
 
     suggested = bought.withColumnRenamed("product_id", "cause").join(rules, "cause")

@@ -79,7 +79,9 @@ def _candidates(lists: DataFrame, part: int, whole: int) -> DataFrame:
     def side(rows: DataFrame, name: str, other: str) -> DataFrame:
         own = {f"{name}_{column}": column for column in ("size", "signature", "left")}
         own |= {name: "product_id", f"{name}_tile": "pmod(xxhash64(product_id), tiles)"}
-        copies = derive(rows, **own).selectExpr("user_id", *own, f"explode(sequence(0, tiles - 1)) AS {other}_tile")
+        copies = derive(rows, **own).selectExpr(
+            "user_id", *own, f"explode(sequence(0, tiles - 1)) AS {other}_tile"
+        )
         return copies.repartition(tasks, *tile)
 
     small = side(fronts.where(f"left * {whole} >= size * {2 * part}"), "small", "large")

@@ -47,7 +47,8 @@ def enriched_lines_sql(lines: str, products: str, carts: str, users: str, as_wri
         # If they do not, a share of the cart's id spreads each number's lines over many tasks.
         customers = f"""(
             SELECT *, explode(sequence(0L, {NUMBER_SHARES - 1})) AS share, NULL AS has_cart
-            FROM {located} SEMI JOIN (SELECT DISTINCT line_number FROM {lines}) ON customer_id = line_number
+            FROM {located} SEMI JOIN (SELECT DISTINCT line_number FROM {lines})
+                ON customer_id = line_number
         ) ON customer_id = line_number AND share = pmod(xxhash64(cart_id), {NUMBER_SHARES})"""
     else:
         customers = f"""(

@@ -32,7 +32,7 @@ LAYER_OF = {model: layer for layer, models in LAYERS.items() for model in models
 
 
 def view_definitions(raw: str, staged: str, as_written: bool = False) -> dict[str, dict[str, str]]:
-    """By layer, the SQL of the models that are views, over the schemas of the raw and staged tables."""
+    """By layer, the SQL of the models that are views, over the raw and staging schemas."""
     products, users, carts, lines = (f"{staged}.{model}" for model in LAYERS["staging"])
     enriched = intermediate.enriched_lines_sql(lines, products, carts, users, as_written)
     definitions = {

@@ -10,7 +10,10 @@ from tillstone.schemas import CARTS, LINES, PRODUCTS, USERS, RawTable
 # What staging puts in place of a raw column. None drops it.
 _REPLACED = {
     PRODUCTS: {"title": "title AS product_title"},
-    USERS: {"last_name": f"{full_name('first_name', 'last_name')} AS full_name", "address_line": None},
+    USERS: {
+        "last_name": f"{full_name('first_name', 'last_name')} AS full_name",
+        "address_line": None,
+    },
 }
 
 

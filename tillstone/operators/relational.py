@@ -70,8 +70,13 @@ def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     which makes at most 1,400 of them before the nearest ones are joined.
     """
     key = wanted.columns[0]
-    scaled = derive(wanted.dropna(subset=key), scale=f"floor(16 * signum({key}) * log1p(abs(double({key}))))")
-    ranges = sorted(row[1:] for row in summarise(scaled, "scale", low=f"min({key})", high=f"max({key})").collect())
+    scaled = derive(
+        wanted.dropna(subset=key), scale=f"floor(16 * signum({key}) * log1p(abs(double({key}))))"
+    )
+    ranges = sorted(
+        row[1:]
+        for row in summarise(scaled, "scale", low=f"min({key})", high=f"max({key})").collect()
+    )
     if not ranges:
         return rows.limit(0)
     gaps = sorted(((a[1], b[0]) for a, b in pairwise(ranges)), key=lambda gap: gap[0] - gap[1])

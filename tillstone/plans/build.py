@@ -24,7 +24,7 @@ DISCOUNTED_COLUMNS = ("discounted_total", "discounted_revenue")
 def build_models(
     shop: Shop, as_written: bool = False, catalog_prefix: str | None = None
 ) -> dict[str, DataFrame]:
-    """Replace the seven marts, all or none, repoint the catalog, and return every model as built."""
+    """Replace the seven marts, all or none, repoint the catalog, and return every model."""
     warehouse, models = shop.warehouse, Models(shop, as_written)
     caught_up = dict.fromkeys(FACT_MARKERS, warehouse.version())
 

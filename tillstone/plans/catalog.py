@@ -22,18 +22,26 @@ def register_layers(shop: Shop, prefix: str | None = None, as_written: bool = Fa
     spark, warehouse = shop.spark, shop.warehouse
     if prefix is not None:
         warehouse.note(PREFIX_MARKER, prefix)
-    schemas = {layer: f"`{warehouse.progress(PREFIX_MARKER) or ''}{layer}`" for layer in ("raw", *LAYERS)}
+    schemas = {
+        layer: f"`{warehouse.progress(PREFIX_MARKER) or ''}{layer}`" for layer in ("raw", *LAYERS)
+    }
     views = {
         "raw": {
-            name: f"SELECT {', '.join(table.columns)} FROM {_source(shop.place_of(name), table.stored_as)}"
+            name: f"SELECT {', '.join(table.columns)}"
+            f" FROM {_source(shop.place_of(name), table.stored_as)}"
             for name, table in RAW_TABLES.items()
         },
         **view_definitions(schemas["raw"], schemas["staging"], as_written),
-        "marts": {mart: f"SELECT * FROM {_source(warehouse, f'marts.{mart}')}" for mart in LAYERS["marts"]},
+        "marts": {
+            mart: f"SELECT * FROM {_source(warehouse, f'marts.{mart}')}" for mart in LAYERS["marts"]
+        },
     }
     for layer, definitions in views.items():
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schemas[layer]}")
-        statements = (f"CREATE OR REPLACE VIEW {schemas[layer]}.{n} AS {sql}" for n, sql in definitions.items())
+        statements = (
+            f"CREATE OR REPLACE VIEW {schemas[layer]}.{n} AS {sql}"
+            for n, sql in definitions.items()
+        )
         side_by_side(spark, *(partial(spark.sql, statement) for statement in statements))
 
 
@@ -44,11 +52,16 @@ def _source(place: Warehouse, table: str) -> str:
     first, *later = (f"parquet.`{place.folder.qualified(folder)}`" for folder in folders)
     if not later:
         return first
-    names = [field["name"] for field in written.schema["fields"] if not field["name"].startswith("_")]
+    names = [
+        field["name"] for field in written.schema["fields"] if not field["name"].startswith("_")
+    ]
     columns, keys = ", ".join(names), ", ".join(written.keys)
-    changes = " UNION ALL ".join(f"SELECT {columns}, {n} AS _folder FROM {files}" for n, files in enumerate(later))
+    changes = " UNION ALL ".join(
+        f"SELECT {columns}, {n} AS _folder FROM {files}" for n, files in enumerate(later)
+    )
     return f"""(
         SELECT {columns} FROM {first} ANTI JOIN ({changes}) USING ({keys})
         UNION ALL
         SELECT latest.* FROM (
-            SELECT max_by(struct({columns}), _folder) AS latest FROM ({changes}) GROUP BY {keys}))"""
+            SELECT max_by(struct({columns}), _folder) AS latest
+            FROM ({changes}) GROUP BY {keys}))"""

@@ -71,7 +71,9 @@ def _empty_files(files: DataFrame, read: DataFrame) -> DataFrame:
     """Spark gives no row for an empty file, so those are found in its listing, inside the JVM."""
     spark = files.sparkSession
     paths = spark._jvm.java.util.Arrays.asList(files._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = spark._jsparkSession.createDataset(
+        paths, spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    )
     name = "url_decode(replace(substring_index(value, '/', -1), '+', '%2B'))"
     names = DataFrame(listed.toDF(), spark).selectExpr(f"{name} AS file", "'empty' AS reason")
     return names.join(read, "file", "left_anti")

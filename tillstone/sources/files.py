@@ -41,7 +41,7 @@ class Folder:
         return self._files.getContentSummary(self._resolve(folder)).getLength()
 
     def move_files(self, draft: str, target: str) -> None:
-        """Add the data files of a folder that was just written to another one, each appearing whole.
+        """Add the data files of a newly written folder to another one, each appearing whole.
 
         If the target is missing, it appears with all of them at once.
         """

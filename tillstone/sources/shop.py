@@ -83,7 +83,9 @@ class Shop:
         """
         given, landing = f"{name}.parquet", landing_of(name)
         grows = name in LANDED_IDS or name == AUDIT_LOG
-        landed = [p.folder.path(landing) for p in self._places if grows and p.folder.exists(landing)]
+        landed = [
+            p.folder.path(landing) for p in self._places if grows and p.folder.exists(landing)
+        ]
         reader = self.spark.read.schema(TABLE_SCHEMAS[name])
         if landed and name == AUDIT_LOG:
             rows = reader.schema(f"{TABLE_SCHEMAS[name]}, {LOG_ADDITIONS}").parquet(landed[0])

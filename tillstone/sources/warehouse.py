@@ -61,7 +61,9 @@ class Written(NamedTuple):
         return self._replace(folders=self.folders[start:end], sizes=self.sizes[start:end])
 
     def after(self, earlier: Written) -> Written:
-        return self._replace(folders=earlier.folders + self.folders, sizes=earlier.sizes + self.sizes)
+        return self._replace(
+            folders=earlier.folders + self.folders, sizes=earlier.sizes + self.sizes
+        )
 
 
 # A function is called when its table is written, side by side with the other tables.
@@ -187,7 +189,9 @@ class Warehouse:
         """The rows of written folders, published or not."""
         if not written.merged or len(written.folders) == 1:
             schema = StructType.fromJson(written.schema)
-            reader = self.spark.read.format(written.format).schema(schema).option("mode", "FAILFAST")
+            reader = self.spark.read.format(written.format).schema(schema).option(
+                "mode", "FAILFAST"
+            )
             rows = reader.load([self.folder.path(name) for name in written.folders])
             rows = rows if rows.columns == schema.names else rows.select(*schema.names)
             return rows if only is None else among(rows, only)
@@ -196,7 +200,9 @@ class Warehouse:
             for n in range(len(written.folders))
         ]
         if only is not None:
-            return latest_per_key(among(stack(parts), only), written.keys, ["_folder"]).drop("_folder")
+            return latest_per_key(
+                among(stack(parts), only), written.keys, ["_folder"]
+            ).drop("_folder")
         changes = stack(parts[1:])
         if len(parts) > 2:
             changes = latest_per_key(changes, written.keys, ["_folder"])
@@ -228,8 +234,12 @@ class Warehouse:
         if len(sizes) - start > MAX_FOLDERS:
             rows = self.scan(stored.part(start))
             rows = rows.repartitionByRange(*stored.keys) if stored.keys else rows
-            compact = self.write(table, Output(rows, keys=stored.keys))._replace(merged=stored.merged)
-            self._commit(lambda tables: tables.update({table: compact.after(stored.part(0, start))}))
+            compact = self.write(table, Output(rows, keys=stored.keys))._replace(
+                merged=stored.merged
+            )
+            self._commit(
+                lambda tables: tables.update({table: compact.after(stored.part(0, start))})
+            )
 
     def _commit(
         self, change: Callable[[dict[str, Written]], None], progress: Mapping | None = None

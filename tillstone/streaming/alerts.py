@@ -63,9 +63,17 @@ def stream_failure_alerts(
         near = near.join(batch, "source_name", "left_semi")
         revised = extend_bursts(near, batch)
         absorbed = derive(near.join(revised, "first_log_id", "left_anti"), failures="0L")
-        return Update(merge={FAILURE_ALERTS: Output(revised.unionByName(absorbed), keys=("first_log_id",))})
+        return Update(
+            merge={FAILURE_ALERTS: Output(revised.unionByName(absorbed), keys=("first_log_id",))}
+        )
 
-    run_stream(shop, "failure_alerts", failures.select("log_id", "source_name", "finished_at"), update_for, pace)
+    run_stream(
+        shop,
+        "failure_alerts",
+        failures.select("log_id", "source_name", "finished_at"),
+        update_for,
+        pace,
+    )
     return current_bursts()
 
 
@@ -136,7 +144,12 @@ def _revise_alerts(shop: Shop, sales: DataFrame) -> Update:
         touched = touched.unionByName(restocked.select("product_id"), allowMissingColumns=True)
     place = ", ".join(SALE_ORDER)
     touched = materialize(
-        summarise(touched, "product_id", added="sum(quantity)", earliest=f"min(struct({place}, 0L AS units_sold))")
+        summarise(
+            touched,
+            "product_id",
+            added="sum(quantity)",
+            earliest=f"min(struct({place}, 0L AS units_sold))",
+        )
     )
     before = no_rows(shop.spark, INVENTORY_SCHEMA)
     if warehouse.has(INVENTORY_ALERTS):
@@ -152,10 +165,16 @@ def _revise_alerts(shop: Shop, sales: DataFrame) -> Update:
     unplaced = products.where("units > stock AND alert IS NULL").select("product_id", "stock")
     if warehouse.has(WATCHED_LINES):
         history = history.union(warehouse.read(WATCHED_LINES, only=unplaced.select("product_id")))
-    placed = products.join(first_crossings(history.join(unplaced, "product_id")), "product_id", "left")
+    placed = products.join(
+        first_crossings(history.join(unplaced, "product_id")), "product_id", "left"
+    )
     return Update(
         append={WATCHED_LINES: watched},
-        merge={INVENTORY_ALERTS: Output(derive(placed, alert="coalesce(alert, crossing)").drop("crossing"), keys=key)},
+        merge={
+            INVENTORY_ALERTS: Output(
+                derive(placed, alert="coalesce(alert, crossing)").drop("crossing"), keys=key
+            )
+        },
         progress={WATCHED_CATALOG: checksum},
     )
 

@@ -61,7 +61,11 @@ def stream_user_load(
         return Output(user_dimension(stage_users(users)), keys=USERS.keys)
 
     built = warehouse.has(USER_DIMENSION)
-    missed = changed_since(shop, USERS, USER_DIMENSION) if built else shop.table(USERS.name, missing_ok=True)
+    missed = (
+        changed_since(shop, USERS, USER_DIMENSION)
+        if built
+        else shop.table(USERS.name, missing_ok=True)
+    )
     if not (built and missed.isEmpty()):
         warehouse.publish(merge={USER_DIMENSION: customers(missed)})
         warehouse.note(USER_DIMENSION, warehouse.version())
@@ -77,7 +81,9 @@ def stream_user_load(
                 USERS.stored_as: users,
                 USER_DIMENSION: customers(warehouse.scan(users).where(f"_written > {before}")),
             },
-            append={REFUSED_SNAPSHOTS: partial(unseen, shop, REFUSED_SNAPSHOTS, refused, "snapshot_id")},
+            append={
+                REFUSED_SNAPSHOTS: partial(unseen, shop, REFUSED_SNAPSHOTS, refused, "snapshot_id")
+            },
             progress={USER_DIMENSION: warehouse.version() + 1},
         )
 
@@ -100,14 +106,22 @@ def _stream_pages(shop: Shop, feed: Feed, pace: Pace) -> None:
         batch = Batch(feed, STREAM_BATCH, _outcome(opened, feed, number), records.only_fit(landed))
         return Update(
             merge=merges(shop, batch, BY_RESPONSE),
-            append={quarantine: partial(unseen, shop, quarantine, _refused(opened, landed), "fetch_id")},
-            land={LOG_TABLE: partial(write_log_rows, shop, audit_rows(batch.loads, feed, batch.kind))},
+            append={
+                quarantine: partial(unseen, shop, quarantine, _refused(opened, landed), "fetch_id")
+            },
+            land={
+                LOG_TABLE: partial(write_log_rows, shop, audit_rows(batch.loads, feed, batch.kind))
+            },
         )
 
-    run_stream(shop, f"{feed.entity}_ingest", landing_stream(shop, feed.pages, pace), update_for, pace)
+    run_stream(
+        shop, f"{feed.entity}_ingest", landing_stream(shop, feed.pages, pace), update_for, pace
+    )
     tables = (feed.table, LINES) if feed.line_array else (feed.table,)
     starting = partial(shop.table, missing_ok=True, hidden=True)
-    shop.warehouse.create_missing({table.stored_as: partial(starting, table.name) for table in tables})
+    shop.warehouse.create_missing(
+        {table.stored_as: partial(starting, table.name) for table in tables}
+    )
 
 
 def _refused(pages: DataFrame, landed: DataFrame) -> DataFrame:
@@ -126,10 +140,11 @@ def _refused(pages: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def _outcome(pages: DataFrame, feed: Feed, number: int) -> DataFrame:
-    """A batch as one load. It fails if none of its pages is of any use, as when the feed is down."""
+    """A batch as one load. It fails if none of its pages is of any use, as in an outage."""
     pages = derive(
         pages,
-        usable="readable AND (array_size(records) = 0 OR exists(records, r -> array_size(r.refusals) = 0))",
+        usable="""readable
+            AND (array_size(records) = 0 OR exists(records, r -> array_size(r.refusals) = 0))""",
         records="filter(records, r -> array_size(r.refusals) = 0)",
     )
     return summarise(

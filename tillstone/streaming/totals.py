@@ -118,7 +118,9 @@ def stream_hourly_cart_volume(
 
     def update_for(pages: DataFrame, _: int) -> Update:
         new = unseen(shop, COUNTED_RESPONSES, materialize(_response_volumes(pages)), "fetch_id")
-        hours = read_or_empty(shop, HOURLY_VOLUME, HOURLY_SCHEMA).unionByName(new.rows.drop("fetch_id"))
+        hours = read_or_empty(shop, HOURLY_VOLUME, HOURLY_SCHEMA).unionByName(
+            new.rows.drop("fetch_id")
+        )
         sums = {name: f"sum({name})" for name in hours.columns if name != "hour_start"}
         return Update(
             replace={HOURLY_VOLUME: summarise(hours, "hour_start", **sums)},
