@@ -107,17 +107,18 @@ def _evidence(rows: DataFrame, profiles: LanguageProfiles, read) -> DataFrame:
     )
 
 
-def _with_votes(rows: DataFrame, tallies: DataFrame, level: str) -> DataFrame:
-    """Add ``<level>_votes``: what the row's group gave each language, and its ``total``."""
-    groups = summarise(
-        summarise(tallies, level, "vote", weight="sum(weight)"),
-        level,
-        **{
-            f"{level}_votes": """struct(double(sum(weight)) AS total,
-            map_from_entries(collect_list(struct(vote, double(weight)))) AS given)"""
-        },
+def _count_votes(evidence: DataFrame) -> DataFrame:
+    """Per ``level`` and ``name`` of a group, its ``votes``: their total, and who got them."""
+    names = {name: name for name in (*_LEVELS, "declared")}
+    names |= {"corpus": "''", "declaring": "IF(declared IS NULL, NULL, '')"}
+    pairs = ", ".join(f"'{level}', {name}" for level, name in names.items())
+    cast = evidence.selectExpr(f"stack({len(names)}, {pairs}) AS (level, name)", "vote", "weight")
+    return summarise(
+        summarise(cast.dropna(), "level", "name", "vote", weight="sum(weight)"),
+        *("level", "name"),
+        votes="""struct(double(sum(weight)) AS total,
+            map_from_entries(collect_list(struct(vote, double(weight)))) AS given)""",
     )
-    return rows.join(store(groups.dropna()), level, "left")
 
 
 def _others(level: str) -> str:
@@ -151,16 +152,18 @@ def identify_languages(
     evidence. A tie goes to the first language in the alphabet.
     """
     evidence, size = store(evidence), len(profiles.languages)
-    tallies = store(summarise(evidence, *_LEVELS, "declared", "vote", weight="sum(weight)"))
-    totals = summarise(
-        tallies, "vote", all="sum(weight)", declaring="sum(IF(declared IS NULL, 0, weight))"
+    votes = store(_count_votes(evidence))
+    overall = dict(
+        votes.where("level IN ('corpus', 'declaring')").select("level", "votes.given").collect()
+    )
+    everywhere, declaring = (
+        [overall.get(level, {}).get(i, 0.0) for i in range(size)]
+        for level in ("corpus", "declaring")
     )
-    everywhere, declaring = np.zeros((2, size))
-    for total in totals.collect():
-        everywhere[total.vote], declaring[total.vote] = total.all, total.declaring
     rows = evidence
     for level in (*_LEVELS, "declared"):
-        rows = _with_votes(rows, tallies, level)
+        groups = votes.where(f"level = '{level}'").select("name", "votes")
+        rows = rows.join(groups.toDF(level, f"{level}_votes"), level, "left")
 
     countries = ", ".join(
         f"'{s}', '{code}'" for code, names in SUFFIX_LANGUAGES.items() for s in names.split()
@@ -169,8 +172,8 @@ def identify_languages(
         {
             "weight": F.col("weight").cast("double"),
             "names": F.lit(profiles.languages),
-            "declaring": F.lit(declaring.tolist()),
-            "prior": F.lit((everywhere + 1).tolist()),
+            "declaring": F.lit(declaring),
+            "prior": F.lit([given + 1 for given in everywhere]),
             "local": F.expr(f"map({countries})[substring_index(suffix, '.', -1)]"),
         }
     )
