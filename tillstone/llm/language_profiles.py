@@ -19,8 +19,9 @@ FEATURE_BITS = 15
 FEATURES = 1 << FEATURE_BITS
 # This bounds a model, which is broadcast, to 32 MB.
 MAX_LANGUAGES = 256
+# This share of any text is taken to be names, code and other noise that fits no language.
+NOISE = 0.2
 
-_SMOOTHING = 0.05
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
 
 
@@ -78,11 +79,12 @@ def train_profiles(labelled: DataFrame) -> LanguageProfiles:
     _check_count(counts.select("language").distinct().count())
     seen = counts.groupBy("language").agg(F.collect_list(F.struct("feature", "n")).alias("seen"))
     seen = seen.toArrow().sort_by("language")
-    table = np.full((1 + len(seen), FEATURES), _SMOOTHING)
+    table = np.full((1 + len(seen), FEATURES), 1 / FEATURES)
     for row, entries in zip(table[1:], seen["seen"]):
         features, times = (part.to_numpy() for part in entries.values.flatten())
-        row[features] += times
-    logs = np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
+        row *= NOISE
+        row[features] += (1 - NOISE) * times / times.sum()
+    logs = np.log(table).astype(np.float32)
     return LanguageProfiles([UNKNOWN, *seen["language"].to_pylist()], logs)
 
 
