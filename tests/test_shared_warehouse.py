@@ -8,7 +8,7 @@ from tests.test_sources import SERVICE, client_for
 from tillstone.ingest.audit import ingestion_log
 from tillstone.ingest.carts import ingest_carts, upsert_cart_lines
 from tillstone.ingest.products import ingest_products
-from tillstone.ingest.service import live_api_pull
+from tillstone.ingest.service import LIVE_IDS, live_api_pull
 from tillstone.ingest.users import load_users
 from tillstone.maintenance.facts import incremental_fct_sales
 from tillstone.maintenance.payloads import purge_stale_lines
@@ -143,17 +143,15 @@ def test_a_refresh_logs_each_load_once_and_repoints_the_catalog(
 
 def test_streams_follow_what_the_crawler_and_the_loads_write(spark, run, data_dir, warehouse_dir):
     land(data_dir, "cart_pages", cart_pull(1, 77))
-    live_api_pull(spark, SERVICE, warehouse_dir, client_for(2, 2, ("products", 0)), data_dir)
+    live_api_pull(spark, SERVICE, warehouse_dir, client_for(2, 2, ("products", 0)))
     assert rows(run(incremental_ingest), "cart_id") == [(0,), (1,), (77,)]
     assert run(stream_failure_alerts).count() == 0
     run(ingest_products)
     assert rows(run(stream_failure_alerts), "source_name", "failures") == [("shop_products_api", 1)]
     assert stream_failure_alerts(spark, warehouse_dir).count() == 1
     run(ingest_carts)
-    assert rows(run(Shop).warehouse.read("ledger.cart_pages"), "load_id") == [(1,), (2,)]
-    land(data_dir, "cart_pages", cart_pull(2, 78))
-    with pytest.raises(ValueError, match="used by both"):
-        run(ingest_carts)
+    ledger = run(Shop).warehouse.read("ledger.cart_pages")
+    assert rows(ledger, "load_id", "status") == [(1, "SUCCESS"), (LIVE_IDS + 1, "SUCCESS")]
 
 
 def test_a_batch_of_nothing_but_errors_is_a_failure(run, data_dir):

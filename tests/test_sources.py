@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_same, at, page, rows, snapshot, specified, write_shop
 from tillstone.ingest.products import ingest_products
-from tillstone.ingest.service import live_api_pull, read_paged
+from tillstone.ingest.service import LIVE_IDS, live_api_pull, read_paged
 from tillstone.models.lineage import LAYERS
 from tillstone.plans.build import attach_views
 from tillstone.plans.migration import database_mart_publish, database_raw_scan
@@ -91,21 +91,22 @@ def test_landed_responses_are_read_by_location(spark, tmp_path):
 
 def test_a_new_warehouse_is_filled_from_live_pulls(spark, warehouse_dir):
     report = live_api_pull(spark, SERVICE, warehouse_dir, client_for(208, 208, ("carts", 100)))
+    first, second = LIVE_IDS + 1, LIVE_IDS + 2
     assert rows(report.drop("error_message")) == [
-        ("carts", 1, "FAILED", 1, 100),
-        ("products", 1, "SUCCESS", 4, 208),
-        ("users", 1, "SUCCESS", 3, 208),
+        ("carts", first, "FAILED", 1, 100),
+        ("products", first, "SUCCESS", 4, 208),
+        ("users", first, "SUCCESS", 3, 208),
     ]
     live_api_pull(spark, SERVICE, warehouse_dir, client_for(5, 5))
     landed = rows(
         Shop(spark, warehouse_dir).table("cart_pages"), "fetch_id", "pull_id", "http_status"
     )
     assert len({row[0] for row in landed}) == len(landed)
-    assert [row[1] for row in landed] == [1] * (len(landed) - 1) + [2]
+    assert [row[1] for row in landed] == [first] * (len(landed) - 1) + [second]
     assert [row[2] for row in landed].count(503) == 3
     assert ingest_products(spark, warehouse_dir, warehouse_dir).count() == 208
     assert rows(Shop(spark, warehouse_dir).audit_log, "load_id", "rows_loaded") == [
-        (1, 208), (2, 5)
+        (first, 208), (second, 5)
     ]
 
 
@@ -156,6 +157,15 @@ def test_raw_tables_come_out_of_a_database_unchanged(spark, odd_dir, warehouse_d
         assert_same(Shop(spark, warehouse_dir).table(name), table)
 
 
+def test_sparse_keys_are_spread_over_all_connections(spark, database):
+    database.write(spark.range(300).selectExpr("IF(id = 0, 1e18, id)::bigint AS id"), "raw.sparse")
+    read = database.read(spark, "raw.sparse", "id")
+    sizes = [
+        n for _, n in rows(read.selectExpr("spark_partition_id() AS part").groupBy("part").count())
+    ]
+    assert sum(sizes) == 300 and max(sizes) <= 125
+
+
 def test_marts_replace_the_databases_tables(spark, odd_dir, database):
     database.write(spark.range(2), "marts.dim_users")
     sizes = dict(rows(database_mart_publish(spark, odd_dir, database)))

@@ -30,6 +30,8 @@ DEFAULT_CLIENT = PageClient()
 LAST_PAGE = (2**31 - 1) // PAGE_SIZE
 # A claimed total is believed only up to this many times the pages already seen to exist.
 MAX_GROWTH = 1000
+# Live pulls and responses are numbered from here, so they come after all those of a data folder.
+LIVE_IDS = 10**18
 
 
 def read_paged(
@@ -135,18 +137,13 @@ def land_pulls(pulls: DataFrame, shop: Shop, client: PageClient) -> DataFrame:
 
 
 def live_api_pull(
-    spark: SparkSession,
-    base_url: str,
-    warehouse_dir: str,
-    client: PageClient = DEFAULT_CLIENT,
-    data_dir: str | None = None,
+    spark: SparkSession, base_url: str, warehouse_dir: str, client: PageClient = DEFAULT_CLIENT
 ) -> DataFrame:
     """Pull products, carts and users from the live service and land the responses for the loads.
 
-    Responses are landed as they came, so the user pages still hold passwords. If loads also read
-    pages from a ``data_dir``, give it here, so that the new pulls and responses continue its ids.
+    Responses are landed as they came, so the user pages still hold passwords.
     """
-    shop = Shop(spark, data_dir or warehouse_dir, warehouse_dir)
+    shop = Shop(spark, warehouse_dir, warehouse_dir)
     base_url = base_url.rstrip("/")
     pulls = stack(
         _pull_of(spark, feed, f"{base_url}/{entity}", _next_id(shop, feed, "pull_id"))
@@ -166,4 +163,4 @@ def _of_feed(responses: DataFrame, feed: Feed) -> DataFrame:
 
 def _next_id(shop: Shop, feed: Feed, column: str) -> int:
     landed = shop.table(feed.pages, missing_ok=True)
-    return landed.selectExpr(f"coalesce(max({column}), 0) + 1").first()[0]
+    return landed.selectExpr(f"greatest(max({column}), {LIVE_IDS}) + 1").first()[0]

@@ -150,8 +150,10 @@ LANDED_IDS = {
     "user_snapshots": ("snapshot_id", "snapshot_id"),
 }
 
-# What a warehouse's audit log adds: each row's load, and whether the row came with the input.
-LOG_ADDITIONS = "load_kind string, load_id bigint, _inherited boolean"
+# A warehouse's audit log adds each row's load, and whether the row came with the input.
+LANDED_LOG_SCHEMA = (
+    f"{TABLE_SCHEMAS[AUDIT_LOG]}, load_kind string, load_id bigint, _inherited boolean"
+)
 
 PAGE_SIZE = 100
 

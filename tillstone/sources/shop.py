@@ -6,13 +6,12 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.operators.relational import derive, no_rows, stack
+from tillstone.operators.relational import no_rows, stack
 from tillstone.schemas import (
     AUDIT_LOG,
     CARTS,
-    LANDED_IDS,
+    LANDED_LOG_SCHEMA,
     LINES,
-    LOG_ADDITIONS,
     PRODUCTS,
     RAW_TABLES,
     TABLE_SCHEMAS,
@@ -81,25 +80,21 @@ class Shop:
 
         ``hidden`` includes whichever bookkeeping columns the table has.
         """
-        given, landing = f"{name}.parquet", landing_of(name)
-        grows = name in LANDED_IDS or name == AUDIT_LOG
-        landed = [
-            p.folder.path(landing) for p in self._places if grows and p.folder.exists(landing)
-        ]
-        reader = self.spark.read.schema(TABLE_SCHEMAS[name])
-        if landed and name == AUDIT_LOG:
-            rows = reader.schema(f"{TABLE_SCHEMAS[name]}, {LOG_ADDITIONS}").parquet(landed[0])
-        elif landed:
-            landed += [self._input.folder.path(given)] * self._input.folder.exists(given)
-            parts = [derive(reader.parquet(path), _origin=str(n)) for n, path in enumerate(landed)]
-            rows = stack(parts) if len(parts) > 1 else visible(parts[0])
-        elif (place := self.place_of(name)).has(f"raw.{name}"):
+        reader, given = self.spark.read.schema(TABLE_SCHEMAS[name]), f"{name}.parquet"
+        paths = [] if name in RAW_TABLES else self._landing_folders(name)
+        if paths and name == AUDIT_LOG:
+            return visible(reader.schema(LANDED_LOG_SCHEMA).parquet(paths[0]))
+        if not paths and (place := self.place_of(name)).has(f"raw.{name}"):
             return place.read(f"raw.{name}", hidden=hidden)
-        elif missing_ok and not self._input.folder.exists(given):
+        if not (paths or missing_ok) or self._input.folder.exists(given):
+            paths.append(self._input.folder.path(given))
+        if not paths:
             return no_rows(self.spark, TABLE_SCHEMAS[name])
-        else:
-            return reader.parquet(self._input.folder.path(given))
-        return rows if hidden else visible(rows)
+        return stack([reader.parquet(path) for path in paths])
+
+    def _landing_folders(self, name: str) -> list[str]:
+        folders = (place.folder for place in self._places)
+        return [f.path(landing_of(name)) for f in folders if f.exists(landing_of(name))]
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """The files of a table as they land, in the data folder or in the warehouse."""
@@ -108,7 +103,7 @@ class Shop:
         if name in RAW_TABLES and not is_given:
             raise FileNotFoundError(f"{name} can only be streamed from files that land in {given}")
         if name == AUDIT_LOG:
-            schema = f"{schema}, {LOG_ADDITIONS}"
+            schema = LANDED_LOG_SCHEMA
         sources = []
         for place in [self._input] if self.is_dry_run else self._places:
             # A pattern may name a single file, or a folder that does not exist yet.
@@ -116,6 +111,7 @@ class Shop:
             reader = self.spark.readStream.schema(schema).options(**options)
             rows = reader.parquet(place.folder.path(f"{{{','.join(entries)}}}"))
             if name == AUDIT_LOG and (is_given or place is not self._input):
+                # The rows that a warehouse's log started with are read from the data folder.
                 rows = rows.where("_inherited IS NULL")
             sources.append(visible(rows))
         return stack(sources)
