@@ -45,6 +45,11 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def file_digest(rows: DataFrame) -> int:
+    """A number that changes when a scan's list of files does."""
+    return rows.sparkSession._jvm.java.util.Arrays.deepHashCode(rows._jdf.inputFiles())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of only a few files out to all cores before costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.functions.dates import HOUR_MICROS, utc_hour
 from tillstone.operators.ordered import scan, total_before
-from tillstone.operators.relational import among, derive, no_rows, summarise
-from tillstone.schemas import AUDIT_LOG, LINES
+from tillstone.operators.relational import among, derive, file_digest, no_rows, summarise
+from tillstone.schemas import AUDIT_LOG, LINES, PRODUCTS
 from tillstone.sources.scratch import materialize, materialize_measured
 from tillstone.sources.shop import Shop
-from tillstone.sources.warehouse import Output
+from tillstone.sources.warehouse import Output, Warehouse
 from tillstone.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -118,64 +120,72 @@ def stream_inventory_alerts(
     shop = Shop(spark, data_dir, warehouse_dir)
     lines = landing_stream(shop, LINES.name, pace).where("ingested_at IS NOT NULL AND quantity > 0")
     sales = lines.select("product_id", *SALE_ORDER, "quantity")
-    if shop.warehouse.progress(WATCHED_CATALOG) not in (None, _checksum(shop.products)):
-        update = _revise_alerts(shop, no_rows(spark, sales.schema))
+    checksums: dict[int, int] = {}
+
+    def current_stock() -> Stock:
+        rows = shop.products.select("product_id", "stock")
+        if (files := file_digest(rows)) not in checksums:
+            checksums[files] = rows.selectExpr("nvl(bit_xor(xxhash64(*)), 0)").first()[0]
+        return Stock(rows, checksums[files])
+
+    if current_stock().changed(shop.warehouse):
+        update = _revise_alerts(shop.warehouse, current_stock(), no_rows(spark, sales.schema))
         shop.warehouse.publish(merge=update.merge, progress=update.progress)
-    run_stream(shop, "inventory_alerts", sales, lambda batch, _: _revise_alerts(shop, batch), pace)
+
+    def update_for(batch: DataFrame, _: int) -> Update:
+        return _revise_alerts(shop.warehouse, current_stock(), batch)
+
+    run_stream(shop, "inventory_alerts", sales, update_for, pace)
     alerts = read_or_empty(shop, INVENTORY_ALERTS, INVENTORY_SCHEMA).where("alert IS NOT NULL")
     alerts = alerts.selectExpr("product_id", "stock AS current_stock", "alert.*")
     return alerts.withColumnRenamed("ingested_at", "crossed_at")
 
 
-def _checksum(catalog: DataFrame) -> int:
-    return catalog.selectExpr("coalesce(bit_xor(xxhash64(product_id, stock)), 0)").first()[0]
+class Stock(NamedTuple):
+    """Each catalog product's stock, and a checksum of all of it."""
+
+    rows: DataFrame
+    checksum: int
+
+    def changed(self, warehouse: Warehouse) -> bool:
+        """Whether the stored alerts were placed against another stock."""
+        return warehouse.progress(WATCHED_CATALOG) not in (None, self.checksum)
 
 
-def _revise_alerts(shop: Shop, sales: DataFrame) -> Update:
+def _revise_alerts(warehouse: Warehouse, stock: Stock, sales: DataFrame) -> Update:
     """Take in some sales and any change of stock, and place the alerts that they may move."""
-    warehouse, catalog = shop.warehouse, shop.products.select("product_id", "stock")
-    checksum, key = _checksum(catalog), ("product_id",)
-    watched = warehouse.write(WATCHED_LINES, Output(sales, keys=key))
+    watched = warehouse.write(WATCHED_LINES, Output(sales, keys=PRODUCTS.keys))
     history = warehouse.scan(watched)
-    touched = history
-    if warehouse.progress(WATCHED_CATALOG) not in (None, checksum):
-        known = warehouse.read(INVENTORY_ALERTS).selectExpr("product_id", "stock AS watched")
-        restocked = known.join(catalog, "product_id", "left").where("NOT stock <=> watched")
-        touched = touched.unionByName(restocked.select("product_id"), allowMissingColumns=True)
-    place = ", ".join(SALE_ORDER)
-    touched = materialize(
-        summarise(
-            touched,
-            "product_id",
-            added="sum(quantity)",
-            earliest=f"min(struct({place}, 0L AS units_sold))",
-        )
-    )
-    before = no_rows(shop.spark, INVENTORY_SCHEMA)
-    if warehouse.has(INVENTORY_ALERTS):
-        before = warehouse.read(INVENTORY_ALERTS, only=touched.select("product_id"))
-    products = derive(
-        touched.join(before.withColumnRenamed("stock", "watched"), "product_id", "left").join(
-            among(catalog, touched.select("product_id")), "product_id", "left"
-        ),
-        units="coalesce(units, 0) + coalesce(added, 0)",
-        alert="IF(stock = watched AND earliest > alert, alert, NULL)",
-    )
-    products = materialize(products.select("product_id", "units", "stock", "alert"))
+    products = materialize(_touched_products(warehouse, stock, history))
     unplaced = products.where("units > stock AND alert IS NULL").select("product_id", "stock")
     if warehouse.has(WATCHED_LINES):
         history = history.union(warehouse.read(WATCHED_LINES, only=unplaced.select("product_id")))
-    placed = products.join(
-        first_crossings(history.join(unplaced, "product_id")), "product_id", "left"
-    )
+    crossings = first_crossings(history.join(unplaced, "product_id"))
+    placed = derive(products.join(crossings, "product_id", "left"), alert="nvl(alert, crossing)")
     return Update(
         append={WATCHED_LINES: watched},
-        merge={
-            INVENTORY_ALERTS: Output(
-                derive(placed, alert="coalesce(alert, crossing)").drop("crossing"), keys=key
-            )
-        },
-        progress={WATCHED_CATALOG: checksum},
+        merge={INVENTORY_ALERTS: Output(placed.drop("crossing"), keys=PRODUCTS.keys)},
+        progress={WATCHED_CATALOG: stock.checksum},
+    )
+
+
+def _touched_products(warehouse: Warehouse, stock: Stock, sales: DataFrame) -> DataFrame:
+    """The products that sold or were restocked, each keeping its alert only if that still holds."""
+    if stock.changed(warehouse):
+        known = warehouse.read(INVENTORY_ALERTS).selectExpr("product_id", "stock AS watched")
+        restocked = known.join(stock.rows, "product_id", "left").where("NOT stock <=> watched")
+        sales = sales.unionByName(restocked.select("product_id"), allowMissingColumns=True)
+    earliest = f"min(struct({', '.join(SALE_ORDER)}, 0L AS units_sold))"
+    touched = materialize(summarise(sales, "product_id", added="sum(quantity)", earliest=earliest))
+    keys, before = touched.select("product_id"), no_rows(warehouse.spark, INVENTORY_SCHEMA)
+    if warehouse.has(INVENTORY_ALERTS):
+        before = warehouse.read(INVENTORY_ALERTS, only=keys)
+    touched = touched.join(before.withColumnRenamed("stock", "watched"), "product_id", "left")
+    return touched.join(among(stock.rows, keys), "product_id", "left").selectExpr(
+        "product_id",
+        "nvl(units, 0) + nvl(added, 0) AS units",
+        "stock",
+        "IF(stock = watched AND earliest > alert, alert, NULL) AS alert",
     )
 
 
