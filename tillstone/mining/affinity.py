@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.mining.baskets import Baskets, extend
 from tillstone.operators.relational import derive, lookup, overall, summarise
-from tillstone.sources.scratch import materialize, materialize_measured
+from tillstone.sources.scratch import LoopState, materialize, materialize_measured
 from tillstone.sources.shop import Shop
 
 DAMPING = 0.85
@@ -64,7 +64,7 @@ class Network:
         return shared.selectExpr("product_id", "total - value AS inflow")
 
 
-def solve_scores(network: Network) -> DataFrame:
+def solve_scores(network: Network, stored: LoopState) -> DataFrame:
     """Add ``score`` to the network's products, each within ``TOLERANCE`` of its exact value.
 
     This is the form of conjugate gradients that needs one matrix product and one set of global
@@ -85,7 +85,7 @@ def solve_scores(network: Network) -> DataFrame:
     )
     slack, size, step = 0.0, math.inf, 1.0
     for _ in range(MAX_PASSES):
-        state, seen = materialize_measured(
+        state, seen = stored.advance(
             _with_matrix_product(network, state),
             size="sum(residual * residual / strength)",
             curvature="sum(applied * residual / strength)",
@@ -128,4 +128,6 @@ def _with_matrix_product(network: Network, state: DataFrame) -> DataFrame:
 
 def product_affinity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how strongly each product anchors carts. Scores average 1."""
-    return solve_scores(Network(Baskets(Shop(spark, data_dir).lines, SET_ASIDE)))
+    network = Network(Baskets(Shop(spark, data_dir).lines, SET_ASIDE))
+    with LoopState() as stored:
+        return materialize(solve_scores(network, stored))

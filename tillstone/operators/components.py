@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillstone.operators.relational import derive, lookup, summarise
-from tillstone.sources.scratch import materialize_measured
+from tillstone.sources.scratch import LoopState, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,20 +15,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     then skips to its grandparent, and every other link moves to the parents of its ends. Chains
     halve with each pass, and a hub is only ever aggregated and looked up, never collected.
     """
-    edges, seen = materialize_measured(_downhill(links), unsettled="count(*)")
-    while seen["unsettled"]:
-        parents = summarise(edges, "node", parent="min(root)")
-        placed = lookup(edges, parents, ["node"])
-        placed = lookup(placed, parents.toDF("root", "beyond"), ["root"])
-        moved = derive(
-            placed,
-            a="IF(root = parent, node, parent)",
-            b="coalesce(beyond, root)",
-            moved="root != parent OR beyond IS NOT NULL",
-        )
-        merged = summarise(_downhill(moved, "moved"), "node", "root", moved="any(moved)")
-        edges, seen = materialize_measured(merged, unsettled="count_if(moved)")
-    return edges.select("node", "root")
+    with LoopState() as stored:
+        edges, seen = stored.advance(_downhill(links), unsettled="count(*)")
+        while seen["unsettled"]:
+            edges, seen = stored.advance(_jump(edges), unsettled="count_if(moved)")
+        return materialize(edges.select("node", "root"))
+
+
+def _jump(edges: DataFrame) -> DataFrame:
+    parents = summarise(edges, "node", parent="min(root)")
+    placed = lookup(edges, parents, ["node"])
+    placed = lookup(placed, parents.toDF("root", "beyond"), ["root"])
+    moved = derive(
+        placed,
+        a="IF(root = parent, node, parent)",
+        b="coalesce(beyond, root)",
+        moved="root != parent OR beyond IS NOT NULL",
+    )
+    return summarise(_downhill(moved, "moved"), "node", "root", moved="any(moved)")
 
 
 def _downhill(links: DataFrame, *keep: str) -> DataFrame:

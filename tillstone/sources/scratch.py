@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -91,3 +91,27 @@ def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, d
     observation = Observation()
     stored = materialize(rows.observe(observation, *aggregates))
     return stored, observation.get
+
+
+class LoopState:
+    """What an iteration stores on each pass. Only the latest copy is kept, and none at the end."""
+
+    def __init__(self):
+        self._held = ExitStack()
+
+    def __enter__(self) -> LoopState:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._held.close()
+
+    def advance(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+        """:func:`materialize_measured`, and then remove what the pass before stored."""
+        spark = rows.sparkSession
+        with self._held.pop_all():
+            folder = self._held.enter_context(Folder(spark, run_folder(spark)).borrow("pass"))
+            entered = _scope.set(folder)
+            try:
+                return materialize_measured(rows, **measures)
+            finally:
+                _scope.reset(entered)
