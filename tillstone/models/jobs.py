@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.models.lineage import Models
+from tillstone.models.marts import inventory_risk
+from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop
 
 
@@ -103,4 +105,7 @@ def mart_inventory_risk(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the rating of each product's risk of running out."""
-    return rebuild_mart(Shop(spark, data_dir, warehouse_dir), "mart_inventory_risk")
+    shop = Shop(spark, data_dir, warehouse_dir)
+    # The risk needs the products' sales twice, so the lines are summed and stored first.
+    risks = inventory_risk(materialize(Models(shop).mart_product_performance))
+    return shop.warehouse.replace("marts.mart_inventory_risk", risks)

@@ -20,11 +20,22 @@ from tillstone.sources.warehouse import Written
 
 DISCOUNTED_COLUMNS = ("discounted_total", "discounted_revenue")
 
+# Each intermediate view and the mart that stores its rows, keys and amounts.
+STORED_AS = {
+    "int_cart_items_enriched": "fct_sales",
+    "int_product_sales_summary": "mart_product_performance",
+    "int_user_cart_summary": "mart_customer_performance",
+}
+
 
 def build_models(
     shop: Shop, as_written: bool = False, catalog_prefix: str | None = None
 ) -> dict[str, DataFrame]:
-    """Replace the seven marts, all or none, repoint the catalog, and return every model."""
+    """Replace the seven marts, all or none, repoint the catalog, and return every model.
+
+    The result is for counting and testing. In it, a stored mart stands for each intermediate view,
+    whose joins would otherwise run again.
+    """
     warehouse, models = shop.warehouse, Models(shop, as_written)
     caught_up = dict.fromkeys(FACT_MARKERS, warehouse.version())
 
@@ -42,7 +53,8 @@ def build_models(
     warehouse.publish(replace=marts, progress=caught_up)
     if not shop.is_dry_run:
         register_layers(shop, catalog_prefix, as_written)
-    return attach_views(shop, models)
+    built = attach_views(shop, models)
+    return built | {view: built[mart] for view, mart in STORED_AS.items()}
 
 
 def attach_views(shop: Shop, models: Models | None = None) -> dict[str, DataFrame]:

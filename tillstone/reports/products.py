@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.dates import DAY_MICROS
 from tillstone.models.lineage import Models
-from tillstone.models.marts import PRODUCT_LABELS
+from tillstone.models.marts import PRODUCT_LABELS, inventory_risk
 from tillstone.operators.ordered import scan, sliced, total_before
 from tillstone.operators.relational import derive, overall, summarise, top
+from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop
 
 # A product is in a class if the products ahead of it earn less than this percentage of the total.
@@ -28,7 +29,7 @@ def top_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFra
 
 def at_risk_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products at high or medium risk of running out."""
-    risks = Models(Shop(spark, data_dir)).mart_inventory_risk
+    risks = inventory_risk(materialize(Models(Shop(spark, data_dir)).mart_product_performance))
     at_risk = risks.where("inventory_risk_level != 'low_risk'")
     return at_risk.drop("brand", "gross_revenue", "rating")
 
