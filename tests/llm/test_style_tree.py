@@ -61,8 +61,9 @@ def alone(page):
         ),
         ("<nav>only a menu</nav><aside>and a box</aside>", ""),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
+        (f"&#{'9' * 5000};", "\ufffd"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_a_page_on_its_own_is_read_by_its_markup(page, text):
     assert alone(page) == text
@@ -70,13 +71,16 @@ def test_a_page_on_its_own_is_read_by_its_markup(page, text):
 
 def test_the_site_reveals_a_template_that_markup_does_not(spark):
     def article(number):
-        return [prose(100 * number + n, 12) for n in range(2 + number % 3)] if number else []
+        body = [prose(100 * number + n, 12) for n in range(2 + number % 3)]
+        return [prose(number, 4), "Summary", *body] if number else []
 
     def page(number):
-        blocks = [f"<p>{block}</p>" for block in article(number)]
-        blocks.insert(1, "<div class=q>Get our letter, every day of the week</div>")
+        title, heading, *body = article(number) or ["", ""]
+        blocks = [f"<h2>{heading}</h2>", *(f"<p>{block}" for block in body), "<h2>Read next</h2>"]
+        blocks.insert(2, "<div class=q>Get our letter, every day of the week</div>")
         above, below = prose(7, 90), prose(number % 2, 70, "de")
-        return f"<div><p>{above}</div><div>{''.join(blocks)}</div><div><p>{below}</div>"
+        return f"""<header><h1>{title}</h1>Site</header><div><p>{above}</div>
+            <div>{"".join(blocks)}</div><div><p>{below}</div>"""
 
     rows = [(n, f"https://Site.example/{n}", page(min(n, 12))) for n in range(60)]
     rows.append((99, "https://other.example/", page(1)))

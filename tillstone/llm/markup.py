@@ -48,6 +48,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _MAY_HINT = re.compile(r"class|hidden|id|role|style", re.IGNORECASE)
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -107,7 +108,7 @@ class _Reader:
 
     def text(self, piece: str) -> None:
         if not self.muted_depth:
-            piece = unescape(piece)
+            piece = unescape(_OVERLONG_REFERENCE.sub("\ufffd", piece) if "&#" in piece else piece)
             self.pieces.append(piece)
             self.linked += len(piece.strip()) * self.in_link
 
@@ -179,8 +180,8 @@ def parse(html: str) -> Page:
     return reader.page
 
 
-def furniture(page: Page) -> list[bool]:
-    """Whether each element is, or lies in, one that its markup declares to be furniture.
+def furniture(page: Page) -> list[str]:
+    """For each element, the nearest hint on or around it that declares it furniture, if any.
 
     A declaration is ignored on an article's own header, and on a wrapper of the article, such as a
     page-wide form or an element of class ``has-sidebar``.
@@ -192,7 +193,7 @@ def furniture(page: Page) -> list[bool]:
     for number in range(len(elements) - 1, 0, -1):
         chars[elements[number].parent] += chars[number]
         landmarks[elements[number].parent] |= landmarks[number]
-    declared, in_article = [False], [False]
+    declared, in_article = [""], [False]
     for element, held, size in zip(elements[1:], landmarks[1:], chars[1:]):
         loosely = element.tag == "form" or element.tag not in FURNITURE_TAGS
         wraps = (
@@ -201,8 +202,6 @@ def furniture(page: Page) -> list[bool]:
             or loosely and "h1" in held and 2 * size > chars[0]
         )
         own_header = element.hint == "header" and in_article[element.parent]
-        declared.append(
-            declared[element.parent] or bool(element.hint) and not (wraps or own_header)
-        )
+        declared.append(("" if wraps or own_header else element.hint) or declared[element.parent])
         in_article.append(in_article[element.parent] or element.tag in ("article", "main"))
     return declared

@@ -33,6 +33,8 @@ PRIOR_PAGES = 3
 ATTENUATION = 0.9
 # A container continues the article only if it carries this share of the main one's information.
 SIZEABLE = 0.2
+# A top heading in a page's header is the article's if it is this important, and else the site's.
+HEADLINE_IMPORTANCE = 0.8
 
 # Elements that make up running text. Their place among their siblings carries no meaning.
 _PROSE = markup.HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
@@ -157,6 +159,11 @@ class _Weighed:
         self.nodes = [
             tree.get(p) or Node(1, 1, at_node[p], linked[p] / (at_node[p] or 1)) for p in paths
         ]
+        self.headlines = {
+            number
+            for number, (element, path) in enumerate(zip(page.elements, paths))
+            if element.tag == "h1" and self._is_headline(number, tree.get(path))
+        }
         # Lists of links differ from page to page too, but they lead elsewhere.
         self.content = [
             node.content * (1 if element.tag in markup.HEADINGS else 1 - node.link_share)
@@ -167,6 +174,12 @@ class _Weighed:
             for chars, node, content, path in zip(self.chars, self.nodes, self.content, paths)
         ]
 
+    def _is_headline(self, number: int, node: Node | None) -> bool:
+        if self.declared[number] == "header":
+            return node is not None and node.content >= HEADLINE_IMPORTANCE
+        parent = self.page.elements[self.page.elements[number].parent]
+        return parent.tag == "article" and not self.declared[number]
+
     def importances(self) -> list[float]:
         """Each element's own presentation, blended with all that lies inside it by length."""
         elements, chars = self.page.elements, list(self.chars)
@@ -190,17 +203,22 @@ class _Weighed:
                 carried[containers[number]] += self.information[number]
         return carried
 
-    def important_blocks(self, trunk: set[int], threshold: float) -> list[Block]:
-        """What is left once unimportant branches are cut off the trunk."""
-        alive, elements = [True], self.page.elements
+    def important_blocks(self, trunk: list[int], threshold: float) -> list[Block]:
+        """What is left once unimportant branches are cut off the trunk.
+
+        Articles repeat their subheadings and column names, so those are not judged on their own.
+        """
+        elements, on_trunk = self.page.elements, set(trunk)
+        tables = {n for n, element in enumerate(elements) if element.tag == "table"}
+        in_table, alive = _below(self.page, tables - on_trunk), [True]
         for number, importance in enumerate(self.importances()[1:], 1):
             parent = elements[number].parent
-            headline = elements[number].tag == "h1" and elements[parent].tag == "article"
-            wanted = number in trunk or headline or importance >= threshold
+            subheading = parent == trunk[0] and elements[number].tag in markup.HEADINGS
+            wanted = importance >= threshold or number in on_trunk or subheading or in_table[parent]
             alive.append(alive[parent] and wanted and not self.declared[number])
         for number in trunk:
             alive[number] = self.content[number] >= threshold
-        return [block for block in self.page.blocks if alive[block.element]]
+        return [b for b in self.page.blocks if alive[b.element] or b.element in self.headlines]
 
 
 def _below(page: Page, roots: set[int]) -> list[bool]:
@@ -240,6 +258,12 @@ def _article_parts(page: Page, trunk: list[int], carried: Counter) -> set[int]:
     return parts
 
 
+def _dangles(weighed: _Weighed, number: int, threshold: float) -> bool:
+    """Whether an article's last element is only the stock heading of something that was cut."""
+    is_heading = weighed.page.elements[number].tag in markup.HEADINGS
+    return is_heading and number not in weighed.headlines and weighed.content[number] < threshold
+
+
 def main_text(page: Page, host: str | None, tree: dict[int, Node], threshold: float) -> str:
     """Prune a page's unimportant branches, and join the rest from headline to article end.
 
@@ -252,9 +276,11 @@ def main_text(page: Page, host: str | None, tree: dict[int, Node], threshold: fl
     trunk = [max(carried, key=carried.get)]
     while trunk[-1]:
         trunk.append(page.elements[trunk[-1]].parent)
-    blocks = weighed.important_blocks(set(trunk), threshold)
+    blocks = weighed.important_blocks(trunk, threshold)
     inside = _below(page, _article_parts(page, trunk, carried))
     article = [place for place, block in enumerate(blocks) if inside[block.element]]
+    while article and _dangles(weighed, blocks[article[-1]].element, threshold):
+        article.pop()
     if not article:
         return ""
     blocks = blocks[: article[-1] + 1]
