@@ -40,14 +40,28 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below), parts)
 
 
+def _files_of(rows: DataFrame):
+    """The paths behind a scan, as a sequence that stays in the JVM."""
+    sequences = getattr(rows.sparkSession._jvm, "scala.collection.immutable.ArraySeq")
+    return sequences.unsafeWrapArray(rows._jdf.inputFiles())
+
+
 def file_count(rows: DataFrame) -> int:
-    """The number of files behind a scan. Their names stay in the JVM."""
-    return len(rows._jdf.inputFiles())
+    """The number of files behind a scan."""
+    return _files_of(rows).size()
 
 
 def file_digest(rows: DataFrame) -> int:
     """A number that changes when a scan's list of files does."""
-    return rows.sparkSession._jvm.java.util.Arrays.deepHashCode(rows._jdf.inputFiles())
+    return _files_of(rows).hashCode()
+
+
+def file_paths(rows: DataFrame) -> DataFrame:
+    """The URL-encoded ``path`` of each file behind a scan, empty ones included."""
+    spark = rows.sparkSession
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = spark._jsparkSession.createDataset(_files_of(rows), encoder)
+    return DataFrame(listed.toDF(), spark).toDF("path")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.functions import json
 from tillstone.functions.conform import to_type
-from tillstone.operators.relational import derive, file_count
+from tillstone.operators.relational import derive, file_count, file_paths
 from tillstone.session import prepare
 from tillstone.sources.scratch import materialize_measured
 from tillstone.sources.shop import Shop
@@ -68,12 +68,6 @@ def json_envelope_scan(
 
 
 def _empty_files(files: DataFrame, read: DataFrame) -> DataFrame:
-    """Spark gives no row for an empty file, so those are found in its listing, inside the JVM."""
-    spark = files.sparkSession
-    paths = spark._jvm.java.util.Arrays.asList(files._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(
-        paths, spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    )
-    name = "url_decode(replace(substring_index(value, '/', -1), '+', '%2B'))"
-    names = DataFrame(listed.toDF(), spark).selectExpr(f"{name} AS file", "'empty' AS reason")
-    return names.join(read, "file", "left_anti")
+    """Spark gives no row for an empty file, so those are only found in its listing."""
+    name = "substring_index(path, '/', -1) AS file"
+    return file_paths(files).selectExpr(name, "'empty' AS reason").join(read, "file", "left_anti")
