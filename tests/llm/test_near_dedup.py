@@ -33,7 +33,9 @@ def crowded_texts():
     return [*map(" ".join, texts), "A b", "a\tB\n", "a b c", "É", "é", "a\xa0b", "", " ", None]
 
 
-def test_components_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("links_in_one_task", [0, 1000])
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, links_in_one_task):
+    monkeypatch.setattr("tillstone.llm.near_dedup.LINKS_IN_ONE_TASK", links_in_one_task)
     texts = crowded_texts()
     sets = []
     for text in texts:

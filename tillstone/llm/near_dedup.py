@@ -1,10 +1,11 @@
 """Groups of near-duplicate documents, from tensored MinHash tables and exact comparisons.
 
-Documents with equal shingle sets are first collapsed into one *node*. Nodes that share a bucket
-are candidates, but a bucket is never expanded into its pairs. Its most central member is compared
-with the others, which usually settles it. What remains is pruned by an exact bound and meets the
-next leaders, until every bucket lies within one component. So the components are those that
-comparing all candidates would give, and a group of any size costs about its number of members.
+Documents with equal shingle sets are first collapsed into one *node*. Nodes that share a bucket of
+some table are candidates, but a bucket is never expanded into its pairs. Its most central member,
+its *leader*, is compared with the others, which joins nearly all of a group at a linear cost.
+
+A member that ends up outside its leader's component is a *stray*. Every candidate link that could
+still change the components has a stray at one end, and prefix filtering finds all of those exactly.
 """
 
 from __future__ import annotations
@@ -18,22 +19,22 @@ from pyspark.sql import functions as F
 
 from tillstone.llm.arrays import Texts, lists, offsets, owners
 from tillstone.llm.corpus import (
+    KEY,
     KEY_SCHEMA,
     document_key,
-    keep,
     keyed,
+    map_partitions,
     map_slices,
     store,
     store_counted,
     unused_name,
-    with_findings,
 )
 from tillstone.llm.minhash import TensoredBands, shingle_sets, table_keys
 from tillstone.operators.components import connected_components
-from tillstone.operators.relational import derive, lookup, no_rows, summarise
+from tillstone.operators.relational import derive, lookup, summarise
 
-# Each pass over the unsettled buckets takes this many times more leaders, up to the maximum.
-_LEADER_GROWTH, _MAX_LEADERS = 16, 256
+# Up to this many links are joined up in a single pass by one task, instead of in several by all.
+LINKS_IN_ONE_TASK = 500_000
 
 # Documents in the order in which they are preferred: by id, nulls last, then by their text's hash.
 _PRECEDENCE = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"
@@ -76,26 +77,33 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _buckets(nodes: DataFrame) -> DataFrame:
-    """The members of each bucket of two or more. Of buckets with the same members, one is kept.
+def _sharing(nodes: DataFrame) -> DataFrame:
+    """Nodes with only those ``halves`` that others have too, as no other can make a shared key.
 
-    A table key can only be shared if both its halves are, so only those halves are paired. A node's
-    ``centrality`` is how often others share its halves.
+    A node's ``centrality`` is how often its halves are shared.
     """
-    halves = nodes.selectExpr("node", "size", "explode(halves) AS half")
+    halves = nodes.selectExpr("node", "explode(halves) AS half")
     holders = summarise(halves, "half", holders="count(*)").where("holders > 1")
+    shared = lookup(halves, holders, ["half"], "inner")
     sharing = summarise(
-        lookup(halves, holders, ["half"], "inner"),
-        *("node", "size"),
-        centrality="sum(holders)",
-        halves="sort_array(collect_list(half))",
-    )
-    members = table_keys(store(sharing.where("size(halves) > 1")))
-    rosters = summarise(
-        members, "bucket", n="count(*)", roster="bit_xor(xxhash64(node))", lowest="min(node)"
+        shared, "node", centrality="sum(holders)", halves="sort_array(collect_list(half))"
     )
-    distinct = summarise(rosters.where("n > 1"), "lowest", "roster", bucket="min(bucket)")
-    return members.join(distinct, "bucket", "left_semi")
+    return sharing.where("size(halves) > 1")
+
+
+def _led_pairs(sharing: DataFrame) -> DataFrame:
+    """Each node ``a`` with the leader ``b`` of each of its buckets."""
+    members = table_keys(sharing)
+    buckets = summarise(members, "bucket", n="count(*)", b="max(struct(centrality, node)).node")
+    led = lookup(members, buckets.where("n > 1"), ["bucket"], "inner")
+    return led.where("node != b").selectExpr("node AS a", "b").distinct()
+
+
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One ``text`` for each ``node``."""
+    distinct = docs.select(F.struct(*KEY).alias("key"), "text").dropDuplicates(["key"])
+    wanted = nodes.selectExpr("struct(first.doc_id, first.text_hash) AS key", "node")
+    return wanted.join(distinct, "key").drop("key")
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -116,68 +124,84 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return compared.where(similarity.reached("common", "size_a", "size_b")).select("a", "b")
 
 
-def _unsettled(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Members of buckets that span components, if they could link with the smallest set there."""
-    buckets = summarise(members, "bucket", mixed="min(root) < max(root)", smallest="min(size)")
-    joined = lookup(members, buckets.where("mixed"), ["bucket"], "inner")
-    return joined.where(similarity.reached("outside", "size", "smallest")).select(members.columns)
+def _roots(links: DataFrame, count: int) -> DataFrame:
+    """The ``root`` of every ``node`` that is linked to a lower one."""
+    if count > LINKS_IN_ONE_TASK:
+        return connected_components(links)
+
+    def join_up(batches):
+        pairs = [np.zeros((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)]
+        nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
+        (a, b), root = ends.reshape(2, -1), np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        yield {"node": nodes, "root": nodes[root]}
+
+    joined = map_partitions(links.coalesce(1), join_up, "node long, root long")
+    return store(joined.where("node != root"))
+
+
+def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
+    joined = rows.join(roots.toDF(node, name), node, "left")
+    return derive(joined, **{name: f"coalesce({name}, {node})"})
+
+
+def _unsettled(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each leader that has a ``stray``, and all that it leads, with their ``root``."""
+    placed = _with_root(_with_root(pairs, roots, "a", "root_a"), roots, "b", "root_b")
+    troubled = placed.where("root_a != root_b").select("b")
+    ends = placed.join(troubled, "b", "left_semi").selectExpr(
+        "stack(2, a, root_a, root_a != root_b, b, root_b, false) AS (node, root, stray)"
+    )
+    return summarise(ends, "node", root="min(root)", stray="any(stray)")
 
 
-def _bound_overlaps(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Set ``outside``: how many of a node's shingles a member of another component has too.
+def _stray_pairs(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each stray ``a`` with every node ``b`` of another component that it could be linked with.
 
-    No new link can have more in common. Copies that were edited too much, and documents that only
-    share boilerplate, fail this bound and are never compared.
+    Of the shingles that a pair has in common, take the rarest. The pair cannot share more than the
+    stray has ``left`` from there on, so it only looks for partners through its rarest few. Copies
+    that were edited too much, and texts that only share boilerplate, find none.
     """
 
     def list_shingles(batch):
         sets = similarity.sets(batch["text"])
-        rows = owners(np.array([len(shingles) for shingles in sets]))
-        nodes = {name: batch[name].take(rows) for name in ("node", "root")}
-        return {**nodes, "shingle": np.concatenate(sets).view(np.int64)}
+        sizes = np.array([len(shingles) for shingles in sets])
+        nodes = {name: batch[name].take(owners(sizes)) for name in ("node", "root", "stray")}
+        return {
+            **nodes,
+            "size": sizes.repeat(sizes),
+            "shingle": np.concatenate(sets).view(np.int64),
+        }
 
-    open_texts = members.select("node", "root").distinct().join(texts, "node")
-    shingles = map_slices(open_texts, list_shingles, "node long, root long, shingle long")
-    crossing = summarise(shingles, "shingle", mixed="min(root) < max(root)").where("mixed")
-    counts = summarise(lookup(shingles, crossing, ["shingle"], "inner"), "node", outside="count(*)")
-    bounded = members.drop("outside").join(counts, "node")
-    return bounded.where(similarity.reached("outside", "size", "outside"))
+    schema = "node long, root long, stray boolean, size long, shingle long"
+    shingles = map_slices(unsettled, list_shingles, schema)
+    spread = summarise(
+        shingles, "shingle", holders="count(*)", smallest="min(size)", mixed="min(root) < max(root)"
+    )
+    crossing = store(lookup(shingles, spread.where("mixed"), ["shingle"], "inner"))
+    left = "bigint(row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle))"
+    probes = derive(crossing.where("stray"), left=left)
+    probes = probes.where(similarity.reached("left", "size", "greatest(left, smallest)"))
+    others = crossing.selectExpr("shingle", "node AS b", "root AS root_b", "size AS size_b")
+    possible = similarity.reached("least(left, size_b)", "size", "size_b")
+    met = probes.join(others, "shingle").where(f"root != root_b AND {possible}")
+    return met.selectExpr("node AS a", "b").distinct()
 
 
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``root`` of every ``node`` that is linked to a lower one."""
-    members, remaining = store_counted(derive(_buckets(nodes), root="node", outside="size"))
-    samples = nodes.join(members, "node", "left_semi").select(
-        "first.doc_id", "first.text_hash", "node"
-    )
-    texts = with_findings(docs, samples, "sample", "inner").select("sample.node", "text")
-    texts = store(texts.dropDuplicates(["node"]))
-    roots, leaders_wanted = no_rows(docs.sparkSession, "node long, root long"), 1
-    while remaining:
-        members = derive(members, turn="struct(-centrality AS rank, node)")
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("turn"))
-        leaders = members.withColumn("place", place).where(f"place <= {leaders_wanted}")
-        leaders = store(
-            leaders.selectExpr("bucket", "struct(node, root, size, outside, turn) AS leader")
-        )
-        possible = similarity.reached("least(outside, leader.outside)", "size", "leader.size")
-        pairs = members.join(leaders, "bucket").where(
-            f"leader.turn < turn AND leader.root != root AND {possible}"
-        )
-        pairs = pairs.selectExpr("node AS a", "leader.node AS b").distinct()
-        links, n_links = store_counted(_confirm(pairs, texts, similarity))
-        if n_links:
-            roots = connected_components(links.union(roots))
-        led = members.join(leaders.select("bucket", "leader.node"), ["bucket", "node"], "left_anti")
-        led = derive(
-            led.drop("root", "turn").join(roots, "node", "left"), root="coalesce(root, node)"
-        )
-        members, remaining = store_counted(_unsettled(led, similarity))
-        if remaining:
-            bounded = store(_bound_overlaps(members, texts, similarity))
-            members, remaining = store_counted(_unsettled(bounded, similarity))
-        leaders_wanted = min(leaders_wanted * _LEADER_GROWTH, _MAX_LEADERS)
-    return roots
+    sharing = store(_sharing(nodes))
+    pairs = store(_led_pairs(sharing))
+    texts = store(_texts_of(docs, nodes.join(sharing, "node", "left_semi")))
+    links, count = store_counted(_confirm(pairs, texts, similarity))
+    roots = _roots(links, count)
+    unsettled, remaining = store_counted(_unsettled(pairs, roots).join(texts, "node"))
+    if not remaining:
+        return roots
+    links, added = store_counted(_confirm(_stray_pairs(unsettled, similarity), texts, similarity))
+    return _roots(links.union(roots), count + added) if added else roots
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -201,10 +225,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         halves="any_value(halves)",
     )
     nodes = store(derive(nodes, node="monotonically_increasing_id()"))
-    placed = derive(
-        nodes.join(_components(docs, nodes, similarity), "node", "left"),
-        root="coalesce(root, node)",
-    )
+    placed = _with_root(nodes, _components(docs, nodes, similarity), "node", "root")
     placed = lookup(placed, summarise(placed, "root", winner="min(first)"), ["root"])
     return signed.join(placed.select("digest", "winner"), "digest", "left").selectExpr(
         "doc_id",
@@ -220,9 +241,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows with the same id and text count as one, and the choice between them is repeatable.
     """
-    place = unused_name(docs)
-    copies = Window.partitionBy(document_key()).orderBy(F.xxhash64(F.struct("*").cast("string")))
-    distinct = docs.withColumn(place, F.row_number().over(copies)).where(
-        F.col(place) == 1
-    ).drop(place)
-    return keep(distinct, store(near_duplicates(docs, similarity).where("kept")))
+    key = unused_name(docs)
+    place = f"{key}place"
+    copies = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
+    numbered = docs.withColumn(key, document_key()).withColumn(place, F.row_number().over(copies))
+    kept = store(near_duplicates(docs, similarity).where("kept").select(F.struct(*KEY).alias(key)))
+    return numbered.where(F.col(place) == 1).join(kept, key, "left_semi").drop(key, place)
