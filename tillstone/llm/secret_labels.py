@@ -35,9 +35,9 @@ ALPHABETS = {
     "p": string.ascii_letters + string.digits + "!#$%&*?^~",
     "u": string.ascii_letters + string.digits + "-_",
 }
-TOKEN_SHAPES = """{a20-64} {b32-64} {b42}== {b43}= {c24-40} {H32-64} {l24-48} {u32-64} AIza{u35}
-    ASIA{c16} eyJ{u17-33}.eyJ{u30-70}.{u43} ghp_{a36} glpat-{u20} sk-{a32-48} sk_live_{a24}
-    xoxb-{d11}-{d12}-{a24} {w}_{a24-40}""".split()
+TOKEN_SHAPES = """{a20-64} {b32-64} {b42}== {b43}= {c24-40} {h32-64} {H32-64} {l24-48} {u32-64}
+    AIza{u35} ASIA{c16} eyJ{u17-33}.eyJ{u30-70}.{u43} ghp_{a36} glpat-{u20} sk-{a32-48}
+    sk_live_{a24} xoxb-{d11}-{d12}-{a24} {w}_{a24-40}""".split()
 PASSWORD_SHAPES = "{a8-18} {p8-20} {W}{d2-4}! {w}{d2-4}{p2-4}".split()
 HARMLESS_SHAPES = """{d16-20} {d4}-{d4}-{d4}-{d4} 20{d2}-0{d1}-1{d1}T1{d1}-{d2}-{d2}
     {h8}-{h4}-{h4}-{h4}-{h12} {w}{w}{w}{w} {W}{w}{w}{w} {U}{U}{U}{U} {w}{W}{W}{W} {W}{W}{W}{d1-2}

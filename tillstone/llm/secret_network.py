@@ -19,6 +19,8 @@ from tillstone.llm.arrays import offsets
 
 BEFORE, VALUE, AFTER = 24, 48, 8
 EMBEDDING, KERNEL, FILTERS, HIDDEN = 12, 5, 32, 32
+# A candidate this probable is a secret, even where a higher threshold would keep the recall.
+CERTAIN = 0.9
 
 _ZONES = (slice(0, BEFORE), slice(BEFORE, BEFORE + VALUE), slice(BEFORE + VALUE, None))
 _SCORED_AT_ONCE, _TRAINED_AT_ONCE = 256, 64
@@ -166,8 +168,8 @@ def calibrate(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def recall_threshold(probabilities: np.ndarray, min_recall: float) -> float:
-    """The highest threshold that this share of some secrets' probabilities reach."""
-    return float(np.sort(probabilities)[-math.ceil(min_recall * len(probabilities))])
+    """The highest threshold up to ``CERTAIN`` that this share of some secrets reach."""
+    return min(float(np.sort(probabilities)[-math.ceil(min_recall * len(probabilities))]), CERTAIN)
 
 
 @dataclass(frozen=True)
