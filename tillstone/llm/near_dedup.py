@@ -161,9 +161,9 @@ def _unsettled(pairs: DataFrame, roots: DataFrame) -> DataFrame:
 def _stray_pairs(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     """Each stray ``a`` with every node ``b`` of another component that it could be linked with.
 
-    Of the shingles that a pair has in common, take the rarest. The pair cannot share more than the
-    stray has ``left`` from there on, so it only looks for partners through its rarest few. Copies
-    that were edited too much, and texts that only share boilerplate, find none.
+    Of the shingles that a pair has in common, take the rarest. The pair cannot share more than
+    either side has ``left`` from there on, so nodes only meet through their rarest few. Copies that
+    were edited too much, and texts that only share boilerplate, meet nobody.
     """
 
     def list_shingles(batch):
@@ -181,13 +181,13 @@ def _stray_pairs(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     spread = summarise(
         shingles, "shingle", holders="count(*)", smallest="min(size)", mixed="min(root) < max(root)"
     )
-    crossing = store(lookup(shingles, spread.where("mixed"), ["shingle"], "inner"))
+    crossing = lookup(shingles, spread.where("mixed"), ["shingle"], "inner")
     left = "bigint(row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle))"
-    probes = derive(crossing.where("stray"), left=left)
-    probes = probes.where(similarity.reached("left", "size", "greatest(left, smallest)"))
-    others = crossing.selectExpr("shingle", "node AS b", "root AS root_b", "size AS size_b")
-    possible = similarity.reached("least(left, size_b)", "size", "size_b")
-    met = probes.join(others, "shingle").where(f"root != root_b AND {possible}")
+    enough = similarity.reached("left", "size", "greatest(left, smallest)")
+    prefixes = store(derive(crossing, left=left).where(enough))
+    others = prefixes.selectExpr("shingle", "node AS b", "struct(root, size, left) AS other")
+    possible = similarity.reached("least(left, other.left)", "size", "other.size")
+    met = prefixes.join(others, "shingle").where(f"stray AND root != other.root AND {possible}")
     return met.selectExpr("node AS a", "b").distinct()
 
 
