@@ -54,7 +54,7 @@ OPERATORS = {
         "page_id", "doc_id"
     ),
     "encode": lambda docs: byte_bpe.encode(docs, byte_bpe.Vocabulary.read()),
-    "perplexity": lambda docs: judge_by_perplexity(docs, docs),
+    "perplexity": lambda docs: judge_by_perplexity(docs, docs.select("doc_id")),
     "language": languages_of,
     "repeats": remove_repeats,
     "contamination": lambda docs: find_contamination(

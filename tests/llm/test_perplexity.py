@@ -9,7 +9,7 @@ import pytest
 from tests.llm.support import by_id, frame, prose
 from tillstone.llm import kneser_ney
 from tillstone.llm.corpus import read_table
-from tillstone.llm.perplexity import judge_by_perplexity, perplexities
+from tillstone.llm.perplexity import TextBlocks, judge_by_perplexity
 
 
 def grams_of(text, order):
@@ -56,7 +56,7 @@ def test_perplexities_equal_the_recursion_and_probabilities_sum_to_one(spark):
         "😀 unseen",
     ]
     model = kneser_ney.train(frame(spark, enumerate(trusted)), order=4)
-    found = by_id(perplexities(frame(spark, enumerate(texts)), model, order=4, block_bytes=1000))
+    found = by_id(TextBlocks(frame(spark, enumerate(texts)), 1000).perplexities(model, 4))
     probability = textbook_model(trusted, 4)
     for number, text in enumerate(texts):
         logs = [math.log(probability(gram)) for gram in grams_of(text, 4)]
@@ -69,7 +69,7 @@ def test_perplexities_equal_the_recursion_and_probabilities_sum_to_one(spark):
 
 def test_held_out_junk_is_dropped_and_clean_text_is_kept(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
-    trusted = docs.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id")
+    trusted = labels.where("quality = 1 AND doc_id % 2 = 0")
     verdicts = judge_by_perplexity(docs, trusted).join(labels, "doc_id", "left").toPandas()
     kept = verdicts[verdicts.doc_id % 2 == 1].groupby("quality").kept.mean()
     assert kept[1] > 0.97 and kept[0] < 0.25

@@ -43,7 +43,7 @@ def token_round_trip(
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of all that are labelled good and not toxic."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    trusted = docs.join(labels.where("quality = 1 AND NOT toxic <=> 1"), "doc_id", "left_semi")
+    trusted = labels.where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
     return judge_by_perplexity(docs, trusted).drop("text_hash")
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillstone.llm.arrays import Texts, expand, find, offsets, segment_sums
-from tillstone.llm.corpus import map_partitions, store
+from tillstone.llm.corpus import map_slices, store
 from tillstone.operators.relational import derive, summarise
 
 # These bytes occur in no UTF-8 text, so they can mark where one starts and ends.
@@ -27,7 +27,7 @@ MAX_ORDER = 7
 # Discounts of counts 1, 2 and more, for an order with too few n-grams to estimate its own.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_COUNTED_AT_ONCE = 1 << 20
+COUNTS_SCHEMA = "gram long, n long"
 
 
 def ngrams(texts: Texts, order: int) -> np.ndarray:
@@ -52,28 +52,36 @@ def needed_rows(slices: Iterable[Texts], order: int) -> np.ndarray:
     return pa.chunked_array([*shorter, *(each >> 8 for each in shorter)]).unique().to_numpy()
 
 
-def train(trusted: DataFrame, order: int = 5) -> DataFrame:
-    """The model of all of a table's ``text``: ``gram``, ``mass``, ``total`` and ``reserve``.
+def count_ngrams(slices: Iterable[Texts], order: int) -> pa.Table:
+    """How often, ``n``, each ``gram`` occurs in some texts."""
+    counts = pa.schema({"gram": pa.int64(), "n": pa.int64()}).empty_table()
+    for texts in slices:
+        seen = pa.table(
+            pa.array(ngrams(texts, order)).value_counts().flatten(), counts.column_names
+        )
+        grouped = pa.concat_tables([counts, seen]).group_by("gram", use_threads=False)
+        counts = grouped.aggregate([("n", "sum")]).rename_columns(counts.column_names)
+    return counts
+
+
+def train(texts: DataFrame, order: int = 5) -> DataFrame:
+    """The model of all of a table's ``text``."""
+
+    def count_slice(batch):
+        counts = count_ngrams([Texts.of(batch["text"])], order)
+        return {name: counts[name].to_numpy() for name in counts.column_names}
+
+    filled = texts.select("text").where("text != ''")
+    return estimate(map_slices(filled, count_slice, COUNTS_SCHEMA, budget=2 << 20), order)
+
+
+def estimate(partial: DataFrame, order: int) -> DataFrame:
+    """Turn partial n-gram counts into a model: ``gram``, ``mass``, ``total`` and ``reserve``.
 
     The highest order counts occurrences. Lower ones count the different bytes before an n-gram.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
-
-    def count_ngrams(batches):
-        counts = pa.schema({"gram": pa.int64(), "n": pa.int64()}).empty_table()
-        for batch in batches:
-            seen = pa.array(ngrams(Texts.of(batch["text"]), order)).value_counts()
-            counts = pa.concat_tables([counts, pa.table(seen.flatten(), schema=counts.schema)])
-            counts = counts.group_by("gram", use_threads=False).aggregate([("n", "sum")])
-            counts = counts.rename_columns(["gram", "n"])
-            if len(counts) > _COUNTED_AT_ONCE:
-                yield {name: counts[name].to_numpy() for name in counts.column_names}
-                counts = counts.slice(0, 0)
-        yield {name: counts[name].to_numpy() for name in counts.column_names}
-
-    texts = trusted.select("text").where("text != ''")
-    partial = map_partitions(texts, count_ngrams, "gram long, n long", budget=2 << 20)
     counts = derive(store(summarise(partial, "gram", n="sum(n)")), size=str(order))
     if order > 1:
         extended = counts.selectExpr("gram", f"explode(sequence(1, {order - 1})) AS size")

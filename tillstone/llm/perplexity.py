@@ -8,8 +8,11 @@ n-gram therefore costs one row per block, not one per occurrence.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,59 +24,69 @@ from tillstone.operators.relational import derive, summarise
 _SCORES = "language string, text_hash long, perplexity double"
 
 
-def _blocks(docs: DataFrame, sizes: DataFrame, block_bytes: int) -> DataFrame:
-    """Distinct texts, compressed, in blocks of one language each, as those share more n-grams."""
-
-    def pack_texts(batches):
-        seen = set()
-        for batch in batches:
-            keys = zip(batch["block"].to_pylist(), batch["text_hash"].to_pylist())
-            fresh = {key: row for row, key in enumerate(keys) if key not in seen}
-            seen.update(fresh)
-            batch = batch.take(np.array(list(fresh.values()), np.int64))
-            named = {name: batch[name] for name in ("block", "language", "text_hash")}
-            yield {**named, "packed": Texts.of(batch["text"]).packed()}
-
-    counts = store(summarise(sizes, "language", blocks=f"sum(n_bytes) div {block_bytes} + 1"))
-    dealt = derive(
-        docs.where("text != ''").join(counts, "language"),
-        block="xxhash64(language, pmod(text_hash, blocks))",
-    ).select("block", "language", "text_hash", "text")
-    packed = map_partitions(
-        dealt, pack_texts, "block long, language string, text_hash long, packed binary"
-    )
-    return packed.repartition("block").dropDuplicates(["block", "text_hash"])
+class TextBlocks:
+    """A corpus's distinct texts, compressed, in blocks of one language each."""
 
+    def __init__(self, docs: DataFrame, block_bytes: int = 16 << 20):
+        docs = derive(keyed(docs, "lang"), language="coalesce(lang, 'und')").drop("lang")
+        self._sizes = store(derive(docs, n_bytes="bigint(nvl(octet_length(text), 0))").drop("text"))
+        needed = f"sum(n_bytes) DIV {block_bytes} + 1"
+        self._needed = store(summarise(self._sizes, "language", blocks=needed))
+        schema = "block long, language string, text_hash long, packed binary"
+        packed = map_partitions(self._dealt(docs.where("text != ''")), _pack_texts, schema)
+        distinct = packed.repartition("block").dropDuplicates(["block", "text_hash"])
+        self._blocks = distinct.groupBy("block")
 
-def perplexities(
-    docs: DataFrame, model: DataFrame, order: int = 5, block_bytes: int = 16 << 20
-) -> DataFrame:
-    """Each document's ``language``, ``n_bytes`` and ``perplexity`` under a model of that order."""
-    docs = derive(keyed(docs, "lang"), language="coalesce(lang, 'und')").drop("lang")
-    sizes = store(derive(docs, n_bytes="bigint(coalesce(octet_length(text), 0))").drop("text"))
-    blocks, score_types = _blocks(docs, sizes, block_bytes), arrow_schema(_SCORES)
-
-    def texts_of(block: pa.Table):
-        return (Texts.unpack(batch["packed"]) for batch in slices(block.to_batches(), 1 << 20))
-
-    def list_needs(key: tuple, block: pa.Table) -> pa.Table:
-        grams = kneser_ney.needed_rows(texts_of(block), order)
-        return pa.table({"block": pa.repeat(key[0], len(grams)), "gram": grams})
-
-    def score_block(block: pa.Table, counts: pa.Table) -> pa.Table:
-        rows = kneser_ney.ModelRows(counts, order)
-        scores = pa.chunked_array(
-            [rows.perplexities(texts) for texts in texts_of(block)], pa.float64()
-        )
-        return pa.table([block["language"], block["text_hash"], scores], schema=score_types)
-
-    needs = blocks.groupBy("block").applyInArrow(list_needs, "block long, gram long")
-    narrow = model.selectExpr(
-        "gram", *(f"float({name}) AS {name}" for name in ("mass", "total", "reserve"))
-    )
-    counts = needs.join(narrow, "gram").groupBy("block")
-    scores = store(blocks.groupBy("block").cogroup(counts).applyInArrow(score_block, _SCORES))
-    return sizes.join(scores, ["language", "text_hash"], "left")
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        block = "xxhash64(language, pmod(text_hash, blocks))"
+        return derive(rows.join(self._needed, "language"), block=block)
+
+    def train(self, trusted: DataFrame, order: int) -> DataFrame:
+        """The model of the distinct texts whose ``doc_id`` is in ``trusted``."""
+
+        def count_block(block: pa.Table, wanted: pa.Table) -> pa.Table:
+            chosen = block.filter(pc.is_in(block["text_hash"], wanted["text_hash"]))
+            return kneser_ney.count_ngrams(_texts_of(chosen), order)
+
+        wanted = self._dealt(self._sizes.join(trusted.select("doc_id"), "doc_id", "left_semi"))
+        wanted = wanted.select("block", "text_hash").distinct().groupBy("block")
+        partial = self._blocks.cogroup(wanted).applyInArrow(count_block, kneser_ney.COUNTS_SCHEMA)
+        return kneser_ney.estimate(partial, order)
+
+    def perplexities(self, model: DataFrame, order: int) -> DataFrame:
+        """Each document's ``language``, ``n_bytes`` and ``perplexity`` under a model."""
+        score_types = arrow_schema(_SCORES)
+
+        def list_needs(key: tuple, block: pa.Table) -> pa.Table:
+            grams = kneser_ney.needed_rows(_texts_of(block), order)
+            return pa.table({"block": pa.repeat(key[0], len(grams)), "gram": grams})
+
+        def score_block(block: pa.Table, counts: pa.Table) -> pa.Table:
+            scores = map(kneser_ney.ModelRows(counts, order).perplexities, _texts_of(block))
+            scores = pa.chunked_array(scores, pa.float64())
+            return pa.table([block["language"], block["text_hash"], scores], schema=score_types)
+
+        needs = self._blocks.applyInArrow(list_needs, "block long, gram long")
+        narrowed = (f"float({name}) AS {name}" for name in ("mass", "total", "reserve"))
+        counts = needs.join(model.selectExpr("gram", *narrowed), "gram").groupBy("block")
+        scores = store(self._blocks.cogroup(counts).applyInArrow(score_block, _SCORES))
+        return self._sizes.join(scores, ["language", "text_hash"], "left")
+
+
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Compress a partition's texts. However often one is copied, a task passes it on once."""
+    seen = set()
+    for batch in batches:
+        keys = zip(batch["block"].to_pylist(), batch["text_hash"].to_pylist())
+        fresh = {key: row for row, key in enumerate(keys) if key not in seen}
+        seen.update(fresh)
+        batch = batch.take(np.array(list(fresh.values()), np.int64))
+        named = {name: batch[name] for name in ("block", "language", "text_hash")}
+        yield {**named, "packed": Texts.of(batch["text"]).packed()}
+
+
+def _texts_of(block: pa.Table) -> Iterator[Texts]:
+    return (Texts.unpack(batch["packed"]) for batch in slices(block.to_batches(), 1 << 20))
 
 
 def judge_by_perplexity(
@@ -84,7 +97,9 @@ def judge_by_perplexity(
     tail: float = 2 / 3,
     headroom: float = 1.5,
 ) -> DataFrame:
-    """Train on the ``text`` of ``trusted``, score every document, and rank it within its ``lang``.
+    """Train on ``trusted``, score every document, and rank it within its ``lang``.
+
+    ``trusted`` has a ``text`` of its own or, failing that, the ``doc_id`` of some of the documents.
 
     ``tier`` is ``head`` up to the language's ``head`` quantile of perplexity, ``middle`` up to its
     ``tail`` quantile and ``tail`` beyond. A document is ``kept`` up to ``headroom`` times the tail
@@ -96,7 +111,9 @@ def judge_by_perplexity(
     tie, and count once in its quantiles. A null or missing ``lang`` is the language ``und``. With
     no trusted text every perplexity is 256, and every text is kept.
     """
-    scored = store(perplexities(docs, kneser_ney.train(trusted, order), order))
+    blocks = TextBlocks(docs)
+    train = kneser_ney.train if "text" in trusted.columns else blocks.train
+    scored = store(blocks.perplexities(train(trusted, order), order))
     distinct = scored.select("language", "text_hash", "perplexity").distinct()
     sketches = quantile_sketch.sketch(distinct, "perplexity", "language")
     limits = store(quantile_sketch.quantiles(sketches, "language", head=head, tail=tail))
