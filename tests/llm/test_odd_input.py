@@ -82,9 +82,9 @@ def outcome(spark, tmp_path_factory):
 
     with ThreadPoolExecutor(4) as pool:
         running = {
-            (name, bool(rows)): pool.submit(
-                run, step, rows
-            ) for name, step in steps.items() for rows in (ODD, [])
+            (name, bool(rows)): pool.submit(run, step, rows)
+            for name, step in steps.items()
+            for rows in (ODD, [])
         }
     return lambda name, filled=True: running[name, filled].result()
 

@@ -239,21 +239,11 @@ def _article_parts(page: Page, trunk: list[int], carried: Counter) -> set[int]:
     for number, element in enumerate(elements[1:], 1):
         depths.append(depths[element.parent] + 1)
         sizeable = carried[number] >= SIZEABLE * carried[trunk[0]]
+        beside = element.parent in around and (element.tag in _PROSE or element.tag == "table")
         twin = element.parent == main.parent and element.look == main.look
-        if (
-            (
-                element.parent in around
-                and element.tag in _PROSE | {"table"}
-                and number not in around
-            )
-            or (twin and (sizeable or main.look not in ("div", "td")))
-            or (
-                sizeable
-                and in_article[number]
-                and depths[number] < len(trunk)
-                and number not in around
-            )
-        ):
+        twin = twin and (sizeable or main.look not in ("div", "td"))
+        further = sizeable and in_article[number] and depths[number] < len(trunk)
+        if (beside or twin or further) and number not in around:
             parts.add(number)
     return parts
 
