@@ -28,21 +28,8 @@ def model(spark, sample_dir):
 
 def test_rule_findings_equal_plain_matches_and_are_never_lost(spark, tmp_path):
     chooser = random.Random(1)
-    parts = [
-        "token",
-        "API_key",
-        "ApiKey",
-        "ſecret",
-        "toKen",
-        "=",
-        "=",
-        " : ",
-        '"',
-        " ",
-        "é😀",
-        "x-",
-        "\n",
-    ]
+    parts = ["token", "API_key", "ApiKey", "\u017fecret", "to\u212aen"]
+    parts += ["=", "=", " : ", '"', " ", "é😀", "x-", "\n"]
     parts += ["AKIA", "TESTTEST", "0123456789ab", "0123456789ab", "f" * 23, "AKIA" + "Q" * 15]
     texts = ["".join(chooser.choices(parts, k=40)) for _ in range(300)] + [
         None,
