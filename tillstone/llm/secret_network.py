@@ -23,7 +23,8 @@ EMBEDDING, KERNEL, FILTERS, HIDDEN = 12, 5, 32, 32
 CERTAIN = 0.9
 
 _ZONES = (slice(0, BEFORE), slice(BEFORE, BEFORE + VALUE), slice(BEFORE + VALUE, None))
-_SCORED_AT_ONCE, _TRAINED_AT_ONCE = 256, 64
+# Matrix products of this many rows are too small for BLAS to start threads, which only hinder.
+_BATCH = 64
 
 
 class Example(NamedTuple):
@@ -83,10 +84,8 @@ class Network:
         w = self.weights
         embedded = w["embedding"].take(codes, axis=0).reshape(len(codes), -1)
         patches = sliding_window_view(embedded, KERNEL * EMBEDDING, axis=1)[:, ::EMBEDDING]
-        patches = patches.reshape(-1, KERNEL * EMBEDDING)
-        maps = np.maximum(patches @ w["filters"] + w["filter_bias"], 0).reshape(
-            len(codes), -1, FILTERS
-        )
+        patches = np.ascontiguousarray(patches)
+        maps = np.maximum(patches @ w["filters"] + w["filter_bias"], 0)
         filled = codes[:, KERNEL // 2 :][:, _ZONES[1]] > 0
         shares = (filled / np.maximum(filled.sum(axis=1, keepdims=True), 1)).astype(maps.dtype)
         mean = (shares[:, None] @ maps[:, _ZONES[1]])[:, 0]
@@ -95,8 +94,8 @@ class Network:
         return hidden @ w["output"] + w["output_bias"], (patches, maps, shares, pooled, hidden)
 
     def logits(self, codes: np.ndarray) -> np.ndarray:
-        starts = range(0, len(codes), _SCORED_AT_ONCE)
-        return np.concatenate([self._forward(codes[at : at + _SCORED_AT_ONCE])[0] for at in starts])
+        starts = range(0, len(codes), _BATCH)
+        return np.concatenate([self._forward(codes[at : at + _BATCH])[0] for at in starts])
 
     def gradients(self, codes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean logistic loss for each array of weights."""
@@ -111,19 +110,17 @@ class Network:
                 d_maps[:, zone], maps[:, zone].argmax(axis=1)[:, None], d_maximum[:, None], 1
             )
         d_maps[:, _ZONES[1]] += shares[:, :, None] * d_mean[:, None]
-        d_maps = (d_maps * (maps > 0)).reshape(-1, FILTERS)
+        d_maps *= maps > 0
         d_embedded = np.zeros((*codes.shape, EMBEDDING), maps.dtype)
         for step, taps in enumerate(w["filters"].reshape(KERNEL, EMBEDDING, FILTERS)):
-            d_embedded[:, step : step + maps.shape[1]] += (d_maps @ taps.T).reshape(
-                len(codes), -1, EMBEDDING
-            )
+            d_embedded[:, step : step + maps.shape[1]] += d_maps @ taps.T
         columns = d_embedded.reshape(-1, EMBEDDING).T
         return {
             "embedding": np.stack(
                 [np.bincount(codes.ravel(), column, 256) for column in columns], axis=1
             ),
-            "filters": patches.T @ d_maps,
-            "filter_bias": d_maps.sum(axis=0),
+            "filters": (patches.transpose(0, 2, 1) @ d_maps).sum(axis=0),
+            "filter_bias": d_maps.sum(axis=(0, 1)),
             "hidden": pooled.T @ d_hidden,
             "hidden_bias": d_hidden.sum(axis=0),
             "output": d_logits @ hidden,
@@ -136,7 +133,7 @@ class Network:
         """Adam on random mini-batches, with a rate that falls to zero."""
         mean, square = dict.fromkeys(self.weights, 0.0), dict.fromkeys(self.weights, 0.0)
         for step in range(1, steps + 1):
-            chosen = random.integers(len(codes), size=_TRAINED_AT_ONCE)
+            chosen = random.integers(len(codes), size=_BATCH)
             rate = 0.01 * (1 - step / steps) * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
             for name, gradient in self.gradients(codes[chosen], labels[chosen]).items():
                 mean[name] = 0.9 * mean[name] + 0.1 * gradient
