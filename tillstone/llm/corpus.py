@@ -93,10 +93,13 @@ def unused_name(rows: DataFrame) -> str:
 
 
 def keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that an operator's result marks as ``kept``."""
+    """The documents, with all their columns, but for those that a result marks as not ``kept``.
+
+    Those are stored first. If they measure small, as they often do, the texts are not shuffled.
+    """
     name = unused_name(docs)
-    wanted = verdicts.where("kept").select(F.struct(*KEY).alias(name))
-    return docs.join(wanted, document_key() == F.col(name), "left_semi")
+    rejected = store(verdicts.where("NOT kept").select(F.struct(*KEY).alias(name)))
+    return docs.join(rejected, document_key() == F.col(name), "left_anti")
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, name: str, how: str = "left") -> DataFrame:
