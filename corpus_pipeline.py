@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.llm import byte_bpe
-from tillstone.llm.corpus import keep, read_table, store, store_step
+from tillstone.llm.corpus import keep, read_table, store_step
 from tillstone.llm.decontamination import find_contamination
 from tillstone.llm.language_id import document_evidence, identify_languages
 from tillstone.llm.language_profiles import train_profiles
@@ -30,7 +30,7 @@ from tillstone.session import build_session
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not confidently in one of the languages that the labels name."""
     profiles = train_profiles(docs)
-    return keep(docs, store(identify_languages(document_evidence(docs, profiles), profiles)))
+    return keep(docs, identify_languages(document_evidence(docs, profiles), profiles))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
