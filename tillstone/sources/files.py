@@ -61,6 +61,10 @@ class Folder:
         finally:
             stream.close()
 
+    def create_folder(self, name: str) -> None:
+        """Make a sub-folder, unless it exists."""
+        self._files.mkdirs(self._resolve(name))
+
     def create_text(self, name: str, text: str) -> None:
         self.create_file(name, text.encode())
 
@@ -84,7 +88,7 @@ class Folder:
     def create_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named sub-folder that goes away when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._resolve(name))
+        self.create_folder(name)
         self._files.deleteOnExit(self._resolve(name))
         return self.path(name)
 
@@ -92,7 +96,7 @@ class Folder:
     def borrow(self, prefix: str) -> Iterator[str]:
         """Make a new, uniquely named sub-folder for the length of a block."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._resolve(name))
+        self.create_folder(name)
         try:
             yield self.path(name)
         finally:

@@ -10,6 +10,7 @@ Pages and the audit log only ever grow. They lie in plain landing folders, which
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
 from collections.abc import Callable, Mapping
@@ -30,6 +31,7 @@ MANIFESTS = "_manifests"
 # More folders of like size than this are rewritten as one.
 MAX_FOLDERS = 8
 
+_PARTITION = re.compile(r"/[^/]*=.*")
 _commit_lock = threading.Lock()
 
 
@@ -185,6 +187,14 @@ class Warehouse:
             list(output.keys),
         )
 
+    def partition(self, written: Written, name: str, schema: StructType) -> Written:
+        """One ``column=value`` partition of a new folder, to be published as a table of its own."""
+        folder = f"{written.folders[0]}/{name}"
+        self.folder.create_folder(folder)
+        return written._replace(
+            folders=[folder], sizes=[self.folder.size(folder)], schema=schema.jsonValue()
+        )
+
     def scan(self, written: Written, only: DataFrame | None = None) -> DataFrame:
         """The rows of written folders, published or not."""
         if not written.merged or len(written.folders) == 1:
@@ -214,7 +224,8 @@ class Warehouse:
         The warehouse never deletes them itself, because a running reader may still need them.
         Ask while no job is writing, and keep the manifests.
         """
-        current = {name for written in self.tables().values() for name in written.folders}
+        published = (name for written in self.tables().values() for name in written.folders)
+        current = {_PARTITION.sub("", name) for name in published}
         homes = sorted({name.rpartition("/")[0] for name in current})
         found = [f"{home}/{version}" for home in homes for version in self.folder.names(home)]
         return [self.folder.path(name) for name in found if name not in current]
