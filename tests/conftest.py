@@ -1,6 +1,7 @@
 """The Spark session and the shops that the tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.odd_shop import odd_tables
 from tests.support import write_shop
 from tillstone.session import build_session
+from tillstone.sources.warehouse import Warehouse
 
 # The tests run thousands of tiny jobs, which never repay the optimising compiler.
 SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -56,6 +58,36 @@ def warehouse_dir(tmp_path):
     return str(tmp_path / "warehouse")
 
 
+@pytest.fixture
+def data_dir(tmp_path):
+    """An empty shop, in which a test lands its own rows."""
+    return write_shop(tmp_path / "in")
+
+
+@pytest.fixture
+def run(spark, data_dir, warehouse_dir):
+    return lambda job, **options: job(spark, data_dir, warehouse_dir, **options)
+
+
+@pytest.fixture
+def failing_write(monkeypatch):
+    """A block that must fail, because one table cannot be written."""
+    write = Warehouse.write
+
+    @contextmanager
+    def failing(broken):
+        def write_or_fail(self, table, rows):
+            if table == broken:
+                raise OSError("the disk is full")
+            return write(self, table, rows)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="the disk is full"):
+            patch.setattr(Warehouse, "write", write_or_fail)
+            yield
+
+    return failing
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -21,16 +21,6 @@ from tillstone.streaming.alerts import stream_failure_alerts, stream_inventory_a
 from tillstone.streaming.loads import incremental_ingest, stream_product_ingest, stream_user_load
 
 
-@pytest.fixture
-def data_dir(tmp_path):
-    return write_shop(tmp_path / "in")
-
-
-@pytest.fixture
-def run(spark, data_dir, warehouse_dir):
-    return lambda job: job(spark, data_dir, warehouse_dir)
-
-
 def cart_pull(number, cart_id, *products):
     """A whole pull of one cart, whose customer and only response have the pull's number."""
     cart = {"id": cart_id, "userId": number, "products": [{"id": product} for product in products]}

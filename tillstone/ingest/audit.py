@@ -30,6 +30,7 @@ from tillstone.sources.warehouse import Written, landing_of
 logger = logging.getLogger(__name__)
 
 LOG_TABLE = f"raw.{AUDIT_LOG}"
+QUARANTINED_LOG = f"quarantine.{AUDIT_LOG}"
 HIGHEST_ID = "highest_log_id"
 LOAD = ("load_id", "load_kind", "target_table")
 OUTCOME = ("source_name", "target_table", "status", "rows_loaded", "started_at", "finished_at")
@@ -74,7 +75,7 @@ def write_log_rows(shop: Shop, rows: DataFrame) -> Written:
         latest = latest_per_key(among(stored, rows.select(*LOAD)), LOAD, ["log_id"])
         rows = rows.join(latest, [*LOAD, "status", "rows_loaded"], "left_anti")
     _, highest = side_by_side(
-        shop.spark, lambda: _start_log(shop, stored), lambda: _highest_id(shop, stored)
+        shop.spark, lambda: start_log(shop, stored), lambda: highest_id(shop, stored)
     )
     lanes, lane = len(SOURCES) + 1, f"array_position(array{SOURCES}, source_name)"
     log_id = (
@@ -85,14 +86,14 @@ def write_log_rows(shop: Shop, rows: DataFrame) -> Written:
     )
 
 
-def _start_log(shop: Shop, stored: DataFrame) -> None:
+def start_log(shop: Shop, stored: DataFrame) -> None:
     """Give a warehouse that has no log the input's."""
     with _starting:
         if not shop.warehouse.folder.exists(landing_of(LOG_TABLE)):
             shop.warehouse.publish(land={LOG_TABLE: derive(stored, _inherited="true")})
 
 
-def _highest_id(shop: Shop, stored: DataFrame) -> int:
+def highest_id(shop: Shop, stored: DataFrame) -> int:
     """The highest stored id. The one noted last time lets the scan skip all older rows."""
     noted = shop.warehouse.progress(HIGHEST_ID) or 0
     highest = stored.where(f"log_id > {noted}").selectExpr("max(log_id)").first()[0]

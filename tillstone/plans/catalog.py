@@ -7,61 +7,26 @@ from functools import partial
 from tillstone.models.lineage import LAYERS, view_definitions
 from tillstone.schemas import RAW_TABLES
 from tillstone.session import side_by_side
+from tillstone.sources.catalog import Catalog, current_rows_sql
 from tillstone.sources.shop import Shop
-from tillstone.sources.warehouse import Warehouse
-
-PREFIX_MARKER = "catalog_prefix"
 
 
 def register_layers(shop: Shop, prefix: str | None = None, as_written: bool = False) -> None:
-    """Point the schemas ``raw``, ``staging``, ``intermediate`` and ``marts`` at the last build.
+    """List a built warehouse as the schemas ``raw``, ``staging``, ``intermediate`` and ``marts``.
 
-    Everything in them is a view, so nothing is copied. A ``prefix`` to the schemas' names keeps
-    several warehouses apart, and is remembered for the next time.
+    The marts are external tables and the rest are views, so nothing is copied. From now on, every
+    job that writes a raw table or replaces a mart also moves its name. A ``prefix`` to the schemas'
+    names keeps several warehouses apart, and is remembered for the next time.
     """
-    spark, warehouse = shop.spark, shop.warehouse
-    if prefix is not None:
-        warehouse.note(PREFIX_MARKER, prefix)
-    schemas = {
-        layer: f"`{warehouse.progress(PREFIX_MARKER) or ''}{layer}`" for layer in ("raw", *LAYERS)
-    }
+    catalog = Catalog(shop.warehouse)
+    catalog.claim(("raw", *LAYERS), prefix)
     views = {
         "raw": {
-            name: f"SELECT {', '.join(table.columns)}"
-            f" FROM {_source(shop.place_of(name), table.stored_as)}"
-            for name, table in RAW_TABLES.items()
-        },
-        **view_definitions(schemas["raw"], schemas["staging"], as_written),
-        "marts": {
-            mart: f"SELECT * FROM {_source(warehouse, f'marts.{mart}')}" for mart in LAYERS["marts"]
+            name: current_rows_sql(shop.place_of(name), table) for name, table in RAW_TABLES.items()
         },
+        **view_definitions(catalog.schema("raw"), catalog.schema("staging"), as_written),
     }
     for layer, definitions in views.items():
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schemas[layer]}")
-        statements = (
-            f"CREATE OR REPLACE VIEW {schemas[layer]}.{n} AS {sql}"
-            for n, sql in definitions.items()
-        )
-        side_by_side(spark, *(partial(spark.sql, statement) for statement in statements))
-
-
-def _source(place: Warehouse, table: str) -> str:
-    """SQL for a table's current rows, from the files that hold them."""
-    written = place.tables().get(table)
-    folders = written.folders if written else [f"{table.partition('.')[2]}.parquet"]
-    first, *later = (f"parquet.`{place.folder.qualified(folder)}`" for folder in folders)
-    if not later:
-        return first
-    names = [
-        field["name"] for field in written.schema["fields"] if not field["name"].startswith("_")
-    ]
-    columns, keys = ", ".join(names), ", ".join(written.keys)
-    changes = " UNION ALL ".join(
-        f"SELECT {columns}, {n} AS _folder FROM {files}" for n, files in enumerate(later)
-    )
-    return f"""(
-        SELECT {columns} FROM {first} ANTI JOIN ({changes}) USING ({keys})
-        UNION ALL
-        SELECT latest.* FROM (
-            SELECT max_by(struct({columns}), _folder) AS latest
-            FROM ({changes}) GROUP BY {keys}))"""
+        steps = (partial(catalog.define_view, layer, *view) for view in definitions.items())
+        side_by_side(shop.spark, *steps)
+    side_by_side(shop.spark, *(partial(catalog.point_table, "marts", m) for m in LAYERS["marts"]))

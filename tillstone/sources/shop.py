@@ -18,9 +18,13 @@ from tillstone.schemas import (
     USERS,
 )
 from tillstone.session import prepare
+from tillstone.sources.catalog import follow_changes
 from tillstone.sources.scratch import scratch_path
 from tillstone.sources.warehouse import Warehouse, landing_of, visible
 
+# The id up to which a warehouse's cleaned log stands for its landed log rows.
+LOG_CLEANED_TO = "log_cleaned_to"
+
 
 class Shop:
     """A job's input and output locations.
@@ -35,7 +39,7 @@ class Shop:
         self.spark = prepare(spark)
         self.is_dry_run = not warehouse_dir
         self._input = Warehouse(spark, data_dir)
-        self._output = Warehouse(spark, warehouse_dir) if warehouse_dir else None
+        self._output = Warehouse(spark, warehouse_dir, follow_changes) if warehouse_dir else None
         if self._output and self._output.folder.qualified(".") == self._input.folder.qualified("."):
             self._input = self._output
         self._output_lock = threading.Lock()
@@ -81,9 +85,10 @@ class Shop:
         ``hidden`` includes whichever bookkeeping columns the table has.
         """
         reader, given = self.spark.read.schema(TABLE_SCHEMAS[name]), f"{name}.parquet"
-        paths = [] if name in RAW_TABLES else self._landing_folders(name)
-        if paths and name == AUDIT_LOG:
-            return visible(reader.schema(LANDED_LOG_SCHEMA).parquet(paths[0]))
+        places = [] if name in RAW_TABLES else self._places_with_landed(name)
+        if places and name == AUDIT_LOG:
+            return self._log_of(places[0])
+        paths = [place.folder.path(landing_of(name)) for place in places]
         if not paths and (place := self.place_of(name)).has(f"raw.{name}"):
             return place.read(f"raw.{name}", hidden=hidden)
         if not (paths or missing_ok) or self._input.folder.exists(given):
@@ -92,9 +97,17 @@ class Shop:
             return no_rows(self.spark, TABLE_SCHEMAS[name])
         return stack([reader.parquet(path) for path in paths])
 
-    def _landing_folders(self, name: str) -> list[str]:
-        folders = (place.folder for place in self._places)
-        return [f.path(landing_of(name)) for f in folders if f.exists(landing_of(name))]
+    def _places_with_landed(self, name: str) -> list[Warehouse]:
+        return [place for place in self._places if place.folder.exists(landing_of(name))]
+
+    def _log_of(self, place: Warehouse) -> DataFrame:
+        """A warehouse's cleaned log rows, and those that have landed since."""
+        folder = place.folder.path(landing_of(AUDIT_LOG))
+        landed = visible(self.spark.read.schema(LANDED_LOG_SCHEMA).parquet(folder))
+        if (cleaned_to := place.progress(LOG_CLEANED_TO)) is None:
+            return landed
+        cleaned = place.read(f"raw.{AUDIT_LOG}").where(f"log_id <= {cleaned_to}")
+        return cleaned.unionByName(landed.where(f"log_id > {cleaned_to}"))
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """The files of a table as they land, in the data folder or in the warehouse."""

@@ -13,7 +13,7 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
@@ -87,11 +87,18 @@ class Warehouse:
     """Tables named ``layer.table`` under one location.
 
     Only one job at a time may write a given table. Several applications may share a warehouse only
-    on a file system whose rename refuses to overwrite, such as HDFS.
+    on a file system whose rename refuses to overwrite, such as HDFS. ``on_change`` is told the
+    names of the tables that have just been published.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        on_change: Callable[[Warehouse, Collection[str]], None] = lambda warehouse, tables: None,
+    ):
         self.spark = spark
+        self._on_change = on_change
         self.folder = Folder(spark, location)
         self._latest = {"version": 0, "tables": {}, "progress": {}}
 
@@ -160,6 +167,7 @@ class Warehouse:
         tables = self._commit(change, progress)
         for table in written:
             self._compact(table, tables[table])
+        self._on_change(self, written)
 
     def create_missing(self, outputs: Outputs) -> None:
         """Give tables their starting rows, unless they exist."""
@@ -167,6 +175,7 @@ class Warehouse:
         written = self._write_all({name: outputs[name] for name in outputs if name not in existing})
         if written:
             self._commit(lambda tables: tables.update(written | tables))
+            self._on_change(self, written)
 
     def write(self, table: str, rows: Content) -> Written:
         """Write rows to a new folder, which readers do not see until it is published."""

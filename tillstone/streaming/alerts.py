@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.functions.dates import HOUR_MICROS, utc_hour
+from tillstone.ingest.audit import QUARANTINED_LOG
 from tillstone.operators.ordered import scan, total_before
 from tillstone.operators.relational import among, derive, file_digest, no_rows, summarise
 from tillstone.schemas import AUDIT_LOG, LINES, PRODUCTS
@@ -44,7 +45,8 @@ def stream_failure_alerts(
     """Raise one alert per burst of a feed's failures; a gap of over an hour ends a burst.
 
     The alerts are the only state: a late failure extends a burst or joins two. A batch revises only
-    the bursts of its own sources that come within an hour of its own time span.
+    the bursts of its own sources that come within an hour of its own time span. A row that was
+    quarantined before the stream came to it raises nothing; an alert once raised stays.
     """
     shop = Shop(spark, data_dir, warehouse_dir)
     failures = landing_stream(shop, AUDIT_LOG, pace).where("status = 'FAILED'")
@@ -53,6 +55,9 @@ def stream_failure_alerts(
         return read_or_empty(shop, FAILURE_ALERTS, FAILURE_SCHEMA).where("failures > 0")
 
     def update_for(batch: DataFrame, _: int) -> Update:
+        if (place := shop.place_of(AUDIT_LOG)).has(QUARANTINED_LOG):
+            invalid = place.read(QUARANTINED_LOG, only=batch.select("log_id"))
+            batch = batch.join(invalid, batch.columns, "left_anti")
         batch, span = materialize_measured(
             batch, start="unix_micros(min(finished_at))", end="unix_micros(max(finished_at))"
         )
