@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.jobs import JOB_MODULES, all_jobs
-from tillstone.plans.refresh import refresh
+from tillstone.plans.refresh import catch_up, refresh
 from tillstone.quality.suite import run_suite
 from tillstone.session import build_session
 from tillstone.sources.database import Database
@@ -19,7 +19,12 @@ from tillstone.sources.shop import Shop
 from tillstone.streaming.runner import Pace
 
 # Jobs that finish even when loads or assertions fail. They say so through the exit status.
-VERDICTS = {"quality_suite": run_suite, "full_refresh": refresh, "resume_refresh": refresh}
+VERDICTS = {
+    "quality_suite": run_suite,
+    "full_refresh": refresh,
+    "resume_refresh": refresh,
+    "incremental_refresh": catch_up,
+}
 
 # JDBC properties and the environment variables that hold them, to keep them off the command line.
 CREDENTIALS = {"user": "TILLSTONE_DATABASE_USER", "password": "TILLSTONE_DATABASE_PASSWORD"}

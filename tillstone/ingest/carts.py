@@ -16,7 +16,7 @@ from tillstone.sources.shop import Shop
 from tillstone.sources.snapshots import record_snapshot, row_snapshot
 
 
-def run_cart_load(shop: Shop) -> None:
+def run_cart_load(shop: Shop) -> DataFrame | None:
     """Load every new complete cart pull, and keep this run's carts and lines as JSON snapshots."""
 
     def validate(pages: DataFrame) -> Batch:
@@ -27,7 +27,7 @@ def run_cart_load(shop: Shop) -> None:
         }
         return replace(batch, snapshots=snapshots)
 
-    run_load(shop, CART_FEED.pages, validate)
+    return run_load(shop, CART_FEED.pages, validate)
 
 
 def carts_with_line_totals(shop: Shop) -> DataFrame:

@@ -116,12 +116,19 @@ def _next_requests(unfinished: DataFrame) -> DataFrame:
 
 
 def land_pulls(pulls: DataFrame, shop: Shop, client: PageClient) -> DataFrame:
-    """Carry out pulls, append all their responses to the page tables, and report each pull."""
+    """Carry out pulls, append their responses to the page tables, and report each pull.
+
+    What lands is what asking for one page after another would give, numbered in that order. Pages
+    that a wave fetched beyond a pull's end or its failure are left out, so that neither the waves
+    nor the speed of the tasks can decide which record a stream keeps.
+    """
     feeds = list(FEEDS.values())
     responses, outcomes = crawl(pulls, feeds, client)
+    ends = outcomes.select(*PULL, "stop_skip")
+    reached = responses.join(ends, list(PULL)).where("page_skip <= stop_skip")
     landed = {}
     for feed in feeds:
-        in_order = _of_feed(responses, feed).sort("fetched_at", "pull_id", "page_skip", "attempt")
+        in_order = _of_feed(reached, feed).sort("pull_id", "page_skip", "attempt")
         fetch_id = f"{_next_id(shop, feed, 'fetch_id')} + monotonically_increasing_id()"
         landed[f"raw.{feed.pages}"] = in_order.selectExpr(
             f"{fetch_id} AS fetch_id", "pull_id", "page_skip", "fetched_at", "http_status", "body"
@@ -144,12 +151,16 @@ def live_api_pull(
     Responses are landed as they came, so the user pages still hold passwords.
     """
     shop = Shop(spark, warehouse_dir, warehouse_dir)
+    return land_pulls(next_pulls(shop, base_url), shop, client)
+
+
+def next_pulls(shop: Shop, base_url: str) -> DataFrame:
+    """A pull of each feed of a service, numbered after all that have landed."""
     base_url = base_url.rstrip("/")
-    pulls = stack(
-        _pull_of(spark, feed, f"{base_url}/{entity}", _next_id(shop, feed, "pull_id"))
+    return stack(
+        _pull_of(shop.spark, feed, f"{base_url}/{entity}", _next_id(shop, feed, "pull_id"))
         for entity, feed in FEEDS.items()
     )
-    return land_pulls(pulls, shop, client)
 
 
 def _pull_of(spark: SparkSession, feed: Feed, url: str, pull_id: int) -> DataFrame:

@@ -7,6 +7,7 @@ are not repeated.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import dataclass
 from functools import partial
@@ -17,21 +18,32 @@ from tillstone.ingest.carts import run_cart_load
 from tillstone.ingest.loading import refused_loads
 from tillstone.ingest.products import run_product_load
 from tillstone.ingest.users import run_user_refresh
-from tillstone.operators.relational import summarise
+from tillstone.models.lineage import LAYERS
+from tillstone.operators.relational import stack, summarise
 from tillstone.plans.build import build_models, measure, raw_tables
-from tillstone.quality.suite import run_suite
-from tillstone.schemas import CART_FEED, PRODUCT_FEED, USER_FEED, Feed
+from tillstone.plans.catalog import register_layers
+from tillstone.quality.suite import REPORT_TABLE, run_suite
+from tillstone.schemas import CART_FEED, LINES, PRODUCT_FEED, RAW_TABLES, USER_FEED, Feed, RawTable
 from tillstone.session import side_by_side
+from tillstone.sources.catalog import Catalog
 from tillstone.sources.shop import Shop
 
 logger = logging.getLogger(__name__)
 
 LOADS = {PRODUCT_FEED: run_product_load, CART_FEED: run_cart_load, USER_FEED: run_user_refresh}
 
+RUN_COUNTS = ("pulls_taken", "pulls_failed", "rows_loaded", "keys_won")
+
+TABLE_SIZES = "quality.table_sizes"
+SOURCES = tuple(table.stored_as for table in RAW_TABLES.values())
+RESULTS = (*(f"marts.{mart}" for mart in LAYERS["marts"]), REPORT_TABLE, TABLE_SIZES)
+# Digests of the sources that the last finished refresh read, and of the results that it left.
+REFRESHED_STATE = "refreshed_state"
+
 
 @dataclass(frozen=True)
 class RefreshResult:
-    """A row per raw table and model with its size and failures, and the run's failure counts."""
+    """A run's report, and how many loads stand refused and how many assertions fail after it."""
 
     report: DataFrame
     failed_loads: int
@@ -43,19 +55,15 @@ class RefreshResult:
 
 
 def refresh(shop: Shop) -> RefreshResult:
-    """Run or resume a refresh. Refused loads are skipped; failed assertions hold nothing back."""
-    spark = shop.spark
-    failed_loads = sum(side_by_side(spark, *(partial(_load, shop, feed) for feed in LOADS)))
-    models = build_models(shop)
-    suite, sizes = side_by_side(
-        spark,
-        lambda: run_suite(shop, models),
-        lambda: shop.warehouse.replace("quality.table_sizes", measure(raw_tables(shop) | models)),
-    )
-    if failed_loads:
-        logger.warning("%d loads were refused; the audit log says why", failed_loads)
+    """Run or resume a refresh, and report the size and failures of each raw table and model.
+
+    Refused loads are skipped; failed assertions hold nothing back.
+    """
+    _, failed_loads = _load_feeds(shop)
+    failed_assertions = _rebuild(shop)
+    sizes = shop.warehouse.read(TABLE_SIZES)
     failures = summarise(
-        suite.report.withColumnRenamed("model_name", "table_name"),
+        shop.warehouse.read(REPORT_TABLE).withColumnRenamed("model_name", "table_name"),
         "table_name",
         failed_checks="count_if(status = 'fail')",
         failures="sum(failures)",
@@ -65,13 +73,85 @@ def refresh(shop: Shop) -> RefreshResult:
         "coalesce(failed_checks, 0) AS failed_checks",
         "coalesce(failures, 0) AS failures",
     )
-    return RefreshResult(report, failed_loads, suite.failed)
+    return RefreshResult(report, failed_loads, failed_assertions)
+
+
+def catch_up(shop: Shop) -> RefreshResult:
+    """Like :func:`refresh`, but rebuild only if a table has changed, and report what was loaded."""
+    warehouse = shop.warehouse
+    before = warehouse.version()
+    taken, failed_loads = _load_feeds(shop)
+    if warehouse.progress(REFRESHED_STATE) != [_digest(shop, SOURCES), _digest(shop, RESULTS)]:
+        failed_assertions = _rebuild(shop)
+    else:
+        failed_assertions = warehouse.read(REPORT_TABLE).where("status = 'fail'").count()
+        if not Catalog(warehouse).is_listed():
+            register_layers(shop)
+    targets = {feed.table: loads for feed, loads in taken.items()} | {LINES: taken[CART_FEED]}
+    effects = [
+        effect
+        for table, loads in targets.items()
+        if loads is not None
+        for effect in _effects(shop, table, loads, before)
+    ]
+    sizes = warehouse.read(TABLE_SIZES).where("layer = 'raw'").drop("layer")
+    nothing = sizes.selectExpr("table_name", *(f"0L AS {count}" for count in RUN_COUNTS))
+    totals = {count: f"sum({count})" for count in RUN_COUNTS}
+    report = summarise(stack([nothing, *effects]), "table_name", **totals).join(sizes, "table_name")
+    return RefreshResult(report, failed_loads, failed_assertions)
+
+
+def _load_feeds(shop: Shop) -> tuple[dict[Feed, DataFrame | None], int]:
+    """Load what is new; return each feed's outcomes, and how many pulls stand refused in all."""
+
+    def load(feed: Feed) -> tuple[DataFrame | None, int]:
+        return LOADS[feed](shop), refused_loads(shop, feed.pages)
+
+    taken, refused = zip(*side_by_side(shop.spark, *(partial(load, feed) for feed in LOADS)))
+    if any(refused):
+        logger.warning("%d loads were refused; the audit log says why", sum(refused))
+    return dict(zip(LOADS, taken)), sum(refused)
+
+
+def _rebuild(shop: Shop) -> int:
+    """Build, test and measure all models, and return how many assertions failed."""
+    built_from = _digest(shop, SOURCES)
+    models = build_models(shop)
+    suite, _ = side_by_side(
+        shop.spark,
+        lambda: run_suite(shop, models),
+        lambda: shop.warehouse.publish(replace={TABLE_SIZES: measure(raw_tables(shop) | models)}),
+    )
+    shop.warehouse.note(REFRESHED_STATE, [built_from, _digest(shop, RESULTS)])
+    return suite.failed
+
+
+def _digest(shop: Shop, names: tuple[str, ...]) -> str:
+    """A text that changes whenever any job writes one of the named tables."""
+    stored = shop.warehouse.tables()
+    folders = [folder for name in names if name in stored for folder in stored[name].folders]
+    return hashlib.sha256(" ".join(folders).encode()).hexdigest()
+
 
+def _effects(shop: Shop, table: RawTable, loads: DataFrame, before: int) -> list[DataFrame]:
+    """What a run adds to ``RUN_COUNTS``: a row for each load, and one for each key that it won."""
 
-def _load(shop: Shop, feed: Feed) -> int:
-    """Load what is new in a feed, and count its pulls that stand refused."""
-    LOADS[feed](shop)
-    return refused_loads(shop, feed.pages)
+    def counting(rows: DataFrame, **counts: str) -> DataFrame:
+        columns = (f"bigint({counts.get(name, 0)}) AS {name}" for name in RUN_COUNTS)
+        return rows.selectExpr(f"'{table.name}' AS table_name", *columns)
+
+    size = "line_count" if table is LINES else "record_count"
+    accepted = loads.where("status = 'SUCCESS'").selectExpr("load_id AS _load_id")
+    written = shop.table(table.name, hidden=True).where(f"_written > {before}")
+    return [
+        counting(
+            loads,
+            pulls_taken="1",
+            pulls_failed="status = 'FAILED'",
+            rows_loaded=f"IF(status = 'SUCCESS', {size}, 0)",
+        ),
+        counting(written.join(accepted, "_load_id", "left_semi"), keys_won="1"),
+    ]
 
 
 def full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -84,3 +164,14 @@ def resume_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Da
     shop = Shop(spark, data_dir, warehouse_dir)
     refresh(shop)
     return shop.warehouse.read("marts.mart_category_performance")
+
+
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the pulls that are new or got late pages, and bring the models and tests up to date.
+
+    Returns, per raw table, the pulls that this run took and refused, the records of the others, the
+    keys that those records now hold, and the table's size. A run with nothing new writes nothing.
+    """
+    return catch_up(Shop(spark, data_dir, warehouse_dir)).report

@@ -44,7 +44,11 @@ class Specifications:
     def _collect(self, name: str, stand_ins: dict[str, str], steps: dict[str, str]) -> None:
         text = self._texts[name]
         for source in _SOURCES.findall(text):
-            if source in self._texts and source not in steps:
+            if source not in self._texts or source in steps:
+                continue
+            if _READS_AFTER.search(self._texts[source]):
+                steps[source] = self.statement(source)
+            else:
                 self._collect(source, stand_ins, steps)
         for table, stand_in in stand_ins.items():
             text = re.sub(rf"\b(FROM|JOIN) {table}\b", rf"\1 {stand_in}", text)
