@@ -77,6 +77,17 @@ def test_a_load_parses_only_new_pulls_and_purged_lines_stay_purged(run, data_dir
     assert rows(run(Shop).lines, "product_id") == [(31,), (51,), (52,)]
 
 
+def test_a_later_purge_rewrites_only_when_a_late_load_left_stale_lines(run, data_dir):
+    land(data_dir, "cart_pages", cart_pull(2, 1, 21))
+    run(ingest_carts)
+    stored = run(Shop).warehouse.tables()["raw.raw_cart_items"]
+    assert run(purge_stale_lines).count() == 0
+    assert run(Shop).warehouse.tables()["raw.raw_cart_items"] == stored
+    land(data_dir, "cart_pages", cart_pull(1, 1, 11, 12))
+    run(ingest_carts)
+    assert rows(run(purge_stale_lines), "product_id") == [(12,)]
+
+
 @pytest.mark.parametrize(
     ("job", "table", "load"),
     [
