@@ -40,7 +40,7 @@ def test_rule_findings_equal_plain_matches_and_are_never_lost(spark, tmp_path):
     for number, row in by_id(secret_spans(spark, str(tmp_path))).items():
         text = texts[number] or ""
         spans = {
-            "assign": [m.span(2) for m in re.finditer(ASSIGN, text, re.I | re.A) if len(m[2]) >= 6],
+            "assign": [m.span() for m in re.finditer(ASSIGN, text, re.I | re.A) if len(m[2]) >= 6],
             "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
             "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
         }
@@ -55,6 +55,17 @@ def test_rule_findings_equal_plain_matches_and_are_never_lost(spark, tmp_path):
         assert [name for name in row["spans"].split(",") if name.split(":")[0] in spans] == names
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_is_redacted(spark, tmp_path, model):
+    # A made-up credential.
+    texts = ['é Token = "' + "0123456789ab" * 2 + '"']
+    pq.write_table(arrow(enumerate(texts)), tmp_path / "documents.parquet")
+    row = secret_spans(spark, str(tmp_path)).first()
+    assert row.spans == "assign:2:35,hex:11:35"
+    assert row.base_sha256 == sha256(b"assign:2:35,hex:11:35").hexdigest()
+    scanned = scan_secrets(frame(spark, enumerate(texts)), model).first()
+    assert scanned.redacted_text == 'é Token = "[REDACTED]"'
+
+
 def test_gradients_equal_finite_differences():
     chooser = np.random.default_rng(1)
     examples, labels = zip(*generated_examples([], 12))

@@ -13,7 +13,7 @@ from tillstone.llm.language_profiles import train_profiles
 from tillstone.llm.near_dedup import Similarity, near_duplicates
 from tillstone.llm.perplexity import judge_by_perplexity
 from tillstone.llm.quality_rules import judge_by_rules
-from tillstone.llm.secret_candidates import RULES
+from tillstone.llm.secret_candidates import CANDIDATES, RULES
 from tillstone.llm.secret_labels import weak_labels
 from tillstone.llm.secret_scan import scan_secrets, train_secret_model
 from tillstone.llm.style_tree import extract_main_text
@@ -92,13 +92,22 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, and a summary of the rules' share."""
+    """Each document's secrets as ``kind:start:end``, and a summary of the rules' share.
+
+    A rule's span is its whole match, so that of an assignment begins at the keyword.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    matches = f"""array_sort(transform(secrets, s -> struct(
+        IF(s.kind IN {tuple(RULES)}, s.match_start, s.start) AS start,
+        array_position(array{(*RULES, *CANDIDATES)}, s.kind) AS place,
+        s.kind AS kind,
+        s.end AS end)))"""
 
     def joined(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
-    return scan_secrets(docs, train_secret_model(weak_labels(docs))).selectExpr(
+    scanned = scan_secrets(docs, train_secret_model(weak_labels(docs)))
+    return scanned.selectExpr("doc_id", f"{matches} AS secrets").selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in RULES),
         f"sha2({joined(f'filter(secrets, s -> s.kind IN {tuple(RULES)})')}, 256) AS base_sha256",

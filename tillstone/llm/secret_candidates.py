@@ -13,11 +13,17 @@ from tillstone.llm.secret_network import AFTER, BEFORE, Example
 
 
 class Finding(NamedTuple):
-    """A range of code points, without its end."""
+    """A range of code points, without its end. Its pattern's match begins ``lead`` before it."""
 
     kind: str
     start: int
     end: int
+    lead: int = 0
+
+    @classmethod
+    def of(cls, kind: str, match: re.Match) -> Finding:
+        start, end = match.span(match.lastindex)
+        return cls(kind, start, end, start - match.start())
 
     def overlaps(self, other: Finding) -> bool:
         return self.start < other.end and other.start < self.end
@@ -67,7 +73,7 @@ def search(
         if any(present):
             text = column[row].as_buffer().to_pybytes().decode(errors="replace")
             found = [
-                Finding(kind, *match.span(match.lastindex))
+                Finding.of(kind, match)
                 for (kind, (pattern, shortest)), is_present in zip(patterns.items(), present)
                 if is_present
                 for match in re.finditer(pattern, text, re.ASCII)
