@@ -17,6 +17,7 @@ from tillstone.operators.relational import among
 from tillstone.operators.upsert import upsert
 from tillstone.quality import checks, landing
 from tillstone.reports.products import stock_cover_days, top_products_per_category
+from tillstone.reports.sales import sales_cube
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop
 
@@ -100,6 +101,13 @@ def test_a_pass_of_the_affinity_solver_forms_no_pairs(spark, odd_dir, capsys):
     assert inflows.count() <= shop.lines.count()
 
 
+def test_the_cube_copies_only_totals_and_groups_by_no_cart(spark, odd_dir, capsys):
+    plan = plan_of(sales_cube(spark, odd_dir), capsys)
+    copied = re.findall(r"\) Generate.*\nInput (.*)", plan)
+    assert copied and not any(re.search("cart_id|user_id", columns) for columns in copied)
+    assert not re.search(r"\nKeys \[\d+\]: .*cart_id", plan)
+
+
 def test_a_buyers_products_meet_in_tiles(spark, odd_dir, capsys):
     plan = plan_of(similar_products(spark, odd_dir), capsys)
     assert re.search(r"hashpartitioning\(user_id\S+ small_tile\S+ large_tile", plan)

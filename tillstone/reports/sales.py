@@ -15,6 +15,13 @@ from tillstone.sources.shop import Shop
 
 BAND_WIDTH = 5
 
+_FIRST_MARKS = {
+    "first_of_all": (),
+    "first_in_category": ("category",),
+    "first_in_month": ("load_month",),
+    "first_in_both": ("category", "load_month"),
+}
+
 
 def top_categories(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The categories with the most revenue after discounts. The null category competes too."""
@@ -122,27 +129,48 @@ def discount_band_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard totals for every combination of category, customer country and load month.
 
-    A plain cube with two distinct counts would copy every line 24 times. But a cart has one
-    customer and a customer one country, so lines are rolled up to carts, carts to customers and
-    customers to countries. Each distinct count becomes a row count on the way, and a line is
-    copied only for the four combinations of category and month.
+    A plain cube with two distinct counts would copy every line 24 times. Instead, one row of each
+    cart and of each customer is marked for every cell that they count in. A cart has one customer
+    and a customer one country, so the marks add up, and only the finest totals are ever copied.
     """
     shop = Shop(spark, data_dir)
     lines = with_category(derive(shop.lines, load_month=utc_month("ingested_at")), shop.products)
     customers = cart_customers(shop.carts, shop.users, "address_country")
-    lines = lines.join(customers, "cart_id", "left")
-    lines = lines.withColumnRenamed("address_country", "user_country")
-    lines = _with_totals(_with_totals(lines, "category", "by_category"), "load_month", "by_month")
-
-    cell = ("by_category", "by_month", "category", "load_month", "user_country")
-    sums = {name: f"sum({name})" for name in ("lines", "carts", "customers", "total_quantity_sold")}
-    sums |= {name: money_sum(name) for name in ("gross_revenue", "discounted_revenue")}
-    carts = summarise(lines, *cell, "user_id", "cart_id", lines="count(*)", **LINE_SALES)
-    counts = {"carts": "count(*)", "customers": "int(user_id IS NOT NULL)"}
-    users = summarise(carts, *cell, "user_id", **(sums | counts))
-    countries = _with_totals(summarise(users, *cell, **sums), "user_country", "by_country")
+    customers = customers.withColumnRenamed("address_country", "user_country")
+    cell = ("category", "user_country", "load_month")
+    marks = f"array({', '.join(f'count_if({mark})' for mark in _FIRST_MARKS)})"
+
+    sold = _mark_firsts(lines, "cart_id").join(customers, "cart_id", "left")
+    bought = lines.join(customers, "cart_id").select("user_id", *cell).distinct()
+    cells = summarise(sold, *cell, lines="count(*)", carts=marks, **LINE_SALES).unionByName(
+        summarise(_mark_firsts(bought, "user_id"), *cell, customers=marks), allowMissingColumns=True
+    )
     flags = ("by_category", "by_country", "by_month")
-    return summarise(countries, *flags, "category", "user_country", "load_month", **sums)
+    for dimension, flag in zip(cell, flags):
+        cells = _with_totals(cells, dimension, flag)
+    subset = "int(by_category) + 2 * int(by_month)"
+    return summarise(
+        cells,
+        *flags,
+        *cell,
+        lines="sum(lines)",
+        carts=f"sum(carts[{subset}])",
+        customers=f"sum(coalesce(customers[{subset}], 0))",
+        total_quantity_sold="sum(total_quantity_sold)",
+        gross_revenue=money_sum("gross_revenue"),
+        discounted_revenue=money_sum("discounted_revenue"),
+    )
+
+
+def _mark_firsts(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``_FIRST_MARKS``, each true for one row per key and value of the mark's columns."""
+
+    def differs(columns: tuple[str, ...]) -> str:
+        value = f"struct({', '.join([key, *columns])})"
+        order = "load_month" if columns == ("load_month",) else "category, load_month"
+        return f"NOT ({value} <=> lag({value}) OVER (PARTITION BY {key} ORDER BY {order}))"
+
+    return derive(rows, **{mark: differs(columns) for mark, columns in _FIRST_MARKS.items()})
 
 
 def _with_totals(rows: DataFrame, dimension: str, flag: str) -> DataFrame:
