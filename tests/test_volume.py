@@ -1,6 +1,8 @@
 """How much the loads and builds shuffle and write."""
 
+import gzip
 import re
+from pathlib import Path
 
 import pytest
 
@@ -69,3 +71,15 @@ def test_a_first_load_does_not_shuffle_the_stored_rows(shop, plans):
     run_cart_load(shop)
     assert not shuffled(plans["raw.raw_carts"]) and not shuffled(plans["raw.raw_cart_items"])
     assert stored_lines(shop) == [(1, 1, 12), (1, 2, 11), (2, 1, 20), (3, 1, 30)]
+
+
+def test_large_snapshots_are_gzipped_and_read_back_whole(run, data_dir):
+    pulls = {n: [cart(100 * n + k, 1, 2) for k in range(90)] for n in range(1, 13)}
+    land(data_dir, "cart_pages", [page("carts", n, n, 0, carts, 90) for n, carts in pulls.items()])
+    shop = run(Shop)
+    run_cart_load(shop)
+    for table, count in {"snapshots.carts": 1080, "snapshots.cart_items": 2160}.items():
+        (folder,) = shop.warehouse.tables()[table].folders
+        files = Path(shop.warehouse.folder.path(folder)).glob("part-*")
+        assert sum(gzip.decompress(file.read_bytes()).count(b"\n") for file in files) == count
+        assert len(shop.warehouse.read(table).where("load_id > 0").collect()) == count

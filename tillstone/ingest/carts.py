@@ -13,7 +13,7 @@ from tillstone.ingest.records import cart_lines, landed_records, only_fit
 from tillstone.operators.relational import derive, summarise
 from tillstone.schemas import CART_FEED, CARTS
 from tillstone.sources.shop import Shop
-from tillstone.sources.snapshots import record_snapshot, row_snapshot
+from tillstone.sources.snapshots import packed_if_large, record_snapshot, row_snapshot
 
 
 def run_cart_load(shop: Shop) -> DataFrame | None:
@@ -25,7 +25,7 @@ def run_cart_load(shop: Shop) -> DataFrame | None:
             "snapshots.carts": record_snapshot(batch.records, *LOAD_ORDER),
             "snapshots.cart_items": row_snapshot(cart_lines(batch.records, *LOAD_ORDER)),
         }
-        return replace(batch, snapshots=snapshots)
+        return replace(batch, snapshots=packed_if_large(snapshots, batch.loads))
 
     return run_load(shop, CART_FEED.pages, validate)
 
