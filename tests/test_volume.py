@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import land, lines_of, page, rows
+from tests.support import assert_same, land, lines_of, page, rows
 from tillstone.ingest.carts import run_cart_load
+from tillstone.models.lineage import Models
 from tillstone.operators.positions import is_scan
 from tillstone.operators.upsert import upsert
+from tillstone.plans.build import build_models
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import Output, Warehouse, Written
@@ -83,3 +85,12 @@ def test_large_snapshots_are_gzipped_and_read_back_whole(run, data_dir):
         files = Path(shop.warehouse.folder.path(folder)).glob("part-*")
         assert sum(gzip.decompress(file.read_bytes()).count(b"\n") for file in files) == count
         assert len(shop.warehouse.read(table).where("load_id > 0").collect()) == count
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_products_are_summed_from_the_fact_unless_it_repeats_lines(shop, data_dir, plans, copies):
+    land(data_dir, "raw_products", [{"product_id": 10, "category": "tea"}] * copies)
+    built = build_models(Shop(shop.spark, data_dir))
+    for mart in ("mart_category_performance", "mart_product_performance"):
+        assert ("fct_sales" in plans[f"marts.{mart}"]) == (copies == 1)
+        assert_same(built[mart], Models(shop)[mart])

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.functions.money import amount, money_sum
 from tillstone.maintenance.facts import FACT_MARKERS
+from tillstone.models.intermediate import summarise_product_sales
 from tillstone.models.lineage import LAYER_OF, LAYERS, Models
-from tillstone.models.marts import inventory_risk
+from tillstone.models.marts import category_performance, inventory_risk
 from tillstone.operators.relational import stack, summarise
 from tillstone.plans.catalog import register_layers
 from tillstone.schemas import RAW_TABLES
@@ -27,6 +28,9 @@ STORED_AS = {
     "int_user_cart_summary": "mart_customer_performance",
 }
 
+# The marts that are computed from another one, once that is stored.
+FOLLOWERS = ("mart_category_performance", "mart_product_performance", "mart_inventory_risk")
+
 
 def build_models(
     shop: Shop, as_written: bool = False, catalog_prefix: str | None = None
@@ -40,16 +44,19 @@ def build_models(
     caught_up = dict.fromkeys(FACT_MARKERS, warehouse.version())
 
     def write(mart: str, rows: DataFrame) -> dict[str, Written]:
-        written = {f"marts.{mart}": warehouse.write(f"marts.{mart}", rows)}
-        if mart == "mart_product_performance":
+        written, followers = warehouse.write(f"marts.{mart}", rows), {}
+        if mart == "fct_sales":
+            followers = _product_sums(models, warehouse.scan(written), as_written)
+        elif mart == "mart_product_performance":
             # The risk mart reads this one back, instead of summing all lines twice more.
-            stored = warehouse.scan(written[f"marts.{mart}"])
-            written |= write("mart_inventory_risk", inventory_risk(stored))
-        return written
+            followers = {"mart_inventory_risk": inventory_risk(warehouse.scan(written))}
+        return {f"marts.{mart}": written} | write_all(followers)
+
+    def write_all(marts: Mapping[str, DataFrame]) -> dict[str, Written]:
+        groups = side_by_side(shop.spark, *(partial(write, *mart) for mart in marts.items()))
+        return {name: part for group in groups for name, part in group.items()}
 
-    first = [mart for mart in LAYERS["marts"] if mart != "mart_inventory_risk"]
-    groups = side_by_side(shop.spark, *(partial(write, mart, models[mart]) for mart in first))
-    marts = {name: part for group in groups for name, part in group.items()}
+    marts = write_all({mart: models[mart] for mart in LAYERS["marts"] if mart not in FOLLOWERS})
     warehouse.publish(replace=marts, progress=caught_up)
     if not shop.is_dry_run:
         register_layers(shop, catalog_prefix, as_written)
@@ -57,6 +64,22 @@ def build_models(
     return built | {view: built[mart] for view, mart in STORED_AS.items()}
 
 
+def _product_sums(models: Models, fact: DataFrame, as_written: bool) -> dict[str, DataFrame]:
+    """The two marts that sum lines by product.
+
+    The fact's last join has left each product's lines together, so its sums are nearly complete
+    before their shuffle. It stands for the lines unless a repeated key has multiplied some.
+    """
+    lines, products = models.stg_cart_items, models.stg_products
+    if fact.count() == lines.count():
+        lines = fact.drop("category").withColumnRenamed("item_total", "total")
+    sales = summarise_product_sales(products, lines, as_written)
+    return {
+        "mart_category_performance": category_performance(lines, products),
+        "mart_product_performance": sales.drop("ingested_at"),
+    }
+
+
 def attach_views(shop: Shop, models: Models | None = None) -> dict[str, DataFrame]:
     """Make a built warehouse's models queryable in this session as ``<layer>_<model>``."""
     models = models or Models(shop)
