@@ -94,3 +94,18 @@ def test_products_are_summed_from_the_fact_unless_it_repeats_lines(shop, data_di
     for mart in ("mart_category_performance", "mart_product_performance"):
         assert ("fct_sales" in plans[f"marts.{mart}"]) == (copies == 1)
         assert_same(built[mart], Models(shop)[mart])
+
+
+def test_later_loads_and_the_build_after_them_shuffle_no_payload(shop, data_dir, plans):
+    run_cart_load(shop)
+    for number, carts in {7: [cart(1, 13), cart(2, 21)], 6: [cart(1, 14, 15)]}.items():
+        land(data_dir, "cart_pages", [page("carts", number, number, 0, carts, len(carts))])
+        run_cart_load(shop)
+        assert not shuffled(plans["raw.raw_carts"]) and not shuffled(plans["raw.raw_cart_items"])
+    expected = [(1, 1, 13), (1, 2, 15), (2, 1, 21), (3, 1, 30)]
+    assert stored_lines(shop) == stored_lines(shop.settled()) == expected
+    shop.warehouse.write("layer.buyers", shop.carts.select("cart_id", "user_id"))
+    assert "raw_json" not in plans["layer.buyers"]
+    fact = build_models(shop, catalog_prefix="volume_")["fct_sales"]
+    assert "LeftAnti" not in plans["marts.fct_sales"]
+    assert rows(fact, "cart_id", "line_number", "product_id") == expected

@@ -40,6 +40,7 @@ def build_models(
     The result is for counting and testing. In it, a stored mart stands for each intermediate view,
     whose joins would otherwise run again.
     """
+    shop = shop.settled()
     warehouse, models = shop.warehouse, Models(shop, as_written)
     caught_up = dict.fromkeys(FACT_MARKERS, warehouse.version())
 

@@ -116,6 +116,7 @@ def _load_feeds(shop: Shop) -> tuple[dict[Feed, DataFrame | None], int]:
 def _rebuild(shop: Shop) -> int:
     """Build, test and measure all models, and return how many assertions failed."""
     built_from = _digest(shop, SOURCES)
+    shop = shop.settled()
     models = build_models(shop)
     suite, _ = side_by_side(
         shop.spark,
