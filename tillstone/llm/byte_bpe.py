@@ -27,7 +27,7 @@ from tillstone.llm.arrays import (
     owners,
     portions,
 )
-from tillstone.llm.corpus import annotate
+from tillstone.llm.corpus import annotate, release_memory
 
 MAX_VOCABULARY_BYTES = 64 << 20
 
@@ -181,6 +181,7 @@ def encode(
             columns["token_starts"], columns["token_ends"] = shared.value.character_ranges(ids)
         if round_trip:
             columns["decoded_bytes"] = shared.value.decode(ids)
+        release_memory()
         return columns
 
     schema = "token_ids array<int>, n_tokens long"
