@@ -4,13 +4,15 @@ import os
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings, strategies
 
-from tests.llm.support import by_id, frame, prose
-from tillstone.llm import bwt
+from tests.llm.support import arrow, by_id, frame, prose, words
+from tillstone.llm import bwt, jobs
 from tillstone.llm.suffix_dedup import remove_repeats
 
 
@@ -86,3 +88,63 @@ def test_exactly_the_bytes_of_repeated_windows_are_removed(spark, length, merge_
             byte for byte, gone in zip(raw, covered) if not gone
         )
         assert (found[number]["n_bytes"], found[number]["n_removed"]) == (len(raw), sum(covered))
+
+
+def awkward_passages(count):
+    """Runs of about the critical number of words, spaced in all ways, and texts with too few."""
+    chooser = random.Random(count)
+    sources = [words(n, 2 * count, "de") for n in range(40)]
+    sources += [chooser.choices("ab", k=2 * count), ["a", "b"] * count]
+
+    def piece():
+        start, size = chooser.randrange(count // 2), count + chooser.randint(-2, 3)
+        chosen = chooser.choice(sources)[start : start + size] + words(chooser.random(), 1)
+        return "".join(word + chooser.choice([" ", "\n", " \t"]) for word in chosen)
+
+    texts = ["".join(piece() for _ in range(chooser.randint(1, 3))) for _ in range(150)]
+    return [*texts, texts[0], " " * 500, "x " * count, "y " * (count + 1), "z" * 900, "", None]
+
+
+@pytest.mark.parametrize(("count", "merge_symbols"), [(50, 16_384), (50, 100), (6, 2_000)])
+def test_exactly_the_repeated_passages_are_reported(spark, count, merge_symbols):
+    texts = awkward_passages(count)
+    docs = frame(spark, enumerate(texts))
+    found = by_id(remove_repeats(docs, merge_symbols=merge_symbols, passage_words=count))
+    raws = [(text or "").encode() for text in texts]
+
+    def passages(raw):
+        matches = list(re.finditer(rb"\S+", raw))
+        for run in zip(*(matches[n:] for n in range(count))):
+            yield tuple(word[0] for word in run), run[0].start(), run[-1].end()
+
+    seen = Counter(passage for raw in raws for passage, _, _ in passages(raw))
+    for number, raw in enumerate(raws):
+        covered = bytearray(len(raw))
+        for passage, start, end in passages(raw):
+            if seen[passage] > 1:
+                covered[start:end] = b"\1" * (end - start)
+        for gap in re.finditer(rb"(?<=\S)\s+(?=\S)", raw):
+            if covered[gap.start() - 1] and covered[gap.end()]:
+                covered[gap.start() : gap.end()] = b"\1" * len(gap[0])
+        spans = [(span["start"], span["end"]) for span in found[number].pop("shared")]
+        assert spans == [run.span() for run in re.finditer(b"\1+", covered)]
+        assert found[number].pop("n_shared") == sum(covered)
+    assert found == by_id(remove_repeats(docs, merge_symbols=merge_symbols))
+
+
+@pytest.mark.parametrize("text", [" " * 500, "z" * 500, None], ids=["blank", "one word", "null"])
+def test_copies_with_too_few_words_share_no_passage(spark, text):
+    found = remove_repeats(frame(spark, [(None, text)] * 2), passage_words=50)
+    rows = found.select("n_removed", "n_shared", "shared").collect()
+    assert list(map(tuple, rows)) == [(len(text or ""), 0, [])] * 2
+
+
+def test_a_passage_of_short_words_is_reported_but_not_removed(spark, tmp_path):
+    passage = " ".join(f"w{n}" for n in range(51))
+    texts = [f"{prose(1, 80)} ( {passage} )", f"[ {passage} ] {prose(2, 80)}", prose(3, 200)]
+    pq.write_table(arrow(enumerate(texts)), tmp_path / "documents.parquet")
+    found = by_id(jobs.repeated_strings(spark, str(tmp_path)))
+    assert [found[n]["n_shared"] for n in range(3)] == [len(passage), len(passage), 0]
+    for number, text in enumerate(texts):
+        assert found[number]["n_removed"] == 0
+        assert found[number]["kept_sha256"] == sha256(text.encode()).hexdigest()

@@ -59,14 +59,18 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest.
+
+    ``n_shared`` counts the bytes in repeated passages of 50 words or more, removed or not.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_repeats(docs).selectExpr(
+    return remove_repeats(docs, passage_words=50).selectExpr(
         "doc_id",
         "n_bytes",
         "n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "n_shared",
     )
 
 

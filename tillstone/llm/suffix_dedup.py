@@ -12,6 +12,9 @@
 
 An anchor that too many shards have is dealt out over several merges. Each of those passes one copy
 of all its distinct windows to step 4, so nothing is missed and no merge grows with the corpus.
+
+Passages of a number of words are found by the same steps, in texts that have a 64-bit hash in the
+place of each word.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from pyspark.sql import DataFrame
 
 from tillstone.llm import bwt, gear
 from tillstone.llm.arrays import (
+    NOT_SPACE,
+    Spans,
     Texts,
     changes,
     expand,
@@ -53,6 +58,7 @@ from tillstone.llm.corpus import (
 from tillstone.operators.relational import derive, lookup, summarise
 
 _SYMBOLS_AT_ONCE = 1 << 16
+_WORD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -60,10 +66,20 @@ class _Window:
     """The sizes, in bytes, that follow from the length of the strings to be found."""
 
     length: int
+    of_words: bool = False
+
+    def read(self, column: pa.Array) -> Texts:
+        """The bytes in which the strings are looked for."""
+        texts = Texts.of(column)
+        if not self.of_words:
+            return texts
+        words = texts.runs(NOT_SPACE)
+        return Texts(texts.hashes(words).tobytes(), _WORD_BYTES * words.bounds)
 
     @property
     def spacing(self) -> int:
-        return min(self.length // 12, 200)
+        # Longer phrases merge faster but leave more windows to compare, which words have few of.
+        return min(self.length // (8 if self.of_words else 12), 200)
 
     @property
     def core(self) -> int:
@@ -120,7 +136,7 @@ def _shared_anchors(docs: DataFrame, window: _Window, merge_symbols: int) -> Dat
     """Per document, its anchors that recur, and how many merges each is dealt out over."""
 
     def list_anchors(batch):
-        shards = _Shards(Texts.of(batch["text"]), window)
+        shards = _Shards(window.read(batch["text"]), window)
         sizes, uses = shards.end - shards.first, 1 + shards.repeats_itself
         return {**keys_of(batch, shards.row), "anchor": shards.anchor, "size": sizes, "uses": uses}
 
@@ -137,7 +153,7 @@ def _shared_anchors(docs: DataFrame, window: _Window, merge_symbols: int) -> Dat
 def _transform_shards(docs: DataFrame, anchors: DataFrame, window: _Window) -> DataFrame:
     def transform_shards(batches):
         for batch in batches:
-            texts = Texts.of(batch["text"])
+            texts = window.read(batch["text"])
             shards = _Shards(texts, window)
             shared = pc.struct_field(batch["found"], "anchors").flatten().sort(by="anchor")
             places = find(shards.anchor, shared.field("anchor").to_numpy())
@@ -244,26 +260,26 @@ def _merge_shards(shards: DataFrame, window: _Window) -> DataFrame:
     )
 
 
-def _ranges(texts: Texts, found: pa.Array, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ranges(bounds: np.ndarray, found: pa.Array, name: str) -> tuple[np.ndarray, ...]:
     """Starts and ends of listed ranges, counted through all texts, and the row of each."""
     ranges, rows = unlist(pc.struct_field(found, name))
-    starts, ends = (texts.bounds[rows] + side.to_numpy() for side in ranges.flatten())
+    starts, ends = (bounds[rows] + side.to_numpy() for side in ranges.flatten())
     return starts, ends, rows
 
 
-def _unsure_starts(texts: Texts, found: pa.Array, window: _Window) -> np.ndarray:
-    starts, ends, rows = _ranges(texts, found, "unsure")
-    ends = np.minimum(ends, texts.bounds[rows + 1] - window.length + 1)
-    spans = texts.union(starts[starts < ends], ends[starts < ends])
-    return expand(spans.starts, spans.ends)
+def _unsure_starts(bounds: np.ndarray, found: pa.Array, window: _Window) -> np.ndarray:
+    starts, ends, rows = _ranges(bounds, found, "unsure")
+    ends = np.minimum(ends, bounds[rows + 1] - window.length + 1)
+    starts = expand(*_joined(starts[starts < ends], ends[starts < ends]))
+    return starts[starts % _WORD_BYTES == 0] if window.of_words else starts
 
 
 def _single_windows(docs: DataFrame, ranges: DataFrame, window: _Window) -> DataFrame:
     """Per document, the unsure windows that occur only once. A hot window is only ever counted."""
 
     def digest_windows(batch):
-        texts = Texts.of(batch["text"])
-        starts, view = _unsure_starts(texts, batch["found"], window), memoryview(texts.raw)
+        texts = window.read(batch["text"])
+        starts, view = _unsure_starts(texts.bounds, batch["found"], window), memoryview(texts.raw)
         rows = np.searchsorted(texts.bounds, starts, "right") - 1
         digests = [xxhash.xxh3_128_digest(view[at : at + window.length]) for at in starts.tolist()]
         high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
@@ -284,7 +300,47 @@ def _single_windows(docs: DataFrame, ranges: DataFrame, window: _Window) -> Data
     return summarise(counted.where("n = 1"), *KEY, single="collect_list(start)")
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, merge_symbols: int = 16_384) -> DataFrame:
+def _beside(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The columns of two tables with one row per document, null where a table lacks it."""
+    both = left.unionByName(right, allowMissingColumns=True)
+    return summarise(
+        both, *KEY, **{name: f"any_value({name}, true)" for name in both.columns if name not in KEY}
+    )
+
+
+def _search(texts: DataFrame, window: _Window, merge_symbols: int, name: str) -> DataFrame:
+    """Per document with repeats, a struct ``name`` from which :func:`_repeats` reads them."""
+    anchors = store(_shared_anchors(texts, window, merge_symbols))
+    ranges = store(_merge_shards(_transform_shards(texts, anchors, window), window))
+    singles = store(_single_windows(texts, ranges, window))
+    return _beside(ranges, singles).selectExpr(*KEY, f"struct(repeated, unsure, single) AS {name}")
+
+
+def _repeats(bounds: np.ndarray, found: pa.Array, window: _Window) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of ranges that together cover the repeated windows. They may overlap."""
+    starts, ends, _ = _ranges(bounds, found, "repeated")
+    single, rows = unlist(pc.struct_field(found, "single"))
+    single = bounds[rows] + single.to_numpy()
+    confirmed = np.setdiff1d(_unsure_starts(bounds, found, window), single, assume_unique=True)
+    return np.append(starts, confirmed), np.append(ends, confirmed + window.length)
+
+
+def _passages(texts: Texts, found: pa.Array, window: _Window) -> Spans:
+    """The byte range of each longest run of words that lie in repeated passages."""
+    words = texts.runs(NOT_SPACE)
+    starts, ends = _joined(*_repeats(_WORD_BYTES * words.bounds, found, window))
+    # The hashes of different words may begin or end alike, so only whole ones count.
+    shared = expand(-(-starts // _WORD_BYTES), ends // _WORD_BYTES)
+    first = changes(shared - np.arange(len(shared)), words.owners[shared])
+    return texts.spans(words.starts[shared[first]], words.ends[shared[np.roll(first, -1)]])
+
+
+def remove_repeats(
+    docs: DataFrame,
+    length: int = 400,
+    merge_symbols: int = 16_384,
+    passage_words: int | None = None,
+) -> DataFrame:
     """Remove every byte of ``text`` covered by a string of ``length`` bytes that occurs twice.
 
     All occurrences go, in other documents or the same one, overlapping or not; no string crosses
@@ -294,34 +350,39 @@ def remove_repeats(docs: DataFrame, length: int = 400, merge_symbols: int = 16_3
     ``kept_bytes``, which is binary because a range may end inside a character. Columns of those
     names are replaced, and others pass through.
 
+    A copied passage stays if its words are short or spaced differently. With ``passage_words``, a
+    second search finds every sequence of that many words that occurs twice, whatever ASCII white
+    space parts them. It removes nothing, and adds ``shared`` (the byte ranges of the longest runs
+    of such words) and ``n_shared`` (their total length).
+
     There is one result row per input row. Null is the empty text, and long texts are read whole.
     Ids do not matter and may be null: a repeated row is a copy like any other.
     """
     if length < 48:
         raise ValueError("length must be at least 48 bytes")
+    if passage_words is not None and passage_words < 6:
+        raise ValueError("passage_words must be at least 6")
     window, texts = _Window(length), keyed(docs).where(f"octet_length(text) >= {length}")
-    anchors = store(_shared_anchors(texts, window, merge_symbols))
-    ranges = store(_merge_shards(_transform_shards(texts, anchors, window), window))
-    singles = store(_single_windows(texts, ranges, window))
-    findings = summarise(
-        ranges.unionByName(singles, allowMissingColumns=True),
-        *KEY,
-        **{name: f"any_value({name}, true)" for name in ("repeated", "unsure", "single")},
-    )
+    findings = _search(texts, window, merge_symbols, "strings")
+    schema = f"n_bytes long, n_removed long, removed {SPANS}, kept_bytes binary"
+    passage = _Window(_WORD_BYTES * passage_words, of_words=True) if passage_words else None
+    if passage:
+        texts = keyed(docs).where(f"octet_length(text) >= {2 * passage_words - 1}")
+        findings = _beside(findings, _search(texts, passage, merge_symbols, "passages"))
+        schema += f", n_shared long, shared {SPANS}"
 
     def cut_repeats(column, found):
         texts = Texts.of(column)
-        starts, ends, _ = _ranges(texts, found, "repeated")
-        single, rows = unlist(pc.struct_field(found, "single"))
-        single = texts.bounds[rows] + single.to_numpy()
-        confirmed = np.setdiff1d(_unsure_starts(texts, found, window), single, assume_unique=True)
-        removed = texts.union(np.append(starts, confirmed), np.append(ends, confirmed + length))
-        return {
+        removed = texts.union(*_repeats(texts.bounds, pc.struct_field(found, "strings"), window))
+        columns = {
             "n_bytes": texts.sizes,
             "n_removed": removed.covered,
             "removed": texts.listed(removed),
             "kept_bytes": texts.without(removed),
         }
+        if passage:
+            shared = _passages(texts, pc.struct_field(found, "passages"), passage)
+            columns |= {"n_shared": shared.covered, "shared": texts.listed(shared)}
+        return columns
 
-    schema = f"n_bytes long, n_removed long, removed {SPANS}, kept_bytes binary"
     return annotate(docs, cut_repeats, schema, findings=findings)
